@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import CONSENT, DEVICE, PHONE, Landing
-from gaitkeeper.operators.frames import distinct_values, stack, total, union_all
+from gaitkeeper.operators.frames import distinct_values, total, union_all
 from gaitkeeper.operators.gates import with_copies
 from gaitkeeper.operators.joins import join_unique
 from gaitkeeper.plans.outline import Outline
+from gaitkeeper.sources.scratch import materialize
 
 
 def reading_outcomes(phones: DataFrame, customers: DataFrame) -> DataFrame:
@@ -57,10 +58,11 @@ def _outcomes(phones: DataFrame, customers: DataFrame) -> DataFrame:
 def gate_loss(landing: Landing) -> DataFrame:
     """The customers, device readings and training rows lost by gating on curated customers."""
     outline = Outline(landing)
-    readings = outline.devices_of(outline.dropped_customers)
+    dropped = materialize(outline.dropped_customers.select("serialnumber", CONSENT))
+    readings = outline.devices_of(dropped)
     losses = union_all(
         [
-            outline.dropped_customers.select(F.lit(1).alias("lost_customers")),
+            dropped.select(F.lit(1).alias("lost_customers")),
             readings.select(F.col("copies").alias("lost_device_readings")),
             outline.paired(readings).select(F.col("pairs").alias("lost_training_rows")),
         ]
@@ -105,7 +107,6 @@ def consent_funnel(landing: Landing) -> DataFrame:
 
 def gate_keys(landing: Landing) -> DataFrame:
     """The key sets behind the gates: emails with trusted readings, and curated serials."""
-    outline = Outline(landing)
-    serials = distinct_values(outline.curated_customers, "serialnumber")
-    keys = {"email": outline.trusted_users, "serialnumber": serials}
-    return stack("key_kind", {kind: values.toDF("key_value") for kind, values in keys.items()})
+    curated = Outline(landing).curated_customers
+    keys = curated.unpivot([], ["email", "serialnumber"], "key_kind", "key_value")
+    return keys.dropna().distinct()

@@ -9,16 +9,12 @@ from gaitkeeper.feeds import DEVICE, PHONE, Landing
 from gaitkeeper.functions.instants import epoch_day
 from gaitkeeper.operators.alignment import Ownership, pair_by_instant
 from gaitkeeper.operators.frames import total, totals_by
-from gaitkeeper.operators.gates import first_grants
+from gaitkeeper.operators.gates import first_grants, with_copies
 from gaitkeeper.operators.joins import lookup
 from gaitkeeper.plans.outline import Outline
 from gaitkeeper.privacy.requests import without_erased
 
 
-def _rows_per_device(outline: Outline, name: str) -> DataFrame:
-    return outline.paired(outline.devices).groupBy("serialnumber").agg(F.sum("pairs").alias(name))
-
-
 def training_size(landing: Landing) -> DataFrame:
     """The sizes of the two trusted sensor tables, and the number of pairs that they would make.
 
@@ -49,9 +45,20 @@ def alignment_fanout(landing: Landing) -> DataFrame:
 
 def cutoff_cost_per_device(landing: Landing) -> DataFrame:
     """Each device's training rows without the consent-time cut-off and with it."""
-    baseline = _rows_per_device(Outline(landing, cutoff=False), "baseline_rows")
-    strict = _rows_per_device(Outline(landing), "strict_rows")
-    both = totals_by("serialnumber", [baseline, strict])
+    builds = {"baseline": Outline(landing, cutoff=False), "strict": Outline(landing)}
+    # Every reading gets its number of copies in each build, so one alignment serves both.
+    _, phones, devices = landing
+    for name, outline in builds.items():
+        phones = with_copies(phones, landing.customers, PHONE, cutoff=outline.cutoff)
+        phones = phones.withColumnRenamed("copies", name).where(F.col("baseline") > 0)
+        devices = with_copies(devices, outline.curated_customers, DEVICE, cutoff=False)
+        devices = devices.withColumnRenamed("copies", name).where(F.col("baseline") > 0)
+    partners = phones.groupBy(PHONE.time).agg(*(F.sum(name).alias(f"{name}_n") for name in builds))
+    both = (
+        pair_by_instant(devices, partners, builds["baseline"].device_tiles)
+        .groupBy("serialnumber")
+        .agg(*(F.sum(F.col(name) * F.col(f"{name}_n")).alias(f"{name}_rows") for name in builds))
+    )
     return both.withColumn("lost_rows", F.col("baseline_rows") - F.col("strict_rows"))
 
 
@@ -81,8 +88,8 @@ def device_profile(landing: Landing) -> DataFrame:
 def cross_owner_pairs(landing: Landing) -> DataFrame:
     """Per device, the training rows with a stranger's phone, and those from before any consent."""
     outline = Outline(landing)
-    curated = outline.curated_customers
-    devices = outline.devices.select(*DEVICE.keys, "copies")
+    curated = outline.curated_keys
+    devices = outline.devices_of(curated).select(*DEVICE.keys, "copies")
     dated = lookup(devices, first_grants(curated, DEVICE), DEVICE.sender)
     every = outline.paired(dated).select(
         "serialnumber",
@@ -116,9 +123,10 @@ def relink_risk(landing: Landing, requests: DataFrame) -> DataFrame:
         return customers.groupBy("serialnumber").agg(F.count_distinct("email").alias(name))
 
     outline = Outline(landing)
+    pairs = outline.paired(outline.devices_of(outline.curated_keys))
     counts = [
-        _rows_per_device(outline, "training_rows"),
-        emails(without_erased(outline.curated_customers, requests), "curated_emails"),
+        pairs.select("serialnumber", F.col("pairs").alias("training_rows")),
+        emails(without_erased(outline.curated_keys, requests), "curated_emails"),
         emails(landing.customers, "landing_emails"),
     ]
     trained_on = totals_by("serialnumber", counts).where(F.col("training_rows") > 0)

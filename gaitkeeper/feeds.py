@@ -1,4 +1,4 @@
-"""The three feeds, their declared columns, and the names of the tables made from them.
+"""The feeds, their declared columns, and the names of the tables made from them.
 
 Every instant is a bigint of epoch milliseconds. Any value may be null and any row repeated.
 """
@@ -90,6 +90,12 @@ DEVICE = Sensor(
 )
 FEEDS = (CUSTOMER, PHONE, DEVICE)
 
+REQUESTS = Feed(
+    name="privacy_requests",
+    columns={"request_id": "bigint", "email": "string", "kind": "string", "requestedat": "bigint"},
+    keys=("request_id",),
+)
+
 TRAINING_COLUMNS = (*DEVICE.columns, *PHONE.channels)
 TRAINING_SCHEMA = f"{DEVICE.schema}, x double, y double, z double"
 

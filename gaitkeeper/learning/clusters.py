@@ -13,6 +13,7 @@ from gaitkeeper.sources.scratch import materialize
 from gaitkeeper.sources.tables import Table
 
 CLUSTERS = 4
+MOTION_CLUSTERS = "motion_clusters"
 CLUSTER_CENTRES = "motion_cluster_centres"
 POINT = [f"abs_{axis}" for axis in PHONE.channels]
 RESTARTS = 5

@@ -3,32 +3,37 @@
 from __future__ import annotations
 
 import logging
+from itertools import pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import PHONE
-from gaitkeeper.learning.examples import Trained, motion_features, resting_prior, usable_examples
+from gaitkeeper.learning.examples import Trained, motion_features, training_grid, usable_examples
 from gaitkeeper.operators.steps import REST_DISTANCE
+from gaitkeeper.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
+# The distance drops sharply as the foot lifts, so each axis gets a slope of its own every 1/8 g.
+_KNOTS = [eighths / 8 for eighths in range(-10, 11)]
+_TERMS = [f"least(greatest({{}}, {low}D), {high}D)" for low, high in pairwise(_KNOTS)]
+
 
 def train_distance_model(training: DataFrame, model_path: str) -> Trained:
-    """Fit and save a ridge regression, solved from sums that one scan of the rows collects.
+    """Fit and save a ridge regression that is piecewise linear in each axis.
 
     Returns the usable training rows with the distance `predicted`, and the held-out `rmse`.
     `model_path` must be new.
     """
     examples = usable_examples(training)
     distance = F.col("distancefromobject").cast("double")
-    seen = examples.where(~F.col("held_out")).select(*PHONE.channels, distance.alias("label"))
-    regression = LinearRegression(solver="normal", regParam=0.05)
-    model = Pipeline(stages=[*motion_features(), regression]).fit(
-        seen.unionByName(resting_prior(training.sparkSession, [float(REST_DISTANCE)]))
+    regression = LinearRegression(
+        labelCol="target", weightCol="weight", solver="normal", regParam=0.05
     )
+    with cached(training_grid(examples, distance, prior=REST_DISTANCE)) as grid:
+        model = Pipeline(stages=[*motion_features(_TERMS), regression]).fit(grid)
     model.save(model_path)
     predicted = predict_distance(model, examples)
     rmse = F.sqrt(F.avg(F.pow(F.col("predicted") - distance, 2))).alias("rmse")

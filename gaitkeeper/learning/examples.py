@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import DEVICE, PHONE
@@ -18,6 +18,9 @@ from gaitkeeper.functions.motion import has_motion
 HOLD_OUT_EVERY = 5
 STEP_THRESHOLD = 0.5
 SCORE_BINS = 10_000
+# Finer than the sensor's noise, and as wide as the features can tell values apart.
+GRID_STEP_G = 0.02
+GRID_LIMIT_G = 3.0
 
 
 class Trained(NamedTuple):
@@ -38,32 +41,45 @@ def usable_examples(training: DataFrame) -> DataFrame:
     return usable.withColumn("held_out", is_held_out(F.col(DEVICE.time)))
 
 
-def resting_prior(spark: SparkSession, labels: Sequence[float]) -> DataFrame:
-    """A pseudo-count: a phone at rest with each label, so that even an empty table has a model."""
-    return spark.range(1, numPartitions=1).select(
-        F.lit(0.0).alias("x"),
-        F.lit(0.0).alias("y"),
-        F.lit(-1.0).alias("z"),
-        F.explode(F.lit(list(labels))).alias("label"),
+def training_grid(examples: DataFrame, target: Column, prior: float) -> DataFrame:
+    """Condense the rows that train to a grid of x, y and z, with each cell's mean `target`.
+
+    A cell's `weight` counts its distinct pairs of readings: the copies that a reused serial makes
+    are no further evidence. The grid's size is bounded, so fitting costs the same for any amount
+    of data. One pseudo-count of a phone at rest, with the `prior`, gives an empty table a model.
+    """
+    seen = examples.where(~F.col("held_out")).distinct()
+    resting = examples.sparkSession.range(1, numPartitions=1).select(
+        F.lit(0.0), F.lit(0.0), F.lit(-1.0), F.lit(float(prior))
+    )
+
+    def snapped(axis: str) -> Column:
+        bounded = F.greatest(F.least(axis, F.lit(GRID_LIMIT_G)), F.lit(-GRID_LIMIT_G))
+        return (F.rint(bounded / GRID_STEP_G) * GRID_STEP_G).alias(axis)
+
+    return (
+        seen.select(*PHONE.channels, target.cast("double").alias("target"))
+        .union(resting)
+        .groupBy(*map(snapped, PHONE.channels))
+        .agg(F.avg("target").alias("target"), F.count("*").alias("weight"))
     )
 
 
-def motion_features() -> list[Transformer]:
-    """Stages that turn x, y and z into `features`: each axis, its size and its square.
+def motion_features(terms: Sequence[str]) -> list[Transformer]:
+    """Stages that make `features` of each SQL term for each axis, which `{}` stands for in it.
 
-    Axes are squashed by tanh first. That keeps the range of a step and stops sensor spikes from
-    steering the fit or blowing up a prediction. A missing axis counts as 0.
+    A null or NaN axis counts as 0. The terms should be bounded, so that sensor spikes can neither
+    steer the fit nor blow up a prediction.
     """
-    terms = {}
-    for axis in PHONE.channels:
-        squashed = f"nanvl(tanh(coalesce({axis}, 0D)), 0D)"
-        terms[f"signed_{axis}"] = squashed
-        terms[f"size_{axis}"] = f"abs({squashed})"
-        terms[f"square_{axis}"] = f"pow({squashed}, 2)"
-    select_list = ", ".join(f"{term} AS {name}" for name, term in terms.items())
+    features = {
+        f"{axis}_{number}": term.format(f"nanvl(coalesce({axis}, 0D), 0D)")
+        for axis in PHONE.channels
+        for number, term in enumerate(terms)
+    }
+    select_list = ", ".join(f"{term} AS {name}" for name, term in features.items())
     return [
         SQLTransformer(statement=f"SELECT *, {select_list} FROM __THIS__"),
-        VectorAssembler(inputCols=list(terms), outputCol="features"),
+        VectorAssembler(inputCols=list(features), outputCol="features"),
     ]
 
 

@@ -39,6 +39,7 @@ class Symptom:
     either_way: bool = False
 
 
+# In the order of diagnosis: a stuck or noisy sensor's level says nothing about its calibration.
 SYMPTOMS = {
     "stuck_share": Symptom("stuck", 0.03),
     "spike_share": Symptom("noisy", 0.015),
@@ -51,25 +52,23 @@ def rank_faulty(readings: DataFrame, sensor: Sensor) -> DataFrame:
     """One row per `sender`, with its measures, its `score` and its `rank` from 1, the worst.
 
     The score is the worst measure's distance from the fleet's median, in standard deviations and
-    discounted for short records. `fault` names that measure's fault, or is null if the score is
-    unremarkable. `jitter` and `level` are relative to the fleet's typical reading.
+    discounted for short records. `fault` is null if no measure stands out. `jitter` and `level`
+    are relative to the fleet's typical reading.
     """
     measures = materialize(_measure(readings, sensor))
     fleet = measures.select([_deciles(F.col(name)).alias(name) for name in SYMPTOMS]).first()
 
-    def finding(name: str, symptom: Symptom) -> Column:
+    trust = F.col("instants") / (F.col("instants") + HALF_TRUST_INSTANTS)
+    scores, diagnoses = [], []
+    for name, symptom in SYMPTOMS.items():
         low, median, high = fleet[name] or (0.0, 0.0, 0.0)
         excess = (F.col(name) - median) / max((high - low) / _DECILE_SPAN, symptom.least_spread)
-        excess = F.abs(excess) if symptom.either_way else excess
-        return F.struct(
-            F.greatest(excess, F.lit(0.0)).alias("excess"), F.lit(symptom.fault).alias("fault")
-        )
+        scores.append(trust * (F.abs(excess) if symptom.either_way else excess))
+        diagnoses.append(F.when(scores[-1] >= SUSPECT_SCORE, symptom.fault))
 
-    worst = F.greatest(*(finding(name, symptom) for name, symptom in SYMPTOMS.items()))
-    trust = F.col("instants") / (F.col("instants") + HALF_TRUST_INSTANTS)
-    score = F.floor(F.least(worst["excess"] * trust, F.lit(MAX_SCORE)) * 100) / 100
+    worst = F.least(F.greatest(*scores, F.lit(0.0)), F.lit(MAX_SCORE))
     scored = measures.withColumns(
-        {"score": score, "fault": F.when(score >= SUSPECT_SCORE, worst["fault"])}
+        {"score": F.floor(worst * 100) / 100, "fault": F.coalesce(*diagnoses)}
     )
     return _with_rank(scored).select("sender", "rank", "score", "fault", "instants", *SYMPTOMS)
 
@@ -82,12 +81,12 @@ def _measure(readings: DataFrame, sensor: Sensor) -> DataFrame:
     """Per sender: how often it repeats itself or spikes, how much it jumps, and where it rests."""
     strength = magnitude() if sensor is PHONE else F.col("distancefromobject").cast("double")
     signal = readings.select(*sensor.keys, strength).toDF("sender", "time", "value")
-    signal = signal.dropna(subset=["sender", "time"]).where(F.col("value").isNotNull())
+    signal = signal.dropna(subset=["sender", "time"])
     time, value = F.col("time"), F.col("value")
 
     low, typical, high = signal.where(is_finite(value)).agg(_deciles(value)).first()[0] or (0, 0, 0)
     margin = max(3 * (high - low), abs(typical))
-    plausible = value.between(max(low - margin, 0.0), high + margin)
+    plausible = value.isNotNull() & value.between(max(low - margin, 0.0), high + margin)
     # The foot is away most of the time, and only that distance says how a device is calibrated.
     at_rest = plausible if sensor is PHONE else plausible & (value >= STEP_DISTANCE)
 

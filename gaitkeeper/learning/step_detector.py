@@ -9,21 +9,24 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import PHONE
 from gaitkeeper.functions.motion import has_motion
 from gaitkeeper.learning.examples import (
     STEP_THRESHOLD,
     Trained,
     detection_quality,
     motion_features,
-    resting_prior,
+    training_grid,
     usable_examples,
     with_score,
 )
 from gaitkeeper.operators.steps import STEP_DISTANCE
+from gaitkeeper.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
+# Each axis squashed, its size and its square: a swing counts whichever way the phone is held.
+_TERMS = ["tanh({})", "abs(tanh({}))", "pow(tanh({}), 2)"]
+
 
 def train_step_detector(
     training: DataFrame, model_path: str, step_distance: int = STEP_DISTANCE
@@ -36,11 +39,12 @@ def train_step_detector(
     examples = usable_examples(training).select(
         *training.columns, (F.col("distancefromobject") < step_distance).alias("label"), "held_out"
     )
-    seen = examples.where(~F.col("held_out")).select(*PHONE.channels, F.col("label").cast("double"))
-    classifier = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-    model = Pipeline(stages=[*motion_features(), classifier]).fit(
-        seen.unionByName(resting_prior(training.sparkSession, [0.0, 1.0]))
+    outcomes = training_grid(examples, F.col("label"), prior=0.5).selectExpr(
+        "x", "y", "z", "stack(2, 1D, weight * target, 0D, weight * (1 - target)) AS (label, weight)"
     )
+    classifier = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
+    with cached(outcomes):
+        model = Pipeline(stages=[*motion_features(_TERMS), classifier]).fit(outcomes)
     model.save(model_path)
     scored = with_score(model, examples)
     quality = detection_quality(scored.where("held_out"))

@@ -25,6 +25,7 @@ from gaitkeeper.learning.examples import (
     with_score,
 )
 from gaitkeeper.operators.alignment import same_owner_pairs
+from gaitkeeper.operators.frames import union_all
 from gaitkeeper.operators.gates import admit_once
 from gaitkeeper.operators.steps import FAULT_CODES, STEP_DISTANCE
 from gaitkeeper.operators.timelines import running, with_neighbours
@@ -32,6 +33,7 @@ from gaitkeeper.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+STEP_EVENTS = "step_events"
 CONTEXT_MS = 600
 _PLACES = {"before2": -2, "before1": -1, "now": 0, "after1": 1, "after2": 2}
 _FEATURES = [f"{axis}_{place}" for place in _PLACES for axis in PHONE.channels]
@@ -50,11 +52,11 @@ def train_step_events(
     labels = (
         same_owner_pairs(landing)
         .where((distance >= 0) & ~distance.isin(*FAULT_CODES))
-        .groupBy(PHONE.sender, F.col(DEVICE.time).alias(PHONE.time))
-        .agg((F.min(distance) < step_distance).alias("label"))
+        .select(PHONE.sender, DEVICE.time, distance < step_distance)
+        .toDF(*PHONE.keys, "label")
     )
     consented = admit_once(landing.phones, landing.customers, PHONE)
-    instants = materialize(_in_context(consented).join(labels, list(PHONE.keys), "left"))
+    instants = materialize(_in_context(consented, labels))
 
     labelled, held_out = F.col("label").isNotNull(), is_held_out(F.col(PHONE.time))
     seen = instants.where(labelled & ~held_out).select(*_FEATURES, F.col("label").cast("double"))
@@ -73,14 +75,16 @@ def mark_steps(model: PipelineModel, phones: DataFrame) -> DataFrame:
     return _events(with_score(model, _in_context(phones)))
 
 
-def _in_context(phones: DataFrame) -> DataFrame:
-    """One row per user and instant, with the motion around it and the `previous` instant."""
+def _in_context(phones: DataFrame, *labels: DataFrame) -> DataFrame:
+    """One row per user and instant: the motion around it, the `previous` instant, any `label`."""
     time = F.col(PHONE.time)
+    moving = phones.where(has_motion()).dropna(subset=PHONE.keys)
+    squashed = [F.avg(F.tanh(axis)).cast("float").alias(axis) for axis in PHONE.channels]
     instants = (
-        phones.where(has_motion())
-        .dropna(subset=PHONE.keys)
+        union_all([moving.withColumn("label", F.lit(None).cast("boolean")), *labels])
         .groupBy(*PHONE.keys)
-        .agg(*(F.avg(F.tanh(axis)).alias(axis) for axis in PHONE.channels))
+        .agg(*squashed, F.bool_or("label").alias("label"))
+        .dropna(subset=PHONE.channels)
     )
 
     def context(timeline: WindowSpec) -> dict[str, Column]:

@@ -78,7 +78,8 @@ def run_sql(spark: SparkSession, statement: str, inputs: Mapping[str, DataFrame]
     body = statement.strip().removesuffix(";")
     try:
         for name, view in views.items():
-            inputs[name].alias(view).createTempView(view)
+            # Dropping a view evicts its plan from the cache; the filter makes that a plan apart.
+            inputs[name].where(F.lit(True)).createTempView(view)
         return spark.sql(f"WITH {bindings} (\n{body}\n)" if views else body)
     finally:
         for view in views.values():

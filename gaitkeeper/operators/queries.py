@@ -79,7 +79,7 @@ def join_dropped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_device_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device reading once for every curated record with its serial."""
     landing = read_landing(spark, data_dir)
-    return gates.admit(landing.devices, Outline(landing).curated_customers, DEVICE, cutoff=False)
+    return gates.admit(landing.devices, Outline(landing).curated_keys, DEVICE, cutoff=False)
 
 
 def join_membership_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def join_membership_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_consent_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device gate with the consent-time cut-off that phone readings get."""
     landing = read_landing(spark, data_dir)
-    return gates.admit(landing.devices, Outline(landing).curated_customers, DEVICE)
+    return gates.admit(landing.devices, Outline(landing).curated_keys, DEVICE)
 
 
 def join_time_align(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import DEVICE, PHONE, Landing
+from gaitkeeper.feeds import CONSENT, DEVICE, PHONE, Landing
 from gaitkeeper.operators import gates
-from gaitkeeper.operators.joins import plan_tiles, tiled_join
+from gaitkeeper.operators.alignment import pair_by_instant
+from gaitkeeper.operators.joins import plan_tiles
+from gaitkeeper.sources.scratch import materialize
 
 
 class Outline:
@@ -21,7 +23,7 @@ class Outline:
 
     def __init__(self, landing: Landing, cutoff: bool = True) -> None:
         self.landing = landing
-        self._cutoff = cutoff
+        self.cutoff = cutoff
 
     @cached_property
     def trusted_customers(self) -> DataFrame:
@@ -37,7 +39,7 @@ class Outline:
     def trusted_users(self) -> DataFrame:
         """Each `user` with a trusted reading. If any of theirs passes the gate, the latest does."""
         latest = gates.admit_once(
-            self.latest_readings, self.trusted_customers, PHONE, cutoff=self._cutoff
+            self.latest_readings, self.trusted_customers, PHONE, cutoff=self.cutoff
         )
         return latest.drop(PHONE.time)
 
@@ -45,6 +47,11 @@ class Outline:
     def curated_customers(self) -> DataFrame:
         return gates.active_customers(self.trusted_customers, self.trusted_users)
 
+    @cached_property
+    def curated_keys(self) -> DataFrame:
+        """The curated records' email, serial and consent, stored so that reuse costs no scan."""
+        return materialize(self.curated_customers.select("email", "serialnumber", CONSENT))
+
     @cached_property
     def dropped_customers(self) -> DataFrame:
         """The trusted records that curation leaves out."""
@@ -54,7 +61,7 @@ class Outline:
     def phones(self) -> DataFrame:
         """The trusted phone readings, with their `copies`."""
         counted = gates.with_copies(
-            self.landing.phones, self.trusted_customers, PHONE, cutoff=self._cutoff
+            self.landing.phones, self.trusted_customers, PHONE, cutoff=self.cutoff
         )
         return counted.where(F.col("copies") > 0)
 
@@ -70,10 +77,8 @@ class Outline:
 
     def paired(self, devices: DataFrame) -> DataFrame:
         """Those of the counted device readings that find a partner, with their training `pairs`."""
-        partners = self.phones.groupBy(F.col(PHONE.time).alias(DEVICE.time)).agg(
-            F.sum("copies").alias("partners")
-        )
-        joined = tiled_join(devices, partners, DEVICE.time, self.device_tiles)
+        partners = self.phones.groupBy(PHONE.time).agg(F.sum("copies").alias("partners"))
+        joined = pair_by_instant(devices, partners, self.device_tiles)
         return joined.withColumn("pairs", F.col("copies") * F.col("partners"))
 
     @cached_property

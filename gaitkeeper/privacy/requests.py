@@ -23,6 +23,10 @@ def _of_kind(requests: DataFrame, kind: str) -> DataFrame:
     return requests.where(F.col("kind") == kind)
 
 
+def _erased_emails(requests: DataFrame) -> DataFrame:
+    return distinct_values(_of_kind(requests, "erase"), "email")
+
+
 def under_active_consent(phones: DataFrame, customers: DataFrame, requests: DataFrame) -> DataFrame:
     """The phone readings taken after a consent and before its withdrawal, never multiplied.
 
@@ -44,8 +48,7 @@ def under_active_consent(phones: DataFrame, customers: DataFrame, requests: Data
 
 def without_erased(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """The records whose email has not asked for erasure."""
-    erased = distinct_values(_of_kind(requests, "erase"), "email")
-    return join_unique(customers, erased, "email", "anti")
+    return join_unique(customers, _erased_emails(requests), "email", "anti")
 
 
 def erase_customers(lakehouse: Lakehouse, requests: DataFrame) -> None:
@@ -65,9 +68,11 @@ def erase_customers(lakehouse: Lakehouse, requests: DataFrame) -> None:
     firsts = unlogged.groupBy("email").agg(F.min("request_id").alias("request_id"))
     held = customers.groupBy("email").agg(F.count("*").alias("rows_removed"))
     credited = firsts.join(held, "email").drop("email")
-    log.append(unlogged.select("request_id").join(credited, "request_id", "left").fillna(0))
+    if not (log.is_ready() and unlogged.isEmpty()):
+        log.append(unlogged.select("request_id").join(credited, "request_id", "left").fillna(0))
 
-    table.rewrite(without_erased(customers, requests))
+    if not join_unique(customers, _erased_emails(requests), "email", "semi").isEmpty():
+        table.rewrite(without_erased(customers, requests))
 
 
 def request_footprint(landing: Landing, requests: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaitkeeper.feeds import FEEDS, Feed, Landing
+from gaitkeeper.feeds import FEEDS, REQUESTS, Feed, Landing
 from gaitkeeper.session import side_by_side
 from gaitkeeper.sources.archive import restore_files
 
 ARCHIVE_SCHEMA = "line_id bigint, delivery int, file_path string, line string"
-REQUEST_SCHEMA = "request_id bigint, email string, kind string, requestedat bigint"
 
 
 def feed_path(data_dir: str, feed: Feed) -> str:
@@ -29,7 +28,7 @@ def read_landing(spark: SparkSession, data_dir: str) -> Landing:
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(REQUEST_SCHEMA).parquet(f"{data_dir}/privacy_requests.parquet")
+    return spark.read.schema(REQUESTS.schema).parquet(f"{data_dir}/{REQUESTS.name}.parquet")
 
 
 def _scan_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -24,14 +24,19 @@ def declare_landing(lakehouse: Lakehouse, feed: Feed, folder: str) -> DataFrame:
     """
     spark = lakehouse.spark
     raw = identifier(lakehouse.database, f"{feed.landing}_raw")
+    view = identifier(lakehouse.database, feed.landing)
     typed = json_lines.typed_rows_sql(f"SELECT value AS line FROM {raw}", feed.columns)
+    location = files.qualified(spark, folder)
+    comment = f"Raw lines under {location}"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {raw} (value STRING) USING text "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION {literal(files.qualified(spark, folder))}"
+        f"CREATE TABLE IF NOT EXISTS {raw} (value STRING) USING text COMMENT {literal(comment)} "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION {literal(location)}"
     )
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {identifier(lakehouse.database, feed.landing)} AS {typed}")
+    if (declared := spark.catalog.getTable(raw).description) != comment:
+        raise FileExistsError(f"{raw} is already declared over other files: {declared}")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {typed}")
     spark.catalog.refreshTable(raw)
-    return lakehouse.read(feed.landing)
+    return spark.table(view)
 
 
 def report_landing(feed: Feed, rows: DataFrame) -> dict[str, int]:

@@ -12,6 +12,7 @@ import dataclasses
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -98,10 +99,18 @@ class Table:
 
         The table is not ready until the write ends. For rows read from it, use `rewrite`.
         """
-        self._read_own_note()
+        previous, catalog = self._read_own_note(), self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{self.name} is a view or a managed table made elsewhere")
         note = self._write_note(self._note_for(rows.schema), finished=False)
         writer = self._overwriter(self._clustered(rows, note), note).partitionBy(*note.partition_by)
-        writer.saveAsTable(self.name, path=self.data_path)
+        try:
+            writer.saveAsTable(self.name, path=self.data_path)
+        except AnalysisException as error:
+            # Spark refuses to overwrite a table with its own rows before it touches anything.
+            if previous and error.getCondition() == "UNSUPPORTED_OVERWRITE.TABLE":
+                self._write_note(previous)
+            raise
         self._write_note(note, finished=True)
 
     def append(self, rows: DataFrame) -> None:
@@ -149,6 +158,8 @@ class Table:
             note = self._write_note(self._note_for(schema))
         if not note.finished:
             raise TableNotReady(f"the job that writes {self.name} has not finished")
+        if self.partition_by and self.partition_by != note.partition_by:
+            raise SchemaConflict(f"{self.name} is not partitioned by {self.partition_by}")
         self._register(note)
         return self._install(self._read_staged(note), note) if note.staged else note
 
