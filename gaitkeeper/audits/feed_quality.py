@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import CONSENT, Feed, Sensor
-from gaitkeeper.functions import json_lines
+from gaitkeeper.functions.json_shapes import count_members
 from gaitkeeper.operators.frames import project
 
 # Epoch milliseconds from September 2001 to May 2033.
@@ -108,9 +108,8 @@ def schema_drift(archive: DataFrame, feed: Feed) -> DataFrame:
     """Per delivery, each key spelling and JSON type sent, and whether it is `declared` and new."""
     first_seen = F.min("delivery").over(Window.partitionBy("raw_key", "json_type"))
     return (
-        json_lines.members(archive, keep=["delivery"], fold_case=False)
-        .groupBy("delivery", F.col("key").alias("raw_key"), "json_type")
-        .agg(F.count("*").alias("line_count"))
+        count_members(archive, by=["delivery"], fold_case=False)
+        .selectExpr("delivery", "key AS raw_key", "json_type", "lines AS line_count")
         .withColumn("declared", F.lower("raw_key").isin(*feed.columns))
         .withColumn("is_new", F.col("delivery") == first_seen)
     )

@@ -1,19 +1,23 @@
 """Tolerant typing of JSON lines with Spark's built-in functions.
 
 Spark's JSON reader matches keys by exact case, refuses quoted numbers and overlooks text after
-the closing brace. The feeds need the opposite on all three counts, so each line is parsed once
-into a map of text and typed from there:
+the closing brace. The feeds need the opposite on all three counts:
 
 - a line of only spaces and tabs gives no row; any other that is not one object gives nulls;
 - keys match columns in any case, and of several matches the last wins;
 - quotes around a number do not matter, and an ill-typed value nulls only its own column.
 
+Parsing is most of what a build costs, and nearly every line is *plain*: a valid object without
+escapes whose values have their declared types. One regular expression recognises such a line and
+picks out its values. Only the other lines go through `from_json`, into a map of text.
+
 The expressions are SQL text so that DataFrames and catalog views share them. All of them expect
 the text in a column named `line`.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,122 +25,138 @@ from pyspark.sql import functions as F
 
 from gaitkeeper.functions.quoting import identifier, literal
 
-NOT_BLANK = r"line RLIKE r'[^ \t]'"
-IS_OBJECT = "json_keys IS NOT NULL"
-
-_INTEGER = r"\A-?[0-9]+\z"
-_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
-_SPELLING = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER, "boolean": r"\A(true|false)\z"}
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+NOT_BLANK = r"(line LIKE '{%' OR line RLIKE r'[^ \t]')"
+
+_FRACTION = r"(?:\.\d+)?+(?:[eE][+-]?\d+)?+"
+_UNESCAPED = r'[^"\\\x00-\x1f]*'
+_NUMBER = rf"-?(?!0\d)\d+{_FRACTION}"
+_SCALAR = rf'(?:"{_UNESCAPED}"|{_NUMBER}|true|false|null)'
+_FLAT_LIST = rf"\[{_SCALAR}(?:, ?{_SCALAR})*+\]"
+_FLAT_OBJECT = rf'\{{"\w*": ?{_SCALAR}(?:, ?"\w*": ?{_SCALAR})*+\}}'
+
+# How a value of each type is written in a plain line. These integers are too short to overflow.
+_PLAIN_VALUES = {
+    "string": f'"{_UNESCAPED}"',
+    "int": r"-?(?!0\d)\d{1,9}",
+    "bigint": r"-?(?!0\d)\d{1,18}",
+    "double": _NUMBER,
+    "boolean": "true|false",
+    "variant": f"{_FLAT_LIST}|{_FLAT_OBJECT}",
+}
+# What the text of a value must look like in any other line, with or without quotes around it.
+_TOLERATED_TEXT = {
+    "int": r"\A-?\d+\z",
+    "bigint": r"\A-?\d+\z",
+    "double": rf"\A-?\d+{_FRACTION}\z",
+    "boolean": r"\A(?:true|false)\z",
+}
+
+
+def member_steps(text: str, fold_case: bool = True) -> list[list[str]]:
+    """Select lists that parse `text` into `json_keys` and `json_values`, last member first.
+
+    Both are null unless the text is exactly one JSON object.
+    """
+    # Inside an array, the parser reaches the closing null only after exactly one whole value.
+    items = (
+        f"from_json(concat('[', {text}, ',null]'), 'array<map<string, string>>', "
+        "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
+    )
+    keys = "transform(map_keys(item), key -> lower(key))" if fold_case else "map_keys(item)"
+    members = f"named_struct('keys', reverse({keys}), 'values', reverse(map_values(item)))"
+    # The last condition always holds. It stops the optimizer from moving later filters below this
+    # point, where each of them would parse the line again.
+    alone = "size(json_items) = 2 AND json_items[1].keys IS NULL AND spark_partition_id() >= 0"
+    return [
+        [f"transform({items}, item -> {members}) AS json_items"],
+        [f"if({alone}, json_items[0].{part}, NULL) AS json_{part}" for part in ("keys", "values")],
+    ]
 
 
-def _parsing_steps(text: str = "line", fold_case: bool = True) -> list[list[str]]:
-    """Select lists that lead from a line to `json_keys` and `json_values`, last member first."""
-    keys = "map_keys(json_object)"
-    if fold_case:
-        keys = f"transform({keys}, spelled -> lower(spelled))"
+def _plain_line(columns: Mapping[str, str]) -> str:
+    """The pattern of a plain line. It has one group per column, which keeps its last value."""
+    keys = [f"(?i:{name})" if re.fullmatch(r"(?a)\w+", name) else "(?!)" for name in columns]
+    members = [
+        f'{key}": ?({_PLAIN_VALUES[kind]}|null)' for key, kind in zip(keys, columns.values())
+    ]
+    other_key = "".join(f'(?!{key}")' for key in keys) + r"\w+"
+    members.append(f'{other_key}": ?(?:{_SCALAR}|{_FLAT_LIST}|{_FLAT_OBJECT})')
+    return r'\A\{(?:"(?:' + "|".join(members) + r')(?:, ?(?=")|(?=\})))*+\}\z'
+
+
+def _record_steps(columns: Mapping[str, str]) -> list[list[str]]:
+    """Select lists that lead from a line to the columns that `parse` describes."""
+    values, sent, ill_typed = [], [], ["false"]
+    for position, (name, kind) in enumerate(columns.items()):
+        if kind not in _PLAIN_VALUES:
+            raise ValueError(f"column {name} has the unsupported type {kind}")
+        token, key = f"get(json_tokens, {position})", literal(name.lower())
+        text = f"get(json_values, int(array_position(json_keys, {key})) - 1)"
+        values.append(
+            f"CASE WHEN json_tokens IS NULL THEN {_from_text(text, kind)} "
+            f"WHEN {token} NOT IN ('', 'null') THEN {_from_token(token, kind)} "
+            f"END AS {identifier(name)}"
+        )
+        sent.append(
+            f"coalesce({token} != '', array_contains(json_keys, {key})) AS {identifier(name)}"
+        )
+        ill_typed.append(f"({text} IS NOT NULL AND {_from_text(text, kind)} IS NULL)")
+
+    groups = "\t".join(f"${number}" for number in range(1, len(columns) + 1))
+    picked = f"regexp_replace(line, {literal(_plain_line(columns))}, {literal(groups)})"
+    parsing, unpacking = member_steps("if(json_plain IS NULL, line, NULL)")
     return [
-        # Inside an array, the parser reaches the closing null only after exactly one whole value.
+        [f"nullif({picked}, line) AS json_plain"],
+        parsing,
+        [*unpacking, r"split(json_plain, '\t') AS json_tokens"],
         [
-            f"from_json(concat('[', {text}, ',null]'), 'array<map<string, string>>', "
-            "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')) AS json_items"
-        ],
-        [
-            "if(size(json_items) = 2 AND get(json_items, 1) IS NULL, get(json_items, 0), NULL) "
-            "AS json_object"
-        ],
-        # The condition always holds. It stops the optimizer from moving later filters below this
-        # point, where each of them would parse the line again.
-        [
-            f"if(spark_partition_id() >= 0, reverse({keys}), NULL) AS json_keys",
-            "reverse(map_values(json_object)) AS json_values",
+            f"struct({', '.join(values)}) AS record",
+            f"struct({', '.join(sent)}) AS sent",
+            "json_tokens IS NOT NULL OR json_keys IS NOT NULL AS is_object",
+            f"json_tokens IS NULL AND ({' OR '.join(ill_typed)}) AS ill_typed",
         ],
     ]
 
 
-def _apply(lines: DataFrame, steps: list[list[str]], keep: Sequence[str]) -> DataFrame:
-    for step in steps:
-        lines = lines.selectExpr(*map(identifier, keep), *step)
-    return lines
-
-
-def has_key(name: str) -> str:
-    """Whether a parsed line has the key, even with a null value."""
-    return f"array_contains(json_keys, {literal(name.lower())})"
-
-
-def text_value(name: str) -> str:
-    """A parsed line's value for the key, as text; null if it is absent or JSON null."""
-    return f"get(json_values, int(array_position(json_keys, {literal(name.lower())})) - 1)"
+def _from_token(token: str, kind: str) -> str:
+    if kind == "string":
+        return f"""btrim({token}, '"')"""
+    return f"try_parse_json({token})" if kind == "variant" else f"cast({token} AS {kind})"
 
 
-def typed_value(name: str, kind: str) -> str:
-    """A parsed line's value for the key as SQL type `kind`; null if it is not of that type."""
-    text = text_value(name)
+def _from_text(text: str, kind: str) -> str:
     if kind == "string":
         return text
     if kind == "variant":
         return f"try_parse_json({text})"
-    if kind not in _SPELLING:
-        raise ValueError(f"column {name} has the unsupported type {kind}")
-    return f"if({text} RLIKE {literal(_SPELLING[kind])}, try_cast({text} AS {kind}), NULL)"
+    return f"if({text} RLIKE {literal(_TOLERATED_TEXT[kind])}, try_cast({text} AS {kind}), NULL)"
 
 
-def typed_columns(columns: Mapping[str, str]) -> list[str]:
-    """Select list that gives a parsed line's values under their column names."""
-    return [f"{typed_value(name, kind)} AS {identifier(name)}" for name, kind in columns.items()]
+def parse(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The lines that are not blank, with what they hold.
 
-
-def parse(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every line in the parsed form that the expressions above read, with the `keep` columns."""
-    return _apply(lines, _parsing_steps(), keep)
+    Added are the struct `record` of typed values, the struct `sent` that tells for each column
+    whether the line has its key, `is_object`, and `ill_typed` if a value does not fit its column.
+    """
+    parsed = lines.where(NOT_BLANK)
+    for step in _record_steps(columns):
+        parsed = parsed.selectExpr("*", *step)
+    return parsed.select(*lines.columns, "record", "sent", "is_object", "ill_typed")
 
 
 def typed_rows(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One typed row for each line that is not blank; all null if the line is malformed."""
-    return parse(lines.where(NOT_BLANK)).selectExpr(*typed_columns(columns))
+    return parse(lines, columns).select("record.*")
 
 
 def typed_objects(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One typed row for each line that is a JSON object."""
-    return parse(lines).where(IS_OBJECT).selectExpr(*typed_columns(columns))
+    return parse(lines, columns).where("is_object").select("record.*")
 
 
 def typed_rows_sql(lines_sql: str, columns: Mapping[str, str]) -> str:
     """`typed_rows` as a SELECT statement over the lines that another statement returns."""
     statement = f"SELECT line FROM ({lines_sql}) WHERE {NOT_BLANK}"
-    for step in [*_parsing_steps(), typed_columns(columns)]:
-        statement = f"SELECT {', '.join(step)} FROM ({statement})"
-    return statement
-
-
-def members(lines: DataFrame, keep: Sequence[str] = (), fold_case: bool = True) -> DataFrame:
-    """One row for each top-level `key` of each object, with the `json_type` of its last value.
-
-    `is_bigint` tells whether the value is a number written as an integer that fits 64 bits.
-    """
-    # Parsing to text would lose the difference between 7 and "7", so every string is given a
-    # leading "s" beforehand. A value's first character then tells its type.
-    marked = f"regexp_replace(line, {literal(_STRING_TOKEN)}, '\"s$1\"')"
-    entries = (
-        _apply(lines, _parsing_steps(marked, fold_case), keep)
-        .select("*", F.posexplode("json_keys").alias("position", "key"))
-        .where(F.array_position("json_keys", F.col("key")) == F.col("position") + 1)
-    )
-    value = F.get("json_values", "position")
-    initial = F.substring(value, 1, 1)
-    json_type = (
-        F.when(value.isNull(), "null")
-        .when(initial == "s", "string")
-        .when(initial.isin("t", "f"), "boolean")
-        .when(initial == "[", "array")
-        .when(initial == "{", "object")
-        .otherwise("number")
-    )
-    is_bigint = F.when(value.rlike(_INTEGER), value.try_cast("bigint")).isNotNull()
-    return entries.select(
-        *keep,
-        F.substr("key", F.lit(2)).alias("key"),
-        json_type.alias("json_type"),
-        is_bigint.alias("is_bigint"),
-    )
+    for step in _record_steps(columns):
+        statement = f"SELECT *, {', '.join(step)} FROM ({statement})"
+    return f"SELECT record.* FROM ({statement})"

@@ -1,47 +1,79 @@
-"""The distance model: what would the device measure, judging by one phone reading?"""
+"""The distance model: what would the device measure, judging by one phone reading?
+
+The distance drops sharply as the foot lifts, which a straight line cannot follow. The model adds
+up one curve per axis, each made of short straight pieces and flat beyond them, so that a sensor
+spike can neither steer the fit nor blow up a prediction.
+"""
 
 from __future__ import annotations
 
 import logging
-from itertools import pairwise
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.learning.examples import Trained, motion_features, training_grid, usable_examples
+from gaitkeeper.feeds import PHONE
+from gaitkeeper.learning.examples import Trained, training_grid, usable_examples
+from gaitkeeper.learning.formulas import Model, formula_model, number
 from gaitkeeper.operators.steps import REST_DISTANCE
 from gaitkeeper.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
-# The distance drops sharply as the foot lifts, so each axis gets a slope of its own every 1/8 g.
-_KNOTS = [eighths / 8 for eighths in range(-10, 11)]
-_TERMS = [f"least(greatest({{}}, {low}D), {high}D)" for low, high in pairwise(_KNOTS)]
+PIECES = 20
+PIECE_WIDTH_G = 0.125
 
 
 def train_distance_model(training: DataFrame, model_path: str) -> Trained:
-    """Fit and save a ridge regression that is piecewise linear in each axis.
+    """Fit the model, which adds the distance `predicted` to readings, and save it to a new path.
 
-    Returns the usable training rows with the distance `predicted`, and the held-out `rmse`.
-    `model_path` must be new.
+    Returns the usable training rows with their prediction, and the held-out `rmse`.
     """
     examples = usable_examples(training)
     distance = F.col("distancefromobject").cast("double")
-    regression = LinearRegression(
-        labelCol="target", weightCol="weight", solver="normal", regParam=0.05
-    )
     with cached(training_grid(examples, distance, prior=REST_DISTANCE)) as grid:
-        model = Pipeline(stages=[*motion_features(_TERMS), regression]).fit(grid)
+        model = _fit(grid)
     model.save(model_path)
-    predicted = predict_distance(model, examples)
+    predicted = model.transform(examples)
     rmse = F.sqrt(F.avg(F.pow(F.col("predicted") - distance, 2))).alias("rmse")
     quality = predicted.where("held_out").agg(rmse).first().asDict()
     logger.info("distance model on held-out days: %s", quality)
     return Trained(predicted, quality)
 
 
-def predict_distance(model: PipelineModel, phones: DataFrame) -> DataFrame:
-    """The readings with the distance `predicted` from x, y and z."""
-    return model.transform(phones).select(*phones.columns, F.col("prediction").alias("predicted"))
+def _fit(grid: DataFrame) -> Model:
+    """Ridge regression whose coefficients are how much each piece of each curve rises."""
+    features = array_to_vector(F.concat(*map(_pieces_passed, PHONE.channels)))
+    regression = LinearRegression(
+        labelCol="target", weightCol="weight", solver="normal", regParam=0.05
+    )
+    fitted = regression.fit(grid.withColumn("features", features))
+    rises = fitted.coefficients.toArray().reshape(len(PHONE.channels), PIECES)
+    curves = map(_curve, PHONE.channels, rises)
+    return formula_model("predicted", " + ".join([number(fitted.intercept), *curves]))
+
+
+def _position(axis: str) -> str:
+    """Where the value lies along its curve, from 0 to `PIECES`, with 0 g in the middle."""
+    return f"least(greatest({axis} / {PIECE_WIDTH_G}D + {PIECES / 2}D, 0), {PIECES})"
+
+
+def _pieces_passed(axis: str) -> Column:
+    """For each piece, the share of it that lies below the value."""
+    position = F.expr(_position(axis))
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(PIECES - 1)),
+        lambda piece: F.least(F.greatest(position - piece, F.lit(0.0)), F.lit(1.0)),
+    )
+
+
+def _curve(axis: str, rises: np.ndarray) -> str:
+    """The curve's height in SQL: that at the start of the value's piece, plus part of its rise."""
+
+    def at_piece(values: list[float]) -> str:
+        return f"array({', '.join(map(number, values))})[int({_position(axis)})]"
+
+    return f"{at_piece([0, *rises.cumsum()])} + {at_piece([*rises, 0])} * ({_position(axis)} % 1)"

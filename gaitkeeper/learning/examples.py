@@ -1,13 +1,9 @@
-"""What the supervised models share: usable rows, the held-out days, features and scoring."""
+"""What the supervised models share: usable rows, the held-out days and measures of quality."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,30 +61,6 @@ def training_grid(examples: DataFrame, target: Column, prior: float) -> DataFram
     )
 
 
-def motion_features(terms: Sequence[str]) -> list[Transformer]:
-    """Stages that make `features` of each SQL term for each axis, which `{}` stands for in it.
-
-    A null or NaN axis counts as 0. The terms should be bounded, so that sensor spikes can neither
-    steer the fit nor blow up a prediction.
-    """
-    features = {
-        f"{axis}_{number}": term.format(f"nanvl(coalesce({axis}, 0D), 0D)")
-        for axis in PHONE.channels
-        for number, term in enumerate(terms)
-    }
-    select_list = ", ".join(f"{term} AS {name}" for name, term in features.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {select_list} FROM __THIS__"),
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-    ]
-
-
-def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The rows with a classifier's probability of a step as `score`."""
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    return model.transform(rows).select(*rows.columns, score)
-
-
 def detection_quality(scored: DataFrame) -> dict[str, float | None]:
     """ROC `auc`, `precision` and `recall` of `score` against the boolean `label`, in one scan.
 

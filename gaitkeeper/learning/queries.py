@@ -1,10 +1,10 @@
-"""Ready-made training runs on a dataset. Models go to a new lakehouse in the shared folder."""
+"""Ready-made training runs on a dataset. Models are saved in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaitkeeper.feeds import PHONE, TRAINING
+from gaitkeeper.feeds import PHONE
 from gaitkeeper.learning.clusters import CLUSTER_CENTRES, cluster_motion
 from gaitkeeper.learning.distance import train_distance_model
 from gaitkeeper.learning.faults import rank_faulty
@@ -12,21 +12,24 @@ from gaitkeeper.learning.step_detector import train_step_detector
 from gaitkeeper.learning.step_events import train_step_events
 from gaitkeeper.operators.frames import stack
 from gaitkeeper.operators.gates import admit_once
-from gaitkeeper.plans.queries import scratch_build
+from gaitkeeper.plans.outline import Outline
 from gaitkeeper.sources.dataset import read_landing
 from gaitkeeper.sources.lakehouse import Lakehouse
+from gaitkeeper.sources.scratch import materialize, scratch_path
+
+
+def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(Outline(read_landing(spark, data_dir)).training_rows())
 
 
 def learn_step_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table's rows with the step probability learned from them."""
-    lakehouse = scratch_build(spark, data_dir)
-    return train_step_detector(lakehouse.read(TRAINING), lakehouse.model_path("steps")).rows
+    return train_step_detector(_training_table(spark, data_dir), scratch_path(spark, "model")).rows
 
 
 def learn_distance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table's rows with the distance predicted from phone motion."""
-    lakehouse = scratch_build(spark, data_dir)
-    return train_distance_model(lakehouse.read(TRAINING), lakehouse.model_path("distance")).rows
+    return train_distance_model(_training_table(spark, data_dir), scratch_path(spark, "model")).rows
 
 
 def learn_motion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +41,7 @@ def learn_motion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_step_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start and end of each step in consented phone motion, with or without a device."""
-    model_path = Lakehouse.scratch(spark).model_path("step_events")
-    return train_step_events(read_landing(spark, data_dir), model_path).rows
+    return train_step_events(read_landing(spark, data_dir), scratch_path(spark, "model")).rows
 
 
 def learn_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

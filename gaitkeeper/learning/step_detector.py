@@ -4,28 +4,30 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaitkeeper.feeds import PHONE
 from gaitkeeper.functions.motion import has_motion
 from gaitkeeper.learning.examples import (
     STEP_THRESHOLD,
     Trained,
     detection_quality,
-    motion_features,
     training_grid,
     usable_examples,
-    with_score,
 )
+from gaitkeeper.learning.formulas import Model, fit_classifier
 from gaitkeeper.operators.steps import STEP_DISTANCE
-from gaitkeeper.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
-# Each axis squashed, its size and its square: a swing counts whichever way the phone is held.
-_TERMS = ["tanh({})", "abs(tanh({}))", "pow(tanh({}), 2)"]
+# Each axis is squashed, so that spikes cannot steer the fit. Its size and its square let a swing
+# count whichever way the phone is held.
+_FEATURES = [
+    term.format(axis)
+    for axis in PHONE.channels
+    for term in ("tanh({})", "abs(tanh({}))", "pow(tanh({}), 2)")
+]
 
 
 def train_step_detector(
@@ -42,17 +44,15 @@ def train_step_detector(
     outcomes = training_grid(examples, F.col("label"), prior=0.5).selectExpr(
         "x", "y", "z", "stack(2, 1D, weight * target, 0D, weight * (1 - target)) AS (label, weight)"
     )
-    classifier = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
-    with cached(outcomes):
-        model = Pipeline(stages=[*motion_features(_TERMS), classifier]).fit(outcomes)
+    model = fit_classifier(outcomes, _FEATURES)
     model.save(model_path)
-    scored = with_score(model, examples)
+    scored = model.transform(examples)
     quality = detection_quality(scored.where("held_out"))
     logger.info("step detector on held-out days: %s", quality)
     return Trained(scored, quality)
 
 
-def detect_steps(model: PipelineModel, phones: DataFrame) -> DataFrame:
+def detect_steps(model: Model, phones: DataFrame) -> DataFrame:
     """The readings with `score` and `is_step`, which are null unless all three axes are finite."""
-    scored = with_score(model, phones).withColumn("score", F.when(has_motion(), F.col("score")))
+    scored = model.transform(phones).withColumn("score", F.when(has_motion(), F.col("score")))
     return scored.withColumn("is_step", F.col("score") >= STEP_THRESHOLD)

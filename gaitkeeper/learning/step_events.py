@@ -7,23 +7,16 @@ better than one reading can. Only a user's own device supplies labels, never a s
 from __future__ import annotations
 
 import logging
+from itertools import product
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, GroupedData, WindowSpec
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import DEVICE, PHONE, Landing
 from gaitkeeper.functions.instants import shifted
 from gaitkeeper.functions.motion import has_motion
-from gaitkeeper.learning.examples import (
-    STEP_THRESHOLD,
-    Trained,
-    detection_quality,
-    is_held_out,
-    with_score,
-)
+from gaitkeeper.learning.examples import STEP_THRESHOLD, Trained, detection_quality, is_held_out
+from gaitkeeper.learning.formulas import Model, fit_classifier
 from gaitkeeper.operators.alignment import same_owner_pairs
 from gaitkeeper.operators.frames import union_all
 from gaitkeeper.operators.gates import admit_once
@@ -35,8 +28,8 @@ logger = logging.getLogger(__name__)
 
 STEP_EVENTS = "step_events"
 CONTEXT_MS = 600
-_PLACES = {"before2": -2, "before1": -1, "now": 0, "after1": 1, "after2": 2}
-_FEATURES = [f"{axis}_{place}" for place in _PLACES for axis in PHONE.channels]
+_NEIGHBOURS = {"before2": -2, "before1": -1, "after1": 1, "after2": 2}
+_FEATURES = [*PHONE.channels, *map("_".join, product(PHONE.channels, _NEIGHBOURS))]
 
 
 def train_step_events(
@@ -63,16 +56,16 @@ def train_step_events(
     model = _fit(seen)
     model.save(model_path)
 
-    scored = with_score(model, instants).select(*PHONE.keys, "previous", "label", "score")
+    scored = model.transform(instants).select(*PHONE.keys, "previous", "label", "score")
     events = materialize(_events(scored, F.bool_or("label").alias("confirmed")))
     quality = _quality(scored.where(labelled & held_out), events)
     logger.info("step events on held-out days: %s", quality)
     return Trained(events, quality)
 
 
-def mark_steps(model: PipelineModel, phones: DataFrame) -> DataFrame:
+def mark_steps(model: Model, phones: DataFrame) -> DataFrame:
     """One row per step: `user`, `step_start`, `step_end`, its `readings` and its `confidence`."""
-    return _events(with_score(model, _in_context(phones)))
+    return _events(model.transform(_in_context(phones)))
 
 
 def _in_context(phones: DataFrame, *labels: DataFrame) -> DataFrame:
@@ -87,31 +80,34 @@ def _in_context(phones: DataFrame, *labels: DataFrame) -> DataFrame:
         .dropna(subset=PHONE.channels)
     )
 
-    def context(timeline: WindowSpec) -> dict[str, Column]:
-        def nearby(name: str, offset: int) -> Column:
-            then = F.lead(time, offset).over(timeline)
-            in_burst = then.between(shifted(time, -CONTEXT_MS), shifted(time, CONTEXT_MS))
-            return F.when(in_burst, F.lead(name, offset).over(timeline))
-
-        # At the edge of a burst, a reading stands in for its missing neighbours.
-        motion = {
-            f"{axis}_{place}": F.coalesce(nearby(axis, offset), axis) if offset else F.col(axis)
-            for place, offset in _PLACES.items()
-            for axis in PHONE.channels
+    def neighbours(timeline: WindowSpec) -> dict[str, Column]:
+        return {
+            f"{name}_{place}": F.lead(name, offset).over(timeline)
+            for place, offset in _NEIGHBOURS.items()
+            for name in (PHONE.time, *PHONE.channels)
         }
-        return {**motion, "previous": nearby(PHONE.time, -1)}
 
-    return with_neighbours(instants, *PHONE.keys, CONTEXT_MS, context).drop(*PHONE.channels)
+    def in_burst(name: str, place: str) -> Column:
+        then = F.col(f"{PHONE.time}_{place}")
+        near = then.between(shifted(time, -CONTEXT_MS), shifted(time, CONTEXT_MS))
+        return F.when(near, F.col(f"{name}_{place}"))
+
+    # At the edge of a burst, a reading stands in for its missing neighbours.
+    around = [
+        F.coalesce(in_burst(axis, place), axis).alias(f"{axis}_{place}")
+        for place, axis in product(_NEIGHBOURS, PHONE.channels)
+    ]
+    return with_neighbours(instants, *PHONE.keys, CONTEXT_MS, neighbours).select(
+        *instants.columns, *around, in_burst(PHONE.time, "before1").alias("previous")
+    )
 
 
-def _fit(seen: DataFrame) -> PipelineModel:
+def _fit(seen: DataFrame) -> Model:
     # One neutral pseudo-count per label, so that there is a model even without paired readings.
     prior = seen.sparkSession.range(2, numPartitions=1).select(
         *(F.lit(0.0).alias(name) for name in _FEATURES), F.col("id").cast("double").alias("label")
     )
-    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    classifier = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[assembler, classifier]).fit(seen.unionByName(prior))
+    return fit_classifier(seen.unionByName(prior).withColumn("weight", F.lit(1.0)), _FEATURES)
 
 
 def _events(scored: DataFrame, *extras: Column) -> DataFrame:

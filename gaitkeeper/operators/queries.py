@@ -97,10 +97,7 @@ def device_consent_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_time_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows as one plan, with no zone stored."""
-    landing = read_landing(spark, data_dir)
-    tiles = alignment.instant_tiles(landing.devices, landing.phones)
-    devices, phones = join_device_gate(spark, data_dir), join_consent_cutoff(spark, data_dir)
-    return frames.project(alignment.pair_by_instant(devices, phones, tiles), TRAINING_COLUMNS)
+    return Outline(read_landing(spark, data_dir)).training_rows()
 
 
 def align_same_owner(spark: SparkSession, data_dir: str) -> DataFrame:

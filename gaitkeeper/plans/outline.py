@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import CONSENT, DEVICE, PHONE, Landing
+from gaitkeeper.feeds import CONSENT, DEVICE, PHONE, TRAINING_COLUMNS, Landing
 from gaitkeeper.operators import gates
-from gaitkeeper.operators.alignment import pair_by_instant
+from gaitkeeper.operators.alignment import instant_tiles, pair_by_instant
+from gaitkeeper.operators.frames import project
 from gaitkeeper.operators.joins import plan_tiles
 from gaitkeeper.sources.scratch import materialize
 
@@ -94,3 +95,13 @@ class Outline:
         sides = ["device_rows", "phone_rows"]
         both = devices.union(phones).toDF("instant", *sides)
         return both.groupBy("instant").agg(*(F.sum(side).alias(side) for side in sides))
+
+    def training_rows(self) -> DataFrame:
+        """The training table itself, as one plan that stores neither sensor's trusted readings."""
+        _, phones, devices = self.landing
+        pairs = pair_by_instant(
+            gates.admit(devices, self.curated_keys, DEVICE, cutoff=False),
+            gates.admit(phones, self.trusted_customers, PHONE, cutoff=self.cutoff),
+            instant_tiles(devices, phones),
+        )
+        return project(pairs, TRAINING_COLUMNS)

@@ -31,18 +31,9 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REQUESTS.schema).parquet(f"{data_dir}/{REQUESTS.name}.parquet")
 
 
-def _scan_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/{feed.name}_lines.parquet")
-
-
 def read_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The feed's raw lines, ready to be parsed.
-
-    Parsing costs far more than reading, so an archive with fewer splits than cores is spread.
-    """
-    lines = _scan_archive(spark, data_dir, feed)
-    cores = spark.sparkContext.defaultParallelism
-    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores, "line_id")
+    """The feed's raw lines, each with its number, delivery and file."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/{feed.name}_lines.parquet")
 
 
 def read_archives(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
@@ -51,7 +42,7 @@ def read_archives(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
 
 def restore_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     """Unpack the feed's archive into a new folder tree of JSON lines, and return that folder."""
-    return restore_files(_scan_archive(spark, data_dir, feed))
+    return restore_files(read_archive(spark, data_dir, feed))
 
 
 def restore_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, str]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,29 +30,21 @@ class LinesUnaccountedFor(RuntimeError):
 
 
 def judge_lines(archive: DataFrame, feed: Feed) -> DataFrame:
-    """Each non-blank line's typed columns and, if it is unusable, the `reason` and its text.
+    """Each non-blank line's typed columns and, if it is unusable, its `rejection`.
 
-    The reason is the first that applies: `malformed` if it is not one JSON object, `bad_value` if
-    a value does not fit its numeric column, `missing_key` if a join key is absent or null.
+    That holds the line, its origin and the first `reason` that applies: `malformed` if it is not
+    one JSON object, `bad_value` if a value does not fit its numeric column, `missing_key` if a
+    join key is absent or null.
     """
-    ill_typed = " OR ".join(
-        f"({json_lines.text_value(name)} IS NOT NULL "
-        f"AND {json_lines.typed_value(name, kind)} IS NULL)"
-        for name, kind in feed.columns.items()
-        if kind != "string"
-    )
-    keyless = " OR ".join(f"{json_lines.text_value(key)} IS NULL" for key in feed.keys)
+    keyless = reduce(or_, (F.col("record")[key].isNull() for key in feed.keys))
     reason = (
-        F.when(~F.expr(json_lines.IS_OBJECT), "malformed")
-        .when(F.expr(ill_typed), "bad_value")
-        .when(F.expr(keyless), "missing_key")
-    )
-    return (
-        json_lines.parse(archive.where(json_lines.NOT_BLANK), keep=[*ORIGIN, "line"])
-        .withColumn("reason", reason)
-        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-        .selectExpr(*ORIGIN, "reason", "line", *json_lines.typed_columns(feed.columns))
+        F.when(~F.col("is_object"), "malformed")
+        .when(F.col("ill_typed"), "bad_value")
+        .when(keyless, "missing_key")
     )
+    judged = json_lines.parse(archive, feed.columns).withColumn("reason", reason)
+    rejection = F.when(F.col("reason").isNotNull(), F.struct(*ORIGIN, "reason", "line"))
+    return judged.select(rejection.alias("rejection"), "record.*")
 
 
 def screen_feed(lakehouse: Lakehouse, feed: Feed, archive: DataFrame) -> DataFrame:
@@ -61,10 +55,10 @@ def screen_feed(lakehouse: Lakehouse, feed: Feed, archive: DataFrame) -> DataFra
     """
     accepted = lakehouse.table(f"{feed.name}_accepted")
     quarantine = lakehouse.table(f"{feed.name}_quarantine")
-    usable = F.col("reason").isNull()
+    usable = F.col("rejection").isNull()
     with cached(judge_lines(archive, feed)) as judged:
         accepted.replace(judged.where(usable).select(*feed.columns))
-        quarantine.replace(judged.where(~usable).select(*ORIGIN, "reason", "line"))
+        quarantine.replace(judged.where(~usable).select("rejection.*"))
 
     parts = {
         "accepted": accepted.read(),
@@ -91,10 +85,10 @@ def append_delivery(
     table: Table, feed: Feed, delivery: int, lines: DataFrame, optional: Mapping[str, str]
 ) -> None:
     """Append a delivery's JSON objects, with those `optional` columns that some line has."""
-    objects = json_lines.parse(lines).where(json_lines.IS_OBJECT)
-    sent = [f"{json_lines.has_key(name)} AS sent_{index}" for index, name in enumerate(optional)]
-    typed = objects.selectExpr(*json_lines.typed_columns({**feed.columns, **optional}), *sent)
-    with cached(typed):
-        seen = typed.select([F.bool_or(f"sent_{index}") for index in range(len(optional))]).first()
-        brought = [name for index, name in enumerate(optional) if seen[index]]
+    objects = json_lines.parse(lines, {**feed.columns, **optional}).where("is_object")
+    flags = {name: f"sent_{index}" for index, name in enumerate(optional)}
+    sent = [F.col("sent")[name].alias(flag) for name, flag in flags.items()]
+    with cached(objects.select("record.*", *sent)) as typed:
+        seen = typed.select([F.bool_or(flag).alias(flag) for flag in flags.values()]).first()
+        brought = [name for name, flag in flags.items() if seen[flag]]
         table.append(typed.select(F.lit(delivery).alias("delivery"), *feed.columns, *brought))

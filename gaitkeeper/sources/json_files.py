@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitkeeper.functions import json_lines
+from gaitkeeper.functions.json_shapes import count_members
 from gaitkeeper.sources import files
 
 MAX_INFERRED_COLUMNS = 2_000
@@ -44,16 +45,11 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
     Every line counts, not a sample. A key whose values are of mixed kinds is a string.
     """
-    kind = F.nullif(F.col("json_type"), F.lit("null"))
-    by_kind = (
-        json_lines.members(lines)
-        .groupBy("key", kind.alias("kind"))
-        .agg(F.count("*").alias("lines"), F.bool_and("is_bigint").alias("is_bigint"))
-    )
+    by_kind = count_members(lines).withColumn("kind", F.nullif("json_type", F.lit("null")))
     filled = F.col("kind").isNotNull()
     only_kind = F.when(F.count("kind") == 1, F.max("kind"))
     data_type = (
-        F.when((only_kind == "number") & F.bool_or("is_bigint"), "bigint")
+        F.when((only_kind == "number") & F.bool_or("all_bigint"), "bigint")
         .when(only_kind == "number", "double")
         .when(only_kind == "object", "struct")
         .otherwise(F.coalesce(only_kind, F.lit("string")))

@@ -59,9 +59,6 @@ class Lakehouse:
         zone = suffix if suffix in ZONES else "support"
         return self._locations.get(name, f"{self.root}/{zone}/{name}")
 
-    def model_path(self, name: str) -> str:
-        return f"{self.root}/models/{name}"
-
     def read(self, name: str) -> DataFrame:
         """A table's rows; fails if it is missing or unfinished."""
         return self.table(name).read()

@@ -32,11 +32,8 @@ def ingest_files(
     """
     readings = lakehouse.batch_log(ingested_table(sensor), sensor.schema)
     malformed = lakehouse.batch_log(malformed_table(sensor), "file_path string, line string")
-    parsed = json_lines.parse(lines.where(json_lines.NOT_BLANK), keep=["file_path", "line"])
-    typed = parsed.selectExpr(
-        f"if({json_lines.IS_OBJECT}, NULL, struct(file_path, line)) AS malformed",
-        *json_lines.typed_columns(sensor.columns),
-    )
+    unparsed = F.when(~F.col("is_object"), F.struct("file_path", "line"))
+    typed = json_lines.parse(lines, sensor.columns).select(unparsed.alias("malformed"), "record.*")
 
     def handle(batch: DataFrame, number: int) -> None:
         with cached(batch):

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gaitkeeper.feeds import CUSTOMER, DEVICE, DEVICE_TRUSTED, PHONE, PHONE_TRUSTED, TRAINING, Feed
 from gaitkeeper.learning.step_detector import train_step_detector
 from gaitkeeper.plans.outline import Outline
-from gaitkeeper.plans.queries import scratch_build
 from gaitkeeper.sources.batched import BATCH, PART
 from gaitkeeper.sources.dataset import feed_path, read_feed, read_landing, restore_feed
 from gaitkeeper.sources.lakehouse import Lakehouse
-from gaitkeeper.sources.scratch import materialize
+from gaitkeeper.sources.scratch import materialize, scratch_path
 from gaitkeeper.streaming import gates, ingest, scoring, summaries
 from gaitkeeper.streaming.runtime import watch_lines, watch_parquet
 
@@ -88,9 +87,9 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_step_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the step detector, then score consented phone readings as they arrive."""
-    lakehouse = scratch_build(spark, data_dir)
-    model_path = lakehouse.model_path("steps")
-    train_step_detector(lakehouse.read(TRAINING), model_path)
-    customers = read_feed(spark, data_dir, CUSTOMER)
-    job = scoring.score_phones(lakehouse, _watch(spark, data_dir, PHONE), customers, model_path)
+    lakehouse, model_path = Lakehouse.scratch(spark, "parquet"), scratch_path(spark, "model")
+    landing = read_landing(spark, data_dir)
+    train_step_detector(materialize(Outline(landing).training_rows()), model_path)
+    phones = _watch(spark, data_dir, PHONE)
+    job = scoring.score_phones(lakehouse, phones, landing.customers, model_path)
     return _final_rows(job, lakehouse, scoring.SCORED_READINGS)

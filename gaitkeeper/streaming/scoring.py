@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaitkeeper.feeds import PHONE
+from gaitkeeper.learning.formulas import Model
 from gaitkeeper.learning.step_detector import detect_steps
 from gaitkeeper.operators.gates import admit_once
 from gaitkeeper.sources.lakehouse import Lakehouse
@@ -23,7 +23,7 @@ def score_phones(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append consented readings to `accelerometer_scored`, with the saved step model's verdict."""
-    model = PipelineModel.load(model_path)
+    model = Model.load(model_path)
     scored = lakehouse.batch_log(SCORED_READINGS, f"{PHONE.schema}, score double, is_step boolean")
 
     def handle(batch: DataFrame, number: int) -> None:

@@ -1,13 +1,16 @@
 """Typing of raw lines. The broken lines here are made up for the tests."""
 
 import json
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from gaitkeeper.functions import json_lines
+from gaitkeeper.functions.json_shapes import count_members
 from tests.support import bag, frame
 
 COLUMNS = {"timestamp": "bigint", "x": "double", "user": "string", "n": "int"}
@@ -31,6 +34,9 @@ CASES = {
     '\t {"user": 7} ': (None, None, "7", None),
     '{"user": ""}': (None, None, "", None),
     json.dumps({"trace": 'a\\"' * 50_000, "n": 1}): (None, None, None, 1),
+    json.dumps({**dict.fromkeys(map(str, range(20_000)), [1]), "n": 2}): (None, None, None, 2),
+    '{"user": "null", "n": 999999999, "N": 1000000000}': (None, None, "null", 10**9),
+    '{"user": "$1 \\t", "more": {"user": "inner"}}': (None, None, "$1 \t", None),
     "{}": NULLS,
 }
 MALFORMED = [
@@ -67,8 +73,11 @@ def test_objects_leave_out_malformed_lines(spark):
 
 
 def test_members_tell_text_from_what_it_looks_like(spark):
-    line = '{"a": "7", "B": 7, "c": "true", "d": false, "e": "{}", "f": {}, "g": [], "h": null, "b": 1e0}'
-    found = json_lines.members(lines_of(spark, [line, json.dumps({"": 'x\\"' * 50_000}), *MALFORMED]))
+    lines = [
+        '{"a":"7", "B":7, "c":"true", "d":false, "e":"{}", "f":{}, "g":[], "h":null, "b":1e0}',
+        json.dumps({"": 'x\\"' * 50_000}),
+    ]
+    found = count_members(lines_of(spark, [*lines, *MALFORMED]))
     assert {row.key: row.json_type for row in found.collect()} == {
         "": "string",
         "a": "string",
@@ -80,19 +89,19 @@ def test_members_tell_text_from_what_it_looks_like(spark):
         "g": "array",
         "h": "null",
     }
-    assert found.count() == 9 and found.where("is_bigint").isEmpty()
+    assert found.count() == 9 and found.where("all_bigint").isEmpty()
 
 
 def test_a_filter_does_not_parse_lines_again(spark, tmp_path):
     (tmp_path / "a.json").write_text("{}")
     typed = json_lines.typed_rows(spark.read.text(str(tmp_path)).toDF("line"), COLUMNS)
     plan = typed.where("x > 0 AND n > 0")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == plan.count("regexp_replace") == 1
 
 
 def test_unsupported_types_are_refused():
     with pytest.raises(ValueError, match="unsupported"):
-        json_lines.typed_value("born", "date")
+        json_lines.typed_rows_sql("SELECT '{}' AS line", {"born": "date"})
 
 
 def typed_in_python(line):
@@ -121,3 +130,61 @@ cut_objects = st.builds(lambda text, length: text[:length], objects, st.integers
 def test_random_lines_agree_with_the_python_parser(spark, lines):
     typed = json_lines.typed_rows(lines_of(spark, lines), {"n": "int", "x": "double"})
     assert typed.collect() == [typed_in_python(line) for line in lines]
+
+
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def members_in_python(line):
+    """An object's last value for each lower-cased key; None if the line is not an object."""
+    try:
+        pairs = json.loads(line, object_pairs_hook=tuple, parse_int=Number, parse_float=Number)
+    except ValueError:
+        return None
+    return {key.lower(): value for key, value in pairs} if isinstance(pairs, tuple) else None
+
+
+@pytest.fixture(scope="module")
+def near_misses():
+    """Ordinary lines with a character or two changed: those that the shortcuts could misjudge."""
+    draw = random.Random(0)
+    ordinary = [
+        '{"user":"a,b:}","n":-10,"x":0.25,"X":1e3,"ok":true,"n":null}',
+        '{"N": 2147483640, "app": {"n": 1, "os": "x"}, "goals": ["a", 2], "x": -0, "user": ""}',
+        '{"big":922337203685477580,"x":100.5,"n":0}',
+    ]
+    lines = []
+    for _ in range(20_000):
+        line = draw.choice(ordinary)
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randrange(len(line) + 1)
+            inserted = draw.choice(["", *'{}[]":,\\ \t019.-+eEnx'])
+            line = line[:at] + inserted + line[at + draw.randint(0, 1) :]
+        lines.append(line)
+    return lines
+
+
+def test_near_misses_are_typed_as_the_python_parser_types_them(spark, near_misses):
+    parsed = json_lines.parse(lines_of(spark, near_misses), COLUMNS)
+    for row in parsed.select("line", "is_object", "sent", "record.*").collect():
+        values = members_in_python(row.line)
+        assert row.is_object == (values is not None), row.line
+        if row.is_object:
+            assert (row.n, row.x) == typed_in_python(row.line) and row.sent.n == ("n" in values)
+            assert type(values.get("user")) is not str or row.user == values["user"]
+
+
+def test_near_misses_have_the_members_that_the_python_parser_finds(spark, near_misses):
+    kinds = {str: "string", Number: "number", bool: "boolean", list: "array", tuple: "object"}
+    lines, not_bigint = Counter(), set()
+    for line in near_misses:
+        for key, value in (members_in_python(line) or {}).items():
+            member = key, kinds.get(type(value), "null")
+            lines[member] += 1
+            is_integer = member[1] == "number" and re.fullmatch("-?[0-9]+", value)
+            if not (is_integer and -(2**63) <= int(value) < 2**63):
+                not_bigint.add(member)
+    assert bag(count_members(lines_of(spark, near_misses))) == bag(
+        (*member, count, member not in not_bigint) for member, count in lines.items()
+    )

@@ -5,12 +5,12 @@ import random
 from itertools import product
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from gaitkeeper.feeds import DEVICE, PHONE
 from gaitkeeper.functions.instants import DAY_MS
 from gaitkeeper.learning import clusters, distance, faults, step_detector, step_events
 from gaitkeeper.learning.examples import detection_quality
+from gaitkeeper.learning.formulas import Model
 from tests.support import bag, customer, frame, landing_of
 
 TRAINING = (
@@ -65,8 +65,8 @@ def test_the_distance_model_never_sees_held_out_days(spark, tmp_path):
     assert honest.quality["rmse"] < 15 and misled.quality["rmse"] > 700
     phones = frame(spark, PHONE, [("a", 1, 0.0, 0.0, -0.6), ("a", 2, 1e300, -1e300, 0.0)])
     first, second = (
-        [row.predicted for row in distance.predict_distance(model, phones).collect()]
-        for model in (PipelineModel.load(f"{tmp_path}/{name}") for name in "ab")
+        [row.predicted for row in model.transform(phones).collect()]
+        for model in (Model.load(f"{tmp_path}/{name}") for name in "ab")
     )
     assert first == pytest.approx(second)
     assert first[0] == pytest.approx(90, abs=10) and math.isfinite(first[1])
@@ -101,7 +101,7 @@ def test_steps_are_marked_for_a_user_without_a_device(spark, tmp_path):
     expected = bag(("alone", start + 600 + 1200 * n, start + 800 + 1200 * n, 2) for n in range(5))
     columns = ["user", "step_start", "step_end", "readings"]
     assert bag(trained.rows.where("confirmed IS NULL").select(columns)) == expected
-    marked = step_events.mark_steps(PipelineModel.load(f"{tmp_path}/m"), frame(spark, PHONE, alone))
+    marked = step_events.mark_steps(Model.load(f"{tmp_path}/m"), frame(spark, PHONE, alone))
     assert bag(marked.select(columns)) == expected
 
 

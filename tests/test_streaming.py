@@ -12,10 +12,10 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.ml import PipelineModel
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaitkeeper.feeds import CUSTOMER, DEVICE, DEVICE_TRUSTED, FEEDS, PHONE, PHONE_TRUSTED, TRAINING
+from gaitkeeper.learning.formulas import Model
 from gaitkeeper.learning.step_detector import detect_steps, train_step_detector
 from gaitkeeper.operators.alignment import training_rows
 from gaitkeeper.operators.gates import admit_once
@@ -139,7 +139,7 @@ def test_the_final_table_equals_the_batch_result(outcomes, data_dir, job):
 
 def test_live_scores_equal_the_saved_models_batch_scores(spark, outcomes, data_dir, model_path):
     customers, phones, _ = read_landing(spark, data_dir)
-    batch = detect_steps(PipelineModel.load(model_path), admit_once(phones, customers, PHONE))
+    batch = detect_steps(Model.load(model_path), admit_once(phones, customers, PHONE))
     assert_same_table(outcomes["steps"].result()[1], batch.toArrow())
 
 
