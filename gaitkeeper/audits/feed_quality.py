@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaitkeeper.feeds import CONSENT, Feed, Sensor
 from gaitkeeper.functions.json_shapes import count_members
 from gaitkeeper.operators.frames import project
+from gaitkeeper.operators.joins import plan_tiles
 
 # Epoch milliseconds from September 2001 to May 2033.
 PLAUSIBLE_TIMES = (1_000_000_000_000, 2_000_000_000_000)
@@ -57,7 +58,7 @@ def customer_dates(
     return summary.select(F.inline("findings"))
 
 
-def unmatched_senders(readings: DataFrame, customers: DataFrame, sensor: Sensor) -> DataFrame:
+def unmatched_senders(readings: DataFrame, sensor: Sensor, customers: DataFrame) -> DataFrame:
     """The senders on no customer record, with a `near_match` that differs in case or padding."""
     known = customers.select(customers[sensor.owner].alias("sender")).dropna().distinct()
     loosely = F.lower(F.trim("sender"))
@@ -75,10 +76,14 @@ def unmatched_senders(readings: DataFrame, customers: DataFrame, sensor: Sensor)
 
 def repeated_readings(readings: DataFrame, sensor: Sensor) -> DataFrame:
     """Each sender and instant with several `copies`. More than one of `variants` is a conflict."""
+    timed = _by_sender(readings, sensor).where(F.col("instant").isNotNull())
+    # Nearly all readings are alone, and one sort weeds those out. It would give a whole instant to
+    # one task, though, so where an instant is crowded the grouping has to do all the work.
+    if plan_tiles(readings.select(sensor.time).dropna()) is None:
+        alone = F.count("*").over(Window.partitionBy("instant", "sender")) == 1
+        timed = timed.withColumn("alone", alone).where(~F.col("alone"))
     return (
-        _by_sender(readings, sensor)
-        .where(F.col("instant").isNotNull())
-        .groupBy("sender", "instant", *sensor.channels)
+        timed.groupBy("sender", "instant", *sensor.channels)
         .count()
         .groupBy("sender", "instant")
         .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import CONSENT, DEVICE, PHONE, Landing
-from gaitkeeper.operators.frames import distinct_values, total, union_all
+from gaitkeeper.operators.frames import distinct_values, project, total, union_all
 from gaitkeeper.operators.gates import with_copies
 from gaitkeeper.operators.joins import join_unique
 from gaitkeeper.plans.outline import Outline
@@ -27,7 +27,7 @@ def cutoff_loss(phones: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _outcomes(phones: DataFrame, customers: DataFrame) -> DataFrame:
-    kinds = with_copies(phones, customers, PHONE).groupBy(
+    kinds = with_copies(project(phones, PHONE.keys), customers, PHONE).groupBy(
         PHONE.sender,
         F.col(PHONE.time).isNull().alias("timeless"),
         (F.col("copies") > 0).alias("admitted"),

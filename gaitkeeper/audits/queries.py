@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaitkeeper.audits import checks, feed_quality, gate_losses, sketches, training_table
-from gaitkeeper.feeds import CUSTOMER, DEVICE, DEVICE_TRUSTED, PHONE, Landing, Sensor
-from gaitkeeper.operators.frames import row_counts, stack
-from gaitkeeper.operators.gates import admit_once
+from gaitkeeper.feeds import CUSTOMER, DEVICE_TRUSTED
+from gaitkeeper.operators.frames import per_sensor, row_counts, stack
+from gaitkeeper.operators.gates import consented_readings
 from gaitkeeper.plans.build import derived_tables
 from gaitkeeper.plans.queries import scratch_build
 from gaitkeeper.sources.dataset import read_archives, read_feed, read_landing, read_requests
@@ -28,10 +28,6 @@ PILOT_SIZES = {
 }
 
 
-def _per_sensor(landing: Landing, report: Callable[[DataFrame, Sensor], DataFrame]) -> DataFrame:
-    return stack("feed", {s.name: report(rows, s) for s, rows in landing.sensors().items()})
-
-
 def _built_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_landing(spark, data_dir).tables() | derived_tables(scratch_build(spark, data_dir))
 
@@ -80,19 +76,17 @@ def audit_customer_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and devices that send readings but are on no customer record."""
     landing = read_landing(spark, data_dir)
-    return _per_sensor(
-        landing, lambda rows, sensor: feed_quality.unmatched_senders(rows, landing.customers, sensor)
-    )
+    return per_sensor(landing, partial(feed_quality.unmatched_senders, customers=landing.customers))
 
 
 def audit_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instants that a sender reported more than once, alike or in conflict."""
-    return _per_sensor(read_landing(spark, data_dir), feed_quality.repeated_readings)
+    return per_sensor(read_landing(spark, data_dir), feed_quality.repeated_readings)
 
 
 def audit_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phones and devices whose times are not plausible epoch milliseconds."""
-    return _per_sensor(read_landing(spark, data_dir), feed_quality.clock_faults)
+    return per_sensor(read_landing(spark, data_dir), feed_quality.clock_faults)
 
 
 def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,19 +162,10 @@ def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each sensor channel over the consented readings."""
-    landing = read_landing(spark, data_dir)
-
-    def quantiles(readings: DataFrame, sensor: Sensor) -> DataFrame:
-        return sketches.channel_quantiles(admit_once(readings, landing.customers, sensor), sensor)
-
-    return _per_sensor(landing, quantiles).drop("feed")
+    consented = consented_readings(read_landing(spark, data_dir))
+    return per_sensor(consented, sketches.channel_quantiles).drop("feed")
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and serial numbers that hold at least 1% of a landing table."""
-    keys = {PHONE: PHONE.sender, DEVICE: DEVICE.sender, CUSTOMER: "serialnumber"}
-    heavy = {
-        feed.landing: sketches.heavy_keys(read_feed(spark, data_dir, feed), key)
-        for feed, key in keys.items()
-    }
-    return stack("table_name", heavy)
+    return sketches.heavy_join_keys(read_landing(spark, data_dir))

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import Landing, Sensor
+from gaitkeeper.feeds import DEVICE, PHONE, Landing, Sensor
 from gaitkeeper.functions.instants import epoch_day
 from gaitkeeper.functions.motion import is_finite
-from gaitkeeper.operators.frames import project, stack
+from gaitkeeper.operators.frames import per_sensor, project, stack
 
 SENDER_SKETCHES = "daily_sender_sketches"
 # 2^14 registers give a standard error of 0.8%, in 16 KB per feed and day.
@@ -24,7 +24,7 @@ HEAVY_SHARE = 0.01
 def daily_sender_sketches(landing: Landing) -> DataFrame:
     """Per feed and day, the exact `readings` and a HyperLogLog `sketch` of their senders."""
 
-    def summarise(sensor: Sensor, readings: DataFrame) -> DataFrame:
+    def summarise(readings: DataFrame, sensor: Sensor) -> DataFrame:
         sender, time = readings[sensor.sender], readings[sensor.time]
         # Hashed first, because the sketch would pass over the empty string.
         sketch = F.hll_sketch_agg(F.xxhash64(sender), SKETCH_BITS)
@@ -34,7 +34,7 @@ def daily_sender_sketches(landing: Landing) -> DataFrame:
             .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
         )
 
-    return stack("feed", {s.name: summarise(s, rows) for s, rows in landing.sensors().items()})
+    return per_sensor(landing, summarise)
 
 
 def active_senders(sketches: DataFrame, days: int = 7) -> DataFrame:
@@ -89,3 +89,12 @@ def heavy_keys(rows: DataFrame, key: str, share: float = HEAVY_SHARE) -> DataFra
         .select(F.inline("keys"), "n")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") / F.col("n") >= share))
     )
+
+
+def heavy_join_keys(landing: Landing, share: float = HEAVY_SHARE) -> DataFrame:
+    """The heavy users of the phone feed and the heavy serials of the other two, by `table_name`."""
+    heavy = {
+        name: heavy_keys(rows, PHONE.sender if name == PHONE.landing else DEVICE.sender, share)
+        for name, rows in landing.tables().items()
+    }
+    return stack("table_name", heavy)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import DEVICE, PHONE, Landing
-from gaitkeeper.functions.instants import epoch_day
+from gaitkeeper.feeds import CUSTOMER, DEVICE, PHONE, Landing
+from gaitkeeper.functions.instants import EARLIEST, epoch_day
 from gaitkeeper.operators.alignment import Ownership, pair_by_instant
-from gaitkeeper.operators.frames import total, totals_by
-from gaitkeeper.operators.gates import first_grants, with_copies
-from gaitkeeper.operators.joins import lookup
+from gaitkeeper.operators.frames import distinct_rows, project, total, totals_by
+from gaitkeeper.operators.gates import first_grants, grants
+from gaitkeeper.operators.joins import join_unique, lookup
+from gaitkeeper.operators.timelines import as_of
 from gaitkeeper.plans.outline import Outline
 from gaitkeeper.privacy.requests import without_erased
+from gaitkeeper.sources.scratch import materialize
 
 
 def training_size(landing: Landing) -> DataFrame:
@@ -44,24 +46,49 @@ def alignment_fanout(landing: Landing) -> DataFrame:
 
 
 def cutoff_cost_per_device(landing: Landing) -> DataFrame:
-    """Each device's training rows without the consent-time cut-off and with it."""
-    builds = {"baseline": Outline(landing, cutoff=False), "strict": Outline(landing)}
-    # Every reading gets its number of copies in each build, so one alignment serves both.
-    _, phones, devices = landing
-    for name, outline in builds.items():
-        phones = with_copies(phones, landing.customers, PHONE, cutoff=outline.cutoff)
-        phones = phones.withColumnRenamed("copies", name).where(F.col("baseline") > 0)
-        devices = with_copies(devices, outline.curated_customers, DEVICE, cutoff=False)
-        devices = devices.withColumnRenamed("copies", name).where(F.col("baseline") > 0)
-    partners = phones.groupBy(PHONE.time).agg(*(F.sum(name).alias(f"{name}_n") for name in builds))
+    """Each device's training rows without the consent-time cut-off and with it.
+
+    Every reading gets its number of copies in both builds at once, so one alignment serves both.
+    """
+    builds = ("baseline", "strict")
+    outline = Outline(landing)
+    partners = _phones_in_both_builds(landing).groupBy(PHONE.time)
+    partners = partners.agg(*(F.sum(name).alias(f"{name}_n") for name in builds))
     both = (
-        pair_by_instant(devices, partners, builds["baseline"].device_tiles)
+        pair_by_instant(_devices_in_both_builds(outline), partners, outline.device_tiles)
         .groupBy("serialnumber")
         .agg(*(F.sum(F.col(name) * F.col(f"{name}_n")).alias(f"{name}_rows") for name in builds))
     )
     return both.withColumn("lost_rows", F.col("baseline_rows") - F.col("strict_rows"))
 
 
+def _phones_in_both_builds(landing: Landing) -> DataFrame:
+    # Without the cut-off, a consent counts as if it had been given at the earliest instant.
+    marks = (
+        grants(landing.customers, PHONE)
+        .select(PHONE.sender, F.expr(f"stack(2, {EARLIEST}L, 1, 0, since, 0, 1)"))
+        .toDF(*PHONE.keys, "baseline", "strict")
+        .groupBy(*PHONE.keys)
+        .agg(F.sum("baseline").alias("baseline"), F.sum("strict").alias("strict"))
+    )
+    counted = as_of(project(landing.phones, PHONE.keys), marks, *PHONE.keys, F.sum)
+    return counted.where(F.col("baseline") > 0)
+
+
+def _devices_in_both_builds(outline: Outline) -> DataFrame:
+    granted = first_grants(outline.trusted_customers, PHONE)
+    emails = outline.latest_readings.join(granted, PHONE.sender).select(
+        F.col(PHONE.sender).alias("email"), (F.col(PHONE.time) >= F.col("since")).alias("in_time")
+    )
+    records = join_unique(outline.trusted_customers, emails, "email")
+    per_serial = (
+        distinct_rows(records, [*CUSTOMER.columns, "in_time"])
+        .groupBy(DEVICE.sender)
+        .agg(F.count("*").alias("baseline"), F.count_if("in_time").alias("strict"))
+    )
+    return lookup(outline.landing.devices, materialize(per_serial), DEVICE.sender)
+
+
 def device_profile(landing: Landing) -> DataFrame:
     """How many training rows each device contributes, over what time, and with what distances."""
     outline = Outline(landing)
@@ -89,12 +116,13 @@ def cross_owner_pairs(landing: Landing) -> DataFrame:
     """Per device, the training rows with a stranger's phone, and those from before any consent."""
     outline = Outline(landing)
     curated = outline.curated_keys
-    devices = outline.devices_of(curated).select(*DEVICE.keys, "copies")
-    dated = lookup(devices, first_grants(curated, DEVICE), DEVICE.sender)
-    every = outline.paired(dated).select(
+    per_serial = grants(curated, DEVICE).groupBy(DEVICE.sender)
+    records = per_serial.agg(F.count("*").alias("copies"), F.min("since").alias("first_consent"))
+    devices = lookup(project(landing.devices, DEVICE.keys), records, DEVICE.sender)
+    every = outline.paired(devices).select(
         "serialnumber",
         F.col("pairs").alias("training_rows"),
-        F.when(F.col(DEVICE.time) < F.col("since"), F.col("pairs")).alias("early_rows"),
+        F.when(F.col(DEVICE.time) < F.col("first_consent"), F.col("pairs")).alias("early_rows"),
     )
 
     ownership = Ownership(curated)

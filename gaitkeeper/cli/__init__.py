@@ -10,16 +10,25 @@ import logging
 from collections.abc import Sequence
 
 from gaitkeeper.audits.checks import CheckFailed
-from gaitkeeper.cli import builds, reports, streams, upkeep
+from gaitkeeper.cli import builds, checks, intake, queries, reports, streams, upkeep
 from gaitkeeper.cli.arguments import assignment
 from gaitkeeper.plans.refresh import DeliveryOutOfOrder
 from gaitkeeper.session import start_session
+from gaitkeeper.sources.intake import LinesUnaccountedFor
 from gaitkeeper.sources.lakehouse import FORMATS, Lakehouse
+from gaitkeeper.sources.scratch import workspace
 from gaitkeeper.sources.tables import SchemaConflict, TableNotReady
 
 logger = logging.getLogger("gaitkeeper")
 
-_REFUSALS = (CheckFailed, DeliveryOutOfOrder, FileExistsError, SchemaConflict, TableNotReady)
+_REFUSALS = (
+    CheckFailed,
+    DeliveryOutOfOrder,
+    FileExistsError,
+    LinesUnaccountedFor,
+    SchemaConflict,
+    TableNotReady,
+)
 
 
 def make_parser() -> argparse.ArgumentParser:
@@ -37,7 +46,7 @@ def make_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--master", help="Spark master, if the environment does not set one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for group in (builds, reports, upkeep, streams):
+    for group in (builds, checks, intake, reports, upkeep, streams, queries):
         group.register(commands)
     return parser
 
@@ -49,7 +58,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = start_session(args.master)
     lakehouse = Lakehouse(spark, args.database, args.root, args.format, dict(args.location))
     try:
-        args.run(lakehouse, args)
+        with workspace(spark):
+            args.run(lakehouse, args)
     except _REFUSALS as refusal:
         logger.error("%s", refusal)
         return 1

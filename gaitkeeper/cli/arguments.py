@@ -6,12 +6,14 @@ import argparse
 from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from gaitkeeper.feeds import FEEDS, Feed, Landing
+from gaitkeeper.audits.checks import forbid_identifiers
+from gaitkeeper.feeds import FEEDS, TRAINING, Feed, Landing
 from gaitkeeper.operators.frames import lowercase_names, project
 from gaitkeeper.sources import json_files
 from gaitkeeper.sources.lakehouse import Lakehouse
+from gaitkeeper.sources.landing import read_declared
 
 SOURCE_HELP = "a folder tree of JSON lines, parquet:PATH or table:NAME"
 
@@ -27,7 +29,7 @@ def assignment(text: str) -> tuple[str, str]:
 
 def add_command(commands: Any, name: str, run: Run) -> argparse.ArgumentParser:
     """Add a subcommand that its function's docstring describes."""
-    parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    parser = commands.add_parser(name, help=run.__doc__.splitlines()[0], description=run.__doc__)
     parser.set_defaults(run=run)
     return parser
 
@@ -46,24 +48,58 @@ def add_folders(parser: argparse.ArgumentParser, feeds: Iterable[Feed] = FEEDS)
         parser.add_argument(_option(feed), metavar="FOLDER", required=True, help=text)
 
 
+def add_output(parser: argparse.ArgumentParser) -> None:
+    """Options that store a command's result, of which it otherwise shows the first rows."""
+    parser.add_argument("--output", metavar="TABLE", help="replace this table with the result")
+    parser.add_argument("--append", action="store_true", help="add to the table instead")
+    parser.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
+
+
+def deliver(lakehouse: Lakehouse, args: argparse.Namespace, result: DataFrame) -> None:
+    """Show or store a result, as the options of `add_output` say."""
+    if not args.output:
+        result.show(truncate=40)
+        return
+    if args.output.lower() == TRAINING:
+        forbid_identifiers(result)
+    table = lakehouse.table(args.output, args.partition_by)
+    if args.append:
+        table.append(result)
+    else:
+        table.replace(result)
+
+
 def _option(feed: Feed) -> str:
     return "--" + feed.name.replace("_", "-")
 
 
-def read_source(spark: SparkSession, source: str, feed: Feed | None = None) -> DataFrame:
+def read_source(lakehouse: Lakehouse, source: str, feed: Feed | None = None) -> DataFrame:
     """The rows of a source, in the feed's declared columns or else in whatever it has."""
+    spark = lakehouse.spark
     kind, _, place = source.partition(":")
-    if kind not in ("table", "parquet"):
-        if feed is None:
-            return json_files.read_inferred(spark, source)
-        return json_files.read_tree(spark, source, feed.columns)
-    rows = lowercase_names(spark.table(place) if kind == "table" else spark.read.parquet(place))
+    if kind == "table":
+        rows = lowercase_names(_read_table(lakehouse, place))
+    elif kind == "parquet":
+        rows = lowercase_names(spark.read.parquet(place))
+    elif feed is None:
+        rows = json_files.read_inferred(spark, source)
+    else:
+        rows = json_files.read_tree(spark, source, feed.columns)
     return rows if feed is None else project(rows, feed.columns)
 
 
+def _read_table(lakehouse: Lakehouse, name: str) -> DataFrame:
+    """The lakehouse's table of that name if there is one, or else the catalog's."""
+    for feed in FEEDS:
+        if name == feed.landing:
+            return read_declared(lakehouse, feed)
+    is_own = "." not in name and lakehouse.table(name).exists()
+    return lakehouse.read(name) if is_own else lakehouse.spark.table(name)
+
+
 def read_feed(lakehouse: Lakehouse, args: argparse.Namespace, feed: Feed) -> DataFrame:
     source = getattr(args, feed.name)
-    return read_source(lakehouse.spark, source, feed) if source else lakehouse.read(feed.landing)
+    return read_source(lakehouse, source, feed) if source else read_declared(lakehouse, feed)
 
 
 def read_landing(lakehouse: Lakehouse, args: argparse.Namespace) -> Landing:

@@ -1,120 +1,189 @@
-"""Commands that check a lakehouse or answer a query."""
+"""The `report` command: audits and analyses of a lakehouse's landing zone, shown or stored."""
 
 from __future__ import annotations
 
-import inspect
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from importlib import import_module
+from datetime import date
+from functools import partial, wraps
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from gaitkeeper.audits import checks
+from gaitkeeper.audits import checks, feed_quality, gate_losses, sketches, training_table
 from gaitkeeper.cli.arguments import (
     SOURCE_HELP,
     add_command,
+    add_output,
     add_sources,
-    assignment,
-    read_feed,
+    deliver,
+    read_landing,
     read_source,
 )
-from gaitkeeper.feeds import FEEDS, TRAINING
-from gaitkeeper.operators.frames import run_sql
+from gaitkeeper.feeds import DEVICE, REQUESTS, TRAINING_COLUMNS, Landing
+from gaitkeeper.learning.faults import rank_faulty
+from gaitkeeper.operators import alignment, serials, steps
+from gaitkeeper.operators.frames import per_sensor, project
+from gaitkeeper.operators.gates import admit, consented_readings
+from gaitkeeper.plans.outline import Outline
+from gaitkeeper.privacy import records, requests
 from gaitkeeper.sources.lakehouse import Lakehouse
 
-_PACKAGES = ("sources", "plans", "operators", "audits", "privacy", "streaming", "learning")
-_OUTPUT_HELP = "replace this table with the result, instead of showing its first rows"
+Report = Callable[..., DataFrame]
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made queries of every package: its public functions of (spark, data_dir)."""
-    modules = [import_module(f"gaitkeeper.{package}.queries") for package in _PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
+def register(commands: Any) -> None:
+    about = "Audit or analyse the landing feeds."
+    parser = commands.add_parser("report", help=about, description=about)
+    add = partial(_add_report, parser.add_subparsers(required=True, metavar="REPORT"))
+
+    add("missing-values", _missing_values)
+    add("reused-serials", _reused_serials)
+    add("customer-dates", _customer_dates, birthdays=feed_quality.PLAUSIBLE_BIRTHDAYS)
+    add("unmatched-senders", _unmatched_senders)
+    add("repeated-readings", _repeated_readings)
+    add("clock-faults", _clock_faults, plausible=feed_quality.PLAUSIBLE_TIMES)
+    add("heavy-keys", sketches.heavy_join_keys, share=sketches.HEAVY_SHARE)
+    add("quantiles", _quantiles)
+    add("faulty-sensors", _faulty_sensors)
+
+    add("consent-funnel", gate_losses.consent_funnel)
+    add("reading-outcomes", _reading_outcomes)
+    add("cutoff-loss", _cutoff_loss)
+    add("dropped-customers", _dropped_customers)
+    add("gate-loss", gate_losses.gate_loss)
+    add("gate-keys", gate_losses.gate_keys)
 
+    add("training-size", training_table.training_size)
+    add("alignment-fanout", training_table.alignment_fanout)
+    add("cutoff-cost", training_table.cutoff_cost_per_device)
+    add("device-profile", training_table.device_profile)
+    add("cross-owner-pairs", training_table.cross_owner_pairs)
 
-def register(commands: Any) -> None:
-    validate = add_command(commands, "validate", _validate)
-    validate.add_argument("expected", nargs="+", type=assignment, metavar="TABLE=ROWS")
-    add_sources(validate)
-
-    not_null = add_command(commands, "check-not-null", _check_not_null)
-    not_null.add_argument(
-        "required",
-        nargs="*",
-        type=assignment,
-        metavar="TABLE=COLUMN,...",
-        help="by default the trusted zone's consent and join keys",
-    )
-
-    nameless = add_command(commands, "check-no-pii", _check_no_pii)
-    nameless.add_argument("tables", nargs="*", default=[TRAINING], metavar="TABLE")
-    nameless.add_argument("--forbid", nargs="+", default=checks.IDENTIFIERS, metavar="COLUMN")
-
-    sql = add_command(commands, "sql", _sql)
-    sql.add_argument("statement")
-    sql.add_argument("inputs", nargs="*", type=assignment, metavar="NAME=SOURCE", help=SOURCE_HELP)
-    sql.add_argument("--output", metavar="TABLE", help=_OUTPUT_HELP)
-
-    query = add_command(commands, "query", _query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("data_dir", help="folder of the dataset's Parquet tables")
-    query.add_argument("--output", metavar="TABLE", help=_OUTPUT_HELP)
-
-
-def _enforce(report: DataFrame) -> None:
-    """Print every finding of a check, which has one row for each, and fail if any does."""
-    findings = report.collect()
-    for row in [report.columns, *findings]:
-        print(*row, sep="\t")
-    if failed := sum(finding.status == "FAIL" for finding in findings):
-        raise checks.CheckFailed(f"{failed} of {len(findings)} checks failed")
-
-
-def _deliver(lakehouse: Lakehouse, result: DataFrame, output: str | None) -> None:
-    if output:
-        lakehouse.table(output).replace(result)
-    else:
-        result.show(truncate=40)
-
-
-def _validate(lakehouse: Lakehouse, args: Namespace) -> None:
-    """Check tables' exact sizes, and that the training table has no identifier column."""
-    expected = {name: int(rows) for name, rows in args.expected}
-    feeds = {feed.landing: feed for feed in FEEDS}
-    tables = {
-        name: read_feed(lakehouse, args, feeds[name]) if name in feeds else lakehouse.read(name)
-        for name in {*expected, TRAINING}
-    }
-    _enforce(checks.validate_build(tables, expected))
-
-
-def _check_not_null(lakehouse: Lakehouse, args: Namespace) -> None:
-    """Check that required columns hold no null."""
-    given = {name: columns.split(",") for name, columns in args.required}
-    required = given or checks.REQUIRED_COLUMNS
-    _enforce(checks.check_not_null({name: lakehouse.read(name) for name in required}, required))
-
-
-def _check_no_pii(lakehouse: Lakehouse, args: Namespace) -> None:
-    """Check that tables, by default the training table, have no identifier column."""
-    tables = {name: lakehouse.read(name) for name in args.tables}
-    _enforce(checks.check_no_identifiers(tables, args.forbid))
-
-
-def _sql(lakehouse: Lakehouse, args: Namespace) -> None:
-    """Run an SQL rule over sources bound to names."""
-    inputs = {name: read_source(lakehouse.spark, source) for name, source in args.inputs}
-    _deliver(lakehouse, run_sql(lakehouse.spark, args.statement, inputs), args.output)
-
-
-def _query(lakehouse: Lakehouse, args: Namespace) -> None:
-    """Run a ready-made query, such as an audit, on a dataset."""
-    _deliver(lakehouse, named_queries()[args.name](lakehouse.spark, args.data_dir), args.output)
+    add("same-owner-pairs", _same_owner_pairs)
+    add("nearest-pairs", alignment.nearest_pairs, tolerance_ms=alignment.NEAREST_TOLERANCE_MS)
+    add("clock-offsets", alignment.clock_offsets, tolerance_ms=alignment.OFFSET_TOLERANCE_MS)
+    add("daily-steps", _daily_steps, step_distance=steps.STEP_DISTANCE, max_gap_ms=steps.MAX_GAP_MS)
+    add("linked-groups", _linked_groups)
+    add("likely-owners", serials.likely_owners, minimum=serials.MIN_SHARED_INSTANTS)
+
+    add("consent-history", _consent_history)
+    add("devices-after-consent", _devices_after_consent)
+    for name, report in {
+        "active-consent": _active_consent,
+        "request-footprint": requests.request_footprint,
+        "relink-risk": training_table.relink_risk,
+    }.items():
+        add(name, report).add_argument("requests", help=f"the privacy requests: {SOURCE_HELP}")
+
+
+def _add_report(reports: Any, name: str, report: Report, **defaults: Any) -> ArgumentParser:
+    """Offer a function of the landing feeds, with an option for each of the named parameters."""
+
+    @wraps(report)
+    def run(lakehouse: Lakehouse, args: Namespace) -> None:
+        inputs = [read_landing(lakehouse, args)]
+        if "requests" in args:
+            inputs.append(read_source(lakehouse, args.requests, REQUESTS))
+        deliver(lakehouse, args, report(*inputs, **{key: getattr(args, key) for key in defaults}))
+
+    parser = add_command(reports, name, run)
+    for key, default in defaults.items():
+        is_range = isinstance(default, tuple)
+        kind = type(default[0] if is_range else default)
+        parser.add_argument(
+            "--" + key.replace("_", "-"),
+            type=date.fromisoformat if kind is date else kind,
+            nargs=2 if is_range else None,
+            metavar=("FROM", "TO") if is_range else None,
+            default=default,
+            help="by default " + " to ".join(map(str, default if is_range else [default])),
+        )
+    add_sources(parser)
+    add_output(parser)
+    return parser
+
+
+def _missing_values(landing: Landing) -> DataFrame:
+    """The rows and the nulls of every landing column."""
+    return checks.missing_values(landing.tables())
+
+
+def _reused_serials(landing: Landing) -> DataFrame:
+    """The serial numbers that stand on several customer records."""
+    return feed_quality.key_reuse(landing.customers)
+
+
+def _customer_dates(landing: Landing, birthdays: tuple[date, date]) -> DataFrame:
+    """How many customer records have an impossible birthday or order of dates."""
+    return feed_quality.customer_dates(landing.customers, birthdays)
+
+
+def _unmatched_senders(landing: Landing) -> DataFrame:
+    """The users and devices that send readings but are on no customer record."""
+    return per_sensor(landing, partial(feed_quality.unmatched_senders, customers=landing.customers))
+
+
+def _repeated_readings(landing: Landing) -> DataFrame:
+    """The instants that a sender reported more than once, alike or in conflict."""
+    return per_sensor(landing, feed_quality.repeated_readings)
+
+
+def _clock_faults(landing: Landing, plausible: tuple[int, int]) -> DataFrame:
+    """The phones and devices whose times are not plausible epoch milliseconds."""
+    return per_sensor(landing, partial(feed_quality.clock_faults, plausible=plausible))
+
+
+def _quantiles(landing: Landing) -> DataFrame:
+    """Percentiles of each sensor channel over the consented readings."""
+    return per_sensor(consented_readings(landing), sketches.channel_quantiles)
+
+
+def _faulty_sensors(landing: Landing) -> DataFrame:
+    """Phones and devices, ranked by how stuck, noisy or miscalibrated they look."""
+    return per_sensor(consented_readings(landing), rank_faulty)
+
+
+def _reading_outcomes(landing: Landing) -> DataFrame:
+    """What the consent gate does with each user's readings, and why."""
+    return gate_losses.reading_outcomes(landing.phones, landing.customers)
+
+
+def _cutoff_loss(landing: Landing) -> DataFrame:
+    """How many phone readings of consenting customers the cut-off discards."""
+    return gate_losses.cutoff_loss(landing.phones, landing.customers)
+
+
+def _dropped_customers(landing: Landing) -> DataFrame:
+    """The consenting records whose email has no trusted phone reading."""
+    return Outline(landing).dropped_customers
+
+
+def _same_owner_pairs(landing: Landing) -> DataFrame:
+    """Training rows that pair a device only with its own customer's phone."""
+    return project(alignment.same_owner_pairs(landing), TRAINING_COLUMNS)
+
+
+def _daily_steps(landing: Landing, step_distance: int, max_gap_ms: int) -> DataFrame:
+    """Steps per device and day, counted from consented distance readings."""
+    return steps.daily_steps(consented_readings(landing).devices, step_distance, max_gap_ms)
+
+
+def _linked_groups(landing: Landing) -> DataFrame:
+    """The groups of customers that shared serial numbers tie together."""
+    return serials.linked_groups(landing.customers)
+
+
+def _consent_history(landing: Landing) -> DataFrame:
+    """What research consent each email had on record, and when."""
+    return records.consent_history(landing.customers)
+
+
+def _devices_after_consent(landing: Landing) -> DataFrame:
+    """The trusted device readings under the consent-time cut-off that phone readings get."""
+    return admit(landing.devices, Outline(landing).curated_keys, DEVICE)
+
+
+def _active_consent(landing: Landing, asked: DataFrame) -> DataFrame:
+    """The phone readings taken while consent was given and not withdrawn."""
+    return requests.under_active_consent(landing.phones, landing.customers, asked)

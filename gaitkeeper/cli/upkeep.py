@@ -1,14 +1,17 @@
-"""Commands that maintain customer tables and train models."""
+"""Commands that maintain customer tables and summaries, and train models."""
 
 from __future__ import annotations
 
 from argparse import Namespace
 from typing import Any
 
+from gaitkeeper.audits.sketches import SENDER_SKETCHES, active_senders, daily_sender_sketches
 from gaitkeeper.cli.arguments import (
     SOURCE_HELP,
     add_command,
+    add_output,
     add_sources,
+    deliver,
     read_feed,
     read_landing,
     read_source,
@@ -34,6 +37,11 @@ def register(commands: Any) -> None:
     repair.add_argument("--min-shared", type=int, default=MIN_SHARED_INSTANTS, metavar="INSTANTS")
     add_sources(repair)
 
+    add_sources(add_command(commands, "sketch-senders", _sketch_senders))
+    active = add_command(commands, "active-senders", _active_senders)
+    active.add_argument("--days", type=int, default=7, help="length of the period")
+    add_output(active)
+
     steps = add_command(commands, "train-steps", _train_steps)
     distance = add_command(commands, "train-distance", _train_distance)
     events = add_command(commands, "train-step-events", _train_step_events)
@@ -55,7 +63,7 @@ def _upsert(lakehouse: Lakehouse, args: Namespace) -> None:
 
 def _erase(lakehouse: Lakehouse, args: Namespace) -> None:
     """Carry out erasure requests in the curated customer table."""
-    erase_customers(lakehouse, read_source(lakehouse.spark, args.requests, REQUESTS))
+    erase_customers(lakehouse, read_source(lakehouse, args.requests, REQUESTS))
 
 
 def _repair_serials(lakehouse: Lakehouse, args: Namespace) -> None:
@@ -64,6 +72,16 @@ def _repair_serials(lakehouse: Lakehouse, args: Namespace) -> None:
     lakehouse.table(SERIAL_REPAIRS).replace(mapping)
 
 
+def _sketch_senders(lakehouse: Lakehouse, args: Namespace) -> None:
+    """Store a small summary of who sent readings on each day."""
+    lakehouse.table(SENDER_SKETCHES).replace(daily_sender_sketches(read_landing(lakehouse, args)))
+
+
+def _active_senders(lakehouse: Lakehouse, args: Namespace) -> None:
+    """Estimate the active users and devices per day and period from the stored summaries."""
+    deliver(lakehouse, args, active_senders(lakehouse.read(SENDER_SKETCHES), args.days))
+
+
 def _train_steps(lakehouse: Lakehouse, args: Namespace) -> None:
     """Train the step detector on the training table."""
     train_step_detector(lakehouse.read(TRAINING), args.model, args.step_distance)

@@ -10,8 +10,8 @@ from gaitkeeper.learning.distance import train_distance_model
 from gaitkeeper.learning.faults import rank_faulty
 from gaitkeeper.learning.step_detector import train_step_detector
 from gaitkeeper.learning.step_events import train_step_events
-from gaitkeeper.operators.frames import stack
-from gaitkeeper.operators.gates import admit_once
+from gaitkeeper.operators.frames import per_sensor
+from gaitkeeper.operators.gates import admit_once, consented_readings
 from gaitkeeper.plans.outline import Outline
 from gaitkeeper.sources.dataset import read_landing
 from gaitkeeper.sources.lakehouse import Lakehouse
@@ -46,9 +46,4 @@ def learn_step_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phones and devices, ranked by how faulty their consented readings look."""
-    landing = read_landing(spark, data_dir)
-    ranked = {
-        sensor.name: rank_faulty(admit_once(readings, landing.customers, sensor), sensor)
-        for sensor, readings in landing.sensors().items()
-    }
-    return stack("feed", ranked)
+    return per_sensor(consented_readings(read_landing(spark, data_dir)), rank_faulty)

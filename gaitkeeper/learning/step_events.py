@@ -127,7 +127,7 @@ def _runs(chosen: DataFrame) -> GroupedData:
         return {"step_start": F.when(continues, None).otherwise(F.col(PHONE.time))}
 
     marked = with_neighbours(chosen, *PHONE.keys, CONTEXT_MS, mark_starts)
-    return running(marked, *PHONE.keys, "step_start", F.max).groupBy(PHONE.sender, "step_start")
+    return running(marked, *PHONE.keys, ["step_start"], F.max).groupBy(PHONE.sender, "step_start")
 
 
 def _quality(held_out: DataFrame, events: DataFrame) -> dict[str, float | None]:

@@ -11,9 +11,12 @@ from gaitkeeper.feeds import CONSENT, DEVICE, PHONE, TRAINING_COLUMNS, Landing,
 from gaitkeeper.functions.instants import bucket, buckets_within, shifted
 from gaitkeeper.operators.frames import project
 from gaitkeeper.operators.joins import lookup, plan_tiles, repeat_rows, tiled_join
+from gaitkeeper.sources.scratch import materialize
 
 NEAREST_TOLERANCE_MS = 100
 OFFSET_TOLERANCE_MS = 150
+# The number comes first: it decides most comparisons of a sort without a look at the text.
+_CELL = ["cell", "hub"]
 
 
 def instant_tiles(devices: DataFrame, phones: DataFrame) -> DataFrame | None:
@@ -100,7 +103,7 @@ def nearest_pairs(landing: Landing, tolerance_ms: int = NEAREST_TOLERANCE_MS) ->
     Both must be at or after consent and at most `tolerance_ms` apart. Ties go to the earlier
     reading, then to the smallest x, y and z, with nulls last.
     """
-    ownership = Ownership(landing.customers)
+    devices, phones = _in_cells(landing, tolerance_ms)
     motion = F.struct(
         *(
             field
@@ -109,17 +112,9 @@ def nearest_pairs(landing: Landing, tolerance_ms: int = NEAREST_TOLERANCE_MS) ->
         )
     )
     # Consents from before the tolerance are all alike, which lets the readings of an instant merge.
-    since = F.greatest("since", shifted(F.col(PHONE.time), -tolerance_ms))
-    phones = (
-        ownership.route(landing.phones, PHONE)
-        .groupBy("hub", PHONE.time, since.alias("since"))
-        .agg(F.min(motion).alias("motion"))
-    )
-    devices = (
-        ownership.route(landing.devices, DEVICE)
-        .groupBy("hub", "since", *DEVICE.columns)
-        .agg(F.count("*").alias("copies"))
-    )
+    since = F.greatest("since", shifted(F.col(PHONE.time), -tolerance_ms)).alias("since")
+    phones = phones.groupBy(*_CELL, PHONE.time, since).agg(F.min(motion).alias("motion"))
+    devices = devices.groupBy(*_CELL, "since", *DEVICE.columns).agg(F.count("*").alias("copies"))
     offset = F.col(PHONE.time) - F.col(DEVICE.time)
     nearest = (
         _close_pairs(devices, phones, tolerance_ms)
@@ -127,7 +122,8 @@ def nearest_pairs(landing: Landing, tolerance_ms: int = NEAREST_TOLERANCE_MS) ->
         .agg(F.min(F.struct(F.abs(offset), offset.alias("offset_ms"), "motion")).alias("best"))
     )
     axes = [f"best.motion.{axis}" for axis in PHONE.channels]
-    return repeat_rows(nearest.select(*DEVICE.columns, *axes, "best.offset_ms", "copies"), "copies")
+    counted = materialize(nearest.select(*DEVICE.columns, *axes, "best.offset_ms", "copies"))
+    return repeat_rows(counted, "copies")
 
 
 def clock_offsets(landing: Landing, tolerance_ms: int = OFFSET_TOLERANCE_MS) -> DataFrame:
@@ -136,17 +132,13 @@ def clock_offsets(landing: Landing, tolerance_ms: int = OFFSET_TOLERANCE_MS) ->
     `pairs` counts its distinct pairs of instants within the tolerance, and `support` those with
     that offset. Ties go to the smallest offset by size, then to the negative one.
     """
-    ownership = Ownership(landing.customers)
-    phones = (
-        ownership.route(landing.phones, PHONE)
-        .groupBy("hub", PHONE.time)
-        .agg(F.min("since").alias("since"))
-    )
-    devices = ownership.route(project(landing.devices, DEVICE.keys), DEVICE)
+    devices, phones = _in_cells(landing, tolerance_ms)
+    phones = phones.groupBy(*_CELL, PHONE.time).agg(F.min("since").alias("since"))
+    devices = devices.select(*_CELL, *DEVICE.keys, "since", "shared").distinct()
     offset = (F.col(DEVICE.time) - F.col(PHONE.time)).alias("offset_ms")
     # Only a shared serial can meet the same instant at two hubs. The others are counted at once.
     histogram = (
-        _close_pairs(devices.distinct(), phones, tolerance_ms)
+        _close_pairs(devices, phones, tolerance_ms)
         .groupBy("serialnumber", offset, F.when(F.col("shared"), F.col(DEVICE.time)).alias("at"))
         .agg(F.when(F.col("at").isNull(), F.count("*")).otherwise(1).alias("pairs"))
         .groupBy("serialnumber", "offset_ms")
@@ -160,18 +152,33 @@ def clock_offsets(landing: Landing, tolerance_ms: int = OFFSET_TOLERANCE_MS) ->
     )
 
 
-def _close_pairs(devices: DataFrame, phones: DataFrame, tolerance_ms: int) -> DataFrame:
-    """Join within a hub on times at most the tolerance apart, neither before either `since`.
+def _in_cells(landing: Landing, tolerance_ms: int) -> tuple[DataFrame, DataFrame]:
+    """The consented device and phone readings at their hubs, in short cells of time.
 
-    It is an equi-join on short cells of time. Both sides come merged per millisecond, so a cell's
-    size depends on the tolerance and not on how many readings the hub has.
+    A device reading is in each `cell` within the tolerance, so close readings share exactly one.
     """
+    ownership = Ownership(landing.customers)
     width = 2 * tolerance_ms + 1
+    within_reach = F.explode(buckets_within(F.col(DEVICE.time), tolerance_ms, width))
+    devices = ownership.route(landing.devices, DEVICE).withColumn("cell", within_reach)
+    own = bucket(F.col(PHONE.time), width)
+    phones = ownership.route(landing.phones, PHONE).withColumn("cell", own)
+    if instant_tiles(landing.devices, landing.phones) is not None:
+        return devices, phones
+    # With no crowded instant to combine beforehand, merging and joining can share one shuffle.
+    return devices.repartition(*_CELL), phones.repartition(*_CELL)
+
+
+def _close_pairs(devices: DataFrame, phones: DataFrame, tolerance_ms: int) -> DataFrame:
+    """Join within a cell on times at most the tolerance apart, neither before either `since`.
+
+    Both sides come merged per millisecond, so a cell's size depends on the tolerance and not on
+    how many readings the hub has.
+    """
     device_time, phone_time = F.col(DEVICE.time), F.col(PHONE.time)
     return (
         devices.withColumnRenamed("since", "device_since")
-        .withColumn("cell", F.explode(buckets_within(device_time, tolerance_ms, width)))
-        .join(phones.withColumn("cell", bucket(phone_time, width)), ["hub", "cell"])
+        .join(phones, _CELL)
         .where(F.abs(device_time - phone_time) <= tolerance_ms)
         .where(F.least(device_time, phone_time) >= F.greatest("since", "device_since"))
     )

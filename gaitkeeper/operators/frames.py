@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaitkeeper.feeds import Landing, Sensor
 from gaitkeeper.functions.quoting import identifier
 
 
@@ -49,6 +50,12 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def per_sensor(landing: Landing, report: Callable[[DataFrame, Sensor], DataFrame]) -> DataFrame:
+    """One report on the phone readings and one on the device readings, under a column `feed`."""
+    sensors = landing.sensors().items()
+    return stack("feed", {sensor.name: report(readings, sensor) for sensor, readings in sensors})
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's `row_count`."""
     counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import CONSENT, CUSTOMER, PHONE, Sensor
+from gaitkeeper.feeds import CONSENT, CUSTOMER, DEVICE, PHONE, Landing, Sensor
 from gaitkeeper.operators.frames import distinct_rows, distinct_values
-from gaitkeeper.operators.joins import join_unique, lookup, repeat_rows
-from gaitkeeper.operators.timelines import as_of, crowded_keys
+from gaitkeeper.operators.joins import fan_out, join_unique, lookup
+from gaitkeeper.operators.timelines import as_of
 
 
 def consented(customers: DataFrame, consent: str = CONSENT) -> DataFrame:
@@ -48,10 +48,9 @@ def admit(
 ) -> DataFrame:
     """Each reading once for every customer record that admits it. No customer column is added."""
     granted = grants(customers, sensor, consent)
-    if crowded_keys(granted, sensor.sender).isEmpty():
-        return _join_grants(readings, granted, sensor, cutoff, "inner")
-    counted = with_copies(readings, customers, sensor, cutoff=cutoff, consent=consent)
-    return repeat_rows(counted.where(F.col("copies") > 0), "copies")
+    if not cutoff:
+        return fan_out(readings, granted.drop("since"), sensor.sender)
+    return fan_out(readings, granted, sensor.sender, readings[sensor.time] >= F.col("since"))
 
 
 def admit_once(
@@ -63,7 +62,17 @@ def admit_once(
     consent: str = CONSENT,
 ) -> DataFrame:
     """The readings that some customer record admits, each as often as in the input."""
-    return _join_grants(readings, first_grants(customers, sensor, consent), sensor, cutoff, "semi")
+    granted = first_grants(customers, sensor, consent)
+    in_time = readings[sensor.time] >= F.col("since") if cutoff else None
+    return lookup(readings, granted, sensor.sender, "semi", when=in_time)
+
+
+def consented_readings(landing: Landing) -> Landing:
+    """The feeds with only those readings that some record admits, none of them multiplied."""
+    customers, phones, devices = landing
+    return landing._replace(
+        phones=admit_once(phones, customers, PHONE), devices=admit_once(devices, customers, DEVICE)
+    )
 
 
 def with_copies(
@@ -79,22 +88,13 @@ def with_copies(
     records = F.count("*").alias("copies")
     if cutoff:
         marks = granted.groupBy(sensor.sender, F.col("since").alias(sensor.time)).agg(records)
-        counted = as_of(readings, marks, sensor.sender, sensor.time, "copies", F.sum)
+        counted = as_of(readings, marks, sensor.sender, sensor.time, F.sum)
     else:
         per_sender = granted.groupBy(sensor.sender).agg(records)
         counted = lookup(readings, per_sender, sensor.sender, "left")
     return counted.withColumn("copies", F.coalesce("copies", F.lit(0)))
 
 
-def _join_grants(
-    readings: DataFrame, granted: DataFrame, sensor: Sensor, cutoff: bool, how: str
-) -> DataFrame:
-    if not cutoff:
-        return lookup(readings, granted.drop("since"), sensor.sender, how)
-    in_time = readings[sensor.time] >= F.col("since")
-    return lookup(readings, granted, sensor.sender, how, when=in_time).drop("since")
-
-
 def active_customers(customers: DataFrame, phones: DataFrame) -> DataFrame:
     """The distinct customer records whose email sent any of the phone readings."""
     return distinct_rows(join_unique(customers, _emails(phones), "email", "semi"), CUSTOMER.columns)

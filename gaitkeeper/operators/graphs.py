@@ -1,7 +1,7 @@
 """Connected components and greedy matching over edge tables of any size.
 
-Both shrink the graph in distributed passes, storing each pass in the shared folder, and settle
-the last few edges in one task once a count shows that they fit.
+Both shrink the graph in distributed passes, storing each pass in the shared folder. A single task
+is given edges only up to a counted bound, to spare the last passes, which would each remove little.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaitkeeper.operators.frames import union_all
@@ -17,6 +17,8 @@ from gaitkeeper.operators.joins import join_unique
 from gaitkeeper.sources.scratch import materialize
 
 EDGES_PER_TASK = 100_000
+# Picking the first edges funnels candidates from every partition into one task.
+MAX_EDGES_TO_PICK_FROM = 10_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -72,8 +74,8 @@ def _components_in_one_task(edges: DataFrame) -> DataFrame:
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
                 parents[root(a)] = root(b)
         if parents:
-            nodes, roots = list(parents), [root(node) for node in parents]
-            yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(roots, kind)})
+            nodes, roots = pa.array(list(parents), kind), pa.array(list(map(root, parents)), kind)
+            yield pa.record_batch({"node": nodes, "component": roots})
 
     labels = edges.toDF("node", "component").schema
     return edges.coalesce(1).mapInArrow(union_find, labels)
@@ -86,32 +88,44 @@ def greedy_matching(
 
     The order is by `weight` descending, then `left`, then `right`; each pair of ends occurs once.
     An edge that comes first at both of its ends is certain to be accepted, so a pass accepts all
-    such edges together and discards those that they block.
+    such edges together and discards those that they block. Where ties leave only a few such edges,
+    as in a large class that trains in step, the first edges of the order are settled one by one.
     """
     remaining = materialize(edges.select(left, right, weight))
     rank = F.struct((-F.col(weight)).alias("order"), left, right, weight)
-    accepted = []
-    while not accepted or remaining.count() > edges_per_task:
-        firsts = union_all(
-            remaining.groupBy(end).agg(F.min(rank).alias("edge")).select("edge.*")
-            for end in (left, right)
-        )
-        agreed = firsts.groupBy(left, right, weight).count().where(F.col("count") == 2)
-        accepted.append(materialize(agreed.drop("count")))
+    accepted, size, stalled = [], remaining.count(), False
+    while size > edges_per_task or not accepted:
+        if stalled and size <= MAX_EDGES_TO_PICK_FROM:
+            settled = _take_in_turn(remaining.orderBy(rank).limit(edges_per_task), rank)
+        else:
+            settled = _first_at_both_ends(remaining, rank)
+        accepted.append(materialize(settled))
         for end in (left, right):
             remaining = join_unique(remaining, accepted[-1].select(end), end, "anti")
         remaining = materialize(remaining)
+        before, size = size, remaining.count()
+        stalled = before - size < edges_per_task
+    return union_all([*accepted, _take_in_turn(remaining, rank)])
+
+
+def _first_at_both_ends(edges: DataFrame, rank: Column) -> DataFrame:
+    firsts = union_all(
+        edges.groupBy(end).agg(F.min(rank).alias("edge")).select("edge.*")
+        for end in edges.columns[:2]
+    )
+    return firsts.groupBy(edges.columns).count().where(F.col("count") == 2).drop("count")
+
 
+def _take_in_turn(edges: DataFrame, rank: Column) -> DataFrame:
     def take_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken_left, taken_right = set(), set()
         for batch in batches:
             free = []
-            for a, b in zip(batch[left].to_pylist(), batch[right].to_pylist()):
+            for a, b in zip(batch[0].to_pylist(), batch[1].to_pylist()):
                 free.append(a not in taken_left and b not in taken_right)
                 if free[-1]:
                     taken_left.add(a)
                     taken_right.add(b)
             yield batch.filter(pa.array(free, pa.bool_()))
 
-    rest = remaining.coalesce(1).sortWithinPartitions(rank).mapInArrow(take_free, remaining.schema)
-    return union_all([*accepted, rest])
+    return edges.coalesce(1).sortWithinPartitions(rank).mapInArrow(take_free, edges.schema)

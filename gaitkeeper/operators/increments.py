@@ -13,11 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import DEVICE, PHONE, Sensor
+from gaitkeeper.feeds import DEVICE, PHONE, TRAINING_COLUMNS, Sensor
 from gaitkeeper.functions.instants import DAY_MS, EARLIEST, LATEST, epoch_day
-from gaitkeeper.operators.alignment import training_rows
+from gaitkeeper.operators.alignment import instant_tiles, pair_by_instant
+from gaitkeeper.operators.frames import project, union_all
 from gaitkeeper.operators.gates import admit
 from gaitkeeper.operators.joins import fits_broadcast
+from gaitkeeper.session import side_by_side
 
 MAX_LISTED_DAYS = 10_000
 MAX_RANGES = 32
@@ -36,16 +38,19 @@ class Growth(NamedTuple):
 
 def newly_admitted(readings: Growth, customers: Growth, sensor: Sensor, cutoff: bool) -> DataFrame:
     """The new readings that pass the gate, and the earlier ones that new records let through."""
-    arrived = admit(readings.new, customers.whole, sensor, cutoff=cutoff)
-    return arrived.unionByName(admit(readings.earlier, customers.new, sensor, cutoff=cutoff))
+    sides = [(readings.new, customers.whole), (readings.earlier, customers.new)]
+    spark = readings.new.sparkSession
+    return union_all(side_by_side(spark, lambda pair: admit(*pair, sensor, cutoff=cutoff), sides))
 
 
 def new_training_rows(devices: Growth, phones: Growth) -> DataFrame:
     """The pairs in which the device reading, the phone reading or both are new."""
     old_phones = on_days_of(phones.earlier, PHONE.time, devices.new.select(DEVICE.time))
     old_devices = on_days_of(devices.earlier, DEVICE.time, phones.new.select(PHONE.time))
-    with_new_device = training_rows(devices.new, old_phones.unionByName(phones.new))
-    return with_new_device.unionByName(training_rows(old_devices, phones.new))
+    any_phones = old_phones.unionByName(phones.new)
+    tiles = instant_tiles(old_devices.unionByName(devices.new), any_phones)
+    sides = [(devices.new, any_phones), (old_devices, phones.new)]
+    return project(union_all(pair_by_instant(*pair, tiles) for pair in sides), TRAINING_COLUMNS)
 
 
 def on_days_of(history: DataFrame, time: str, instants: DataFrame) -> DataFrame:

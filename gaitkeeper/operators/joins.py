@@ -1,7 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-`lookup` joins many rows to a far smaller table, `join_unique` to a table as large as they are, and
-`tiled_join` joins two large tables many to many. Each returns what the plain join would.
+Each returns what the plain join would. They differ in what they expect of the right side:
+
+- `lookup`: a far smaller table with few rows per key, such as each email's consents;
+- `fan_out`: a far smaller table in which a key may have millions of rows, such as a reused serial;
+- `join_unique`: a table of any size with one row per key;
+- `tiled_join`: another large table, many to many.
+
+The first two read the left side exactly once, since it may be raw JSON that is costly to parse.
 """
 
 from __future__ import annotations
@@ -12,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
-COPIES_PER_PIECE = 4_096
+COPIES_IN_PLACE = 4_096
+COPIES_PER_PIECE = 256
 
 PROBE_RATE = 0.01
 ROWS_PER_TILE = 100_000
@@ -47,17 +54,53 @@ def lookup(
     result, so `no_larger_than` may name a frame that bounds it. A larger table is joined under a
     salt, which cuts every key into `SALTS` parts; adaptive execution splits what is still skewed.
     """
-    probe = table.withColumnRenamed(key, "_key")
-    conditions = [F.col(f"rows.{key}") == F.col("_key")] + ([] if when is None else [when])
-    rows = rows.alias("rows")
     if fits_broadcast(table if no_larger_than is None else no_larger_than):
-        return rows.join(F.broadcast(probe), conditions, how).drop("_key")
+        return _join(rows, F.broadcast(table), [key], how, when)
+    return _salted_join(rows, table, [key], how, when)
+
 
+def fan_out(rows: DataFrame, table: DataFrame, key: str, when: Column | None = None) -> DataFrame:
+    """Each row once for every table row that it matches, without the table's columns.
+
+    Up to `COPIES_IN_PLACE` copies are made where the row is. The table rows of a key that has more
+    are counted and cut into parts, and each part makes its copies in a task of its own.
+    """
+    sizes = table.where(table[key].isNotNull()).groupBy(key).count()
+    size = F.col("count")
+    parts = F.least(F.ceil(size / COPIES_PER_PIECE), F.lit(_most_parts(rows))).alias("_parts")
+    crowds = _heaviest(sizes.where(size > COPIES_IN_PLACE), size, [F.col(key), parts])
+    if crowds is None:
+        return lookup(rows, table, key, when=when).select(rows.columns)
+
+    def with_parts(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(crowds), key, "left").fillna({"_parts": 1})
+
+    counted = table.groupBy(table.columns).agg(F.count("*").alias("_copies"))
+    part = F.pmod(F.xxhash64(*table.columns, "_piece"), "_parts")
+    pieces = with_parts(_in_pieces(counted, "_copies")).withColumn("_part", part)
+    visits = with_parts(rows).withColumn("_part", _each_below(F.col("_parts")))
+    joined = _salted_join(visits, pieces.hint("merge"), [key, "_part"], "inner", when)
+    return _expand(joined, "_copies").select(rows.columns)
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, when: Column | None
+) -> DataFrame:
+    # Qualified, because a bare `user` that is missing would be taken for the login name.
+    aliases = {key: f"_table_{key}" for key in keys}
+    conditions = [F.col(f"rows.{key}") == F.col(alias) for key, alias in aliases.items()]
+    conditions += [] if when is None else [when]
+    joined = rows.alias("rows").join(table.withColumnsRenamed(aliases), conditions, how)
+    return joined.drop(*aliases.values())
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, when: Column | None
+) -> DataFrame:
     # A row's partition, unlike a random number, is the same when a lost task is run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copied = probe.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    conditions.append(F.col("_salt") == F.col("_copy"))
-    return salted.join(copied, conditions, how).drop("_key", "_salt", "_copy")
+    copied = table.withColumn("_salt", _each_below(F.lit(SALTS)))
+    return _join(salted, copied, [*keys, "_salt"], how, when).drop("_salt")
 
 
 def join_unique(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -67,34 +110,12 @@ def join_unique(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     and copies only the hot ones.
     """
     if fits_broadcast(table):
-        return lookup(rows, table, key, how)
-    joined = tiled_join(rows, table, key, plan_tiles(rows.select(key)), how=how)
+        return _join(rows, F.broadcast(table), [key], how, None)
+    tiles = None if fits_broadcast(rows) else plan_tiles(rows.select(key))
+    joined = tiled_join(rows, table, key, tiles, how=how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its `copies` column says, without that column.
-
-    Small counts are expanded in place. Large ones are cut into pieces and spread over the
-    cluster first, so that no task has to write all copies of a row.
-    """
-    count = F.col(copies)
-    piece_starts = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_PIECE))
-    pieces = (
-        rows.where(count > COPIES_PER_PIECE)
-        .withColumn("_start", F.explode(piece_starts))
-        .repartition(shuffle_partitions(rows), *rows.columns, "_start")
-        .withColumn(copies, F.least(count - F.col("_start"), F.lit(COPIES_PER_PIECE)))
-        .drop("_start")
-    )
-    return (
-        rows.where(count <= COPIES_PER_PIECE)
-        .unionByName(pieces)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), count.cast("int"))))
-        .drop(copies, "_copy")
-    )
-
-
 def plan_tiles(left_keys: DataFrame, right_keys: DataFrame | None = None) -> DataFrame | None:
     """Find the join keys that are too much work for one task; None if there are none.
 
@@ -119,15 +140,11 @@ def plan_tiles(left_keys: DataFrame, right_keys: DataFrame | None = None) -> Dat
     )
     left, right = F.col("left"), F.col("right")
     load = F.greatest(left * right / PAIRS_PER_TILE, (left + right) / ROWS_PER_TILE)
-    # Several tiles per task even out the chance placement of tiles by hash.
-    tiles = F.least(F.ceil(load), F.lit(4 * shuffle_partitions(left_keys)))
+    tiles = F.least(F.ceil(load), F.lit(_most_parts(left_keys)))
     # Tiles that are as square as possible copy the fewest rows.
     left_parts = F.least(F.ceil(F.sqrt(tiles * left / right)), tiles)
-    heaviest = sizes.where(load > 1).orderBy(load.desc()).limit(MAX_TILED_KEYS)
-    plan = heaviest.select(
-        "_key", left_parts.alias("_left_parts"), F.ceil(tiles / left_parts).alias("_right_parts")
-    ).toArrow()
-    return left_keys.sparkSession.createDataFrame(plan) if plan.num_rows else None
+    parts = [left_parts.alias("_left_parts"), F.ceil(tiles / left_parts).alias("_right_parts")]
+    return _heaviest(sizes.where(load > 1), load, [F.col("_key"), *parts])
 
 
 def tiled_join(
@@ -154,7 +171,7 @@ def tiled_join(
         return (
             rows.join(F.broadcast(tiles), rows[key].eqNullSafe(F.col("_key")), "left")
             .withColumn(f"_{own}_part", F.pmod(scatter, own_parts))
-            .withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
+            .withColumn(f"_{other}_part", _each_below(other_parts))
             .drop(*tiles.columns)
             # Tiles are small before the join, and would be merged again without a fixed count.
             .repartition(shuffle_partitions(rows), *on)
@@ -162,3 +179,47 @@ def tiled_join(
 
     pairs = place(left, "left", "right").join(place(right, "right", "left").hint("merge"), on, how)
     return pairs.drop("_left_part", "_right_part")
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its `copies` column says, without that column.
+
+    Small counts are expanded in place. Large ones are cut into pieces and spread over the
+    cluster first, so that no task has to write all copies of a row.
+    """
+    is_large = F.col(copies) > COPIES_IN_PLACE
+    pieces = _in_pieces(rows.where(is_large), copies)
+    spread = pieces.repartition(shuffle_partitions(rows), *pieces.columns).drop("_piece")
+    return _expand(rows.where(~is_large).unionByName(spread), copies)
+
+
+def _in_pieces(rows: DataFrame, copies: str) -> DataFrame:
+    """Split each row's count of copies over rows that a `_piece` number tells apart."""
+    count = F.col(copies)
+    numbered = rows.withColumn("_piece", _each_below(F.ceil(count / COPIES_PER_PIECE)))
+    remaining = count - F.col("_piece") * COPIES_PER_PIECE
+    return numbered.withColumn(copies, F.least(remaining, F.lit(COPIES_PER_PIECE)))
+
+
+def _expand(rows: DataFrame, copies: str) -> DataFrame:
+    each = F.explode(F.array_repeat(F.lit(True), F.col(copies).cast("int")))
+    return rows.withColumn("_copy", each).drop(copies, "_copy")
+
+
+def _each_below(count: Column) -> Column:
+    """One row for each number from 0 up to a positive count."""
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _most_parts(rows: DataFrame) -> int:
+    """Several parts per task even out the chance placement of parts by hash."""
+    return 4 * shuffle_partitions(rows)
+
+
+def _heaviest(keys: DataFrame, weight: Column, columns: Sequence[Column]) -> DataFrame | None:
+    """The heaviest keys as a table small enough to broadcast; None if there are no keys.
+
+    Keys beyond `MAX_TILED_KEYS` are joined like all others, just not divided.
+    """
+    found = keys.orderBy(weight.desc()).limit(MAX_TILED_KEYS).select(*columns).toArrow()
+    return keys.sparkSession.createDataFrame(found) if found.num_rows else None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import DEVICE, PHONE, Landing
 from gaitkeeper.operators.alignment import instant_tiles, pair_by_instant
-from gaitkeeper.operators.frames import distinct_rows
+from gaitkeeper.operators.frames import distinct_rows, project
 from gaitkeeper.operators.gates import admit_once
 from gaitkeeper.operators.graphs import connected_components, greedy_matching
 from gaitkeeper.operators.joins import join_unique, lookup
@@ -61,19 +61,20 @@ def shared_instants(landing: Landing, minimum: int = MIN_SHARED_INSTANTS) -> Dat
 
     Only consented phone readings are evidence.
     """
-    devices = distinct_rows(landing.devices, DEVICE.keys).dropna()
-    phones = distinct_rows(admit_once(landing.phones, landing.customers, PHONE), PHONE.keys)
-    phones = phones.withColumnRenamed(PHONE.sender, "email")
+    consented = admit_once(landing.phones, landing.customers, PHONE)
+    phones = project(consented, PHONE.keys).withColumnRenamed(PHONE.sender, "email")
+    devices = project(landing.devices, DEVICE.keys).dropna()
     crowds = instant_tiles(landing.devices, landing.phones)
     if crowds is None:
         shared = _count_meetings(devices, phones, None)
     else:
-        shared = _count_around_crowds(materialize(devices), materialize(phones), crowds, minimum)
+        devices, phones = materialize(devices.distinct()), materialize(phones.distinct())
+        shared = _count_around_crowds(devices, phones, crowds, minimum)
     return shared.where(F.col("shared_instants") >= minimum)
 
 
 def _count_meetings(devices: DataFrame, phones: DataFrame, tiles: DataFrame | None) -> DataFrame:
-    meetings = pair_by_instant(devices, phones, tiles)
+    meetings = pair_by_instant(devices, phones, tiles).distinct()
     return meetings.groupBy(*LINK).agg(F.count("*").alias("shared_instants"))
 
 

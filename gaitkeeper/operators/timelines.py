@@ -6,13 +6,14 @@ millisecond first, so a window partition holds about a million rows at most, how
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaitkeeper.functions.instants import bucket, buckets_within
 from gaitkeeper.operators.joins import lookup
+from gaitkeeper.sources.scratch import materialize
 
 SLICE_MS = 2**20
 FEW_ROWS_PER_KEY = 128
@@ -45,76 +46,67 @@ def running(
     rows: DataFrame,
     key: str,
     time: str,
-    value: str,
+    values: Sequence[str],
     combine: Combine,
     *,
     inclusive: bool = True,
     backwards: bool = False,
 ) -> DataFrame:
-    """Replace `value` by its running sum, minimum or maximum along each key's timeline.
+    """Replace each of `values` by its running sum, minimum or maximum along each key's timeline.
 
     Each slice is combined by itself, and starts from one extra row that carries in the result of
     all slices before it. Times must not be null, and must be unique per key unless `inclusive`.
     """
 
-    def ordered(*partition: str, by: str) -> WindowSpec:
+    def so_far(*partition: str, by: str, inclusive: bool) -> dict[str, Column]:
         order = F.desc_nulls_first(by) if backwards else F.asc_nulls_first(by)
-        return Window.partitionBy(*partition).orderBy(order)
-
-    def earlier(window: WindowSpec) -> WindowSpec:
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+        window = Window.partitionBy(*partition).orderBy(order)
+        frame = window if inclusive else window.rowsBetween(Window.unboundedPreceding, -1)
+        return {value: combine(value).over(frame) for value in values}
 
     sliced = rows.withColumn("_slice", bucket(rows[time], SLICE_MS))
-    carried = (
-        sliced.groupBy(key, "_slice")
-        .agg(combine(value).alias(value))
-        .withColumn(value, combine(value).over(earlier(ordered(key, by="_slice"))))
-        .where(F.col(value).isNotNull())
-    )
-    within = ordered(key, "_slice", by=time)
+    per_slice = sliced.groupBy(key, "_slice").agg(*_combined(values, combine))
+    carried = per_slice.withColumns(so_far(key, by="_slice", inclusive=False))
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(value, combine(value).over(within if inclusive else earlier(within)))
+        sliced.unionByName(carried.dropna(how="all", subset=values), allowMissingColumns=True)
+        .withColumns(so_far(key, "_slice", by=time, inclusive=inclusive))
         .where(F.col(time).isNotNull())
         .drop("_slice")
     )
 
 
-def crowded_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that have too many rows for each of their partners to be compared with them all."""
-    sizes = rows.where(rows[key].isNotNull()).groupBy(key).count()
-    return sizes.where(F.col("count") > FEW_ROWS_PER_KEY).select(key)
-
+def as_of(rows: DataFrame, marks: DataFrame, key: str, time: str, combine: Combine) -> DataFrame:
+    """Give each row the combined values of its key's marks at or before its time, or nulls.
 
-def as_of(
-    rows: DataFrame, marks: DataFrame, key: str, time: str, value: str, combine: Combine
-) -> DataFrame:
-    """Give each row the combined `value` of its key's marks at or before its time, or null.
-
-    `marks` has the columns `key`, `time` and `value`, without nulls, and one row per key and time.
-    Keys with few marks are joined to their periods, which spares the rows a sort. The rare keys
-    with many are merged along time, so the work never grows as rows times marks.
+    `marks` has one row per `key` and `time`, no nulls, and the values in its other columns. Keys
+    with few marks are joined to their periods, which spares the rows a sort. The rows of the rare
+    keys with many are set aside and merged along time, so the work never grows as rows times marks.
     """
-    crowded = crowded_keys(marks, key)
+    values = [name for name in marks.columns if name not in (key, time)]
+    crowded = marks.groupBy(key).count().where(F.col("count") > FEW_ROWS_PER_KEY).select(key)
     if crowded.isEmpty():
-        return _join_periods(rows, marks, key, time, value, combine)
+        return _join_periods(rows, marks, key, time, values, combine)
+
+    crowded = materialize(crowded)
+    busy_rows, busy_marks = (lookup(side, crowded, key, "semi") for side in (rows, marks))
+    calm_rows, calm_marks = (lookup(side, crowded, key, "anti") for side in (rows, marks))
+    merged = _merge_marks(materialize(busy_rows), busy_marks, key, time, values, combine)
+    return _join_periods(calm_rows, calm_marks, key, time, values, combine).unionByName(merged)
 
-    def only(how: str) -> tuple[DataFrame, DataFrame]:
-        return lookup(rows, crowded, key, how), lookup(marks, crowded, key, how)
 
-    ordinary = _join_periods(*only("anti"), key, time, value, combine)
-    return ordinary.unionByName(_merge_marks(*only("semi"), key, time, value, combine))
+def _combined(values: Sequence[str], combine: Combine) -> list[Column]:
+    return [combine(value).alias(value) for value in values]
 
 
 def _join_periods(
-    rows: DataFrame, marks: DataFrame, key: str, time: str, value: str, combine: Combine
+    rows: DataFrame, marks: DataFrame, key: str, time: str, values: Sequence[str], combine: Combine
 ) -> DataFrame:
     timeline = Window.partitionBy(key).orderBy(time)
     periods = marks.select(
         key,
         F.col(time).alias("_from"),
         F.lead(time).over(timeline).alias("_to"),
-        combine(value).over(timeline).alias(value),
+        *(combine(value).over(timeline).alias(value) for value in values),
     )
     instant = F.col(time)
     within = (instant >= F.col("_from")) & (F.col("_to").isNull() | (instant < F.col("_to")))
@@ -122,13 +114,14 @@ def _join_periods(
 
 
 def _merge_marks(
-    rows: DataFrame, marks: DataFrame, key: str, time: str, value: str, combine: Combine
+    rows: DataFrame, marks: DataFrame, key: str, time: str, values: Sequence[str], combine: Combine
 ) -> DataFrame:
     instants = (
         rows.select(key, time)
         .dropna()
         .unionByName(marks, allowMissingColumns=True)
         .groupBy(key, time)
-        .agg(combine(value).alias(value))
+        .agg(*_combined(values, combine))
     )
-    return rows.join(running(instants, key, time, value, combine), [key, time], "left")
+    timed = rows.join(running(instants, key, time, values, combine), [key, time])
+    return timed.unionByName(rows.where(rows[time].isNull()), allowMissingColumns=True)

@@ -39,10 +39,11 @@ class Outline:
     @cached_property
     def trusted_users(self) -> DataFrame:
         """Each `user` with a trusted reading. If any of theirs passes the gate, the latest does."""
-        latest = gates.admit_once(
-            self.latest_readings, self.trusted_customers, PHONE, cutoff=self.cutoff
-        )
-        return latest.drop(PHONE.time)
+        granted = gates.first_grants(self.trusted_customers, PHONE)
+        users = self.latest_readings.join(granted, PHONE.sender)
+        if self.cutoff:
+            users = users.where(F.col(PHONE.time) >= F.col("since"))
+        return users.select(PHONE.sender)
 
     @cached_property
     def curated_customers(self) -> DataFrame:
@@ -60,10 +61,9 @@ class Outline:
 
     @cached_property
     def phones(self) -> DataFrame:
-        """The trusted phone readings, with their `copies`."""
-        counted = gates.with_copies(
-            self.landing.phones, self.trusted_customers, PHONE, cutoff=self.cutoff
-        )
+        """The `user` and `timestamp` of the trusted phone readings, with their `copies`."""
+        keys = project(self.landing.phones, PHONE.keys)
+        counted = gates.with_copies(keys, self.trusted_customers, PHONE, cutoff=self.cutoff)
         return counted.where(F.col("copies") > 0)
 
     @cached_property

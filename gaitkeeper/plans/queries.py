@@ -22,7 +22,7 @@ from gaitkeeper.sources.archive import deliveries
 from gaitkeeper.sources.batched import BATCH
 from gaitkeeper.sources.dataset import read_archives, read_landing, restore_feeds
 from gaitkeeper.sources.lakehouse import Lakehouse
-from gaitkeeper.sources.landing import declare_landing
+from gaitkeeper.sources.landing import declare_feeds
 
 
 def scratch_build(
@@ -68,8 +68,7 @@ def machine_learning_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_build_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table from the raw JSON files, with every zone declared or stored."""
     lakehouse = Lakehouse.scratch(spark)
-    folders = restore_feeds(spark, data_dir)
-    landing = Landing(*(declare_landing(lakehouse, feed, path) for feed, path in folders.items()))
+    landing = declare_feeds(lakehouse, restore_feeds(spark, data_dir))
     build(lakehouse, landing)
     report_sizes(lakehouse, landing)
     return lakehouse.read(TRAINING)
@@ -91,6 +90,7 @@ def lakehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
     archives = read_archives(spark, data_dir)
     for delivery in deliveries(archives.values()):
         brought = F.col("delivery") == delivery
-        apply_delivery(lakehouse, delivery, {f: rows.where(brought) for f, rows in archives.items()})
+        lines = {feed: archive.where(brought) for feed, archive in archives.items()}
+        apply_delivery(lakehouse, delivery, lines)
     training = lakehouse.batch_log(TRAINING, TRAINING_SCHEMA).read()
     return training.select(*TRAINING_COLUMNS, F.col(BATCH).cast("int").alias("added_in"))

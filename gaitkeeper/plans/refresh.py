@@ -67,12 +67,12 @@ def _grow_tables(lakehouse: Lakehouse, delivery: int, lines: Mapping[Feed, DataF
         return Growth(log.before(delivery), log.write(delivery, rows))
 
     def land(feed: Feed) -> Growth:
-        return grow(feed.landing, typed_objects(lines[feed], feed.columns))
+        rows = grow(feed.landing, typed_objects(lines[feed], feed.columns))
+        return grow(CUSTOMER_TRUSTED, consented(rows.new)) if feed is CUSTOMER else rows
 
-    landed = dict(zip(FEEDS, side_by_side(lakehouse.spark, land, FEEDS)))
-    trusted = grow(CUSTOMER_TRUSTED, consented(landed[CUSTOMER].new))
+    trusted, landed_phones, landed_devices = side_by_side(lakehouse.spark, land, FEEDS)
 
-    admitted = newly_admitted(landed[PHONE], trusted, PHONE, cutoff=True)
+    admitted = newly_admitted(landed_phones, trusted, PHONE, cutoff=True)
     phones = grow(PHONE_TRUSTED, admitted.sortWithinPartitions(PHONE.time))
 
     # The curated emails stand for all earlier trusted readings, which need not be read again.
@@ -80,6 +80,6 @@ def _grow_tables(lakehouse: Lakehouse, delivery: int, lines: Mapping[Feed, DataF
     users = phones.new.select(PHONE.sender).union(known.select("email"))
     curated = grow(CUSTOMER_CURATED, active_customers(trusted.whole, users).subtract(known))
 
-    admitted = newly_admitted(landed[DEVICE], curated, DEVICE, cutoff=False)
+    admitted = newly_admitted(landed_devices, curated, DEVICE, cutoff=False)
     devices = grow(DEVICE_TRUSTED, admitted.sortWithinPartitions(DEVICE.time))
     grow(TRAINING, new_training_rows(devices, phones))

@@ -42,7 +42,7 @@ def under_active_consent(phones: DataFrame, customers: DataFrame, requests: Data
         .groupBy(*PHONE.keys)
         .agg(F.struct(PHONE.time, F.bool_and("active").alias("active")).alias("event"))
     )
-    judged = as_of(phones, events, PHONE.sender, PHONE.time, "event", F.max)
+    judged = as_of(phones, events, PHONE.sender, PHONE.time, F.max)
     return judged.where(F.col("event.active")).select(phones.columns)
 
 

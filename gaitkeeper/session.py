@@ -12,12 +12,19 @@ from pyspark.util import inheritable_thread_target
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Beyond 2,000 shuffle partitions Spark reports most blocks at their average size, which would
+    # hide a hot key from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session, leaving sizing to the cluster's own configuration."""
-    builder = SparkSession.builder.appName("gaitkeeper").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("gaitkeeper").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import functools
 import json
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+STAGED = "_staged"
+
 
 @functools.cache
 def _hadoop_class(jvm: Any, name: str) -> Any:
@@ -90,13 +93,25 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 
 @contextmanager
-def staged_copy(rows: DataFrame, folder: str, format: str = "parquet") -> Iterator[DataFrame]:
-    """Write the rows to a working folder for the length of a block, and then remove that copy.
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name for the length of a block, and then remove that folder."""
+    system, made = _locate(spark, f"{parent}/gaitkeeper-{uuid.uuid4().hex}")
+    system.mkdirs(made)
+    try:
+        yield system.makeQualified(made).toString()
+    finally:
+        system.delete(made, True)
+
 
-    The copy is kept if the block fails, so that a later run can finish the work from it.
+@contextmanager
+def staged_copy(rows: DataFrame, parent: str, format: str) -> Iterator[DataFrame]:
+    """Write the rows to the subfolder `STAGED` for the length of a block, then remove that copy.
+
+    The copy is kept if the block fails, so that a later run can finish the work from it. The name
+    is fixed so that the next copy takes its place, and rows that are erased later do not linger.
     """
     spark = rows.sparkSession
-    rows.write.save(folder, format, mode="overwrite", compression="snappy")
-    yield spark.read.load(folder, format, rows.schema)
-    system, location = _locate(spark, folder)
-    system.delete(location, True)
+    system, made = _locate(spark, f"{parent}/{STAGED}")
+    rows.write.save(made.toString(), format, mode="overwrite", compression="snappy")
+    yield spark.read.load(made.toString(), format, rows.schema)
+    system.delete(made, True)

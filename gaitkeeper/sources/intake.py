@@ -20,6 +20,7 @@ from gaitkeeper.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+# Lines that are read straight from files have no number.
 ORIGIN = ("line_id", "file_path")
 # Keys that newer devices send beyond the declared ones.
 OPTIONAL_DEVICE_COLUMNS = {"firmware": "string", "signal": "bigint"}
@@ -43,7 +44,8 @@ def judge_lines(archive: DataFrame, feed: Feed) -> DataFrame:
         .when(keyless, "missing_key")
     )
     judged = json_lines.parse(archive, feed.columns).withColumn("reason", reason)
-    rejection = F.when(F.col("reason").isNotNull(), F.struct(*ORIGIN, "reason", "line"))
+    origin = [name for name in ORIGIN if name in archive.columns]
+    rejection = F.when(F.col("reason").isNotNull(), F.struct(*origin, "reason", "line"))
     return judged.select(rejection.alias("rejection"), "record.*")
 
 
@@ -60,16 +62,14 @@ def screen_feed(lakehouse: Lakehouse, feed: Feed, archive: DataFrame) -> DataFra
         accepted.replace(judged.where(usable).select(*feed.columns))
         quarantine.replace(judged.where(~usable).select("rejection.*"))
 
-    parts = {
-        "accepted": accepted.read(),
-        "rejected": quarantine.read(),
-        "blank": archive.where(~F.expr(json_lines.NOT_BLANK)),
-    }
-    tally = dict(row_counts({"input": archive, **parts}).collect())
-    if sum(tally[part] for part in parts) != tally["input"]:
+    blank = F.count_if(~F.expr(json_lines.NOT_BLANK)).alias("blank")
+    sent = archive.agg(F.count("*").alias("input"), blank).unpivot([], None, "part", "lines")
+    stored = row_counts({"accepted": accepted.read(), "rejected": quarantine.read()})
+    tally = dict(sent.union(stored).collect())
+    if tally["accepted"] + tally["rejected"] + tally["blank"] != tally["input"]:
         raise LinesUnaccountedFor(f"{feed.name}: {tally}")
     logger.info("%s: %s", feed.name, tally)
-    return parts["rejected"]
+    return quarantine.read()
 
 
 def screen_feeds(lakehouse: Lakehouse, archives: Mapping[Feed, DataFrame]) -> DataFrame:

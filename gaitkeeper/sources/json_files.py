@@ -15,9 +15,10 @@ MAX_INFERRED_COLUMNS = 2_000
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Each `line` of every file under the paths, whatever its depth or extension."""
+    """Each `line` under the paths with its `file_path`, whatever the depth or extension."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.text(paths, recursiveFileLookup=True).toDF("line")
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    return lines.select("_metadata.file_path", F.col("value").alias("line"))
 
 
 def read_tree(

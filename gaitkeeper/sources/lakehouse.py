@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from gaitkeeper.functions.quoting import identifier, literal
 from gaitkeeper.sources import files
 from gaitkeeper.sources.batched import BatchLog, MergedTable
-from gaitkeeper.sources.scratch import scratch_path
+from gaitkeeper.sources.scratch import SCRATCH_DATABASE_PREFIX, scratch_path
 from gaitkeeper.sources.tables import Table
 
 ZONES = ("landing", "trusted", "curated")
@@ -51,7 +51,7 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, format: str = "json") -> Lakehouse:
         """A new, empty lakehouse in the cluster's shared working folder."""
-        database = f"gaitkeeper_{uuid.uuid4().hex}"
+        database = SCRATCH_DATABASE_PREFIX + uuid.uuid4().hex
         return cls(spark, database, scratch_path(spark, "lakehouse"), format)
 
     def location(self, name: str) -> str:

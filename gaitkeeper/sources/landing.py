@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import CONSENT, Feed
+from gaitkeeper.feeds import CONSENT, FEEDS, Feed, Landing
 from gaitkeeper.functions import json_lines
 from gaitkeeper.functions.quoting import identifier, literal
+from gaitkeeper.session import side_by_side
 from gaitkeeper.sources import files
 from gaitkeeper.sources.lakehouse import Lakehouse
 
 logger = logging.getLogger(__name__)
 
+_RECORD = "_landing.json"
+
 
 def declare_landing(lakehouse: Lakehouse, feed: Feed, folder: str) -> DataFrame:
     """Declare `<feed>_landing` over a folder tree of JSON lines, unless it exists, and read it.
@@ -39,6 +43,24 @@ def declare_landing(lakehouse: Lakehouse, feed: Feed, folder: str) -> DataFrame:
     return spark.table(view)
 
 
+def declare_feeds(lakehouse: Lakehouse, folders: Mapping[Feed, str]) -> Landing:
+    """Declare all three landing tables, and record their folders for `read_declared`."""
+    spark = lakehouse.spark
+    tables = side_by_side(spark, lambda f: declare_landing(lakehouse, f, folders[f]), FEEDS)
+    record = {feed.name: files.qualified(spark, folders[feed]) for feed in FEEDS}
+    files.write_record(spark, f"{lakehouse.root}/{_RECORD}", record)
+    return Landing(*tables)
+
+
+def read_declared(lakehouse: Lakehouse, feed: Feed) -> DataFrame:
+    """A feed's landing table, declared again if the catalog does not outlive its session."""
+    if not lakehouse.table(feed.landing).is_ready():
+        folders = files.read_record(lakehouse.spark, f"{lakehouse.root}/{_RECORD}")
+        if folders:
+            return declare_landing(lakehouse, feed, folders[feed.name])
+    return lakehouse.read(feed.landing)
+
+
 def report_landing(feed: Feed, rows: DataFrame) -> dict[str, int]:
     """Log and return a landing table's row count and, for customers, the rows without consent."""
     counts = [F.count("*").alias("rows")]

@@ -21,7 +21,7 @@ from gaitkeeper.sources.dataset import (
     restore_feeds,
 )
 from gaitkeeper.sources.lakehouse import Lakehouse
-from gaitkeeper.sources.landing import declare_landing, report_landing
+from gaitkeeper.sources.landing import declare_feeds, declare_landing, report_landing
 
 # Noon on 2024-07-01, where the first of two loads ends; that day gets rows from both.
 FIRST_LOAD_ENDS = 1_719_835_200_000
@@ -52,12 +52,8 @@ def declare_step_trainer_landing(spark: SparkSession, data_dir: str) -> DataFram
 
 def external_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the whole landing zone in one database, and count each table's rows by name."""
-    lakehouse = Lakehouse.scratch(spark)
-    tables = {
-        feed.landing: declare_landing(lakehouse, feed, folder)
-        for feed, folder in restore_feeds(spark, data_dir).items()
-    }
-    return row_counts(tables)
+    landing = declare_feeds(Lakehouse.scratch(spark), restore_feeds(spark, data_dir))
+    return row_counts(landing.tables())
 
 
 def scan_json_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +116,10 @@ def sink_catalog_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Lakehouse.scratch(spark).table("step_trainer_deliveries")
     archive = read_archive(spark, data_dir, DEVICE)
     optional = intake.OPTIONAL_DEVICE_COLUMNS
-    table.create_if_absent(f"delivery int, {DEVICE.schema}")
     for delivery in deliveries([archive]):
         lines = archive.where(F.col("delivery") == delivery)
         intake.append_delivery(table, DEVICE, delivery, lines, optional)
+    table.create_if_absent(f"delivery int, {DEVICE.schema}")
     rows = table.read()
     extras = [
         rows[name] if name in rows.columns else F.lit(None).cast(kind).alias(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaitkeeper.functions.quoting import identifier
+from gaitkeeper.sources import files
+
+SCRATCH_DATABASE_PREFIX = "gaitkeeper_scratch_"
+_WORKSPACE = "spark.gaitkeeper.workspace"
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -28,9 +35,29 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(_local_folder().name).as_uri()
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """Gather a block's working files in one new folder, and remove them when it ends.
+
+    Working files can hold personal data, so a job should not leave them behind. DataFrames made
+    in the block may depend on them: store or show the results before it ends.
+    """
+    outer = spark.conf.get(_WORKSPACE, "")
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        spark.conf.set(_WORKSPACE, folder)
+        try:
+            yield folder
+        finally:
+            spark.conf.set(_WORKSPACE, outer)
+            for database in spark.catalog.listDatabases(f"{SCRATCH_DATABASE_PREFIX}*"):
+                if f"/{posixpath.basename(folder)}/" in database.locationUri:
+                    spark.sql(f"DROP DATABASE {identifier(database.name)} CASCADE")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/gaitkeeper-{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used before, in the open workspace or else in the shared folder."""
+    folder = spark.conf.get(_WORKSPACE, "") or shared_folder(spark)
+    return f"{folder}/gaitkeeper-{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

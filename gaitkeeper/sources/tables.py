@@ -71,9 +71,13 @@ class Table:
         self.format = format
         self.partition_by = list(partition_by)
         self.data_path = f"{location}/data"
-        self._staged_path = f"{location}/_staged"
+        self._staged_path = f"{location}/{files.STAGED}"
         self._note_path = f"{location}/_table.json"
 
+    def exists(self) -> bool:
+        """Whether a write of the table was ever begun."""
+        return self._read_note() is not None or self.spark.catalog.tableExists(self.name)
+
     def is_ready(self) -> bool:
         """Whether the table exists and its last write finished."""
         note = self._read_note()
@@ -164,7 +168,7 @@ class Table:
         return self._install(self._read_staged(note), note) if note.staged else note
 
     def _stage_and_install(self, rows: DataFrame, note: Note, **progress: object) -> None:
-        with files.staged_copy(rows.to(note.columns), self._staged_path, note.format) as staged:
+        with files.staged_copy(rows.to(note.columns), self.location, note.format) as staged:
             self._install(staged, self._write_note(note, staged=True, **progress))
 
     def _install(self, staged: DataFrame, note: Note) -> Note:
@@ -221,7 +225,9 @@ class Table:
 
     @staticmethod
     def _overwriter(rows: DataFrame, note: Note) -> DataFrameWriter:
-        return rows.write.format(note.format).options(**_WRITE_OPTIONS).mode("overwrite")
+        # Under a session's dynamic overwrite mode, partitions without new rows would survive.
+        writer = rows.write.options(**_WRITE_OPTIONS, partitionOverwriteMode="static")
+        return writer.format(note.format).mode("overwrite")
 
     def _note_for(self, schema: StructType) -> Note:
         missing = {key.lower() for key in self.partition_by} - {n.lower() for n in schema.names}

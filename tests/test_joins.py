@@ -91,7 +91,7 @@ def test_even_keys_need_no_tiles(spark):
 
 
 def test_repeat_rows_makes_exact_counts_and_spreads_large_ones(spark):
-    piece = joins.COPIES_PER_PIECE
+    piece = joins.COPIES_IN_PLACE
     counts = [0, 1, 2, piece, piece + 1, 2 * piece, 200 * piece + 7]
     repeated = joins.repeat_rows(frame(spark, "n bigint, copies bigint", zip(counts, counts)), "copies")
     assert bag(repeated.groupBy("n").count()) == bag(zip(counts[1:], counts[1:]))
@@ -111,7 +111,9 @@ def test_running_equals_one_window_over_the_whole_key(spark, inclusive, backward
     rows, _ = random_timeline(spark, [1, 4, 150], seed=1)
     whole = Window.partitionBy("key").orderBy(F.desc("t") if backwards else "t")
     so_far = F.sum("v").over(whole.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    sliced = timelines.running(rows, "key", "t", "v", F.sum, inclusive=inclusive, backwards=backwards)
+    sliced = timelines.running(
+        rows, "key", "t", ["v"], F.sum, inclusive=inclusive, backwards=backwards
+    )
     assert bag(sliced) == bag(rows.withColumn("v", so_far))
 
 
@@ -135,7 +137,7 @@ def test_as_of_equals_brute_force(either_spark, most_marks):
         for key, t in asked
     ]
     rows = frame(either_spark, "key int, t bigint", asked)
-    assert bag(timelines.as_of(rows, marks, "key", "t", "v", F.sum)) == bag(expected)
+    assert bag(timelines.as_of(rows, marks, "key", "t", F.sum)) == bag(expected)
 
 
 def test_history_is_narrowed_to_the_days_of_a_batch(shuffling_spark):

@@ -78,7 +78,8 @@ def test_declaring_a_table_over_other_files_is_refused(lakehouse, tree):
 def test_restored_files_stay_in_their_folder_and_are_all_readable(spark):
     paths = ["a.json", "../up.json", "/abs", "_x/.y", "z.gz", "a//b", "é ü:*.json", "x._COPYING_"]
     archive = frame(spark, ARCHIVE, [(n, 1, path, path) for n, path in enumerate(paths * 2)])
-    assert bag(json_files.read_lines(spark, restore_files(archive))) == bag(zip(paths * 2))
+    lines = json_files.read_lines(spark, restore_files(archive))
+    assert bag(lines.select("line")) == bag(zip(paths * 2))
 
 
 def test_screening_accounts_for_every_line(spark, lakehouse):
