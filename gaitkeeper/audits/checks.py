@@ -31,7 +31,8 @@ class CheckFailed(RuntimeError):
     """A table is not as it has to be."""
 
 
-def _status(passed: Column) -> Column:
+def status(passed: Column) -> Column:
+    """The column that every check ends with."""
     return F.when(passed, "PASS").otherwise("FAIL").alias("status")
 
 
@@ -60,7 +61,7 @@ def check_not_null(
 ) -> DataFrame:
     """One row per table and required column; it fails if the column holds a null."""
     counted = missing_values(tables, required).withColumnRenamed("missing_rows", "null_rows")
-    return counted.select("*", _status(F.col("null_rows") == 0))
+    return counted.select("*", status(F.col("null_rows") == 0))
 
 
 def check_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
@@ -71,7 +72,7 @@ def check_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int
         )
         for name, size in expected.items()
     }
-    return stack("check_name", counts).select("*", _status(F.col("expected") == F.col("actual")))
+    return stack("check_name", counts).select("*", status(F.col("expected") == F.col("actual")))
 
 
 def identifier_columns(rows: DataFrame, forbidden: Collection[str] = IDENTIFIERS) -> list[str]:
@@ -106,7 +107,7 @@ def check_no_identifiers(
         return scanned.agg(findings.alias("findings")).select(F.inline("findings"))
 
     report = stack("table_name", {name: inspect(rows) for name, rows in tables.items()})
-    return report.select("*", _status(~F.col("present")))
+    return report.select("*", status(~F.col("present")))
 
 
 def validate_build(tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
@@ -114,6 +115,6 @@ def validate_build(tables: Mapping[str, DataFrame], expected: Mapping[str, int])
     training = tables[TRAINING]
     leaked = F.lit(len(identifier_columns(training))).cast("bigint")
     privacy = training.sparkSession.range(1, numPartitions=1).select(
-        F.lit("pii_columns"), F.lit(0), leaked, _status(leaked == 0)
+        F.lit("pii_columns"), F.lit(0), leaked, status(leaked == 0)
     )
     return check_row_counts(tables, expected).union(privacy)

@@ -73,10 +73,10 @@ def gate_loss(landing: Landing) -> DataFrame:
 def consent_funnel(landing: Landing) -> DataFrame:
     """How many emails reach each stage from sign-up to trusted device readings, and the `lost`."""
     in_use = distinct_values(landing.devices, DEVICE.sender).withColumn("in_use", F.lit(True))
-    records = landing.customers.where(F.col("email").isNotNull())
+    records = landing.customers.select("email", "serialnumber", CONSENT).dropna(subset=["email"])
     latest = Outline(landing).latest_readings.toDF("email", "latest")
     emails = (
-        join_unique(records.select("email", "serialnumber", CONSENT), in_use, "serialnumber", "left")
+        join_unique(records, in_use, "serialnumber", "left")
         .groupBy("email")
         .agg(
             F.min(CONSENT).alias("since"),

@@ -6,14 +6,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaitkeeper.audits import checks, feed_quality, gate_losses, sketches, training_table
+from gaitkeeper.audits import (
+    checks,
+    feed_quality,
+    gate_losses,
+    sketches,
+    stored_zones,
+    training_table,
+)
 from gaitkeeper.feeds import CUSTOMER, DEVICE_TRUSTED
 from gaitkeeper.operators.frames import per_sensor, row_counts, stack
 from gaitkeeper.operators.gates import consented_readings
 from gaitkeeper.plans.build import derived_tables
 from gaitkeeper.plans.queries import scratch_build
+from gaitkeeper.privacy.records import current_records
 from gaitkeeper.sources.dataset import read_archives, read_feed, read_landing, read_requests
 from gaitkeeper.sources.lakehouse import Lakehouse
+from gaitkeeper.sources.scratch import materialize
 
 # Default row counts to validate against: those of a pilot with 956 customer records.
 PILOT_SIZES = {
@@ -52,6 +61,18 @@ def lakehouse_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.validate_build(_built_tables(spark, data_dir), PILOT_SIZES)
 
 
+def lakehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all zones, and compare their sizes with those worked out from the feeds."""
+    expected = stored_zones.expected_sizes(read_landing(spark, data_dir))
+    return checks.check_row_counts(derived_tables(scratch_build(spark, data_dir)), expected)
+
+
+def check_current_consent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all zones, and count the stored rows that no customer's latest record consents to."""
+    current = materialize(current_records(read_feed(spark, data_dir, CUSTOMER)))
+    return stored_zones.check_consent(derived_tables(scratch_build(spark, data_dir)), current)
+
+
 def check_no_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all zones, and show which tables expose a `user` or `email` column."""
     return checks.check_no_identifiers(derived_tables(scratch_build(spark, data_dir)))

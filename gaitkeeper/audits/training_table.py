@@ -27,7 +27,7 @@ def training_size(landing: Landing) -> DataFrame:
     return instants.agg(
         total("device_rows").alias("device_rows"),
         total("phone_rows").alias("phone_rows"),
-        total(F.col("device_rows") * F.col("phone_rows")).alias("estimated_pairs"),
+        total("pairs").alias("estimated_pairs"),
     )
 
 
@@ -40,8 +40,8 @@ def alignment_fanout(landing: Landing) -> DataFrame:
         F.sum(phones).alias("phone_rows"),
         total(F.when(phones == 0, devices)).alias("lone_device_rows"),
         total(F.when(devices == 0, phones)).alias("lone_phone_rows"),
-        F.sum(devices * phones).alias("pairs"),
-        F.max(devices * phones).alias("max_pairs"),
+        F.sum("pairs").alias("pairs"),
+        F.max("pairs").alias("max_pairs"),
     )
 
 
@@ -151,7 +151,7 @@ def relink_risk(landing: Landing, requests: DataFrame) -> DataFrame:
         return customers.groupBy("serialnumber").agg(F.count_distinct("email").alias(name))
 
     outline = Outline(landing)
-    pairs = outline.paired(outline.devices_of(outline.curated_keys))
+    pairs = outline.paired(outline.devices)
     counts = [
         pairs.select("serialnumber", F.col("pairs").alias("training_rows")),
         emails(without_erased(outline.curated_keys, requests), "curated_emails"),

@@ -32,6 +32,7 @@ _REFUSALS = (
 
 
 def make_parser() -> argparse.ArgumentParser:
+    """The parser of the shared options and of every command."""
     parser = argparse.ArgumentParser(prog="gaitkeeper", description=__doc__)
     parser.add_argument("--database", required=True, help="catalog database of the tables")
     parser.add_argument("--root", required=True, help="folder that holds the zones")
@@ -52,6 +53,7 @@ def make_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, remove its working files, and return the exit status."""
     args = make_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)

@@ -21,6 +21,7 @@ Run = Callable[[Lakehouse, argparse.Namespace], None]
 
 
 def assignment(text: str) -> tuple[str, str]:
+    """Parse an argument of the form NAME=VALUE."""
     name, equals, value = text.partition("=")
     if not (name and equals and value):
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
@@ -98,9 +99,11 @@ def _read_table(lakehouse: Lakehouse, name: str) -> DataFrame:
 
 
 def read_feed(lakehouse: Lakehouse, args: argparse.Namespace, feed: Feed) -> DataFrame:
+    """A feed from the source that its option names, or else from its declared landing table."""
     source = getattr(args, feed.name)
     return read_source(lakehouse, source, feed) if source else read_declared(lakehouse, feed)
 
 
 def read_landing(lakehouse: Lakehouse, args: argparse.Namespace) -> Landing:
+    """All three feeds, each as `read_feed` finds it."""
     return Landing(*(read_feed(lakehouse, args, feed) for feed in FEEDS))

@@ -12,10 +12,11 @@ from gaitkeeper.plans.jobs import DEVICE_GATES, STRICT, Rules, jobs
 from gaitkeeper.plans.refresh import apply_delivery
 from gaitkeeper.sources.json_files import read_lines
 from gaitkeeper.sources.lakehouse import Lakehouse
-from gaitkeeper.sources.landing import declare_landing, report_landing
+from gaitkeeper.sources.landing import declare_feeds, report_landing
 
 
 def register(commands: Any) -> None:
+    """Add this module's commands to the command line."""
     add_folders(add_command(commands, "declare", _declare))
 
     job = add_command(commands, "job", _job)
@@ -49,8 +50,9 @@ def _add_build_options(parser: ArgumentParser) -> None:
 
 def _declare(lakehouse: Lakehouse, args: Namespace) -> None:
     """Declare the three landing tables over raw JSON files, and report their sizes."""
-    for feed in FEEDS:
-        report_landing(feed, declare_landing(lakehouse, feed, getattr(args, feed.name)))
+    landing = declare_feeds(lakehouse, {feed: getattr(args, feed.name) for feed in FEEDS})
+    for feed, rows in zip(FEEDS, landing):
+        report_landing(feed, rows)
 
 
 def _job(lakehouse: Lakehouse, args: Namespace) -> None:

@@ -8,15 +8,25 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from gaitkeeper.audits import checks
-from gaitkeeper.cli.arguments import add_command, add_sources, assignment, read_feed
-from gaitkeeper.feeds import FEEDS, TRAINING
+from gaitkeeper.audits.stored_zones import check_consent, expected_sizes
+from gaitkeeper.cli.arguments import add_command, add_sources, assignment, read_feed, read_landing
+from gaitkeeper.feeds import CUSTOMER, FEEDS, TRAINING
+from gaitkeeper.plans.build import derived_tables, last_rules
 from gaitkeeper.sources.lakehouse import Lakehouse
 
 
 def register(commands: Any) -> None:
+    """Add this module's commands to the command line."""
     validate = add_command(commands, "validate", _validate)
-    validate.add_argument("expected", nargs="+", type=_size, metavar="TABLE=ROWS")
+    validate.add_argument(
+        "expected",
+        nargs="*",
+        type=_size,
+        metavar="TABLE=ROWS",
+        help="by default the sizes that follow from the feeds under the last build's rules",
+    )
     add_sources(validate)
+    add_sources(add_command(commands, "check-consent", _check_consent), [CUSTOMER])
 
     not_null = add_command(commands, "check-not-null", _check_not_null)
     not_null.add_argument(
@@ -48,6 +58,8 @@ def _enforce(report: DataFrame) -> None:
 def _validate(lakehouse: Lakehouse, args: Namespace) -> None:
     """Check tables' exact sizes, and that the training table has no identifier column."""
     expected = dict(args.expected)
+    if not expected:
+        expected = expected_sizes(read_landing(lakehouse, args), last_rules(lakehouse))
     feeds = {feed.landing: feed for feed in FEEDS}
     tables = {
         name: read_feed(lakehouse, args, feeds[name]) if name in feeds else lakehouse.read(name)
@@ -56,6 +68,12 @@ def _validate(lakehouse: Lakehouse, args: Namespace) -> None:
     _enforce(checks.validate_build(tables, expected))
 
 
+def _check_consent(lakehouse: Lakehouse, args: Namespace) -> None:
+    """Check that some customer record consents to every row of the trusted and curated zones."""
+    customers = read_feed(lakehouse, args, CUSTOMER)
+    _enforce(check_consent(derived_tables(lakehouse), customers, last_rules(lakehouse)))
+
+
 def _check_not_null(lakehouse: Lakehouse, args: Namespace) -> None:
     """Check that required columns hold no null."""
     given = {name: columns.split(",") for name, columns in args.required}

@@ -19,6 +19,7 @@ _FEEDS = {feed.name: feed for feed in FEEDS}
 
 
 def register(commands: Any) -> None:
+    """Add this module's commands to the command line."""
     add_folders(add_command(commands, "screen", _screen))
 
     infer = add_command(commands, "infer-schema", _infer_schema)

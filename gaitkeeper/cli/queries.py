@@ -38,6 +38,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def register(commands: Any) -> None:
+    """Add this module's commands to the command line."""
     sql = add_command(commands, "sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("inputs", nargs="*", type=assignment, metavar="NAME=SOURCE", help=SOURCE_HELP)

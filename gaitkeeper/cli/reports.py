@@ -33,6 +33,7 @@ Report = Callable[..., DataFrame]
 
 
 def register(commands: Any) -> None:
+    """Add this module's commands to the command line."""
     about = "Audit or analyse the landing feeds."
     parser = commands.add_parser("report", help=about, description=about)
     add = partial(_add_report, parser.add_subparsers(required=True, metavar="REPORT"))
@@ -63,6 +64,7 @@ def register(commands: Any) -> None:
     add("same-owner-pairs", _same_owner_pairs)
     add("nearest-pairs", alignment.nearest_pairs, tolerance_ms=alignment.NEAREST_TOLERANCE_MS)
     add("clock-offsets", alignment.clock_offsets, tolerance_ms=alignment.OFFSET_TOLERANCE_MS)
+    add("corrected-pairs", alignment.corrected_pairs, tolerance_ms=alignment.OFFSET_TOLERANCE_MS)
     add("daily-steps", _daily_steps, step_distance=steps.STEP_DISTANCE, max_gap_ms=steps.MAX_GAP_MS)
     add("linked-groups", _linked_groups)
     add("likely-owners", serials.likely_owners, minimum=serials.MIN_SHARED_INSTANTS)

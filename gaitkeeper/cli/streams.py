@@ -21,6 +21,8 @@ Start = Callable[[Lakehouse, Namespace], StreamingQuery]
 
 
 def register(commands: Any) -> None:
+    """Add this module's commands to the command line."""
+
     def add(name: str, start: Start, live: Sequence[Feed], *complete: Feed) -> ArgumentParser:
         @wraps(start)
         def run(lakehouse: Lakehouse, args: Namespace) -> None:

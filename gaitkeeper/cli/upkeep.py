@@ -21,8 +21,8 @@ from gaitkeeper.learning.clusters import CLUSTER_CENTRES, CLUSTERS, MOTION_CLUST
 from gaitkeeper.learning.distance import train_distance_model
 from gaitkeeper.learning.step_detector import train_step_detector
 from gaitkeeper.learning.step_events import STEP_EVENTS, train_step_events
+from gaitkeeper.operators import serials
 from gaitkeeper.operators.gates import admit_once
-from gaitkeeper.operators.serials import MIN_SHARED_INSTANTS, SERIAL_REPAIRS, repaired_serials
 from gaitkeeper.operators.steps import STEP_DISTANCE
 from gaitkeeper.privacy.records import CURRENT_CUSTOMERS, upsert_customers
 from gaitkeeper.privacy.requests import erase_customers
@@ -30,11 +30,12 @@ from gaitkeeper.sources.lakehouse import Lakehouse
 
 
 def register(commands: Any) -> None:
+    """Add this module's commands to the command line."""
     add_sources(add_command(commands, "upsert", _upsert), [CUSTOMER])
     add_command(commands, "erase", _erase).add_argument("requests", help=SOURCE_HELP)
 
     repair = add_command(commands, "repair-serials", _repair_serials)
-    repair.add_argument("--min-shared", type=int, default=MIN_SHARED_INSTANTS, metavar="INSTANTS")
+    repair.add_argument("--min-shared", type=int, default=serials.MIN_SHARED_INSTANTS, metavar="N")
     add_sources(repair)
 
     add_sources(add_command(commands, "sketch-senders", _sketch_senders))
@@ -67,9 +68,12 @@ def _erase(lakehouse: Lakehouse, args: Namespace) -> None:
 
 
 def _repair_serials(lakehouse: Lakehouse, args: Namespace) -> None:
-    """Store which device each consenting customer really used."""
-    mapping = repaired_serials(read_landing(lakehouse, args), args.min_shared)
-    lakehouse.table(SERIAL_REPAIRS).replace(mapping)
+    """Store which device each consenting customer really used, and records that say so."""
+    landing = read_landing(lakehouse, args)
+    repairs = lakehouse.table(serials.SERIAL_REPAIRS)
+    repairs.replace(serials.repaired_serials(landing, args.min_shared))
+    repaired = serials.apply_repairs(landing.customers, repairs.read())
+    lakehouse.table(serials.REPAIRED_CUSTOMERS).replace(repaired)
 
 
 def _sketch_senders(lakehouse: Lakehouse, args: Namespace) -> None:

@@ -48,10 +48,12 @@ class Sensor(Feed):
 
     @property
     def sender(self) -> str:
+        """The column that names the account or device that sent a reading."""
         return self.keys[0]
 
     @property
     def time(self) -> str:
+        """The column with a reading's instant, by the sender's own clock."""
         return self.keys[1]
 
     @property

@@ -18,10 +18,9 @@ the text in a column named `line`.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaitkeeper.functions.quoting import identifier, literal
 
@@ -52,25 +51,32 @@ _TOLERATED_TEXT = {
 }
 
 
-def member_steps(text: str, fold_case: bool = True) -> list[list[str]]:
-    """Select lists that parse `text` into `json_keys` and `json_values`, last member first.
+def members_of(text: str) -> str:
+    """SQL for a JSON object's members in their order, each with its `key` and its `value` as text.
 
-    Both are null unless the text is exactly one JSON object.
+    It is null unless the text is exactly one object.
     """
     # Inside an array, the parser reaches the closing null only after exactly one whole value.
     items = (
         f"from_json(concat('[', {text}, ',null]'), 'array<map<string, string>>', "
         "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
     )
-    keys = "transform(map_keys(item), key -> lower(key))" if fold_case else "map_keys(item)"
-    members = f"named_struct('keys', reverse({keys}), 'values', reverse(map_values(item)))"
-    # The last condition always holds. It stops the optimizer from moving later filters below this
-    # point, where each of them would parse the line again.
-    alone = "size(json_items) = 2 AND json_items[1].keys IS NULL AND spark_partition_id() >= 0"
-    return [
-        [f"transform({items}, item -> {members}) AS json_items"],
-        [f"if({alone}, json_items[0].{part}, NULL) AS json_{part}" for part in ("keys", "values")],
-    ]
+    alone = "size(items) = 2 AND items[1] IS NULL"
+    return _let("items", items, f"if({alone}, map_entries(items[0]), NULL)")
+
+
+def hold_back_filters(value: str) -> str:
+    """SQL for the same value, which the optimizer moves no later filter ahead of.
+
+    Each such filter would get its own copy of the value's SQL and parse the line again. The
+    condition always holds, but counts as non-deterministic.
+    """
+    return f"if(spark_partition_id() >= 0, {value}, NULL)"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes a value once, however often the body names it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _plain_line(columns: Mapping[str, str]) -> str:
@@ -84,54 +90,60 @@ def _plain_line(columns: Mapping[str, str]) -> str:
     return r'\A\{(?:"(?:' + "|".join(members) + r')(?:, ?(?=")|(?=\})))*+\}\z'
 
 
+def _parsed_token(name: str, kind: str) -> str:
+    """SQL that finds a column's token among the `members` of a line that is not plain."""
+    token = "member.value"
+    if kind == "string":
+        token = f"""concat('"', {token}, '"')"""
+    elif kind in _TOLERATED_TEXT:
+        token = f"if({token} NOT RLIKE {literal(_TOLERATED_TEXT[kind])}, '?', {token})"
+    is_match = f"lower(member.key) = {literal(name.lower())}"
+    latest = f"if({is_match}, coalesce({token}, 'null'), earlier)"
+    return f"aggregate(members, '', (earlier, member) -> {latest})"
+
+
+def _value(token: str, kind: str) -> str:
+    """SQL for the value of a token that is not null; null if it does not fit the type."""
+    if kind == "string":
+        return f"substr({token}, 2, length({token}) - 2)"
+    return f"try_parse_json({token})" if kind == "variant" else f"try_cast({token} AS {kind})"
+
+
 def _record_steps(columns: Mapping[str, str]) -> list[list[str]]:
-    """Select lists that lead from a line to the columns that `parse` describes."""
+    """Select lists that lead from a line to the columns that `parse` describes.
+
+    Either way of reading a line gives one token per column: its value as a plain line would write
+    it, or the empty string if the line lacks the key.
+    """
     values, sent, ill_typed = [], [], ["false"]
     for position, (name, kind) in enumerate(columns.items()):
         if kind not in _PLAIN_VALUES:
             raise ValueError(f"column {name} has the unsupported type {kind}")
-        token, key = f"get(json_tokens, {position})", literal(name.lower())
-        text = f"get(json_values, int(array_position(json_keys, {key})) - 1)"
-        values.append(
-            f"CASE WHEN json_tokens IS NULL THEN {_from_text(text, kind)} "
-            f"WHEN {token} NOT IN ('', 'null') THEN {_from_token(token, kind)} "
-            f"END AS {identifier(name)}"
-        )
-        sent.append(
-            f"coalesce({token} != '', array_contains(json_keys, {key})) AS {identifier(name)}"
-        )
-        ill_typed.append(f"({text} IS NOT NULL AND {_from_text(text, kind)} IS NULL)")
+        token = f"get(json_tokens, {position})"
+        filled = f"{token} NOT IN ('', 'null')"
+        values.append(f"if({filled}, {_value(token, kind)}, NULL) AS {identifier(name)}")
+        sent.append(f"{token} != '' AS {identifier(name)}")
+        if kind != "string":
+            ill_typed.append(f"({filled} AND {_value(token, kind)} IS NULL)")
 
     groups = "\t".join(f"${number}" for number in range(1, len(columns) + 1))
     picked = f"regexp_replace(line, {literal(_plain_line(columns))}, {literal(groups)})"
-    parsing, unpacking = member_steps("if(json_plain IS NULL, line, NULL)")
+    tokens = ", ".join(_parsed_token(name, kind) for name, kind in columns.items())
+    parsed = _let("members", members_of("line"), f"if(members IS NULL, NULL, array({tokens}))")
+    either = r"coalesce(split(json_plain, '\t'), json_parsed)"
     return [
         [f"nullif({picked}, line) AS json_plain"],
-        parsing,
-        [*unpacking, r"split(json_plain, '\t') AS json_tokens"],
+        [f"if(json_plain IS NULL, {parsed}, NULL) AS json_parsed"],
+        [f"{hold_back_filters(either)} AS json_tokens"],
         [
             f"struct({', '.join(values)}) AS record",
             f"struct({', '.join(sent)}) AS sent",
-            "json_tokens IS NOT NULL OR json_keys IS NOT NULL AS is_object",
-            f"json_tokens IS NULL AND ({' OR '.join(ill_typed)}) AS ill_typed",
+            "json_tokens IS NOT NULL AS is_object",
+            f"{' OR '.join(ill_typed)} AS ill_typed",
         ],
     ]
 
 
-def _from_token(token: str, kind: str) -> str:
-    if kind == "string":
-        return f"""btrim({token}, '"')"""
-    return f"try_parse_json({token})" if kind == "variant" else f"cast({token} AS {kind})"
-
-
-def _from_text(text: str, kind: str) -> str:
-    if kind == "string":
-        return text
-    if kind == "variant":
-        return f"try_parse_json({text})"
-    return f"if({text} RLIKE {literal(_TOLERATED_TEXT[kind])}, try_cast({text} AS {kind}), NULL)"
-
-
 def parse(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The lines that are not blank, with what they hold.
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.functions.json_lines import member_steps
+from gaitkeeper.functions.json_lines import hold_back_filters, members_of
 from gaitkeeper.functions.quoting import literal
 
 # The next key with a simple text or number for its value. A match starts where the last one ended
@@ -34,12 +34,17 @@ def count_members(lines: DataFrame, by: Sequence[str] = (), fold_case: bool = Tr
     shapes = lines.groupBy(*by, shape).agg(F.count("*").alias("lines"))
     # Parsing to text would lose the difference between 7 and "7", so every string is given a
     # leading "s" beforehand. A value's first character then tells its type.
-    for step in member_steps(f"""regexp_replace(line, {literal(_STRING)}, '"s$1"')""", fold_case):
-        shapes = shapes.selectExpr("*", *step)
-    members = shapes.select("*", F.posexplode("json_keys").alias("position", "key"))
-    is_last = F.array_position("json_keys", F.col("key")) == F.col("position") + 1
+    marked = f"""regexp_replace(line, {literal(_STRING)}, '"s$1"')"""
+    parsed = F.expr(hold_back_filters(members_of(marked)))
+    keys = F.transform("members", lambda member: F.lower(member.key) if fold_case else member.key)
+    members = (
+        shapes.withColumn("members", F.reverse(parsed))
+        .withColumn("keys", keys)
+        .select("*", F.posexplode("keys").alias("position", "key"))
+    )
+    is_last = F.array_position("keys", F.col("key")) == F.col("position") + 1
 
-    value = F.get("json_values", "position")
+    value = F.get("members", "position")["value"]
     initial = F.substring(value, 1, 1)
     json_type = (
         F.when(value.isNull(), "null")

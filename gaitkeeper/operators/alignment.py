@@ -15,6 +15,7 @@ from gaitkeeper.sources.scratch import materialize
 
 NEAREST_TOLERANCE_MS = 100
 OFFSET_TOLERANCE_MS = 150
+MIN_OFFSET_SUPPORT = 3
 # The number comes first: it decides most comparisons of a sort without a look at the text.
 _CELL = ["cell", "hub"]
 
@@ -89,7 +90,7 @@ def same_owner_pairs(landing: Landing) -> DataFrame:
     """
     ownership = Ownership(landing.customers)
     pairs = pair_by_instant(
-        project(ownership.route(landing.devices, DEVICE), [*DEVICE.columns, "hub"]),
+        project(ownership.route(landing.devices, DEVICE), [*landing.devices.columns, "hub"]),
         project(ownership.route(landing.phones, PHONE), [*PHONE.columns, "hub"]),
         instant_tiles(landing.devices, landing.phones),
         also_on=["hub"],
@@ -152,6 +153,31 @@ def clock_offsets(landing: Landing, tolerance_ms: int = OFFSET_TOLERANCE_MS) ->
     )
 
 
+def correct_clocks(
+    devices: DataFrame, offsets: DataFrame, min_support: int = MIN_OFFSET_SUPPORT
+) -> DataFrame:
+    """The device readings moved onto their owners' phone clocks, with the `offset_ms` taken off.
+
+    `offsets` is the result of `clock_offsets`. One that fewer than `min_support` pairs of instants
+    agree on may be chance, and moves nothing.
+    """
+    trusted = offsets.where((F.col("support") >= min_support) & (F.col("offset_ms") != 0))
+    known = lookup(devices, trusted.select(DEVICE.sender, "offset_ms"), DEVICE.sender, "left")
+    corrected = F.try_subtract(DEVICE.time, "offset_ms")
+    return known.fillna({"offset_ms": 0}).withColumn(DEVICE.time, corrected)
+
+
+def corrected_pairs(landing: Landing, tolerance_ms: int = OFFSET_TOLERANCE_MS) -> DataFrame:
+    """Same-owner training rows after each device's clock offset is estimated and taken off.
+
+    A device that runs far enough off is nearest to the wrong phone reading; this pairs it with the
+    one that was really taken at the same moment.
+    """
+    devices = correct_clocks(landing.devices, materialize(clock_offsets(landing, tolerance_ms)))
+    pairs = same_owner_pairs(landing._replace(devices=devices))
+    return project(pairs, [*TRAINING_COLUMNS, "offset_ms"])
+
+
 def _in_cells(landing: Landing, tolerance_ms: int) -> tuple[DataFrame, DataFrame]:
     """The consented device and phone readings at their hubs, in short cells of time.
 

@@ -11,7 +11,6 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import DEVICE, PHONE, TRAINING_COLUMNS, Sensor
 from gaitkeeper.functions.instants import DAY_MS, EARLIEST, LATEST, epoch_day
@@ -33,6 +32,7 @@ class Growth(NamedTuple):
 
     @property
     def whole(self) -> DataFrame:
+        """The table once the batch is in."""
         return self.earlier.unionByName(self.new)
 
 

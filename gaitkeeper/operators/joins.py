@@ -34,6 +34,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

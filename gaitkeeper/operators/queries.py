@@ -116,6 +116,11 @@ def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.clock_offsets(read_landing(spark, data_dir))
 
 
+def align_corrected_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-owner training rows after each device's clock is set to its owner's phone."""
+    return alignment.corrected_pairs(read_landing(spark, data_dir))
+
+
 def device_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps per device and day, counted from consented distance readings."""
     customers, _, devices = read_landing(spark, data_dir)

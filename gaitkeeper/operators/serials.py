@@ -18,6 +18,7 @@ from gaitkeeper.operators.joins import join_unique, lookup
 from gaitkeeper.sources.scratch import materialize
 
 SERIAL_REPAIRS = "serial_repairs"
+REPAIRED_CUSTOMERS = "customer_repaired"
 MIN_SHARED_INSTANTS = 3
 LINK = ["email", "serialnumber"]
 
@@ -130,6 +131,20 @@ def repaired_serials(landing: Landing, minimum: int = MIN_SHARED_INSTANTS) -> Da
     return checked.select(*LINK, "shared_instants", (~F.col("on_record")).alias("changed"))
 
 
+def apply_repairs(customers: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The records with the serials that `repaired_serials` found.
+
+    A matched email gets its own device on all its records. Any other record keeps its serial,
+    unless that device was matched to someone else; it then has none.
+    """
+    matched = repairs.select("email", F.col("serialnumber").alias("_matched"))
+    taken = repairs.select("serialnumber", F.lit(True).alias("_taken"))
+    records = join_unique(customers, matched, "email", "left")
+    records = join_unique(records, taken, "serialnumber", "left")
+    serial = F.coalesce("_matched", F.when(F.col("_taken").isNull(), F.col("serialnumber")))
+    return records.withColumn("serialnumber", serial).select(customers.columns)
+
+
 def _with_on_record(links: DataFrame, customers: DataFrame) -> DataFrame:
     recorded = distinct_rows(customers, LINK).withColumn("on_record", F.lit(True))
     return links.join(recorded, LINK, "left").fillna({"on_record": False})

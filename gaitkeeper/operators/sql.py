@@ -86,6 +86,21 @@ CLOCK_OFFSETS = f"""
         PARTITION BY serialnumber ORDER BY support DESC, abs(offset_ms), offset_ms) = 1
 """
 
+CORRECTED_PAIRS = f"""
+    WITH offsets AS (FROM ({CLOCK_OFFSETS}) WHERE support >= 3),
+    corrected AS (
+        SELECT serialnumber, distancefromobject, coalesce(offset_ms, 0) AS shift,
+            sensorreadingtime::HUGEINT - shift AS instant
+        FROM step_trainer_landing LEFT JOIN offsets USING (serialnumber))
+    SELECT "timestamp" AS sensorreadingtime, serialnumber, distancefromobject, x, y, z,
+        shift AS offset_ms
+    FROM corrected JOIN accelerometer_landing reading ON instant = "timestamp"
+    WHERE EXISTS (
+        FROM customer_landing record
+        WHERE record.serialnumber = corrected.serialnumber AND email = reading."user"
+            AND sharewithresearchasofdate <= "timestamp")
+"""
+
 DAILY_STEPS = f"""
     WITH {CONSENTED_READINGS},
     instants AS (

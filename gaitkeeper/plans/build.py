@@ -15,6 +15,8 @@ from gaitkeeper.sources.lakehouse import Lakehouse
 
 logger = logging.getLogger(__name__)
 
+_RECORD = "_build.json"
+
 
 def build(
     lakehouse: Lakehouse,
@@ -32,7 +34,7 @@ def build(
     """
     if through not in DERIVED_TABLES:
         raise ValueError(f"no job writes {through}")
-    path = f"{lakehouse.root}/_build.json"
+    path = f"{lakehouse.root}/{_RECORD}"
     last = files.read_record(lakehouse.spark, path) if resume else None
     if last and last["rules"] != asdict(rules):
         raise ValueError(f"the build to resume was started with other rules: {last['rules']}")
@@ -52,6 +54,12 @@ def build(
     return finished
 
 
+def last_rules(lakehouse: Lakehouse) -> Rules:
+    """The rules of the lakehouse's last full build; the strict ones if it has had none."""
+    last = files.read_record(lakehouse.spark, f"{lakehouse.root}/{_RECORD}")
+    return Rules(**last["rules"]) if last else STRICT
+
+
 def report_sizes(lakehouse: Lakehouse, landing: Landing) -> dict[str, int]:
     """Log and return the row counts of all eight tables of a finished build."""
     sizes = dict(row_counts(landing.tables() | derived_tables(lakehouse)).collect())

@@ -7,11 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import CONSENT, DEVICE, PHONE, TRAINING_COLUMNS, Landing
+from gaitkeeper.feeds import CONSENT, CUSTOMER_CURATED, DEVICE, PHONE, TRAINING_COLUMNS, Landing
 from gaitkeeper.operators import gates
 from gaitkeeper.operators.alignment import instant_tiles, pair_by_instant
 from gaitkeeper.operators.frames import project
 from gaitkeeper.operators.joins import plan_tiles
+from gaitkeeper.plans.jobs import STRICT, Rules
 from gaitkeeper.sources.scratch import materialize
 
 
@@ -22,12 +23,13 @@ class Outline:
     of the feeds, even where the training table grows with its square.
     """
 
-    def __init__(self, landing: Landing, cutoff: bool = True) -> None:
+    def __init__(self, landing: Landing, rules: Rules = STRICT) -> None:
         self.landing = landing
-        self.cutoff = cutoff
+        self.rules = rules
 
     @cached_property
     def trusted_customers(self) -> DataFrame:
+        """The records with research consent."""
         return gates.consented(self.landing.customers)
 
     @cached_property
@@ -41,12 +43,13 @@ class Outline:
         """Each `user` with a trusted reading. If any of theirs passes the gate, the latest does."""
         granted = gates.first_grants(self.trusted_customers, PHONE)
         users = self.latest_readings.join(granted, PHONE.sender)
-        if self.cutoff:
+        if self.rules.cutoff:
             users = users.where(F.col(PHONE.time) >= F.col("since"))
         return users.select(PHONE.sender)
 
     @cached_property
     def curated_customers(self) -> DataFrame:
+        """The distinct trusted records whose email has a trusted reading."""
         return gates.active_customers(self.trusted_customers, self.trusted_users)
 
     @cached_property
@@ -54,6 +57,12 @@ class Outline:
         """The curated records' email, serial and consent, stored so that reuse costs no scan."""
         return materialize(self.curated_customers.select("email", "serialnumber", CONSENT))
 
+    @cached_property
+    def device_owners(self) -> DataFrame:
+        """The records whose serials admit device readings."""
+        is_curated = self.rules.device_gate == CUSTOMER_CURATED
+        return self.curated_keys if is_curated else self.trusted_customers
+
     @cached_property
     def dropped_customers(self) -> DataFrame:
         """The trusted records that curation leaves out."""
@@ -63,13 +72,13 @@ class Outline:
     def phones(self) -> DataFrame:
         """The `user` and `timestamp` of the trusted phone readings, with their `copies`."""
         keys = project(self.landing.phones, PHONE.keys)
-        counted = gates.with_copies(keys, self.trusted_customers, PHONE, cutoff=self.cutoff)
+        counted = gates.with_copies(keys, self.trusted_customers, PHONE, cutoff=self.rules.cutoff)
         return counted.where(F.col("copies") > 0)
 
     @cached_property
     def devices(self) -> DataFrame:
         """The trusted device readings, with their `copies`."""
-        return self.devices_of(self.curated_customers)
+        return self.devices_of(self.device_owners)
 
     def devices_of(self, customers: DataFrame) -> DataFrame:
         """The device readings that these records admit, with their `copies`."""
@@ -88,20 +97,22 @@ class Outline:
         return plan_tiles(self.landing.devices.select(DEVICE.time).dropna())
 
     def instants(self) -> DataFrame:
-        """Each `instant`, null included, with its trusted `device_rows` and `phone_rows`."""
+        """Each `instant`, null included, with its `device_rows`, `phone_rows` and `pairs`."""
         none = F.lit(0)
         devices = self.devices.select(DEVICE.time, "copies", none)
         phones = self.phones.select(PHONE.time, none, "copies")
         sides = ["device_rows", "phone_rows"]
         both = devices.union(phones).toDF("instant", *sides)
-        return both.groupBy("instant").agg(*(F.sum(side).alias(side) for side in sides))
+        sums = both.groupBy("instant").agg(*(F.sum(side).alias(side) for side in sides))
+        product = F.col("device_rows") * F.col("phone_rows")
+        return sums.withColumn("pairs", F.when(F.col("instant").isNull(), 0).otherwise(product))
 
     def training_rows(self) -> DataFrame:
         """The training table itself, as one plan that stores neither sensor's trusted readings."""
         _, phones, devices = self.landing
         pairs = pair_by_instant(
-            gates.admit(devices, self.curated_keys, DEVICE, cutoff=False),
-            gates.admit(phones, self.trusted_customers, PHONE, cutoff=self.cutoff),
+            gates.admit(devices, self.device_owners, DEVICE, cutoff=False),
+            gates.admit(phones, self.trusted_customers, PHONE, cutoff=self.rules.cutoff),
             instant_tiles(devices, phones),
         )
         return project(pairs, TRAINING_COLUMNS)

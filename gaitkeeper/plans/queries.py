@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from gaitkeeper.feeds import (
     CUSTOMER_CURATED,
     CUSTOMER_TRUSTED,
+    DERIVED_TABLES,
     DEVICE_TRUSTED,
     PHONE_TRUSTED,
     TRAINING,
     TRAINING_COLUMNS,
     TRAINING_SCHEMA,
-    Landing,
 )
+from gaitkeeper.operators.serials import SERIAL_REPAIRS, apply_repairs, repaired_serials
 from gaitkeeper.plans.build import build, report_sizes
-from gaitkeeper.plans.jobs import STRICT, Rules
+from gaitkeeper.plans.jobs import STRICT, Rules, jobs
 from gaitkeeper.plans.refresh import apply_delivery
 from gaitkeeper.sources.archive import deliveries
 from gaitkeeper.sources.batched import BATCH
-from gaitkeeper.sources.dataset import read_archives, read_landing, restore_feeds
+from gaitkeeper.sources.dataset import read_archives, read_landing, unpack_feeds
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.landing import declare_feeds
 
@@ -35,9 +36,16 @@ def scratch_build(
 
 
 def _job_output(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    lakehouse = Lakehouse.scratch(spark)
-    build(lakehouse, read_landing(spark, data_dir), through=table)
-    return lakehouse.read(table)
+    """Run one job and read the JSON table that it wrote.
+
+    The tables that it needs are built first, as Parquet, which it reads several times faster.
+    """
+    landing = read_landing(spark, data_dir).tables()
+    inputs = Lakehouse.scratch(spark, "parquet")
+    outputs = Lakehouse(spark, inputs.database, inputs.root, "json")
+    for job in jobs()[: DERIVED_TABLES.index(table) + 1]:
+        job.run(outputs if job.output == table else inputs, landing)
+    return outputs.read(table)
 
 
 def customer_landing_to_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +76,7 @@ def machine_learning_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_build_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table from the raw JSON files, with every zone declared or stored."""
     lakehouse = Lakehouse.scratch(spark)
-    landing = declare_feeds(lakehouse, restore_feeds(spark, data_dir))
+    landing = declare_feeds(lakehouse, unpack_feeds(spark, data_dir))
     build(lakehouse, landing)
     report_sizes(lakehouse, landing)
     return lakehouse.read(TRAINING)
@@ -84,6 +92,15 @@ def lakehouse_build_trusted_gate(spark: SparkSession, data_dir: str) -> DataFram
     return scratch_build(spark, data_dir, Rules(device_gate=CUSTOMER_TRUSTED)).read(TRAINING)
 
 
+def lakehouse_build_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table when customers' serials are first put right from the sensors' evidence."""
+    lakehouse, landing = Lakehouse.scratch(spark, "parquet"), read_landing(spark, data_dir)
+    lakehouse.table(SERIAL_REPAIRS).replace(repaired_serials(landing))
+    customers = apply_repairs(landing.customers, lakehouse.read(SERIAL_REPAIRS))
+    build(lakehouse, landing._replace(customers=customers))
+    return lakehouse.read(TRAINING)
+
+
 def lakehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table built delivery by delivery, with the delivery each row was `added_in`."""
     lakehouse = Lakehouse.scratch(spark, "parquet")

@@ -3,9 +3,7 @@
 from gaitkeeper.feeds import CUSTOMER
 from gaitkeeper.sql import DECLARED_COLUMNS, ZONES, parsed
 
-CURRENT_RECORDS = f"""
-    WITH {parsed(CUSTOMER)}
-    FROM (FROM customer_landing UNION ALL SELECT {DECLARED_COLUMNS} FROM customer_typed)
+_LATEST_PER_EMAIL = f"""
     WHERE email IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY email
@@ -13,6 +11,14 @@ CURRENT_RECORDS = f"""
             {", ".join(f"{name} DESC NULLS LAST" for name in CUSTOMER.columns)}) = 1
 """
 
+LATEST_LANDING_RECORDS = f"FROM customer_landing {_LATEST_PER_EMAIL}"
+
+CURRENT_RECORDS = f"""
+    WITH {parsed(CUSTOMER)}
+    FROM (FROM customer_landing UNION ALL SELECT {DECLARED_COLUMNS} FROM customer_typed)
+    {_LATEST_PER_EMAIL}
+"""
+
 CONSENT_PERIODS = """
     WITH states AS (
         SELECT email, lastupdatedate AS valid_from,

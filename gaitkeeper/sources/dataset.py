@@ -10,24 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaitkeeper.feeds import FEEDS, REQUESTS, Feed, Landing
 from gaitkeeper.session import side_by_side
-from gaitkeeper.sources.archive import restore_files
+from gaitkeeper.sources.archive import unpack
 
 ARCHIVE_SCHEMA = "line_id bigint, delivery int, file_path string, line string"
 
 
 def feed_path(data_dir: str, feed: Feed) -> str:
+    """Where the dataset keeps the feed's typed rows."""
     return f"{data_dir}/{feed.landing}.parquet"
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The feed's typed rows, under its declared schema."""
     return spark.read.schema(feed.schema).parquet(feed_path(data_dir, feed))
 
 
 def read_landing(spark: SparkSession, data_dir: str) -> Landing:
+    """The typed rows of all three feeds."""
     return Landing(*(read_feed(spark, data_dir, feed) for feed in FEEDS))
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers asked of the privacy desk."""
     return spark.read.schema(REQUESTS.schema).parquet(f"{data_dir}/{REQUESTS.name}.parquet")
 
 
@@ -37,14 +41,16 @@ def read_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """The raw lines of all three feeds."""
     return {feed: read_archive(spark, data_dir, feed) for feed in FEEDS}
 
 
-def restore_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+def unpack_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     """Unpack the feed's archive into a new folder tree of JSON lines, and return that folder."""
-    return restore_files(read_archive(spark, data_dir, feed))
+    return unpack(read_archive(spark, data_dir, feed))
 
 
-def restore_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, str]:
-    folders = side_by_side(spark, lambda feed: restore_feed(spark, data_dir, feed), FEEDS)
+def unpack_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, str]:
+    """Unpack all three archives, and return each feed's folder."""
+    folders = side_by_side(spark, lambda feed: unpack_feed(spark, data_dir, feed), FEEDS)
     return dict(zip(FEEDS, folders))

@@ -15,7 +15,7 @@ from gaitkeeper.functions import json_lines
 from gaitkeeper.operators.frames import row_counts, stack
 from gaitkeeper.session import side_by_side
 from gaitkeeper.sources.lakehouse import Lakehouse
-from gaitkeeper.sources.scratch import cached
+from gaitkeeper.sources.scratch import materialize
 from gaitkeeper.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -58,9 +58,9 @@ def screen_feed(lakehouse: Lakehouse, feed: Feed, archive: DataFrame) -> DataFra
     accepted = lakehouse.table(f"{feed.name}_accepted")
     quarantine = lakehouse.table(f"{feed.name}_quarantine")
     usable = F.col("rejection").isNull()
-    with cached(judge_lines(archive, feed)) as judged:
-        accepted.replace(judged.where(usable).select(*feed.columns))
-        quarantine.replace(judged.where(~usable).select("rejection.*"))
+    judged = materialize(judge_lines(archive, feed))
+    accepted.replace(judged.where(usable).select(*feed.columns))
+    quarantine.replace(judged.where(~usable).select("rejection.*"))
 
     blank = F.count_if(~F.expr(json_lines.NOT_BLANK)).alias("blank")
     sent = archive.agg(F.count("*").alias("input"), blank).unpivot([], None, "part", "lines")
@@ -88,7 +88,7 @@ def append_delivery(
     objects = json_lines.parse(lines, {**feed.columns, **optional}).where("is_object")
     flags = {name: f"sent_{index}" for index, name in enumerate(optional)}
     sent = [F.col("sent")[name].alias(flag) for name, flag in flags.items()]
-    with cached(objects.select("record.*", *sent)) as typed:
-        seen = typed.select([F.bool_or(flag).alias(flag) for flag in flags.values()]).first()
-        brought = [name for name, flag in flags.items() if seen[flag]]
-        table.append(typed.select(F.lit(delivery).alias("delivery"), *feed.columns, *brought))
+    typed = materialize(objects.select("record.*", *sent))
+    seen = typed.select([F.bool_or(flag).alias(flag) for flag in flags.values()]).first()
+    brought = [name for name, flag in flags.items() if seen[flag]]
+    table.append(typed.select(F.lit(delivery).alias("delivery"), *feed.columns, *brought))

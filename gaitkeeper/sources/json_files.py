@@ -35,9 +35,11 @@ def read_matching(
 
     Both conditions are applied to the file listing, so no other file is opened.
     """
-    depth = sum(1 for part in files.qualified(spark, folder).split("/") if part)
     matching = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    direct = matching.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth + 1)
+    # Spark writes a local path with one slash after its scheme in some places, and three in others.
+    path = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+    parts = files.qualified(spark, folder).rstrip("/").count("/") + 2
+    direct = matching.where(F.substring_index(path, "/", parts) == path)
     return json_lines.typed_rows(direct.toDF("line"), columns)
 
 

@@ -55,6 +55,7 @@ class Lakehouse:
         return cls(spark, database, scratch_path(spark, "lakehouse"), format)
 
     def location(self, name: str) -> str:
+        """The folder that holds a table's files."""
         suffix = name.rpartition("_")[2]
         zone = suffix if suffix in ZONES else "support"
         return self._locations.get(name, f"{self.root}/{zone}/{name}")
@@ -64,6 +65,7 @@ class Lakehouse:
         return self.table(name).read()
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
+        """A table to write or read, which need not exist yet."""
         return Table(*self._address(name), partition_by=partition_by)
 
     def batch_log(self, name: str, schema: StructType | str) -> BatchLog:

@@ -11,14 +11,14 @@ from gaitkeeper.functions.instants import epoch_day
 from gaitkeeper.operators.frames import lowercase_names, row_counts, stack
 from gaitkeeper.operators.gates import admit, consented
 from gaitkeeper.sources import intake, json_files
-from gaitkeeper.sources.archive import deliveries
+from gaitkeeper.sources.archive import deliveries, restore_files
 from gaitkeeper.sources.dataset import (
     read_archive,
     read_archives,
     read_feed,
     read_landing,
-    restore_feed,
-    restore_feeds,
+    unpack_feed,
+    unpack_feeds,
 )
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.landing import declare_feeds, declare_landing, report_landing
@@ -30,7 +30,7 @@ DEVICE_KEYS = {"sensorReadingTime": "bigint", "serialNumber": "string", "distanc
 
 
 def _declare(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    rows = declare_landing(Lakehouse.scratch(spark), feed, restore_feed(spark, data_dir, feed))
+    rows = declare_landing(Lakehouse.scratch(spark), feed, unpack_feed(spark, data_dir, feed))
     report_landing(feed, rows)
     return rows
 
@@ -52,7 +52,7 @@ def declare_step_trainer_landing(spark: SparkSession, data_dir: str) -> DataFram
 
 def external_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the whole landing zone in one database, and count each table's rows by name."""
-    landing = declare_feeds(Lakehouse.scratch(spark), restore_feeds(spark, data_dir))
+    landing = declare_feeds(Lakehouse.scratch(spark), unpack_feeds(spark, data_dir))
     return row_counts(landing.tables())
 
 
@@ -60,14 +60,15 @@ def scan_json_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types inferred from every file in each feed's folder tree."""
     inferred = {
         feed.name: json_files.infer_columns(json_files.read_lines(spark, folder))
-        for feed, folder in restore_feeds(spark, data_dir).items()
+        for feed, folder in unpack_feeds(spark, data_dir).items()
     }
     return stack("feed", inferred)
 
 
 def scan_json_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phone readings in the `*.json` files that lie directly in the feed's folder."""
-    return json_files.read_matching(spark, restore_feed(spark, data_dir, PHONE), PHONE.columns)
+    folder = restore_files(read_archive(spark, data_dir, PHONE))
+    return json_files.read_matching(spark, folder, PHONE.columns)
 
 
 def scan_json_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:

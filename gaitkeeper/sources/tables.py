@@ -50,6 +50,7 @@ class Note:
 
     @property
     def columns(self) -> StructType:
+        """The table's schema, partition keys included."""
         return StructType.fromJson(self.schema)
 
 

@@ -15,10 +15,13 @@ _SPELLING = {
 
 
 def floor_div(value: str, width: int) -> str:
-    return f"CAST(({value}::HUGEINT - ({value} % {width} + {width}) % {width}) // {width} AS BIGINT)"
+    """Integer division that rounds down, also below zero."""
+    remainder = f"({value} % {width} + {width}) % {width}"
+    return f"CAST(({value}::HUGEINT - {remainder}) // {width} AS BIGINT)"
 
 
 def epoch_day(instant: str) -> str:
+    """The UTC day of an instant, counted from 1970-01-01."""
     return floor_div(instant, 86_400_000)
 
 

@@ -19,7 +19,7 @@ from gaitkeeper.feeds import (
 from gaitkeeper.operators.gates import admit, first_grants
 from gaitkeeper.operators.increments import Growth, new_training_rows
 from gaitkeeper.operators.joins import lookup
-from gaitkeeper.sources.batched import BatchLog
+from gaitkeeper.session import side_by_side
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.scratch import cached
 from gaitkeeper.streaming.runtime import interleave, rows_of, start
@@ -71,13 +71,19 @@ def gate_devices(
             held.write(number, lookup(arrived, current, DEVICE.sender, "anti", when=time >= since))
 
             admitted = lookup(arrived, current, DEVICE.sender, "semi", when=time >= since)
-            in_span = (time >= since) & (until.isNull() | (time < until))
-            released = lookup(held.before(number), opened, DEVICE.sender, "semi", when=in_span)
-            trusted.write(number, admitted.unionByName(released))
+            trusted.write(number, admitted.unionByName(_released(held.before(number), opened)))
 
     return start(interleave({DEVICE: devices, CUSTOMER: customers}), trusted, handle, every)
 
 
+def _released(held: DataFrame, opened: DataFrame) -> DataFrame:
+    """The held readings within the spans. Files that end before any span begins stay unread."""
+    time, since, until = F.col(DEVICE.time), F.col("since"), F.col("until")
+    earliest = opened.agg(F.min(since)).first()[0]
+    in_span = (time >= since) & (until.isNull() | (time < until))
+    return lookup(held.where(time >= F.lit(earliest)), opened, DEVICE.sender, "semi", when=in_span)
+
+
 def align_feeds(
     lakehouse: Lakehouse,
     devices: DataFrame,
@@ -91,18 +97,21 @@ def align_feeds(
     The two customer tables are complete. The gated readings are kept in the two trusted tables,
     sorted by time, where a late partner finds them.
     """
-    phone_log = lakehouse.batch_log(PHONE_TRUSTED, PHONE.schema)
-    device_log = lakehouse.batch_log(DEVICE_TRUSTED, DEVICE.schema)
+    customers = {PHONE: trusted_customers, DEVICE: curated_customers}
+    logs = {
+        PHONE: lakehouse.batch_log(PHONE_TRUSTED, PHONE.schema),
+        DEVICE: lakehouse.batch_log(DEVICE_TRUSTED, DEVICE.schema),
+    }
     training = lakehouse.batch_log(TRAINING, TRAINING_SCHEMA)
 
     def handle(batch: DataFrame, number: int) -> None:
-        def grow(log: BatchLog, sensor: Sensor, customers: DataFrame, cutoff: bool) -> Growth:
-            admitted = admit(rows_of(batch, sensor), customers, sensor, cutoff=cutoff)
+        def grow(sensor: Sensor) -> Growth:
+            log, arrived = logs[sensor], rows_of(batch, sensor)
+            admitted = admit(arrived, customers[sensor], sensor, cutoff=sensor is PHONE)
             stored = log.write(number, admitted.sortWithinPartitions(sensor.time))
             return Growth(log.before(number), stored)
 
-        new_phones = grow(phone_log, PHONE, trusted_customers, cutoff=True)
-        new_devices = grow(device_log, DEVICE, curated_customers, cutoff=False)
-        training.write(number, new_training_rows(new_devices, new_phones))
+        grown = side_by_side(lakehouse.spark, grow, [DEVICE, PHONE])
+        training.write(number, new_training_rows(*grown))
 
     return start(interleave({DEVICE: devices, PHONE: phones}), training, handle, every)

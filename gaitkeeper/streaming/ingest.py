@@ -16,10 +16,12 @@ from gaitkeeper.streaming.runtime import start
 
 
 def ingested_table(sensor: Sensor) -> str:
+    """Name of the table of a sensor's distinct typed readings."""
     return f"{sensor.name}_ingested"
 
 
 def malformed_table(sensor: Sensor) -> str:
+    """Name of the table of a sensor's lines that could not be parsed."""
     return f"{sensor.name}_malformed"
 
 

@@ -9,7 +9,7 @@ from gaitkeeper.feeds import CUSTOMER, DEVICE, DEVICE_TRUSTED, PHONE, PHONE_TRUS
 from gaitkeeper.learning.step_detector import train_step_detector
 from gaitkeeper.plans.outline import Outline
 from gaitkeeper.sources.batched import BATCH, PART
-from gaitkeeper.sources.dataset import feed_path, read_feed, read_landing, restore_feed
+from gaitkeeper.sources.dataset import feed_path, read_feed, read_landing, unpack_feed
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.scratch import materialize, scratch_path
 from gaitkeeper.streaming import gates, ingest, scoring, summaries
@@ -28,7 +28,7 @@ def _final_rows(job: StreamingQuery, lakehouse: Lakehouse, table: str) -> DataFr
 def stream_ingest_device_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct readings in the device feed's raw files."""
     lakehouse = Lakehouse.scratch(spark, "parquet")
-    lines = watch_lines(spark, restore_feed(spark, data_dir, DEVICE))
+    lines = watch_lines(spark, unpack_feed(spark, data_dir, DEVICE))
     job = ingest.ingest_files(lakehouse, lines, DEVICE)
     return _final_rows(job, lakehouse, ingest.ingested_table(DEVICE))
 
@@ -57,7 +57,7 @@ def stream_time_align(spark: SparkSession, data_dir: str) -> DataFrame:
         _watch(spark, data_dir, DEVICE),
         _watch(spark, data_dir, PHONE),
         outline.trusted_customers,
-        materialize(outline.curated_customers),
+        outline.curated_keys,
     )
     return _final_rows(job, lakehouse, TRAINING)
 

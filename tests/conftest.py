@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC "
+            "-XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
@@ -33,7 +36,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark):
-    """A session that broadcasts nothing by size, so that small inputs take the large-scale paths."""
+    """A session that broadcasts nothing by size, so small inputs take the large-scale paths."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

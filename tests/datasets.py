@@ -47,8 +47,13 @@ DEVICES = [
     (3000, None, 60),
 ]
 
-_BROKEN_LINES = ["", " \t ", "{}", "[1]", "7", "null", "upload failed", '{"email": "cut', '{"x": 1} x']
+_BROKEN_LINES = ["", " \t ", "{}", "[1]", "7", "null", "upload failed"]
+_BROKEN_LINES += ['{"email": "cut', '{"x": 1} x']
 _ODD_VALUES = [None, "", "n/a", "12", "-1.5", 2.5, 1e30, 2**31, 2**63, True, {"value": 1}, [1]]
+_BIRTHDAYS = [None, "", "1990-02-30", "1323-01-01", "0000-01-01", "2024-12-31", "2000-01-01\n"]
+_BIRTHDAYS += ["1582-10-10", "2025-01-01", "1-1-1", "1900-01-01"]
+_PATHS = ["a.json", "b.JSON", "sub/c.json", "_late.json", "d.json/e.json", "k=v/é f.gz", "../g"]
+_LEFT_OUT_OF_JSON = ("None", "nan", "inf", "-inf")
 
 
 def write_dataset(folder, landing, archives, requests):
@@ -97,14 +102,13 @@ def write_odd_dataset(folder, seed=0):
         return time, key(serials), draw.choice([None, -1, *distances, *distances])
 
     def record():
-        birthdays = [None, "", "1990-02-30", "1323-01-01", "0000-01-01", "2024-12-31", "2000-01-01\n"]
         return customer(
             key(emails),
             key(serials),
             instant() if draw.random() < 0.7 else None,
             customername=draw.choice([None, "", 'Zoë "Z" \\ 😀']),
             phone=draw.choice([None, "007"]),
-            birthday=draw.choice([*birthdays, "1582-10-10", "2025-01-01", "1-1-1", "1900-01-01"]),
+            birthday=draw.choice(_BIRTHDAYS),
             registrationdate=instant(),
             lastupdatedate=draw.choice([None, -1, 0, SLICE_MS, 3 * SLICE_MS, 3 * SLICE_MS + 1]),
             sharewithpublicasofdate=instant(),
@@ -121,7 +125,7 @@ def write_odd_dataset(folder, seed=0):
         if draw.random() < 0.08:
             return draw.choice(_BROKEN_LINES)
         values = row if isinstance(row, dict) else dict(zip(feed.columns, row))
-        members = [(k, v) for k, v in values.items() if str(v) not in ("None", "nan", "inf", "-inf")]
+        members = [(k, v) for k, v in values.items() if str(v) not in _LEFT_OUT_OF_JSON]
         if draw.random() < 0.2:
             numeric = [name for name, kind in feed.columns.items() if kind != "string"]
             members.append((draw.choice([*numeric, "signal", "extra"]), draw.choice(_ODD_VALUES)))
@@ -129,9 +133,8 @@ def write_odd_dataset(folder, seed=0):
         return "{" + ", ".join(f'"{spell(k)}": {json.dumps(v)}' for k, v in members) + "}"
 
     def archive(feed):
-        paths = ["a.json", "b.JSON", "sub/c.json", "_late.json", "d.json/e.json", "k=v/é f.gz", "../g"]
         return [
-            (number, draw.choice([1, 2, 5]), draw.choice(paths), line(feed, row))
+            (number, draw.choice([1, 2, 5]), draw.choice(_PATHS), line(feed, row))
             for number, row in enumerate(rows_of(feed))
         ]
 

@@ -12,9 +12,14 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from gaitkeeper.feeds import CONSENT, CUSTOMER, DEVICE, FEEDS, PHONE, Landing
+from gaitkeeper.feeds import CONSENT, FEEDS, Landing
 
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+}
 
 
 class Stop(Exception):
@@ -56,9 +61,8 @@ def customer(email, serial=None, consent=None, **others):
 
 
 def landing_of(spark, customers=(), phones=(), devices=()):
-    return Landing(
-        frame(spark, CUSTOMER, customers), frame(spark, PHONE, phones), frame(spark, DEVICE, devices)
-    )
+    feeds = zip(FEEDS, (customers, phones, devices))
+    return Landing(*(frame(spark, feed, rows) for feed, rows in feeds))
 
 
 def json_line(feed, row):
@@ -74,7 +78,7 @@ def write_lines(path, lines):
 def write_feeds(folder, customers, phones, devices):
     """Write each feed as JSON lines in a folder of its own, and return the folders by feed."""
     for feed, rows in zip(FEEDS, (customers, phones, devices)):
-        write_lines(folder / feed.name / "upload" / "a.json", [json_line(feed, row) for row in rows])
+        write_lines(folder / feed.name / "upload/a.json", [json_line(feed, row) for row in rows])
     return {feed: str(folder / feed.name) for feed in FEEDS}
 
 
@@ -94,10 +98,14 @@ def bag(rows):
     return Counter(tuple("NaN" if value != value else value for value in row) for row in rows)
 
 
-def run_duckdb(data_dir, statement):
+def run_duckdb(data_dir, statement, **stand_ins):
+    """The statement's result over a dataset's tables, or over Arrow tables given in their place."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            if path.stem in stand_ins:
+                connection.register(path.stem, stand_ins[path.stem])
+            else:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 

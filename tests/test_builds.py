@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaitkeeper.audits.checks import CheckFailed, check_no_identifiers, validate_build
+from gaitkeeper.audits.stored_zones import check_consent, expected_sizes
 from gaitkeeper.feeds import (
     CUSTOMER_CURATED,
     CUSTOMER_TRUSTED,
@@ -16,7 +17,7 @@ from gaitkeeper.feeds import (
     TRAINING,
     TRAINING_COLUMNS,
 )
-from gaitkeeper.plans.build import build, derived_tables, report_sizes
+from gaitkeeper.plans.build import build, derived_tables, last_rules, report_sizes
 from gaitkeeper.plans.jobs import STRICT, Rules, jobs
 from gaitkeeper.plans.refresh import DeliveryOutOfOrder, apply_delivery
 from gaitkeeper.sources.batched import BATCH, BatchLog
@@ -51,6 +52,7 @@ def test_each_choice_of_rules_replaces_the_last_build(spark, lakehouse, landing)
     ]:
         build(lakehouse, feeds, rules)
         assert sizes(lakehouse) == expected
+        assert expected_sizes(feeds, last_rules(lakehouse)) == dict(zip(DERIVED_TABLES, expected))
     assert pairs(lakehouse) == bag(STRICT_PAIRS)
     assert list(report_sizes(lakehouse, landing).values()) == [7, 10, 9, *STRICT_SIZES]
 
@@ -108,6 +110,20 @@ def test_checks_report_every_finding(spark, landing):
     )
 
 
+@pytest.mark.parametrize(("cutoff", "phones"), [(True, 6), (False, 3)])
+def test_rows_that_bypassed_the_gates_fail_the_consent_check(landing, cutoff, phones):
+    records, readings, devices = landing
+    ungated = [records, readings, records.limit(0), devices, devices]
+    report = check_consent(dict(zip(DERIVED_TABLES, ungated)), landing.customers, Rules(cutoff))
+    assert [row[1:] for row in report.collect()] == [
+        (7, 2, "FAIL"),
+        (10, phones, "FAIL"),
+        (0, 0, "PASS"),
+        (9, 3, "FAIL"),
+        (9, 3, "FAIL"),
+    ]
+
+
 def test_deliveries_backfill_resume_and_never_double(spark, lakehouse):
     def lines(*rows_by_feed):
         return {

@@ -1,12 +1,14 @@
 """The command line, from raw files to checked tables and models."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from gaitkeeper.cli import main
+from gaitkeeper.cli import main, make_parser
 from gaitkeeper.feeds import CUSTOMER, CUSTOMER_CURATED, DEVICE, PHONE, REQUESTS, TRAINING
 from gaitkeeper.plans.jobs import jobs
 from tests.datasets import CUSTOMERS, DEVICES, PHONES
-from tests.support import data_files, files_under, frame, json_line, write_feeds, write_lines
+from tests.support import bag, data_files, files_under, frame, json_line, write_feeds, write_lines
 
 
 @pytest.fixture
@@ -33,6 +35,7 @@ def test_declare_build_check_and_erase(run, raw, lakehouse, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert printed.count("FAIL") == printed.count("PASS") == 2
 
+    assert run("validate") == run("check-consent") == 0
     assert run("check-not-null") == 1
     assert run("check-not-null", "customer_trusted=sharewithresearchasofdate,serialnumber") == 0
     assert run("check-no-pii") == 0
@@ -48,7 +51,8 @@ def test_jobs_run_one_by_one_from_any_kind_of_source(spark, run, raw, lakehouse,
     frame(spark, DEVICE, DEVICES).write.parquet(f"{tmp_path}/devices")
     sources = ["--customer=table:shop", raw[PHONE], f"--step-trainer=parquet:{tmp_path}/devices"]
     assert run("job", jobs()[1].name, *sources) == 1
-    assert run(f"--location=customer_trusted={tmp_path}/apart", "job", jobs()[0].name, *sources) == 0
+    elsewhere = f"--location=customer_trusted={tmp_path}/apart"
+    assert run(elsewhere, "job", jobs()[0].name, *sources) == 0
     for job in jobs()[1:]:
         assert run("job", job.name, *sources) == 0
     assert lakehouse.read(TRAINING).count() == 8 and data_files(tmp_path / "apart")
@@ -79,3 +83,92 @@ def test_rules_and_queries_can_be_stored(run, raw, lakehouse, sample_dir, tmp_pa
     assert lakehouse.read("early").collect() == [("ann@example.com",)]
     assert run("query", "count_missing", sample_dir, "--output=missing") == 0
     assert lakehouse.read("missing").count() == 18
+
+
+def test_declared_feeds_and_tables_are_found_by_a_later_session(spark, run, raw, lakehouse):
+    assert run("declare", *raw.values()) == run("job", jobs()[0].name) == 0
+    spark.sql(f"DROP DATABASE {lakehouse.database} CASCADE")
+    rule = "SELECT r.user, r.timestamp FROM readings r SEMI JOIN customers ON email = r.user"
+    inputs = ["readings=table:accelerometer_landing", "customers=table:customer_trusted"]
+    for _ in range(2):
+        assert run("sql", rule, *inputs, "--output=t", "--append", "--partition-by=timestamp") == 0
+    assert lakehouse.read("t").count() == 14
+    assert spark.sql(f"SHOW PARTITIONS {lakehouse.database}.t").count() == 4
+    assert run("sql", rule, *inputs, f"--output={TRAINING}") == 1
+
+
+def test_raw_folders_are_screened_and_described(run, raw, lakehouse, tmp_path):
+    # A made-up second delivery, with one line cut off.
+    later = tmp_path / "raw/step_trainer/later"
+    write_lines(later / "b.json", ['{"serialnumber": "A", "sensorreadingtime": "4"}', '{"ser'])
+    assert run("screen", *raw.values()) == 0
+    assert lakehouse.read("step_trainer_accepted").count() == 9
+    rejected = lakehouse.read("step_trainer_quarantine").selectExpr("right(file_path, 6)", "reason")
+    assert bag(rejected) == bag([("a.json", "missing_key"), ("b.json", "malformed")])
+
+    assert run("infer-schema", str(later.parent), "--output=columns") == 0
+    assert ("sensorreadingtime", "string", 10) in lakehouse.read("columns").collect()
+    deliveries = [str(later.with_name("upload")), str(later)]
+    assert run("schema-drift", DEVICE.name, *deliveries, "--output=drift") == 0
+    news = lakehouse.read("drift").where("delivery = 2 AND is_new").select("raw_key", "json_type")
+    assert news.collect() == [("sensorreadingtime", "string")]
+
+
+def test_active_senders_are_shown_from_the_stored_summaries(run, raw, capsys):
+    assert run("active-senders") == 1
+    assert run("sketch-senders", *raw.values()) == run("active-senders", "--days=30") == 0
+    assert "|accelerometer|0|8|5|5|" in capsys.readouterr().out.replace(" ", "")
+
+
+# Each report, with options, and how many rows it has for the hand-written feeds.
+REPORT_ROWS = {
+    "missing-values": 18,
+    "reused-serials": 0,
+    "customer-dates --birthdays 1950-01-01 2000-01-01": 4,
+    "unmatched-senders": 2,
+    "repeated-readings": 1,
+    "clock-faults --plausible 1000 3000": 2,
+    "heavy-keys --share 0.3": 2,
+    "quantiles": 10,
+    "faulty-sensors": 4,
+    "consent-funnel": 5,
+    "reading-outcomes": 8,
+    "cutoff-loss": 1,
+    "dropped-customers": 3,
+    "gate-loss": 1,
+    "gate-keys": 4,
+    "training-size": 1,
+    "alignment-fanout": 1,
+    "cutoff-cost": 3,
+    "device-profile": 2,
+    "cross-owner-pairs": 2,
+    "same-owner-pairs": 4,
+    "nearest-pairs --tolerance-ms 0": 3,
+    "clock-offsets": 2,
+    "corrected-pairs": 4,
+    "daily-steps --step-distance 11": 2,
+    "linked-groups": 6,
+    "likely-owners --minimum 2": 2,
+    "consent-history": 0,
+    "devices-after-consent": 4,
+    "active-consent {requests}": 2,
+    "request-footprint {requests}": 1,
+    "relink-risk {requests}": 2,
+}
+
+
+def test_every_report_runs_on_the_declared_feeds(run, raw, lakehouse, tmp_path):
+    withdrawal = json_line(REQUESTS, (1, "ann@example.com", "withdraw", 2000))
+    write_lines(tmp_path / "desk/a.json", [withdrawal])
+    assert run("declare", *raw.values()) == 0
+    parser = make_parser()
+
+    def rows_of(command):
+        words = command.format(requests=tmp_path / "desk").split()
+        table = words[0].replace("-", "_")
+        args = parser.parse_args(["--database=", "--root=", "report", *words, f"--output={table}"])
+        args.run(lakehouse, args)
+        return lakehouse.read(table).count()
+
+    with ThreadPoolExecutor(6) as pool:
+        assert dict(zip(REPORT_ROWS, pool.map(rows_of, REPORT_ROWS))) == REPORT_ROWS

@@ -12,6 +12,8 @@ from gaitkeeper.operators import increments, joins, timelines
 from tests.support import bag, executed_plan, frame
 
 KINDS = ["inner", "left", "semi", "anti"]
+READINGS = [(1, 1), (1, 5), (1, 5), (2, None), (3, 1), (None, 9)]
+CONSENTS = [(1, 0), (1, 5), (2, 0), (None, 0)]
 
 
 def skewed(spark, rows, hot=0):
@@ -41,8 +43,8 @@ def wide_spark(spark):
 
 @pytest.mark.parametrize("how", KINDS)
 def test_lookup_equals_the_plain_join(either_spark, how):
-    rows = frame(either_spark, "key int, t int", [(1, 1), (1, 5), (1, 5), (2, None), (3, 1), (None, 9)])
-    table = frame(either_spark, "key int, since int", [(1, 0), (1, 5), (2, 0), (None, 0)])
+    rows = frame(either_spark, "key int, t int", READINGS)
+    table = frame(either_spark, "key int, since int", CONSENTS)
     in_time = F.col("t") >= F.col("since")
     plain = rows.join(table, [rows.key == table.key, in_time], how).drop(table.key)
     assert bag(joins.lookup(rows, table, "key", how, when=in_time)) == bag(plain)
@@ -66,6 +68,25 @@ def test_lookup_spreads_a_hot_key(wide_spark):
     assert largest_share(joined) < 0.12
 
 
+@pytest.mark.parametrize("in_place", [1, 100])
+def test_fan_out_equals_the_plain_join(either_spark, monkeypatch, in_place):
+    monkeypatch.setattr(joins, "COPIES_IN_PLACE", in_place)
+    monkeypatch.setattr(joins, "COPIES_PER_PIECE", 3)
+    rows = frame(either_spark, "key int, t int", READINGS)
+    table = frame(either_spark, "key int, since int", CONSENTS + [(1, 2)] * 10 + [(None, 1)] * 5)
+    in_time = F.col("t") >= F.col("since")
+    plain = rows.join(table, "key").where(in_time).drop("since")
+    assert bag(joins.fan_out(rows, table, "key", in_time)) == bag(plain)
+
+
+def test_fan_out_spreads_the_copies_of_one_row_and_reads_it_once(wide_spark, tmp_path):
+    wide_spark.range(2).toDF("key").write.json(f"{tmp_path}/rows")
+    rows = wide_spark.read.json(f"{tmp_path}/rows")
+    copies = joins.fan_out(rows, skewed(wide_spark, 90_000).select("key"), "key")
+    assert bag(copies.groupBy("key").count()) == bag([(0, 30_000), (1, 1)])
+    assert largest_share(copies) < 0.15 and executed_plan(copies).count("FileScan json") == 1
+
+
 @pytest.mark.parametrize(("how", "hot"), [*((how, 0) for how in KINDS), ("left", None)])
 def test_join_unique_spreads_a_hot_key(wide_spark, monkeypatch, how, hot):
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 1_000)
@@ -93,7 +114,8 @@ def test_even_keys_need_no_tiles(spark):
 def test_repeat_rows_makes_exact_counts_and_spreads_large_ones(spark):
     piece = joins.COPIES_IN_PLACE
     counts = [0, 1, 2, piece, piece + 1, 2 * piece, 200 * piece + 7]
-    repeated = joins.repeat_rows(frame(spark, "n bigint, copies bigint", zip(counts, counts)), "copies")
+    rows = frame(spark, "n bigint, copies bigint", zip(counts, counts))
+    repeated = joins.repeat_rows(rows, "copies")
     assert bag(repeated.groupBy("n").count()) == bag(zip(counts[1:], counts[1:]))
     assert largest_share(repeated) < 0.25
 
@@ -101,7 +123,9 @@ def test_repeat_rows_makes_exact_counts_and_spreads_large_ones(spark):
 def random_timeline(spark, sizes, seed):
     draw = random.Random(seed)
     edges = [slice * timelines.SLICE_MS + step for slice in range(-3, 5) for step in range(-20, 20)]
-    rows = [(key, t, draw.randint(1, 9)) for key, n in enumerate(sizes) for t in draw.sample(edges, n)]
+    rows = [
+        (key, t, draw.randint(1, 9)) for key, n in enumerate(sizes) for t in draw.sample(edges, n)
+    ]
     return frame(spark, "key int, t bigint, v bigint", rows), rows
 
 
@@ -146,8 +170,8 @@ def test_history_is_narrowed_to_the_days_of_a_batch(shuffling_spark):
     history = frame(shuffling_spark, "t bigint", zip(times))
 
     def kept(wanted):
-        narrowed = increments.on_days_of(history, "t", frame(shuffling_spark, "u bigint", zip(wanted)))
-        return {row.t for row in narrowed.collect()}
+        batch = frame(shuffling_spark, "u bigint", zip(wanted))
+        return {row.t for row in increments.on_days_of(history, "t", batch).collect()}
 
     assert kept([]) == {None}
     assert kept([None, -1, instants.LATEST]) == {None, -day, -day // 2, instants.LATEST}

@@ -99,6 +99,14 @@ def test_a_filter_does_not_parse_lines_again(spark, tmp_path):
     assert plan.count("from_json") == plan.count("regexp_replace") == 1
 
 
+def test_members_are_parsed_only_after_equal_shapes_are_merged(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"n": 1}')
+    members = count_members(spark.read.text(str(tmp_path)).toDF("line"))
+    plan = members._jdf.queryExecution().optimizedPlan().toString()
+    below_merge = plan.rpartition("Aggregate")[2].partition("\n")[2]
+    assert plan.count("from_json") == 1 and "from_json" not in below_merge
+
+
 def test_unsupported_types_are_refused():
     with pytest.raises(ValueError, match="unsupported"):
         json_lines.typed_rows_sql("SELECT '{}' AS line", {"born": "date"})
@@ -121,7 +129,9 @@ numbers = st.integers(-(2**33), 2**33) | st.floats(allow_nan=False, allow_infini
 scalars = st.none() | st.booleans() | numbers | numbers.map(str) | st.text(max_size=4)
 keys = st.sampled_from(["n", "N", "x", "X", "other"])
 members = st.lists(st.tuples(keys, scalars | st.lists(scalars) | st.dictionaries(keys, scalars)))
-objects = members.map(lambda pairs: "{" + ",".join(f'"{k}":{json.dumps(v)}' for k, v in pairs) + "}")
+objects = members.map(
+    lambda pairs: "{" + ",".join(f'"{k}":{json.dumps(v)}' for k, v in pairs) + "}"
+)
 cut_objects = st.builds(lambda text, length: text[:length], objects, st.integers(1, 30))
 
 

@@ -72,7 +72,9 @@ def test_the_distance_model_never_sees_held_out_days(spark, tmp_path):
     assert first[0] == pytest.approx(90, abs=10) and math.isfinite(first[1])
 
 
-@pytest.mark.parametrize("points", [[0.0] * 500 + [1e-9, 2e-9, 5.0], [1.0, 1.0, 2.0], [1, 2, 3, 1e300]])
+@pytest.mark.parametrize(
+    "points", [[0.0] * 500 + [1e-9, 2e-9, 5.0], [1.0, 1.0, 2.0], [1, 2, 3, 1e300]]
+)
 def test_every_cluster_is_used_that_can_be(spark, lakehouse, points):
     readings = [("a", 10_000 * n, float(x), 0.0, 0.0) for n, x in enumerate(points)]
     centres = lakehouse.table("centres")

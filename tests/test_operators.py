@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import product
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -119,7 +120,9 @@ def test_components_of_chains_stars_and_cycles(spark, edges_per_task):
 @pytest.mark.parametrize("edges_per_task", [0, 10_000])
 def test_matching_equals_the_sequential_greedy_one(spark, edges_per_task):
     draw = random.Random(0)
-    edges = [(a, b, draw.randint(1, 3)) for a, b in product(range(12), repeat=2) if draw.random() < 0.5]
+    edges = [
+        (a, b, draw.randint(1, 3)) for a, b in product(range(12), repeat=2) if draw.random() < 0.5
+    ]
     expected = []
     for edge in sorted(edges, key=lambda edge: (-edge[2], edge)):
         if all(edge[0] != a and edge[1] != b for a, b, _ in expected):
@@ -128,6 +131,13 @@ def test_matching_equals_the_sequential_greedy_one(spark, edges_per_task):
     assert bag(graphs.greedy_matching(rows, "a", "b", "w", edges_per_task)) == bag(expected)
 
 
+def test_matching_a_class_that_trains_in_step_takes_few_passes(spark):
+    edges = frame(spark, "a int, b int, w bigint", product(range(40), range(40), [3]))
+    with mock.patch.object(graphs, "materialize", wraps=graphs.materialize) as stored:
+        matched = graphs.greedy_matching(edges, "a", "b", "w", edges_per_task=500)
+    assert bag(matched) == bag((n, n, 3) for n in range(40)) and stored.call_count < 12
+
+
 def test_sql_rules_bind_names_without_touching_the_session(spark):
     spark.range(1).createOrReplaceTempView("readings")
     phones = frame(spark, PHONE, PHONES[:2]).cache()

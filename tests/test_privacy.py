@@ -41,8 +41,8 @@ def test_erasure_purges_the_files_and_logs_counts_only(spark, lakehouse):
     for name in (CUSTOMER_TRUSTED, CUSTOMER_CURATED):
         lakehouse.table(name).replace(frame(spark, CUSTOMER, people))
     trusted = files_under(lakehouse.location(CUSTOMER_TRUSTED))
-    asked = [(2, "gone", "erase"), (1, "gone", "erase"), (3, "STAYS", "erase"), (4, "stays", "access")]
-    asked = frame(spark, REQUESTS, [*asked, (5, None, "erase")])
+    asked = [(2, "gone", "erase"), (1, "gone", "erase"), (3, "STAYS", "erase")]
+    asked = frame(spark, REQUESTS, [*asked, (4, "stays", "access"), (5, None, "erase")])
 
     with stopping(Table, "rewrite"), pytest.raises(Stop):
         requests.erase_customers(lakehouse, asked)

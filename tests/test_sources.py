@@ -8,8 +8,9 @@ import pytest
 from gaitkeeper.feeds import CUSTOMER, DEVICE
 from gaitkeeper.sources import intake, json_files, scratch
 from gaitkeeper.sources.archive import restore_files
+from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.landing import declare_landing, report_landing
-from tests.support import bag, data_files, files_under, frame, write_lines
+from tests.support import Stop, bag, data_files, files_under, frame, write_lines
 
 ARCHIVE = "line_id bigint, delivery int, file_path string, line string"
 
@@ -35,7 +36,9 @@ def test_a_pattern_reads_only_its_files_directly_in_the_folder(spark, tree):
 
 
 def test_inference_covers_several_paths_and_offers_the_records(spark, tmp_path):
-    write_lines(tmp_path / "a/1.json", ['{"Id": 1, "size": 1, "mixed": 1, "ok": true, "void": null}'])
+    write_lines(
+        tmp_path / "a/1.json", ['{"Id": 1, "size": 1, "mixed": 1, "ok": true, "void": null}']
+    )
     write_lines(
         tmp_path / "b/deep/2.txt",
         ['{"ID": 2, "size": 2.5, "mixed": "1", "goals": ["walk"], "a.b": {"c": 1}}', "oops"],
@@ -128,6 +131,21 @@ def test_working_files_go_to_the_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_workspace_removes_its_own_files_and_databases_and_no_others(spark):
+    session = spark.newSession()
+    earlier = Lakehouse.scratch(session)
+    earlier.table("kept").replace(session.range(2))
+    before = files_under(scratch.shared_folder(session))
+    with pytest.raises(Stop), scratch.workspace(session) as folder:
+        inner = Lakehouse.scratch(session)
+        inner.table("gone").replace(scratch.materialize(session.range(3)))
+        assert data_files(folder)
+        raise Stop
+    assert files_under(scratch.shared_folder(session)) == before
+    assert not session.catalog.databaseExists(inner.database)
+    assert earlier.read("kept").count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -24,8 +24,9 @@ from gaitkeeper.plans.outline import Outline
 from gaitkeeper.sources.batched import BATCH, PART
 from gaitkeeper.sources.dataset import read_landing
 from gaitkeeper.sources.lakehouse import Lakehouse
-from gaitkeeper.streaming import gates, ingest, scoring, sql, summaries
+from gaitkeeper.streaming import gates, ingest, sql, summaries
 from gaitkeeper.streaming.runtime import watch_lines, watch_parquet
+from gaitkeeper.streaming.scoring import SCORED_READINGS, score_phones
 from tests.datasets import write_odd_dataset
 from tests.support import Stop, assert_same_table, run_duckdb, write_lines
 
@@ -111,7 +112,7 @@ def outcomes(shuffling_spark, data_dir, inbox, model_path, stop_after_second_bat
         "device_gate": (DEVICE_TRUSTED, gates.gate_devices, live(DEVICE), live(CUSTOMER)),
         "consent": (summaries.CONSENT_STATE, summaries.track_consent, live(CUSTOMER)),
         "motion": (summaries.MOTION_WINDOWS, summaries.track_motion, live(PHONE), customers),
-        "steps": (scoring.SCORED_READINGS, scoring.score_phones, live(PHONE), customers, model_path),
+        "steps": (SCORED_READINGS, score_phones, live(PHONE), customers, model_path),
     }
 
     def run(name, table, start, *inputs):

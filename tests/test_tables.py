@@ -39,11 +39,22 @@ def test_replace_leaves_nothing_stale_and_touches_nothing_else(spark, lakehouse)
     assert files_under(other.location) == untouched
 
 
+def test_replace_drops_stale_partitions_whatever_the_overwrite_mode(spark, lakehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    table = Lakehouse(session, lakehouse.database, lakehouse.root).table("t", partition_by=["day"])
+    for day in (1, 2):
+        table.replace(frame(session, "n int, day int", [(0, day)]))
+    assert table.read().collect() == [(0, 2)]
+    assert {path.parent.name for path in data_files(table.location)} == {"day=2"}
+
+
 @pytest.mark.parametrize("write", [Table.replace, Table.append, Table.rewrite])
 def test_a_folder_with_foreign_files_is_never_written_to(spark, lakehouse, tmp_path, write):
     write_lines(tmp_path / "raw/data/a.json", ["{}"])
     before = files_under(tmp_path / "raw")
-    misled = Lakehouse(spark, lakehouse.database, lakehouse.root, locations={"t": f"{tmp_path}/raw"})
+    locations = {"t": f"{tmp_path}/raw"}
+    misled = Lakehouse(spark, lakehouse.database, lakehouse.root, locations=locations)
     with pytest.raises(FileExistsError):
         write(misled.table("t"), numbers(spark, 1))
     assert files_under(tmp_path / "raw") == before
