@@ -8,10 +8,11 @@ spike can neither steer the fit nor blow up a prediction.
 from __future__ import annotations
 
 import logging
+import math
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ logger = logging.getLogger(__name__)
 
 PIECES = 20
 PIECE_WIDTH_G = 0.125
+# How much a piece is expected to rise or fall before any reading is seen.
+TYPICAL_RISE = 5.0
+_LEAST_PENALTY = 1e-3
 
 
 def train_distance_model(training: DataFrame, model_path: str) -> Trained:
@@ -45,12 +49,27 @@ def train_distance_model(training: DataFrame, model_path: str) -> Trained:
 
 
 def _fit(grid: DataFrame) -> Model:
-    """Ridge regression whose coefficients are how much each piece of each curve rises."""
-    features = array_to_vector(F.concat(*map(_pieces_passed, PHONE.channels)))
-    regression = LinearRegression(
-        labelCol="target", weightCol="weight", solver="normal", regParam=0.05
-    )
-    fitted = regression.fit(grid.withColumn("features", features))
+    """Ridge regression whose coefficients are how much each piece of each curve rises.
+
+    The penalty is in units of distance, so a piece that few readings reach stays nearly flat. Its
+    strength follows from the noise around a first fit of straight lines.
+    """
+
+    def regress(features: Column, penalty: float) -> LinearRegressionModel:
+        regression = LinearRegression(
+            labelCol="target",
+            weightCol="weight",
+            solver="normal",
+            standardization=False,
+            regParam=max(penalty, _LEAST_PENALTY),
+        )
+        return regression.fit(grid.withColumn("features", array_to_vector(features)))
+
+    straight = regress(F.array(*(F.expr(_position(axis)) for axis in PHONE.channels)), 0).summary
+    penalty = straight.meanSquaredError / straight.numInstances / TYPICAL_RISE**2
+    # Spark divides the penalty by the standard deviation of the label.
+    spread = math.sqrt(straight.meanSquaredError + straight.explainedVariance)
+    fitted = regress(F.concat(*map(_pieces_passed, PHONE.channels)), penalty * spread)
     rises = fitted.coefficients.toArray().reshape(len(PHONE.channels), PIECES)
     curves = map(_curve, PHONE.channels, rises)
     return formula_model("predicted", " + ".join([number(fitted.intercept), *curves]))

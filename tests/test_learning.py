@@ -72,6 +72,12 @@ def test_the_distance_model_never_sees_held_out_days(spark, tmp_path):
     assert first[0] == pytest.approx(90, abs=10) and math.isfinite(first[1])
 
 
+def test_one_stray_reading_does_not_decide_its_part_of_the_distance_model(spark, tmp_path):
+    stray = frame(spark, TRAINING, [(DAY_MS, "A", 1023, 1.2, 0.0, -1.0)])
+    trained = distance.train_distance_model(training_table(spark).union(stray), f"{tmp_path}/m")
+    assert 200 < trained.rows.where("x = 1.2").first().predicted < 600
+
+
 @pytest.mark.parametrize(
     "points", [[0.0] * 500 + [1e-9, 2e-9, 5.0], [1.0, 1.0, 2.0], [1, 2, 3, 1e300]]
 )
