@@ -59,16 +59,17 @@ class Ownership:
 
     def __init__(self, customers: DataFrame) -> None:
         records = project(customers, ["email", "serialnumber", CONSENT]).dropna()
-        links = records.groupBy("email", "serialnumber").agg(F.min(CONSENT).alias("since"))
-        self._bound = links
+        distinct = records.groupBy("email", "serialnumber").agg(F.min(CONSENT).alias("since"))
+        links = distinct
         for end, degree in (("serialnumber", "owners"), ("email", "serials")):
-            several = self._bound.groupBy(end).agg(F.count("*").alias(degree))
-            links = lookup(links, several.where(F.col(degree) > 1), end, "left")
+            degrees = distinct.groupBy(end).agg(F.count("*").alias(degree))
+            links = lookup(links, degrees.where(F.col(degree) > 1), end, "left")
         at_email = F.col("serials") > F.coalesce("owners", F.lit(1))
         hub = F.when(at_email, F.concat(F.lit("e"), "email")).otherwise(
             F.concat(F.lit("s"), "serialnumber")
         )
-        self._links = links.withColumns({"hub": hub, "shared": F.col("owners").isNotNull()})
+        shared = F.col("owners").isNotNull()
+        self._links = materialize(links.withColumns({"hub": hub, "shared": shared}))
 
     def route(self, readings: DataFrame, sensor: Sensor, cutoff: bool = True) -> DataFrame:
         """Each reading once per `hub` of its sender, with the consent it has there `since`.
@@ -80,7 +81,7 @@ class Ownership:
             F.min("since").alias("since"), F.bool_or("shared").alias("shared")
         )
         in_time = readings[sensor.time] >= F.col("since") if cutoff else None
-        return lookup(readings, routes, sensor.sender, when=in_time, no_larger_than=self._bound)
+        return lookup(readings, routes, sensor.sender, when=in_time)
 
 
 def same_owner_pairs(landing: Landing) -> DataFrame:

@@ -17,7 +17,7 @@ from gaitkeeper.functions.instants import DAY_MS, EARLIEST, LATEST, epoch_day
 from gaitkeeper.operators.alignment import instant_tiles, pair_by_instant
 from gaitkeeper.operators.frames import project, union_all
 from gaitkeeper.operators.gates import admit
-from gaitkeeper.operators.joins import fits_broadcast
+from gaitkeeper.operators.sizes import fits_broadcast
 from gaitkeeper.session import side_by_side
 
 MAX_LISTED_DAYS = 10_000

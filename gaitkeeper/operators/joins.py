@@ -7,7 +7,7 @@ Each returns what the plain join would. They differ in what they expect of the r
 - `join_unique`: a table of any size with one row per key;
 - `tiled_join`: another large table, many to many.
 
-The first two read the left side exactly once, since it may be raw JSON that is costly to parse.
+The first two read a large left side only once, since it may be raw JSON that is costly to parse.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaitkeeper.operators.sizes import estimated_bytes, fits_broadcast, is_small
+
 SALTS = 16
 COPIES_IN_PLACE = 4_096
 COPIES_PER_PIECE = 256
@@ -27,37 +29,26 @@ PAIRS_PER_TILE = 1_000_000
 MAX_TILED_KEYS = 4_096
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    when: Column | None = None,
-    no_larger_than: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, when: Column | None = None
 ) -> DataFrame:
     """Join rows to a table that has few rows per key: inner, left, semi or anti.
 
     `when` is a further condition on the two sides, whose other column names must differ.
 
-    A table within the broadcast threshold is broadcast. Spark cannot estimate the size of a join's
-    result, so `no_larger_than` may name a frame that bounds it. A larger table is joined under a
-    salt, which cuts every key into `SALTS` parts; adaptive execution splits what is still skewed.
+    A table that is small by Spark's estimate, or else when measured, is broadcast. A larger one is
+    joined under a salt, which cuts every key into `SALTS` parts; adaptive execution splits those
+    that are still skewed.
     """
-    if fits_broadcast(table if no_larger_than is None else no_larger_than):
+    table = _relevant_part(table, rows, key)
+    if is_small(table):
         return _join(rows, F.broadcast(table), [key], how, when)
-    return _salted_join(rows, table, [key], how, when)
+    return _join(*_salted(rows, table), [key, "_salt"], how, when)
 
 
 def fan_out(rows: DataFrame, table: DataFrame, key: str, when: Column | None = None) -> DataFrame:
@@ -66,13 +57,33 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, when: Column | None = N
     Up to `COPIES_IN_PLACE` copies are made where the row is. The table rows of a key that has more
     are counted and cut into parts, and each part makes its copies in a task of its own.
     """
-    sizes = table.where(table[key].isNotNull()).groupBy(key).count()
-    size = F.col("count")
+
+    def in_place(table: DataFrame) -> DataFrame:
+        return lookup(rows, table, key, when=when).select(rows.columns)
+
+    relevant = _relevant_part(table, rows, key)
+    sizes, size = relevant.dropna(subset=[key]).groupBy(key).count(), F.col("count")
     parts = F.least(F.ceil(size / COPIES_PER_PIECE), F.lit(_most_parts(rows))).alias("_parts")
     crowds = _heaviest(sizes.where(size > COPIES_IN_PLACE), size, [F.col(key), parts])
     if crowds is None:
-        return lookup(rows, table, key, when=when).select(rows.columns)
+        return in_place(table)
+    if not is_small(relevant):
+        return _copy_in_parts(rows, relevant, key, when, crowds, pinned=False)
+    # Where the other keys can be broadcast, a second scan is cheaper than shuffling every row.
+    busy = F.col(key).isin([crowd[key] for crowd in crowds.collect()])
+    spread = _copy_in_parts(rows.where(busy), relevant.where(busy), key, when, crowds, pinned=True)
+    return in_place(table.where(~busy)).unionByName(spread)
+
 
+def _copy_in_parts(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    when: Column | None,
+    crowds: DataFrame,
+    *,
+    pinned: bool,
+) -> DataFrame:
     def with_parts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(crowds), key, "left").fillna({"_parts": 1})
 
@@ -80,10 +91,23 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, when: Column | None = N
     part = F.pmod(F.xxhash64(*table.columns, "_piece"), "_parts")
     pieces = with_parts(_in_pieces(counted, "_copies")).withColumn("_part", part)
     visits = with_parts(rows).withColumn("_part", _each_below(F.col("_parts")))
-    joined = _salted_join(visits, pieces.hint("merge"), [key, "_part"], "inner", when)
+    on = [key, "_part", "_salt"]
+    visits, pieces = _salted(visits, pieces)
+    if pinned:
+        # The pieces are small until they are expanded, and would be merged without a fixed count.
+        partitions = shuffle_partitions(rows)
+        visits, pieces = visits.repartition(partitions, *on), pieces.repartition(partitions, *on)
+    joined = _join(visits, pieces.hint("merge"), on, "inner", when)
     return _expand(joined, "_copies").select(rows.columns)
 
 
+def _relevant_part(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Where the rows are the smaller side, as a micro-batch is, keep only the keys they name."""
+    if fits_broadcast(table) or 2 * estimated_bytes(rows) > estimated_bytes(table):
+        return table
+    return _join(table, rows.select(rows[key]).distinct(), [key], "semi", None)
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, when: Column | None
 ) -> DataFrame:
@@ -95,13 +119,11 @@ def _join(
     return joined.drop(*aliases.values())
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, when: Column | None
-) -> DataFrame:
+def _salted(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `_salt`, and the table once for every salt."""
     # A row's partition, unlike a random number, is the same when a lost task is run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copied = table.withColumn("_salt", _each_below(F.lit(SALTS)))
-    return _join(salted, copied, [*keys, "_salt"], how, when).drop("_salt")
+    return salted, table.withColumn("_salt", _each_below(F.lit(SALTS)))
 
 
 def join_unique(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

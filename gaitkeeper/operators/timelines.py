@@ -17,6 +17,8 @@ from gaitkeeper.sources.scratch import materialize
 
 SLICE_MS = 2**20
 FEW_ROWS_PER_KEY = 128
+# Any further, lighter keys are joined to their periods like the rest, with the same result.
+MAX_MERGED_KEYS = 1_000
 
 Combine = Callable[[str], Column]
 
@@ -83,15 +85,16 @@ def as_of(rows: DataFrame, marks: DataFrame, key: str, time: str, combine: Combi
     keys with many are set aside and merged along time, so the work never grows as rows times marks.
     """
     values = [name for name in marks.columns if name not in (key, time)]
-    crowded = marks.groupBy(key).count().where(F.col("count") > FEW_ROWS_PER_KEY).select(key)
-    if crowded.isEmpty():
+    sizes = marks.groupBy(key).count().where(F.col("count") > FEW_ROWS_PER_KEY)
+    crowded = [row[key] for row in sizes.orderBy(F.desc("count")).take(MAX_MERGED_KEYS)]
+    if not crowded:
         return _join_periods(rows, marks, key, time, values, combine)
 
-    crowded = materialize(crowded)
-    busy_rows, busy_marks = (lookup(side, crowded, key, "semi") for side in (rows, marks))
-    calm_rows, calm_marks = (lookup(side, crowded, key, "anti") for side in (rows, marks))
-    merged = _merge_marks(materialize(busy_rows), busy_marks, key, time, values, combine)
-    return _join_periods(calm_rows, calm_marks, key, time, values, combine).unionByName(merged)
+    busy = F.col(key).isin(crowded)
+    calm = F.col(key).isNull() | ~busy
+    how = (key, time, values, combine)
+    merged = _merge_marks(materialize(rows.where(busy)), marks.where(busy), *how)
+    return _join_periods(rows.where(calm), marks.where(calm), *how).unionByName(merged)
 
 
 def _combined(values: Sequence[str], combine: Combine) -> list[Column]:

@@ -50,14 +50,27 @@ def test_lookup_equals_the_plain_join(either_spark, how):
     assert bag(joins.lookup(rows, table, "key", how, when=in_time)) == bag(plain)
 
 
-def test_lookup_broadcasts_only_within_the_threshold(spark):
-    rows = skewed(spark, 10)
-    small, large = spark.range(10).toDF("key"), spark.range(10**9).toDF("key")
-    assert "BroadcastHashJoin" in executed_plan(joins.lookup(rows, small, "key", "semi"))
-    plan = joins.lookup(rows, large, "key", "semi")._jdf.queryExecution().executedPlan().toString()
+def test_lookup_broadcasts_only_what_is_estimated_or_measured_to_be_small(spark):
+    def is_broadcast(rows, table):
+        joined = joins.lookup(rows, table, "key", "left")
+        return "_salt" not in joined._jdf.queryExecution().executedPlan().toString()
+
+    feed, large = skewed(spark, 10**9), spark.range(10**7).toDF("key")
+    assert is_broadcast(feed, spark.range(10).toDF("key"))
+    assert is_broadcast(feed, large.where("key % 1000 = 0"))
+    assert not is_broadcast(feed, large)
+    plan = joins.lookup(feed, large, "key")._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("how", KINDS)
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, how):
+    batch, large = frame(spark, "key bigint", [(1,), (1,), (-1,), (None,)]), spark.range(10**7)
+    joined = joins.lookup(batch, large.toDF("key"), "key", how)
+    assert bag(joined) == bag(batch.join(spark.range(2).toDF("key"), "key", how))
+    assert "SortMergeJoin" not in executed_plan(joined)
+
+
 def test_lookup_does_not_take_the_login_name_for_a_missing_user_column(spark):
     with pytest.raises(AnalysisException):
         joins.lookup(spark.range(1), frame(spark, "user string", []), "user")
@@ -80,13 +93,18 @@ def test_fan_out_equals_the_plain_join(either_spark, monkeypatch, in_place):
 
 
 def test_fan_out_spreads_the_copies_of_one_row_and_reads_it_once(wide_spark, tmp_path):
-    wide_spark.range(2).toDF("key").write.json(f"{tmp_path}/rows")
+    wide_spark.range(-50_000, 2).toDF("key").write.json(f"{tmp_path}/rows")
     rows = wide_spark.read.json(f"{tmp_path}/rows")
     copies = joins.fan_out(rows, skewed(wide_spark, 90_000).select("key"), "key")
     assert bag(copies.groupBy("key").count()) == bag([(0, 30_000), (1, 1)])
     assert largest_share(copies) < 0.15 and executed_plan(copies).count("FileScan json") == 1
 
 
+def test_adaptive_execution_does_not_merge_the_parts_of_a_fan_out_again(spark):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("if(id < 100, 0, id) AS key")
+    assert largest_share(joins.fan_out(rows, skewed(spark, 90_000).select("key"), "key")) < 0.35
+
+
 @pytest.mark.parametrize(("how", "hot"), [*((how, 0) for how in KINDS), ("left", None)])
 def test_join_unique_spreads_a_hot_key(wide_spark, monkeypatch, how, hot):
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 1_000)
