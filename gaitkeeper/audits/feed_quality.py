@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import CONSENT, Feed, Sensor
+from gaitkeeper.functions.instants import PLAUSIBLE_TIMES
 from gaitkeeper.functions.json_shapes import count_members
 from gaitkeeper.operators.frames import project
 from gaitkeeper.operators.joins import plan_tiles
 
-# Epoch milliseconds from September 2001 to May 2033.
-PLAUSIBLE_TIMES = (1_000_000_000_000, 2_000_000_000_000)
 PLAUSIBLE_BIRTHDAYS = (date(1900, 1, 1), date(2024, 12, 31))
 
 

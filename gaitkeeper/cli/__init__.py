@@ -9,6 +9,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from gaitkeeper.audits.checks import CheckFailed
 from gaitkeeper.cli import builds, checks, intake, queries, reports, streams, upkeep
 from gaitkeeper.cli.arguments import assignment
@@ -22,9 +24,11 @@ from gaitkeeper.sources.tables import SchemaConflict, TableNotReady
 logger = logging.getLogger("gaitkeeper")
 
 _REFUSALS = (
+    AnalysisException,
     CheckFailed,
     DeliveryOutOfOrder,
     FileExistsError,
+    FileNotFoundError,
     LinesUnaccountedFor,
     SchemaConflict,
     TableNotReady,

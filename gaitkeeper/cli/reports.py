@@ -21,6 +21,7 @@ from gaitkeeper.cli.arguments import (
     read_source,
 )
 from gaitkeeper.feeds import DEVICE, REQUESTS, TRAINING_COLUMNS, Landing
+from gaitkeeper.functions.instants import PLAUSIBLE_TIMES
 from gaitkeeper.learning.faults import rank_faulty
 from gaitkeeper.operators import alignment, serials, steps
 from gaitkeeper.operators.frames import per_sensor, project
@@ -43,7 +44,7 @@ def register(commands: Any) -> None:
     add("customer-dates", _customer_dates, birthdays=feed_quality.PLAUSIBLE_BIRTHDAYS)
     add("unmatched-senders", _unmatched_senders)
     add("repeated-readings", _repeated_readings)
-    add("clock-faults", _clock_faults, plausible=feed_quality.PLAUSIBLE_TIMES)
+    add("clock-faults", _clock_faults, plausible=PLAUSIBLE_TIMES)
     add("heavy-keys", sketches.heavy_join_keys, share=sketches.HEAVY_SHARE)
     add("quantiles", _quantiles)
     add("faulty-sensors", _faulty_sensors)

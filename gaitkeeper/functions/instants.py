@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 DAY_MS = 86_400_000
 EARLIEST = -(2**63)
 LATEST = 2**63 - 1
+# From September 2001 to May 2033.
+PLAUSIBLE_TIMES = (1_000_000_000_000, 2_000_000_000_000)
 
 
 def bucket(instant: Column, width_ms: int) -> Column:

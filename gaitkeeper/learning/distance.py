@@ -20,6 +20,7 @@ from gaitkeeper.feeds import PHONE
 from gaitkeeper.learning.examples import Trained, training_grid, usable_examples
 from gaitkeeper.learning.formulas import Model, formula_model, number
 from gaitkeeper.operators.steps import REST_DISTANCE
+from gaitkeeper.sources.files import require_unused
 from gaitkeeper.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
@@ -36,6 +37,7 @@ def train_distance_model(training: DataFrame, model_path: str) -> Trained:
 
     Returns the usable training rows with their prediction, and the held-out `rmse`.
     """
+    require_unused(training.sparkSession, model_path)
     examples = usable_examples(training)
     distance = F.col("distancefromobject").cast("double")
     with cached(training_grid(examples, distance, prior=REST_DISTANCE)) as grid:

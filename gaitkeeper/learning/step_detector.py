@@ -18,6 +18,7 @@ from gaitkeeper.learning.examples import (
 )
 from gaitkeeper.learning.formulas import Model, fit_classifier
 from gaitkeeper.operators.steps import STEP_DISTANCE
+from gaitkeeper.sources.files import require_unused
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +39,7 @@ def train_step_detector(
     Returns the usable training rows with their `score`, and the held-out AUC, precision and
     recall. `model_path` must be new.
     """
+    require_unused(training.sparkSession, model_path)
     examples = usable_examples(training).select(
         *training.columns, (F.col("distancefromobject") < step_distance).alias("label"), "held_out"
     )

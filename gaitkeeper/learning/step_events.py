@@ -22,6 +22,7 @@ from gaitkeeper.operators.frames import union_all
 from gaitkeeper.operators.gates import admit_once
 from gaitkeeper.operators.steps import FAULT_CODES, STEP_DISTANCE
 from gaitkeeper.operators.timelines import running, with_neighbours
+from gaitkeeper.sources.files import require_unused
 from gaitkeeper.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -41,6 +42,7 @@ def train_step_events(
     during the event, null if it was not recording. The quality is measured on held-out days, per
     reading and, as `event_precision` and `event_recall`, per step.
     """
+    require_unused(landing.phones.sparkSession, model_path)
     distance = F.col("distancefromobject")
     labels = (
         same_owner_pairs(landing)

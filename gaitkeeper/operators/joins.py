@@ -7,7 +7,8 @@ Each returns what the plain join would. They differ in what they expect of the r
 - `join_unique`: a table of any size with one row per key;
 - `tiled_join`: another large table, many to many.
 
-The first two read a large left side only once, since it may be raw JSON that is costly to parse.
+The last two find hot keys in a sample of the left side. The first two need no such extra pass,
+since their left side may be raw JSON that is costly to parse.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from gaitkeeper.operators.sizes import estimated_bytes, fits_broadcast, is_small
 
+# The customers are about 1% of the readings, so their copies add about a seventh to a shuffle.
 SALTS = 16
 COPIES_IN_PLACE = 4_096
 COPIES_PER_PIECE = 256
 
+# A key is hot beyond either size of a tile, at which the sample holds ten or more of its rows.
 PROBE_RATE = 0.01
 ROWS_PER_TILE = 100_000
 PAIRS_PER_TILE = 1_000_000
@@ -48,7 +51,7 @@ def lookup(
     table = _relevant_part(table, rows, key)
     if is_small(table):
         return _join(rows, F.broadcast(table), [key], how, when)
-    return _join(*_salted(rows, table), [key, "_salt"], how, when)
+    return _join(*_salted(rows, table), [key, "_salt"], how, when).drop("_salt")
 
 
 def fan_out(rows: DataFrame, table: DataFrame, key: str, when: Column | None = None) -> DataFrame:
@@ -84,6 +87,8 @@ def _copy_in_parts(
     *,
     pinned: bool,
 ) -> DataFrame:
+    """A salted `fan_out` in which each row visits every part that `crowds` gives its key."""
+
     def with_parts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(crowds), key, "left").fillna({"_parts": 1})
 

@@ -6,12 +6,14 @@ import functools
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 STAGED = "_staged"
+_SPARE = ".next"
 
 
 @functools.cache
@@ -36,6 +38,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Fail if something is at the path, before any work is spent on what should go there."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def children(spark: SparkSession, folder: str) -> Iterator[str]:
     """Names of the entries directly in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -47,50 +61,45 @@ def children(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new path, which must be free."""
+    require_unused(spark, target)
     system, location = _locate(spark, target)
-    if system.exists(location):
-        raise FileExistsError(target)
     system.mkdirs(location.getParent())
     if not system.rename(_hadoop_class(spark._jvm, "Path")(source), location):
         raise OSError(f"cannot move {source} to {target}")
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Store a small JSON document so that a reader finds the old or the new one, whole."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(".next")
-    stream = system.create(draft, True)
-    try:
-        stream.write(json.dumps(record).encode())
-    finally:
-        stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        rename = _hadoop_class(spark._jvm, "Options$Rename")
-        options = spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = _hadoop_class(spark._jvm, "FileContext")
-        context.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+    """Store a small JSON document so that a reader finds the old or the new one, whole.
+
+    Object stores cannot rename in one step. So a spare copy is written first, which stands in
+    whenever the document itself is missing or torn, and is left alone for as long as it does.
+    """
+    is_whole = _read_document(spark, path) is not None
+    for target in (path + _SPARE, path) if is_whole else (path,):
+        system, location = _locate(spark, target)
+        with closing(system.create(location, True)) as stream:
+            stream.write(json.dumps(record).encode())
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The document that `write_record` stored, or None."""
-    system, location = _locate(spark, path)
+    record = _read_document(spark, path)
+    return _read_document(spark, path + _SPARE) if record is None else record
 
-    def load(file: Any) -> dict[str, Any]:
-        stream = system.open(file)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
-    if system.exists(location):
-        return load(location)
-    # Some file systems rename over a file in two steps, and a stop between them leaves the draft.
-    draft = location.suffix(".next")
+def _read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
     try:
-        return load(draft) if system.exists(draft) else None
+        with closing(system.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return None
+        raise
 
 
 @contextmanager

@@ -27,6 +27,9 @@ def declare_landing(lakehouse: Lakehouse, feed: Feed, folder: str) -> DataFrame:
     Spark SQL client can query the view without this package.
     """
     spark = lakehouse.spark
+    if not files.exists(spark, folder):
+        # Spark would serve it as an empty table, and the next build would empty every zone.
+        raise FileNotFoundError(f"there is no folder {folder} for the {feed.name} feed")
     raw = identifier(lakehouse.database, f"{feed.landing}_raw")
     view = identifier(lakehouse.database, feed.landing)
     typed = json_lines.typed_rows_sql(f"SELECT value AS line FROM {raw}", feed.columns)

@@ -161,6 +161,7 @@ class Table:
             if self.spark.catalog.tableExists(self.name):
                 raise FileExistsError(f"{self.name} exists, but not at {self.location}")
             note = self._write_note(self._note_for(schema))
+            files.make_folder(self.spark, self.data_path)
         if not note.finished:
             raise TableNotReady(f"the job that writes {self.name} has not finished")
         if self.partition_by and self.partition_by != note.partition_by:

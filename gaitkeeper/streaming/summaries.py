@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaitkeeper.feeds import DEVICE, PHONE
-from gaitkeeper.functions.instants import DAY_MS, bucket, shifted
+from gaitkeeper.functions.instants import DAY_MS, PLAUSIBLE_TIMES, bucket, shifted
 from gaitkeeper.operators import sessions
 from gaitkeeper.operators.gates import admit_once
 from gaitkeeper.operators.joins import lookup
@@ -26,6 +26,12 @@ EMAIL_BUCKETS = 16
 PARTITION_MS = 28 * DAY_MS
 
 
+def _period(instant: Column) -> Column:
+    """The partition of an instant. Wrong clocks share the first and the last, to keep them few."""
+    earliest, latest = map(F.lit, PLAUSIBLE_TIMES)
+    return bucket(F.least(F.greatest(instant, earliest), latest), PARTITION_MS)
+
+
 def track_consent(
     lakehouse: Lakehouse, customers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -58,8 +64,7 @@ def track_motion(
 ) -> StreamingQuery:
     """Keep `motion_windows` current for consented readings; a late one joins its own window."""
     schema = sessions.motion_windows(phones, window_ms).schema
-    part = bucket(F.col("window_start"), PARTITION_MS)
-    table = lakehouse.merged_table(MOTION_WINDOWS, schema, part)
+    table = lakehouse.merged_table(MOTION_WINDOWS, schema, _period(F.col("window_start")))
 
     def handle(batch: DataFrame, number: int) -> None:
         with cached(sessions.motion_windows(admit_once(batch, customers, PHONE), window_ms)) as new:
@@ -86,7 +91,7 @@ def track_sessions(
     """
     first, last = F.col("session_start"), F.col("session_end")
     schema = sessions.device_sessions(devices, gap_ms).schema
-    table = lakehouse.merged_table(DEVICE_SESSIONS, schema, bucket(last, PARTITION_MS))
+    table = lakehouse.merged_table(DEVICE_SESSIONS, schema, _period(last))
 
     def merge(new: DataFrame, number: int) -> None:
         reach = new.groupBy(DEVICE.sender).agg(
@@ -101,7 +106,7 @@ def track_sessions(
             merged = sessions.merge_sessions(in_reach(stored, "semi").unionByName(new), gap_ms)
             return in_reach(stored, "anti").unionByName(merged)
 
-        earliest_part = reach.agg(bucket(F.min("from"), PARTITION_MS)).first()[0]
+        earliest_part = reach.agg(_period(F.min("from"))).first()[0]
         recent = table.read().where(F.col(PART) >= earliest_part).drop(PART)
         table.merge(number, table.parts_of(in_reach(recent, "semi").unionByName(new)), change)
 

@@ -97,6 +97,21 @@ def test_declared_feeds_and_tables_are_found_by_a_later_session(spark, run, raw,
     assert run("sql", rule, *inputs, f"--output={TRAINING}") == 1
 
 
+def test_a_mistyped_folder_is_refused_and_not_taken_for_an_empty_feed(run, raw, tmp_path, caplog):
+    mistyped = [raw[CUSTOMER], raw[DEVICE], f"--accelerometer={tmp_path}/nowhere"]
+    assert run("declare", *mistyped) == run("build", *mistyped) == 1
+    assert caplog.text.count("nowhere") == 2
+
+
+def test_models_are_trained_once_and_then_score_a_stream(run, raw, lakehouse, tmp_path):
+    assert run("build", *raw.values()) == 0
+    for command, sources in [("steps", []), ("distance", []), ("step-events", raw.values())]:
+        words = [f"train-{command}", f"{tmp_path}/{command}", *sources]
+        assert (run(*words), run(*words)) == (0, 1)
+    assert run("stream-steps", f"{tmp_path}/steps", raw[PHONE], raw[CUSTOMER]) == 0
+    assert lakehouse.read("accelerometer_scored").count() == 4
+
+
 def test_raw_folders_are_screened_and_described(run, raw, lakehouse, tmp_path):
     # A made-up second delivery, with one line cut off.
     later = tmp_path / "raw/step_trainer/later"

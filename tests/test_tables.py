@@ -199,3 +199,14 @@ def test_a_record_survives_a_stop_in_the_middle_of_its_swap(spark, tmp_path):
     assert files.read_record(spark, path) == {"n": 1}
     files.write_record(spark, path, {"n": 2})
     assert files.read_record(spark, path) == {"n": 2}
+
+
+@pytest.mark.parametrize("torn", ["", '{"n": ', '{"n": 7}' + " " * 2_000], ids=len)
+def test_a_torn_record_is_read_from_its_spare_copy(spark, tmp_path, torn):
+    path = str(tmp_path / "record")
+    for n in (1, 2):
+        files.write_record(spark, path, {"n": n})
+    (tmp_path / "record").write_text(torn)
+    assert files.read_record(spark, path) == {"n": 2}
+    files.write_record(spark, path, {"n": 3})
+    assert files.read_record(spark, path) == {"n": 3}
