@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import Landing, Sensor
 from gaitkeeper.functions.quoting import identifier
+from gaitkeeper.session import side_by_side
 
 
 def project(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -52,8 +53,9 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def per_sensor(landing: Landing, report: Callable[[DataFrame, Sensor], DataFrame]) -> DataFrame:
     """One report on the phone readings and one on the device readings, under a column `feed`."""
-    sensors = landing.sensors().items()
-    return stack("feed", {sensor.name: report(readings, sensor) for sensor, readings in sensors})
+    sensors, spark = landing.sensors(), landing.phones.sparkSession
+    reports = side_by_side(spark, lambda sensor: report(sensors[sensor], sensor), list(sensors))
+    return stack("feed", {sensor.name: rows for sensor, rows in zip(sensors, reports)})
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -22,7 +22,7 @@ from gaitkeeper.operators.sizes import estimated_bytes, fits_broadcast, is_small
 
 # The customers are about 1% of the readings, so their copies add about a seventh to a shuffle.
 SALTS = 16
-COPIES_IN_PLACE = 4_096
+COPIES_IN_PLACE = 1_024
 COPIES_PER_PIECE = 256
 
 # A key is hot beyond either size of a tile, at which the sample holds ten or more of its rows.

@@ -85,8 +85,7 @@ def join_device_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_membership_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device readings of curated customers, never multiplied by a reused serial."""
     landing = read_landing(spark, data_dir)
-    curated = Outline(landing).curated_customers
-    return gates.admit_once(landing.devices, curated, DEVICE, cutoff=False)
+    return gates.admit_once(landing.devices, Outline(landing).curated_keys, DEVICE, cutoff=False)
 
 
 def device_consent_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

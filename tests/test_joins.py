@@ -23,7 +23,9 @@ def skewed(spark, rows, hot=0):
 
 
 def largest_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    # Hashing every column keeps them all in the shuffle, whose bytes are what Spark judges skew by.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    sizes = [task[1] for task in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -81,6 +83,20 @@ def test_lookup_spreads_a_hot_key(wide_spark):
     assert largest_share(joined) < 0.12
 
 
+@pytest.mark.parametrize("join", [joins.lookup, joins.fan_out], ids=lambda join: join.__name__)
+def test_adaptive_execution_splits_a_hot_key_beyond_its_salts(spark, monkeypatch, join):
+    monkeypatch.setattr(joins, "SALTS", 2)
+    monkeypatch.setattr(joins, "COPIES_IN_PLACE", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    table = session.range(-5, 300_000).selectExpr("if(id < 0, 1, id) AS key")
+    assert largest_share(join(skewed(session, 300_000), table, "key")) < 0.05
+
+
 @pytest.mark.parametrize("in_place", [1, 100])
 def test_fan_out_equals_the_plain_join(either_spark, monkeypatch, in_place):
     monkeypatch.setattr(joins, "COPIES_IN_PLACE", in_place)
