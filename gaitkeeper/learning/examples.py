@@ -17,6 +17,8 @@ SCORE_BINS = 10_000
 # Finer than the sensor's noise, and as wide as the features can tell values apart.
 GRID_STEP_G = 0.02
 GRID_LIMIT_G = 3.0
+# Weights need not be exact, and a sketch this rough takes only a few words per cell.
+WEIGHT_ERROR = 0.15
 
 
 class Trained(NamedTuple):
@@ -40,24 +42,34 @@ def usable_examples(training: DataFrame) -> DataFrame:
 def training_grid(examples: DataFrame, target: Column, prior: float) -> DataFrame:
     """Condense the rows that train to a grid of x, y and z, with each cell's mean `target`.
 
-    A cell's `weight` counts its distinct pairs of readings: the copies that a reused serial makes
-    are no further evidence. The grid's size is bounded, so fitting costs the same for any amount
-    of data. One pseudo-count of a phone at rest, with the `prior`, gives an empty table a model.
+    A cell's `weight` estimates its distinct pairs of readings: the copies that a reused serial
+    makes are no further evidence. The grid's size is bounded and each task fills its own, so the
+    rows are never shuffled, and fitting costs the same for any amount of data. One pseudo-count of
+    a phone at rest, with the `prior`, gives an empty table a model. `target` is never negative.
     """
-    seen = examples.where(~F.col("held_out")).distinct()
+    seen = examples.where(~F.col("held_out")).select(
+        *PHONE.channels,
+        target.cast("double").alias("target"),
+        F.xxhash64(*examples.columns).alias("pair"),
+    )
     resting = examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit(0.0), F.lit(0.0), F.lit(-1.0), F.lit(float(prior))
+        F.lit(0.0), F.lit(0.0), F.lit(-1.0), F.lit(float(prior)), "id"
     )
 
     def snapped(axis: str) -> Column:
         bounded = F.greatest(F.least(axis, F.lit(GRID_LIMIT_G)), F.lit(-GRID_LIMIT_G))
         return (F.rint(bounded / GRID_STEP_G) * GRID_STEP_G).alias(axis)
 
+    # Counting within narrow bands of the target keeps copies from pulling their cell's mean.
+    band = F.floor(F.sqrt("target")).alias("band")
+    pairs = F.approx_count_distinct("pair", WEIGHT_ERROR).alias("weight")
+    mean = F.sum(F.col("target") * F.col("weight")) / F.sum("weight")
     return (
-        seen.select(*PHONE.channels, target.cast("double").alias("target"))
-        .union(resting)
-        .groupBy(*map(snapped, PHONE.channels))
-        .agg(F.avg("target").alias("target"), F.count("*").alias("weight"))
+        seen.union(resting)
+        .groupBy(*map(snapped, PHONE.channels), band)
+        .agg(F.avg("target").alias("target"), pairs)
+        .groupBy(*PHONE.channels)
+        .agg(mean.alias("target"), F.sum("weight").alias("weight"))
     )
 
 

@@ -15,6 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaitkeeper.sources.scratch import cached
+
 Model = SQLTransformer
 
 
@@ -35,7 +37,9 @@ def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Model:
     """
     vector = array_to_vector(F.array(*(F.expr(feature).cast("double") for feature in features)))
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
-    fitted = regression.fit(examples.select(vector.alias("features"), "label", "weight"))
+    # A fit runs its input's plan three times, shuffles included.
+    with cached(examples):
+        fitted = regression.fit(examples.select(vector.alias("features"), "label", "weight"))
     terms = [f"{number(weight)} * ({term})" for weight, term in zip(fitted.coefficients, features)]
     log_odds = " + ".join([number(fitted.intercept), *terms])
     return formula_model("score", f"1 / (1 + exp(-({log_odds})))")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import CONSENT, DEVICE, PHONE, TRAINING_COLUMNS, Landing, Sensor
@@ -119,7 +119,7 @@ def nearest_pairs(landing: Landing, tolerance_ms: int = NEAREST_TOLERANCE_MS) ->
     devices = devices.groupBy(*_CELL, "since", *DEVICE.columns).agg(F.count("*").alias("copies"))
     offset = F.col(PHONE.time) - F.col(DEVICE.time)
     nearest = (
-        _close_pairs(devices, phones, tolerance_ms)
+        _nearest_candidates(devices, phones, tolerance_ms)
         .groupBy(*DEVICE.columns, "copies")
         .agg(F.min(F.struct(F.abs(offset), offset.alias("offset_ms"), "motion")).alias("best"))
     )
@@ -209,3 +209,23 @@ def _close_pairs(devices: DataFrame, phones: DataFrame, tolerance_ms: int) -> Da
         .where(F.abs(device_time - phone_time) <= tolerance_ms)
         .where(F.least(device_time, phone_time) >= F.greatest("since", "device_since"))
     )
+
+
+def _nearest_candidates(devices: DataFrame, phones: DataFrame, tolerance_ms: int) -> DataFrame:
+    """The close pairs, less those in which the phone reading has a nearer, eligible neighbour.
+
+    At a hub that reports every millisecond, this leaves a few candidates in place of hundreds.
+    """
+    device_time, phone_time = F.col(DEVICE.time), F.col(PHONE.time)
+    timeline = Window.partitionBy(*_CELL).orderBy(PHONE.time, "since")
+    neighbours = {
+        "next": F.lead(phone_time).over(timeline),
+        "previous": F.lag(phone_time).over(timeline),
+        "previous_since": F.lag("since").over(timeline),
+    }
+    following, previous, previous_since = map(F.col, neighbours)
+    screened = ((phone_time < following) & (following <= device_time)) | (
+        (previous < phone_time) & device_time.between(previous_since, previous)
+    )
+    pairs = _close_pairs(devices, phones.withColumns(neighbours), tolerance_ms)
+    return pairs.where(~screened.eqNullSafe(True))

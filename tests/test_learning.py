@@ -9,8 +9,9 @@ import pytest
 from gaitkeeper.feeds import DEVICE, PHONE
 from gaitkeeper.functions.instants import DAY_MS
 from gaitkeeper.learning import clusters, distance, faults, step_detector, step_events
-from gaitkeeper.learning.examples import detection_quality
+from gaitkeeper.learning.examples import detection_quality, training_grid, usable_examples
 from gaitkeeper.learning.formulas import Model
+from gaitkeeper.operators.joins import repeat_rows
 from tests.support import bag, customer, frame, landing_of
 
 TRAINING = (
@@ -72,6 +73,19 @@ def test_the_distance_model_never_sees_held_out_days(spark, tmp_path):
     assert first[0] == pytest.approx(90, abs=10) and math.isfinite(first[1])
 
 
+def test_copies_of_a_training_row_are_no_further_evidence(spark):
+    examples = usable_examples(training_table(spark))
+    copies = examples.where(f"sensorreadingtime = {DAY_MS}").selectExpr("*", "9999 AS copies")
+    plain, copied = (
+        training_grid(rows, rows.distancefromobject, prior=0).selectExpr(
+            "sum(weight)", "sum(weight * target) / sum(weight)"
+        )
+        for rows in (examples, examples.union(repeat_rows(copies, "copies")))
+    )
+    assert copied.first() == pytest.approx(plain.first(), abs=0.1)
+    assert plain.first()[0] == pytest.approx(481, rel=0.02)
+
+
 def test_one_stray_reading_does_not_decide_its_part_of_the_distance_model(spark, tmp_path):
     stray = frame(spark, TRAINING, [(DAY_MS, "A", 1023, 1.2, 0.0, -1.0)])
     trained = distance.train_distance_model(training_table(spark).union(stray), f"{tmp_path}/m")

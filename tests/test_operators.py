@@ -47,7 +47,7 @@ def test_readings_are_not_copied_for_every_link_of_a_busy_key(spark):
     assert ownership.route(phones, PHONE).count() == ownership.route(devices, DEVICE).count() == 1
 
 
-@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("seed", range(4))
 def test_nearest_readings_and_offsets_equal_brute_force(spark, seed):
     draw, tolerance = random.Random(seed), 4
     links = [(draw.choice("abcd"), draw.choice("ABCD"), draw.randint(-20, 20)) for _ in range(9)]
@@ -78,6 +78,12 @@ def test_nearest_readings_and_offsets_equal_brute_force(spark, seed):
     assert bag(alignment.clock_offsets(landing, tolerance)) == bag(offsets)
 
 
+def test_a_nearer_reading_whose_consent_came_too_late_hides_no_other(spark):
+    records = [customer("new", "A", 105), customer("old", "A", 0)]
+    landing = landing_of(spark, records, [("new", 110, 1.0), ("old", 120, 2.0)], [(100, "A", 7)])
+    assert alignment.nearest_pairs(landing).select("x", "offset_ms").collect() == [(2.0, 20)]
+
+
 def test_steps_follow_their_parameters_across_slices(spark):
     readings = [(SLICE_MS - 5, "A", 100), (SLICE_MS + 5, "A", 99), (SLICE_MS + 6, "A", -1)]
     devices = frame(spark, DEVICE, readings)
