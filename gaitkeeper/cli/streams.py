@@ -51,10 +51,13 @@ def register(commands: Any) -> None:
     steps.add_argument("model", help="folder of the saved step detector")
 
 
+def _is_json(args: Namespace, feed: Feed) -> bool:
+    return not getattr(args, feed.name).startswith("parquet:")
+
+
 def _watch(lakehouse: Lakehouse, args: Namespace, feed: Feed) -> DataFrame:
-    source = getattr(args, feed.name)
-    watch = watch_parquet if source.startswith("parquet:") else watch_json
-    return watch(lakehouse.spark, source.removeprefix("parquet:"), feed)
+    watch = watch_json if _is_json(args, feed) else watch_parquet
+    return watch(lakehouse.spark, getattr(args, feed.name).removeprefix("parquet:"), feed)
 
 
 def _ingest(lakehouse: Lakehouse, args: Namespace) -> StreamingQuery:
@@ -79,7 +82,10 @@ def _align(lakehouse: Lakehouse, args: Namespace) -> StreamingQuery:
     """Grow the training table from both live feeds, gated on the two stored customer tables."""
     devices, phones = _watch(lakehouse, args, DEVICE), _watch(lakehouse, args, PHONE)
     trusted, curated = lakehouse.read(CUSTOMER_TRUSTED), lakehouse.read(CUSTOMER_CURATED)
-    return gates.align_feeds(lakehouse, devices, phones, trusted, curated, args.every)
+    parses = _is_json(args, DEVICE) or _is_json(args, PHONE)
+    return gates.align_feeds(
+        lakehouse, devices, phones, trusted, curated, args.every, cache_batches=parses
+    )
 
 
 def _consent(lakehouse: Lakehouse, args: Namespace) -> StreamingQuery:

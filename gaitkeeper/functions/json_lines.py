@@ -56,12 +56,13 @@ def members_of(text: str) -> str:
 
     It is null unless the text is exactly one object.
     """
-    # Inside an array, the parser reaches the closing null only after exactly one whole value.
+    # Inside an array, the parser reaches the end marker only after exactly one whole value.
     items = (
-        f"from_json(concat('[', {text}, ',null]'), 'array<map<string, string>>', "
+        f"""from_json(concat('[', {text}, ',{{"end of line":0}}]'), """
+        "'array<map<string, string>>', "
         "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
     )
-    alone = "size(items) = 2 AND items[1] IS NULL"
+    alone = "size(items) = 2 AND endswith(get(map_keys(items[1]), 0), 'end of line')"
     return _let("items", items, f"if({alone}, map_entries(items[0]), NULL)")
 
 

@@ -19,9 +19,11 @@ from gaitkeeper.learning.examples import (
 from gaitkeeper.learning.formulas import Model, fit_classifier
 from gaitkeeper.operators.steps import STEP_DISTANCE
 from gaitkeeper.sources.files import require_unused
+from gaitkeeper.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
+CELLS_PER_FEATURE = 20
 # Each axis is squashed, so that spikes cannot steer the fit. Its size and its square let a swing
 # count whichever way the phone is held.
 _FEATURES = [
@@ -43,10 +45,9 @@ def train_step_detector(
     examples = usable_examples(training).select(
         *training.columns, (F.col("distancefromobject") < step_distance).alias("label"), "held_out"
     )
-    outcomes = training_grid(examples, F.col("label"), prior=0.5).selectExpr(
-        "x", "y", "z", "stack(2, 1D, weight * target, 0D, weight * (1 - target)) AS (label, weight)"
-    )
-    model = fit_classifier(outcomes, _FEATURES)
+    with cached(training_grid(examples, F.col("label"), prior=0.5)) as grid:
+        outcomes = "stack(2, 1D, weight * target, 0D, weight * (1 - target)) AS (label, weight)"
+        model = fit_classifier(grid.selectExpr(*PHONE.channels, outcomes), _features_for(grid))
     model.save(model_path)
     scored = model.transform(examples)
     quality = detection_quality(scored.where("held_out"))
@@ -54,6 +55,17 @@ def train_step_detector(
     return Trained(scored, quality)
 
 
+def _features_for(grid: DataFrame) -> list[str]:
+    """All features or, where so few distinct readings would overfit them, the most telling axis."""
+    enough = CELLS_PER_FEATURE * len(_FEATURES)
+    cells = grid.limit(enough).toPandas()
+    if len(cells) == enough:
+        return _FEATURES
+    ranks = cells[list(PHONE.channels)].rank()
+    covariances = (ranks - ranks.mean()).mul(cells["target"], axis=0).sum()
+    return [f"tanh({covariances.abs().idxmax()})"]
+
+
 def detect_steps(model: Model, phones: DataFrame) -> DataFrame:
     """The readings with `score` and `is_step`, which are null unless all three axes are finite."""
     scored = model.transform(phones).withColumn("score", F.when(has_motion(), F.col("score")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,11 +93,13 @@ def align_feeds(
     trusted_customers: DataFrame,
     curated_customers: DataFrame,
     every: str | None = None,
+    cache_batches: bool = False,
 ) -> StreamingQuery:
     """Gate both live sensor feeds and grow the training table, whichever partner comes first.
 
     The two customer tables are complete. The gated readings are kept in the two trusted tables,
-    sorted by time, where a late partner finds them.
+    sorted by time, where a late partner finds them. Each gate reads the whole batch, so set
+    `cache_batches` for JSON; Parquet is read again faster than it is cached.
     """
     customers = {PHONE: trusted_customers, DEVICE: curated_customers}
     logs = {
@@ -111,7 +115,8 @@ def align_feeds(
             stored = log.write(number, admitted.sortWithinPartitions(sensor.time))
             return Growth(log.before(number), stored)
 
-        grown = side_by_side(lakehouse.spark, grow, [DEVICE, PHONE])
+        with cached(batch) if cache_batches else nullcontext():
+            grown = side_by_side(lakehouse.spark, grow, [DEVICE, PHONE])
         training.write(number, new_training_rows(*grown))
 
     return start(interleave({DEVICE: devices, PHONE: phones}), training, handle, every)

@@ -5,7 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from gaitkeeper.cli import main, make_parser
-from gaitkeeper.feeds import CUSTOMER, CUSTOMER_CURATED, DEVICE, PHONE, REQUESTS, TRAINING
+from gaitkeeper.feeds import (
+    CUSTOMER,
+    CUSTOMER_CURATED,
+    CUSTOMER_TRUSTED,
+    DEVICE,
+    PHONE,
+    REQUESTS,
+    TRAINING,
+)
 from gaitkeeper.plans.jobs import jobs
 from tests.datasets import CUSTOMERS, DEVICES, PHONES
 from tests.support import bag, data_files, files_under, frame, json_line, write_feeds, write_lines
@@ -77,6 +85,13 @@ def test_a_command_stores_its_table(run, raw, lakehouse, command, feeds, table,
     assert lakehouse.read(table).count() == rows
 
 
+def test_live_json_feeds_are_aligned(spark, run, raw, lakehouse):
+    lakehouse.table(CUSTOMER_TRUSTED).replace(frame(spark, CUSTOMER, CUSTOMERS))
+    lakehouse.table(CUSTOMER_CURATED).replace(frame(spark, CUSTOMER, [CUSTOMERS[0], CUSTOMERS[3]]))
+    assert run("stream-align", raw[DEVICE], raw[PHONE]) == 0
+    assert lakehouse.read(TRAINING).count() == 8
+
+
 def test_rules_and_queries_can_be_stored(run, raw, lakehouse, sample_dir, tmp_path):
     rule = "SELECT user FROM readings WHERE timestamp < 1000"
     assert run("sql", rule, f"readings={tmp_path}/raw/accelerometer", "--output=early") == 0

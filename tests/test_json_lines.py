@@ -46,6 +46,8 @@ MALFORMED = [
     '{"n": 1}{"n": 2}',
     '{"n": 1},{"n": 2}',
     '{"n": 1}]',
+    '{"n": 1},null]',
+    '{"n": 1},{"n": 2}]',
     '{"n": 1,}',
     "{'n': 1}",
     '{"n": 1, "x": NaN}',

@@ -60,6 +60,13 @@ def test_the_step_detector_separates_held_out_days(spark, tmp_path):
     assert trained.rows.where("label = (distancefromobject < 170)").count() == 600
 
 
+def test_a_detector_with_little_evidence_keeps_to_the_telling_axis(spark, tmp_path):
+    few = training_table(spark).where(f"sensorreadingtime < {2 * DAY_MS}")
+    assert step_detector.train_step_detector(few, f"{tmp_path}/m").quality["auc"] == 1
+    formula = Model.load(f"{tmp_path}/m").getStatement()
+    assert formula.count("tanh") == formula.count("tanh(z)") == 1
+
+
 def test_the_distance_model_never_sees_held_out_days(spark, tmp_path):
     honest = distance.train_distance_model(training_table(spark), f"{tmp_path}/a")
     misled = distance.train_distance_model(training_table(spark, 1023), f"{tmp_path}/b")
