@@ -68,6 +68,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Store a small JSON document so that a reader finds the old or the new one, whole.
 
@@ -76,9 +83,7 @@ def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None
     """
     is_whole = _read_document(spark, path) is not None
     for target in (path + _SPARE, path) if is_whole else (path,):
-        system, location = _locate(spark, target)
-        with closing(system.create(location, True)) as stream:
-            stream.write(json.dumps(record).encode())
+        write_bytes(spark, target, json.dumps(record).encode())
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:

@@ -6,17 +6,20 @@ import functools
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gaitkeeper.functions.quoting import identifier
+from gaitkeeper.session import setting
 from gaitkeeper.sources import files
 
 SCRATCH_DATABASE_PREFIX = "gaitkeeper_scratch_"
 _WORKSPACE = "spark.gaitkeeper.workspace"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @functools.cache
@@ -42,18 +45,22 @@ def workspace(spark: SparkSession) -> Iterator[str]:
     Working files can hold personal data, so a job should not leave them behind. DataFrames made
     in the block may depend on them: store or show the results before it ends.
     """
-    outer = spark.conf.get(_WORKSPACE, "")
-    with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        spark.conf.set(_WORKSPACE, folder)
+    with _working_folder(spark) as folder:
         try:
             yield folder
         finally:
-            spark.conf.set(_WORKSPACE, outer)
             for database in spark.catalog.listDatabases(f"{SCRATCH_DATABASE_PREFIX}*"):
                 if f"/{posixpath.basename(folder)}/" in database.locationUri:
                     spark.sql(f"DROP DATABASE {identifier(database.name)} CASCADE")
 
 
+@contextmanager
+def _working_folder(spark: SparkSession) -> Iterator[str]:
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        with setting(spark, _WORKSPACE, folder):
+            yield folder
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used before, in the open workspace or else in the shared folder."""
     folder = spark.conf.get(_WORKSPACE, "") or shared_folder(spark)
@@ -75,7 +82,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the Parquet copy tells the optimizer its true size and can be counted
     and read by column cheaply.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize` the rows, and count them as they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation of many steps, and keep nothing else of it.
+
+    Each step's shuffle files go as soon as it ends, and the working tables when the last one does.
+    The disks then have to hold the largest step, not the sum of all.
+    """
     path = scratch_path(spark, "rows")
+    with _working_folder(spark), setting(spark, _RELEASE_SHUFFLES, "true"):
+        return _store(compute(), path)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
