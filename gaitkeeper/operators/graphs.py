@@ -14,41 +14,45 @@ from pyspark.sql import functions as F
 
 from gaitkeeper.operators.frames import union_all
 from gaitkeeper.operators.joins import join_unique
-from gaitkeeper.sources.scratch import materialize
+from gaitkeeper.sources.scratch import materialize, materialize_counted
 
 EDGES_PER_TASK = 100_000
 # Picking the first edges funnels candidates from every partition into one task.
 MAX_EDGES_TO_PICK_FROM = 10_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has an edge to another with one member of its `component`.
 
     `edges` has two non-null columns. In each pass every node merges into the first of its
-    neighbours and itself in a freshly hashed order. That removes a fixed share of the nodes on
+    neighbours and itself in a hashed order. A fresh order removes a fixed share of the nodes on
     average, so even a long chain takes a logarithmic number of passes (randomised contraction:
-    Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each order serves
+    two passes, which is what a star of any size needs.
     """
-    edges = materialize(_simple_edges(edges.toDF("a", "b")))
+    edges, size = materialize_counted(_simple_edges(edges.toDF("a", "b")))
     merges = []
-    while edges.count() > edges_per_task:
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        first = F.least(
-            *(
-                F.struct(F.xxhash64(F.lit(len(merges)), end).alias("rank"), F.col(end).alias("id"))
-                for end in ("a", "b")
-            )
-        )
-        merged = materialize(ends.groupBy("node").agg(F.min(first)["id"].alias("component")))
+    while size:
+        merged = materialize(_first_neighbours(edges, order=len(merges) // 2))
         merges.append(merged)
-        edges = materialize(_simple_edges(_relabel(_relabel(edges, "a", merged), "b", merged)))
+        contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
+        edges, size = materialize_counted(_simple_edges(contracted))
 
-    labels = materialize(_components_in_one_task(edges))
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         labels = materialize(_relabel(merged, "component", labels))
     return labels
 
 
+def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(order), end).alias("rank"), F.col(end).alias("id"))
+
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    first = F.min(F.least(ranked("a"), ranked("b")))
+    return ends.groupBy("node").agg(first["id"].alias("component"))
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -59,28 +63,6 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _components_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, kind = {}, None
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            kind = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if parents:
-            nodes, roots = pa.array(list(parents), kind), pa.array(list(map(root, parents)), kind)
-            yield pa.record_batch({"node": nodes, "component": roots})
-
-    labels = edges.toDF("node", "component").schema
-    return edges.coalesce(1).mapInArrow(union_find, labels)
-
-
 def greedy_matching(
     edges: DataFrame, left: str, right: str, weight: str, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:

@@ -112,11 +112,10 @@ def test_crowded_instants_are_set_aside_without_changing_counts(spark, monkeypat
     assert bag(serials.shared_instants(landing)) == bag(row for row in shared if row[2] >= 3)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 30, 10_000])
-def test_components_of_chains_stars_and_cycles(spark, edges_per_task):
+def test_components_of_chains_stars_and_cycles(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 130)]
     edges += [(200, 201), (201, 202), (202, 200), (201, 200), (300, 300)]
-    labels = graphs.connected_components(frame(spark, "a int, b int", edges), edges_per_task)
+    labels = graphs.connected_components(frame(spark, "a int, b int", edges))
     groups = {}
     for node, component in sorted(labels.collect()):
         groups.setdefault(component, []).append(node)
