@@ -1,0 +1,45 @@
+"""Running this package's Python code in Spark tasks."""
+
+from __future__ import annotations
+
+import io
+import uuid
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+
+from gaitkeeper.sources import files
+from gaitkeeper.sources.scratch import shared_folder
+
+Batches = Iterator[pa.RecordBatch]
+
+_PACKAGE = Path(__file__).resolve().parent.parent
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package though it is not installed there; once per application.
+
+    A package that runs from an archive has been shipped with `--py-files` already.
+    """
+    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    path = f"{shared_folder(spark)}/gaitkeeper-code-{uuid.uuid4().hex}.zip"
+    files.write_bytes(spark, path, packed.getvalue())
+    spark.sparkContext.addPyFile(files.qualified(spark, path))
+    _supplied.add(spark.sparkContext)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` with a function of this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
