@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ from gaitkeeper.sources import files
 SCRATCH_DATABASE_PREFIX = "gaitkeeper_scratch_"
 _WORKSPACE = "spark.gaitkeeper.workspace"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Kept per thread, so that one job's steps never take in the results of a job that runs beside it.
+_steps_folder: ContextVar[str] = ContextVar("steps_folder", default="")
 
 
 @functools.cache
@@ -45,9 +48,10 @@ def workspace(spark: SparkSession) -> Iterator[str]:
     Working files can hold personal data, so a job should not leave them behind. DataFrames made
     in the block may depend on them: store or show the results before it ends.
     """
-    with _working_folder(spark) as folder:
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
         try:
-            yield folder
+            with setting(spark, _WORKSPACE, folder):
+                yield folder
         finally:
             for database in spark.catalog.listDatabases(f"{SCRATCH_DATABASE_PREFIX}*"):
                 if f"/{posixpath.basename(folder)}/" in database.locationUri:
@@ -55,15 +59,24 @@ def workspace(spark: SparkSession) -> Iterator[str]:
 
 
 @contextmanager
-def _working_folder(spark: SparkSession) -> Iterator[str]:
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep nothing of what this thread computes in a block.
+
+    Each step's shuffle files go as soon as it ends, and the working tables when the block does.
+    The disks then have to hold the largest shuffle, not the sum of all.
+    """
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        with setting(spark, _WORKSPACE, folder):
-            yield folder
+        outer = _steps_folder.set(folder)
+        try:
+            with setting(spark, _RELEASE_SHUFFLES, "true"):
+                yield
+        finally:
+            _steps_folder.reset(outer)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used before, in the open workspace or else in the shared folder."""
-    folder = spark.conf.get(_WORKSPACE, "") or shared_folder(spark)
+    folder = _steps_folder.get() or spark.conf.get(_WORKSPACE, "") or shared_folder(spark)
     return f"{folder}/gaitkeeper-{purpose}-{uuid.uuid4().hex}"
 
 
@@ -93,13 +106,9 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Store the result of a computation of many steps, and keep nothing else of it.
-
-    Each step's shuffle files go as soon as it ends, and the working tables when the last one does.
-    The disks then have to hold the largest step, not the sum of all.
-    """
+    """Store the result of a computation, and treat all that led to it as `passing_steps`."""
     path = scratch_path(spark, "rows")
-    with _working_folder(spark), setting(spark, _RELEASE_SHUFFLES, "true"):
+    with passing_steps(spark):
         return _store(compute(), path)
 
 
