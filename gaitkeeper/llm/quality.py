@@ -40,6 +40,8 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
+# A prime, by which a bigram's bucket follows from those of its two tokens.
+_STRIDE = 1_046_527
 # Log ratios are whole millionths, so that a sum is exact and a verdict the same on any machine.
 _UNITS_PER_NAT = 1_000_000
 
@@ -117,15 +119,13 @@ def filter_quality(
 
 
 def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def hashed(tokens: Column) -> Column:
-        def bigram(second: Column, n: Column) -> Column:
-            return F.pmod(F.hash(tokens[n], second), buckets)
-
-        singles = F.transform(tokens, lambda token: F.pmod(token, buckets))
-        return F.concat(singles, F.transform(F.slice(tokens, 2, F.size(tokens)), bigram))
+    def with_bigrams(singles: Column) -> Column:
+        seconds = F.slice(singles, 2, F.size(singles))
+        pairs = F.transform(seconds, lambda second, n: (singles[n] * _STRIDE + second) % buckets)
+        return F.concat(singles, pairs)
 
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), hashed)
+    return let(F.transform(tokens, lambda token: F.crc32(token) % buckets), with_bigrams)
 
 
 def _measures(text: Column) -> Column:
@@ -145,24 +145,31 @@ def _measures(text: Column) -> Column:
 
 
 def _repeated_windows(words: Column) -> Column:
-    """The ascending starts of the windows of words that occur twice or more.
+    """The ascending starts of the windows of words that occur twice or more; some are listed twice.
 
-    Sorting brings equal windows side by side, in n log n steps however repetitive the text is.
+    Each window becomes one number: its hash in the high bits, and its start in the low ones.
+    Sorting these brings equal windows side by side, in n log n steps however repetitive the text
+    is. Only neighbours with the same hash have their words compared.
     """
 
-    def window(start: Column) -> Column:
-        content = F.concat_ws(" ", *(words[start + n] for n in range(REPEAT_WINDOW)))
-        return F.struct(content.alias("content"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + n] for n in range(1, REPEAT_WINDOW))]
+
+    def twins(ordered: Column, low_bits: Column) -> Column:
+        def both_starts(own: Column, n: Column) -> Column:
+            a, b = ((key.bitwiseOR(low_bits) - key).cast("int") for key in (own, ordered[n]))
+            is_alike = own.bitwiseOR(low_bits) == ordered[n].bitwiseOR(low_bits)
+            return F.when(is_alike & (F.array(window(a)) == F.array(window(b))), F.array(a, b))
 
-    def with_twin(ordered: Column) -> Column:
-        def is_repeat(own: Column, n: Column) -> Column:
-            before, after = (F.get(ordered, n + step)["content"] for step in (-1, 1))
-            return (own["content"] == before) | (own["content"] == after)
+        found = F.transform(F.slice(ordered, 2, F.size(ordered)), both_starts)
+        return F.sort_array(F.flatten(F.array_compact(found)))
 
-        return F.sort_array(F.filter(ordered, is_repeat)["start"])
+    def with_low_bits(low_bits: Column) -> Column:
+        starts = numbers_below(F.size(words) - REPEAT_WINDOW + 1)
+        keys = F.transform(starts, lambda at: F.xxhash64(*window(at)).bitwiseOR(low_bits) - at)
+        return let(F.sort_array(keys), lambda ordered: twins(ordered, low_bits))
 
-    starts = numbers_below(F.size(words) - REPEAT_WINDOW + 1)
-    return let(F.sort_array(F.transform(starts, window)), with_twin)
+    return let(F.pow(2, F.ceil(F.log2(F.size(words) + 1))).cast("long") - 1, with_low_bits)
 
 
 def _words_covered(starts: Column) -> Column:
