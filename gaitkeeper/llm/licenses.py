@@ -23,7 +23,10 @@ UNRECOGNISED = "NOASSERTION"
 # Lines that speak of licensing belong to one header if they are at most this far apart.
 HEADER_GAP = 6
 
-_CUE = r"(?i)licen[sc]|right|permi[st]|warrant|redistribut|public domain|cc[ -]by|cc0"
+_CUE = (
+    r"(?i)\b(?:(?:un|sub)?licen[sc]|copyright|rights|permi[st]|warrant|redistribut|unencumbered"
+    r"|public domain|cc[ -]by|cc0)"
+)
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w.-]*|\.lesser)?(\.(txt|md|rst))?$"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+(?=\p{Lu})"
 _WORD = r"[\p{L}\p{N}]+(?:\.\d+)?"
@@ -59,13 +62,14 @@ def _outline(files: DataFrame) -> DataFrame:
     """All that the scan needs of each file, so that the texts are read just once."""
     path, text = F.col("path").cast("string"), whole_text()
     steps = F.filter(F.split(path, "/"), lambda step: ~step.isin("", "."))
-    is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
+    folder = F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/")
+    is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
     headers = F.when(text.rlike(_CUE), let(F.split(text, "\n"), _headers)).otherwise(F.array())
     return files.select(
         F.monotonically_increasing_id().alias("file"),
         doc_id(),
         path.alias("path"),
-        F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/").alias("folder"),
+        folder.alias("folder"),
         is_license_file.alias("is_license_file"),
         F.array_compact(F.array_append(headers, F.when(is_license_file, text))).alias("passages"),
     )
@@ -76,9 +80,12 @@ def _headers(lines: Column) -> Column:
         def is_apart(at: Column, other: Column) -> Column:
             return F.coalesce(F.abs(at - F.get(cues, other)) > HEADER_GAP, F.lit(True))
 
+        def joined(first: Column, last: Column) -> Column:
+            return F.concat_ws(" ", F.slice(lines, first + 1, last - first + 1))
+
         firsts = F.filter(cues, lambda at, n: is_apart(at, n - 1))
         lasts = F.filter(cues, lambda at, n: is_apart(at, n + 1))
-        runs = F.zip_with(firsts, lasts, lambda a, b: F.concat_ws(" ", F.slice(lines, a + 1, b - a + 1)))
+        runs = F.zip_with(firsts, lasts, joined)
         sentences = F.flatten(F.transform(cues, lambda at: F.split(lines[at], _SENTENCE_BREAK)))
         return F.array_union(runs, F.filter(sentences, lambda sentence: sentence.rlike(_CUE)))
 
