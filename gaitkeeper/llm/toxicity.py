@@ -22,7 +22,7 @@ from gaitkeeper.llm.documents import doc_id, first_by_hash, whole_text
 from gaitkeeper.llm.factorization import FACTORS, FactorizationMachine, fit_machine
 from gaitkeeper.llm.tasks import Batches, map_batches
 from gaitkeeper.llm.words import term_sets
-from gaitkeeper.sources.scratch import materialize, workspace
+from gaitkeeper.sources.scratch import materialize, passing_steps
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 1_024
@@ -64,7 +64,7 @@ def fit_toxicity(
             lists = pa.ListArray.from_arrays(offsets.astype(np.int32), hashes)
             yield batch.drop_columns("text").append_column("terms", lists)
 
-    with workspace(docs.sparkSession):
+    with passing_steps(docs.sparkSession):
         schema = "doc_id long, toxic boolean, terms array<int>"
         examples = materialize(map_batches(labelled, hash_terms, schema))
         terms = _telling_terms(examples, max_terms, min_evidence)
