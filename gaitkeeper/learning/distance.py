@@ -1,35 +1,39 @@
 """The distance model: what would the device measure, judging by one phone reading?
 
-The distance drops sharply as the foot lifts, which a straight line cannot follow. The model adds
-up one curve per axis, each made of short straight pieces and flat beyond them, so that a sensor
-spike can neither steer the fit nor blow up a prediction.
+Two models compete. The plain one is the least-squares plane through the training rows. But the
+distance drops sharply as the foot lifts, and sensor spikes tilt a plane. So the other adds up one
+curve per axis: a straight line, bent at quantiles of the readings. It is taken if it predicts the
+validation days clearly better.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import PHONE
-from gaitkeeper.learning.examples import Trained, training_grid, usable_examples
+from gaitkeeper.learning.examples import Trained, axis_quantiles, training_readings, usable_examples
 from gaitkeeper.learning.formulas import Model, formula_model, number
-from gaitkeeper.operators.steps import REST_DISTANCE
+from gaitkeeper.operators.steps import FAULT_CODES, REST_DISTANCE
 from gaitkeeper.sources.files import require_unused
-from gaitkeeper.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
-PIECES = 20
-PIECE_WIDTH_G = 0.125
-# How much a piece is expected to rise or fall before any reading is seen.
-TYPICAL_RISE = 5.0
-_LEAST_PENALTY = 1e-3
+KNOT_QUANTILES = np.linspace(0.005, 0.995, 21).tolist()
+# How much a piece is expected to depart from the straight line before any reading is seen.
+TYPICAL_BEND = 20.0
+STANDARD_ERRORS = 2
+_LEAST_PENALTY = 1e-9
+# Sums of squares stay finite for values up to this.
+_OVERFLOW_GUARD = 1e100
 
 
 def train_distance_model(training: DataFrame, model_path: str) -> Trained:
@@ -40,8 +44,7 @@ def train_distance_model(training: DataFrame, model_path: str) -> Trained:
     require_unused(training.sparkSession, model_path)
     examples = usable_examples(training)
     distance = F.col("distancefromobject").cast("double")
-    with cached(training_grid(examples, distance, prior=REST_DISTANCE)) as grid:
-        model = _fit(grid)
+    model = _best_model(training_readings(examples, distance, prior=REST_DISTANCE))
     model.save(model_path)
     predicted = model.transform(examples)
     rmse = F.sqrt(F.avg(F.pow(F.col("predicted") - distance, 2))).alias("rmse")
@@ -50,51 +53,63 @@ def train_distance_model(training: DataFrame, model_path: str) -> Trained:
     return Trained(predicted, quality)
 
 
-def _fit(grid: DataFrame) -> Model:
-    """Ridge regression whose coefficients are how much each piece of each curve rises.
+def _best_model(readings: DataFrame) -> Model:
+    # A spike must not make either model predict a distance that no device could report.
+    farthest = max(*FAULT_CODES, 2 * readings.agg(F.max("target")).first()[0])
+    plane, curves = (
+        _within(formula, 0, farthest)
+        for formula in (_plane(readings), _curves(readings.where(~F.col("validates"))))
+    )
+    gain = f"copies * (pow({plane} - target, 2) - pow({curves} - target, 2)) AS gain"
+    is_clear = f"sum(gain) > {STANDARD_ERRORS} * sqrt(sum(gain * gain))"
+    curves_win = readings.where("validates").selectExpr(gain).selectExpr(is_clear).first()[0]
+    return formula_model("predicted", curves if curves_win else plane)
 
-    The penalty is in units of distance, so a piece that few readings reach stays nearly flat. Its
-    strength follows from the noise around a first fit of straight lines.
-    """
 
-    def regress(features: Column, penalty: float) -> LinearRegressionModel:
-        regression = LinearRegression(
-            labelCol="target",
-            weightCol="weight",
-            solver="normal",
-            standardization=False,
-            regParam=max(penalty, _LEAST_PENALTY),
-        )
-        return regression.fit(grid.withColumn("features", array_to_vector(features)))
-
-    straight = regress(F.array(*(F.expr(_position(axis)) for axis in PHONE.channels)), 0).summary
-    penalty = straight.meanSquaredError / straight.numInstances / TYPICAL_RISE**2
-    # Spark divides the penalty by the standard deviation of the label.
-    spread = math.sqrt(straight.meanSquaredError + straight.explainedVariance)
-    fitted = regress(F.concat(*map(_pieces_passed, PHONE.channels)), penalty * spread)
-    rises = fitted.coefficients.toArray().reshape(len(PHONE.channels), PIECES)
-    curves = map(_curve, PHONE.channels, rises)
-    return formula_model("predicted", " + ".join([number(fitted.intercept), *curves]))
+def _plane(readings: DataFrame) -> str:
+    axes = [_within(axis, -_OVERFLOW_GUARD, _OVERFLOW_GUARD) for axis in PHONE.channels]
+    return _formula(_regress(readings, axes, _LEAST_PENALTY, weightCol="copies"), axes)
 
 
-def _position(axis: str) -> str:
-    """Where the value lies along its curve, from 0 to `PIECES`, with 0 g in the middle."""
-    return f"least(greatest({axis} / {PIECE_WIDTH_G}D + {PIECES / 2}D, 0), {PIECES})"
+def _curves(readings: DataFrame) -> str:
+    """Straight lines, plus a ridge regression of what they miss on the pieces between the knots.
 
+    The penalty is in units of distance, so a piece that few readings reach stays nearly straight.
+    Beyond the outer knots, where the spikes are, the curves are flat.
+    """
+    knots = {
+        axis: np.unique(np.clip(quantiles, -_OVERFLOW_GUARD, _OVERFLOW_GUARD))
+        for axis, quantiles in axis_quantiles(readings, KNOT_QUANTILES).items()
+    }
+    axes = [_within(axis, at[0], at[-1]) for axis, at in knots.items()]
+    straight = _regress(readings, axes, _LEAST_PENALTY)
+    lines, noise = _formula(straight, axes), straight.summary.meanSquaredError
+    pieces = [
+        _within(f"({axis} - {number(low)}) / {number(high - low)}", 0, 1)
+        for axis, at in knots.items()
+        for low, high in pairwise(at)
+    ]
+    if not pieces:
+        return lines
+    # Spark divides the penalty by the standard deviation of the label.
+    penalty = noise / straight.summary.numInstances / TYPICAL_BEND**2 * math.sqrt(noise)
+    missed = readings.withColumn("target", F.expr(f"target - ({lines})"))
+    bends = _regress(missed, pieces, max(penalty, _LEAST_PENALTY), standardization=False)
+    return f"{lines} + {_formula(bends, pieces)}"
 
-def _pieces_passed(axis: str) -> Column:
-    """For each piece, the share of it that lies below the value."""
-    position = F.expr(_position(axis))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(PIECES - 1)),
-        lambda piece: F.least(F.greatest(position - piece, F.lit(0.0)), F.lit(1.0)),
-    )
+
+def _regress(
+    readings: DataFrame, terms: Sequence[str], penalty: float, **options: object
+) -> LinearRegressionModel:
+    regression = LinearRegression(labelCol="target", solver="normal", regParam=penalty, **options)
+    features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
+    return regression.fit(readings.withColumn("features", features))
 
 
-def _curve(axis: str, rises: np.ndarray) -> str:
-    """The curve's height in SQL: that at the start of the value's piece, plus part of its rise."""
+def _formula(fitted: LinearRegressionModel, terms: Sequence[str]) -> str:
+    products = [f"{number(weight)} * {term}" for weight, term in zip(fitted.coefficients, terms)]
+    return " + ".join([number(fitted.intercept), *products])
 
-    def at_piece(values: list[float]) -> str:
-        return f"array({', '.join(map(number, values))})[int({_position(axis)})]"
 
-    return f"{at_piece([0, *rises.cumsum()])} + {at_piece([*rises, 0])} * ({_position(axis)} % 1)"
+def _within(value: str, low: float, high: float) -> str:
+    return f"least(greatest({value}, {number(low)}), {number(high)})"

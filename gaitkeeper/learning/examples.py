@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import DEVICE, PHONE
 from gaitkeeper.functions.instants import epoch_day
 from gaitkeeper.functions.motion import has_motion
+from gaitkeeper.operators.ranks import with_total_before
+from gaitkeeper.sources.scratch import materialize
 
 HOLD_OUT_EVERY = 5
 STEP_THRESHOLD = 0.5
-SCORE_BINS = 10_000
-# Finer than the sensor's noise, and as wide as the features can tell values apart.
-GRID_STEP_G = 0.02
-GRID_LIMIT_G = 3.0
-# Weights need not be exact, and a sketch this rough takes only a few words per cell.
-WEIGHT_ERROR = 0.15
 
 
 class Trained(NamedTuple):
@@ -39,56 +36,58 @@ def usable_examples(training: DataFrame) -> DataFrame:
     return usable.withColumn("held_out", is_held_out(F.col(DEVICE.time)))
 
 
-def training_grid(examples: DataFrame, target: Column, prior: float) -> DataFrame:
-    """Condense the rows that train to a grid of x, y and z, with each cell's mean `target`.
+def training_readings(examples: DataFrame, target: Column, prior: float) -> DataFrame:
+    """The rows that train, condensed to one per phone reading: its mean `target` and its `copies`.
 
-    A cell's `weight` estimates its distinct pairs of readings: the copies that a reused serial
-    makes are no further evidence. The grid's size is bounded and each task fills its own, so the
-    rows are never shuffled, and fitting costs the same for any amount of data. One pseudo-count of
-    a phone at rest, with the `prior`, gives an empty table a model. `target` is never negative.
+    A reading is one piece of evidence, however often a reused serial repeats it, and the readings
+    do not grow with the square of the data as their pairs do. One day in five `validates`. One
+    pseudo-count of a phone at rest, with the `prior`, gives an empty table a model.
     """
-    seen = examples.where(~F.col("held_out")).select(
-        *PHONE.channels,
-        target.cast("double").alias("target"),
-        F.xxhash64(*examples.columns).alias("pair"),
-    )
+    by_reading = examples.where(~F.col("held_out")).groupBy(DEVICE.time, *PHONE.channels)
+    seen = by_reading.agg(F.avg(target.cast("double")).alias("target"), F.count("*").alias("copies"))
+    validates = F.pmod(epoch_day(F.col(DEVICE.time)), HOLD_OUT_EVERY) == HOLD_OUT_EVERY // 2
     resting = examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit(0.0), F.lit(0.0), F.lit(-1.0), F.lit(float(prior)), "id"
+        *map(F.lit, (0.0, 0.0, -1.0, float(prior), 1, False))
     )
+    return materialize(seen.withColumn("validates", validates).drop(DEVICE.time).union(resting))
+
+
+def axis_quantiles(readings: DataFrame, shares: list[float]) -> dict[str, list[float]]:
+    """For each axis, the values below which these shares of the readings lie."""
+    quantiles = (F.percentile_approx(axis, shares).alias(axis) for axis in PHONE.channels)
+    return readings.agg(*quantiles).first().asDict()
+
+
+def roc_aucs(counts: DataFrame, scores: Mapping[str, Column]) -> dict[str, float]:
+    """The exact ROC AUC of each score, over rows that stand for so many `steps` and `others`.
 
-    def snapped(axis: str) -> Column:
-        bounded = F.greatest(F.least(axis, F.lit(GRID_LIMIT_G)), F.lit(-GRID_LIMIT_G))
-        return (F.rint(bounded / GRID_STEP_G) * GRID_STEP_G).alias(axis)
-
-    # Counting within narrow bands of the target keeps copies from pulling their cell's mean.
-    band = F.floor(F.sqrt("target")).alias("band")
-    pairs = F.approx_count_distinct("pair", WEIGHT_ERROR).alias("weight")
-    mean = F.sum(F.col("target") * F.col("weight")) / F.sum("weight")
-    return (
-        seen.union(resting)
-        .groupBy(*map(snapped, PHONE.channels), band)
-        .agg(F.avg("target").alias("target"), pairs)
-        .groupBy(*PHONE.channels)
-        .agg(mean.alias("target"), F.sum("weight").alias("weight"))
+    A score leaves out the rows where it is null. One that lacks either label then has no entry.
+    """
+    steps, others = F.col("steps"), F.col("others")
+    scored = counts.select(steps, others, *(score.alias(name) for name, score in scores.items()))
+    ties = (
+        scored.unpivot(["steps", "others"], None, "name", "score")
+        .where(F.col("score").isNotNull())
+        .groupBy("name", "score")
+        .agg(*(F.sum(name).cast("double").alias(name) for name in ("steps", "others")))
     )
+    wins = F.sum(steps * (F.col("before") + others / 2))
+    ranked = with_total_before(ties, "score", "others", by=["name"]).groupBy("name")
+    aucs = ranked.agg(F.try_divide(wins, F.sum(steps) * F.sum(others)).alias("auc"))
+    return dict(aucs.dropna().collect())
 
 
 def detection_quality(scored: DataFrame) -> dict[str, float | None]:
-    """ROC `auc`, `precision` and `recall` of `score` against the boolean `label`, in one scan.
+    """The exact ROC `auc`, `precision` and `recall` of `score` against the boolean `label`.
 
-    They come from a histogram of the scores. A figure that the rows do not define is None.
+    A figure that the rows do not define is None.
     """
-    bins = scored.groupBy(F.floor(F.col("score") * SCORE_BINS).alias("bin")).agg(
-        F.count_if("label").cast("double").alias("steps"),
-        F.count_if(~F.col("label")).cast("double").alias("others"),
-    )
-    steps, others = F.col("steps"), F.col("others")
-    outranked = F.sum(others).over(Window.orderBy("bin")) - others / 2
-    flagged = F.col("bin") >= STEP_THRESHOLD * SCORE_BINS
+    labels = F.count_if("label").alias("steps"), F.count_if(~F.col("label")).alias("others")
+    counts = materialize(scored.groupBy("score").agg(*labels))
+    steps, flagged = F.col("steps"), F.col("score") >= STEP_THRESHOLD
     found = F.sum(F.when(flagged, steps).otherwise(0))
-    quality = bins.withColumn("outranked", outranked).agg(
-        F.try_divide(F.sum(steps * F.col("outranked")), F.sum(steps) * F.sum(others)).alias("auc"),
-        F.try_divide(found, F.sum(F.when(flagged, steps + others))).alias("precision"),
+    shares = counts.agg(
+        F.try_divide(found, F.sum(F.when(flagged, steps + F.col("others")))).alias("precision"),
         F.try_divide(found, F.sum(steps)).alias("recall"),
     )
-    return quality.first().asDict()
+    return {"auc": None} | roc_aucs(counts, {"auc": F.col("score")}) | shares.first().asDict()

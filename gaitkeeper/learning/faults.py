@@ -6,20 +6,22 @@ minority of faulty sensors cannot pull along.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import PHONE, Sensor
 from gaitkeeper.functions.instants import shifted
 from gaitkeeper.functions.motion import is_finite, magnitude
+from gaitkeeper.operators.joins import join_unique
+from gaitkeeper.operators.ranks import with_total_before
 from gaitkeeper.operators.steps import MAX_GAP_MS, STEP_DISTANCE
 from gaitkeeper.operators.timelines import with_neighbours
 from gaitkeeper.sources.scratch import materialize
 
 SUSPECT_SCORE = 4.0
-MAX_SCORE = 100.0
 # A sensor with this many instants is given half the weight of one with a long record.
 HALF_TRUST_INSTANTS = 10
 _QUANTILE_ACCURACY = 1_000
@@ -48,28 +50,31 @@ SYMPTOMS = {
 }
 
 
-def rank_faulty(readings: DataFrame, sensor: Sensor) -> DataFrame:
+def rank_faulty(readings: DataFrame, sensor: Sensor, fleet: DataFrame | None = None) -> DataFrame:
     """One row per `sender`, with its measures, its `score` and its `rank` from 1, the worst.
 
     The score is the worst measure's distance from the fleet's median, in standard deviations and
     discounted for short records. `fault` is null if no measure stands out. `jitter` and `level`
-    are relative to the fleet's typical reading.
+    are relative to the fleet's typical reading. The fleet is the senders themselves, unless the
+    readings of another `fleet` are given, as they must be if many of these senders are faulty.
     """
-    measures = materialize(_measure(readings, sensor))
-    fleet = measures.select([_deciles(F.col(name)).alias(name) for name in SYMPTOMS]).first()
+    usual = _signal(readings if fleet is None else fleet, sensor)
+    value = F.col("value")
+    deciles = usual.where(is_finite(value)).agg(_deciles(value)).first()[0] or (0, 0, 0)
+    measures = materialize(_measure(_signal(readings, sensor), sensor, deciles))
+    normal = measures if fleet is None else _measure(usual, sensor, deciles)
+    norms = normal.select([_deciles(F.col(name)).alias(name) for name in SYMPTOMS]).first()
 
     trust = F.col("instants") / (F.col("instants") + HALF_TRUST_INSTANTS)
     scores, diagnoses = [], []
     for name, symptom in SYMPTOMS.items():
-        low, median, high = fleet[name] or (0.0, 0.0, 0.0)
+        low, median, high = norms[name] or (0.0, 0.0, 0.0)
         excess = (F.col(name) - median) / max((high - low) / _DECILE_SPAN, symptom.least_spread)
         scores.append(trust * (F.abs(excess) if symptom.either_way else excess))
         diagnoses.append(F.when(scores[-1] >= SUSPECT_SCORE, symptom.fault))
 
-    worst = F.least(F.greatest(*scores, F.lit(0.0)), F.lit(MAX_SCORE))
-    scored = measures.withColumns(
-        {"score": F.floor(worst * 100) / 100, "fault": F.coalesce(*diagnoses)}
-    )
+    worst = F.greatest(*scores, F.lit(0.0))
+    scored = measures.withColumns({"score": worst, "fault": F.coalesce(*diagnoses)})
     return _with_rank(scored).select("sender", "rank", "score", "fault", "instants", *SYMPTOMS)
 
 
@@ -77,14 +82,16 @@ def _deciles(value: Column) -> Column:
     return F.percentile_approx(value, [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
 
 
-def _measure(readings: DataFrame, sensor: Sensor) -> DataFrame:
-    """Per sender: how often it repeats itself or spikes, how much it jumps, and where it rests."""
+def _signal(readings: DataFrame, sensor: Sensor) -> DataFrame:
     strength = magnitude() if sensor is PHONE else F.col("distancefromobject").cast("double")
     signal = readings.select(*sensor.keys, strength).toDF("sender", "time", "value")
-    signal = signal.dropna(subset=["sender", "time"])
-    time, value = F.col("time"), F.col("value")
+    return signal.dropna(subset=["sender", "time"])
 
-    low, typical, high = signal.where(is_finite(value)).agg(_deciles(value)).first()[0] or (0, 0, 0)
+
+def _measure(signal: DataFrame, sensor: Sensor, deciles: Sequence[float]) -> DataFrame:
+    """Per sender: how often it repeats itself or spikes, how much it jumps, and where it rests."""
+    time, value = F.col("time"), F.col("value")
+    low, typical, high = deciles
     margin = max(3 * (high - low), abs(typical))
     plausible = value.isNotNull() & value.between(max(low - margin, 0.0), high + margin)
     # The foot is away most of the time, and only that distance says how a device is calibrated.
@@ -113,7 +120,6 @@ def _measure(readings: DataFrame, sensor: Sensor) -> DataFrame:
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank by counting: scores have two decimals and a ceiling, so there are 10,001 at most."""
-    worse = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
-    ranks = scored.groupBy("score").count().select("score", (worse + 1).alias("rank"))
-    return scored.join(F.broadcast(ranks), "score")
+    ordered = scored.withColumn("order", -F.col("score"))
+    worse = with_total_before(ordered.groupBy("order").count(), "order", "count")
+    return join_unique(ordered, worse.select("order", (F.col("before") + 1).alias("rank")), "order")

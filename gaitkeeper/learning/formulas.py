@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from gaitkeeper.sources.scratch import cached
 
 Model = SQLTransformer
 
+_LEAST_SLOPE = 1e-3
+
 
 def number(value: float) -> str:
     """A double in SQL, to the last bit."""
@@ -30,13 +33,16 @@ def formula_model(column: str, formula: str) -> Model:
     return Model(statement=f"SELECT *, {formula} AS {column} FROM __THIS__")
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Model:
+def fit_classifier(examples: DataFrame, features: Sequence[str], rising: bool = False) -> Model:
     """Logistic regression of `label` on SQL expressions, with each row counted by its `weight`.
 
-    The model adds the label's probability as `score`.
+    The model adds the label's probability as `score`. If `rising`, that grows with each feature.
     """
     vector = array_to_vector(F.array(*(F.expr(feature).cast("double") for feature in features)))
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
+    if rising:
+        floors = Matrices.dense(1, len(features), [_LEAST_SLOPE] * len(features))
+        regression.setLowerBoundsOnCoefficients(floors)
     # A fit runs its input's plan three times, shuffles included.
     with cached(examples):
         fitted = regression.fit(examples.select(vector.alias("features"), "label", "weight"))

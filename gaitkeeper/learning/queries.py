@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaitkeeper.feeds import PHONE
+from gaitkeeper.feeds import PHONE, Sensor
 from gaitkeeper.learning.clusters import CLUSTER_CENTRES, cluster_motion
 from gaitkeeper.learning.distance import train_distance_model
 from gaitkeeper.learning.faults import rank_faulty
@@ -13,7 +13,7 @@ from gaitkeeper.learning.step_events import train_step_events
 from gaitkeeper.operators.frames import per_sensor
 from gaitkeeper.operators.gates import admit_once, consented_readings
 from gaitkeeper.plans.outline import Outline
-from gaitkeeper.sources.dataset import read_landing
+from gaitkeeper.sources.dataset import read_landing, read_service
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.scratch import materialize, scratch_path
 
@@ -47,3 +47,13 @@ def learn_step_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phones and devices, ranked by how faulty their consented readings look."""
     return per_sensor(consented_readings(read_landing(spark, data_dir)), rank_faulty)
+
+
+def rank_serviced_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phones and devices sent to the service desk, ranked against the fleet at large."""
+    fleet = consented_readings(read_landing(spark, data_dir)).sensors()
+
+    def against_fleet(readings: DataFrame, sensor: Sensor) -> DataFrame:
+        return rank_faulty(readings, sensor, fleet[sensor])
+
+    return per_sensor(consented_readings(read_service(spark, data_dir)), against_fleet)

@@ -10,6 +10,8 @@ LABELLED_EXAMPLES = f"""
     WHERE distancefromobject >= 0 AND isfinite(x) AND isfinite(y) AND isfinite(z)
 """
 
+STEP_EXAMPLES = f"{LABELLED_EXAMPLES} AND distancefromobject <> 1023"
+
 MOTION_POINTS = f"""
     WITH {CONSENTED_READINGS}
     SELECT "user", {floor_div('"timestamp"', 10_000)} * 10000 AS window_start,

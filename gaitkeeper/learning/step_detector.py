@@ -1,4 +1,8 @@
-"""The step detector: from one phone reading, how likely is the foot close to the device?"""
+"""The step detector: from one phone reading, how likely is the foot close to the device?
+
+Two models compete. The plain one follows the single axis that ranks the training rows best. The
+full one combines all three, and is taken if it ranks the validation days better by a standard error.
+"""
 
 from __future__ import annotations
 
@@ -12,18 +16,18 @@ from gaitkeeper.functions.motion import has_motion
 from gaitkeeper.learning.examples import (
     STEP_THRESHOLD,
     Trained,
+    axis_quantiles,
     detection_quality,
-    training_grid,
+    roc_aucs,
+    training_readings,
     usable_examples,
 )
-from gaitkeeper.learning.formulas import Model, fit_classifier
-from gaitkeeper.operators.steps import STEP_DISTANCE
+from gaitkeeper.learning.formulas import Model, fit_classifier, number
+from gaitkeeper.operators.steps import FAULT_CODES, STEP_DISTANCE
 from gaitkeeper.sources.files import require_unused
-from gaitkeeper.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
-CELLS_PER_FEATURE = 20
 # Each axis is squashed, so that spikes cannot steer the fit. Its size and its square let a swing
 # count whichever way the phone is held.
 _FEATURES = [
@@ -38,16 +42,15 @@ def train_step_detector(
 ) -> Trained:
     """Fit and save the detector, with a distance below `step_distance` as the `label`.
 
-    Returns the usable training rows with their `score`, and the held-out AUC, precision and
-    recall. `model_path` must be new.
+    Returns the usable training rows, which excludes sensor faults, with their `score`, and the
+    held-out AUC, precision and recall. `model_path` must be new.
     """
     require_unused(training.sparkSession, model_path)
-    examples = usable_examples(training).select(
-        *training.columns, (F.col("distancefromobject") < step_distance).alias("label"), "held_out"
+    distance = F.col("distancefromobject")
+    examples = usable_examples(training.where(~distance.isin(*FAULT_CODES))).select(
+        *training.columns, (distance < step_distance).alias("label"), "held_out"
     )
-    with cached(training_grid(examples, F.col("label"), prior=0.5)) as grid:
-        outcomes = "stack(2, 1D, weight * target, 0D, weight * (1 - target)) AS (label, weight)"
-        model = fit_classifier(grid.selectExpr(*PHONE.channels, outcomes), _features_for(grid))
+    model = _best_model(training_readings(examples, F.col("label"), prior=0.5))
     model.save(model_path)
     scored = model.transform(examples)
     quality = detection_quality(scored.where("held_out"))
@@ -55,15 +58,37 @@ def train_step_detector(
     return Trained(scored, quality)
 
 
-def _features_for(grid: DataFrame) -> list[str]:
-    """All features or, where so few distinct readings would overfit them, the most telling axis."""
-    enough = CELLS_PER_FEATURE * len(_FEATURES)
-    cells = grid.limit(enough).toPandas()
-    if len(cells) == enough:
-        return _FEATURES
-    ranks = cells[list(PHONE.channels)].rank()
-    covariances = (ranks - ranks.mean()).mul(cells["target"], axis=0).sum()
-    return [f"tanh({covariances.abs().idxmax()})"]
+def _best_model(readings: DataFrame) -> Model:
+    share, copies = F.col("target"), F.col("copies")
+    counts = readings.withColumns({"steps": copies * share, "others": copies * (1 - share)})
+    aucs = roc_aucs(counts, {axis: F.col(axis) for axis in PHONE.channels})
+    axis = max(PHONE.channels, key=lambda name: abs(aucs[name] - 0.5))
+    sign = 1 if aucs[axis] >= 0.5 else -1
+
+    full = _fit(readings.where(~F.col("validates")), _FEATURES)
+    validation = full.transform(counts.where("validates")).withColumn("axis", sign * F.col(axis))
+    if _clearly_outranks(validation, "score", "axis"):
+        return full
+    # The arctangent keeps spikes in bounds, yet never gives two different values the same score.
+    low, middle, high = axis_quantiles(readings, [0.1, 0.5, 0.9])[axis]
+    scaled = f"({axis} - {number(middle)}) / {number(sign * ((high - low) or 1))}"
+    return _fit(readings, [f"atan({scaled})"], rising=True)
+
+
+def _fit(readings: DataFrame, features: list[str], rising: bool = False) -> Model:
+    outcomes = "stack(2, 1D, target, 0D, 1 - target) AS (label, weight)"
+    return fit_classifier(readings.selectExpr(*PHONE.channels, outcomes), features, rising)
+
+
+def _clearly_outranks(counts: DataFrame, challenger: str, holder: str) -> bool:
+    """An AUC a varies by at most a (1 - a) over the effective number of the rarer label."""
+    aucs = roc_aucs(counts, {"challenger": F.col(challenger), "holder": F.col(holder)})
+    if not aucs:
+        return False
+    effective = (F.sum(name) ** 2 / F.sum(F.col(name) ** 2) for name in ("steps", "others"))
+    variance = aucs["holder"] * (1 - aucs["holder"]) / min(counts.agg(*effective).first())
+    lead = aucs["challenger"] - aucs["holder"]
+    return lead > 0 and lead**2 > variance
 
 
 def detect_steps(model: Model, phones: DataFrame) -> DataFrame:

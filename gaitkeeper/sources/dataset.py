@@ -1,14 +1,14 @@
 """A dataset: a folder with one `<name>.parquet`, file or folder, for each table.
 
 It holds each feed twice, typed (`<feed>_landing`) and as an archive of raw lines (`<feed>_lines`),
-and the `privacy_requests`.
+the readings sent to the service desk (`<sensor>_service`), and the `privacy_requests`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaitkeeper.feeds import FEEDS, REQUESTS, Feed, Landing
+from gaitkeeper.feeds import CUSTOMER, DEVICE, FEEDS, PHONE, REQUESTS, Feed, Landing
 from gaitkeeper.session import side_by_side
 from gaitkeeper.sources.archive import unpack
 
@@ -30,6 +30,15 @@ def read_landing(spark: SparkSession, data_dir: str) -> Landing:
     return Landing(*(read_feed(spark, data_dir, feed) for feed in FEEDS))
 
 
+def read_service(spark: SparkSession, data_dir: str) -> Landing:
+    """The customers, with the readings that some of them sent in to have a sensor checked."""
+    phones, devices = (
+        spark.read.schema(sensor.schema).parquet(f"{data_dir}/{sensor.name}_service.parquet")
+        for sensor in (PHONE, DEVICE)
+    )
+    return Landing(read_feed(spark, data_dir, CUSTOMER), phones, devices)
+
+
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers asked of the privacy desk."""
     return spark.read.schema(REQUESTS.schema).parquet(f"{data_dir}/{REQUESTS.name}.parquet")

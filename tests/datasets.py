@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 from gaitkeeper.feeds import CUSTOMER, DEVICE, FEEDS, PHONE, REQUESTS
 from gaitkeeper.functions.instants import DAY_MS, LATEST
 from gaitkeeper.operators.timelines import FEW_ROWS_PER_KEY, SLICE_MS
-from gaitkeeper.streaming.summaries import PARTITION_MS
 from tests.support import arrow_table, customer
 
 ARCHIVE_COLUMNS = {"line_id": "bigint", "delivery": "int", "file_path": "string", "line": "string"}
@@ -62,6 +61,8 @@ def write_dataset(folder, landing, archives, requests):
     for feed, rows, lines in zip(FEEDS, landing, archives):
         tables[feed.landing] = arrow_table(feed.columns, rows)
         tables[f"{feed.name}_lines"] = arrow_table(ARCHIVE_COLUMNS, lines)
+    for sensor in (PHONE, DEVICE):
+        tables[f"{sensor.name}_service"] = tables[sensor.landing].slice(100)
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -77,7 +78,7 @@ def write_odd_dataset(folder, seed=0):
     emails = [f"{name}@example.com" for name in ("a", "b", "c", "d", "e", "é", "～", "😀")] + [""]
     serials = [f"s{number}" for number in range(8)] + [""]
     strays = [None, "A@example.com", " b@example.com ", "É@example.com", "S1", "s2 ", "unknown"]
-    anchors = [0, SLICE_MS, 5 * DAY_MS, 710 * PARTITION_MS, 1_719_835_200_000]
+    anchors = [0, SLICE_MS, 5 * DAY_MS, 19_880 * DAY_MS, 1_719_835_200_000]
     offsets = [-60_001, -1_000, -151, -100, -50, -1, 0, 1, 50, 100, 101, 150, 1_001, 61_001]
 
     def instant():

@@ -4,12 +4,13 @@ import math
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 
 from gaitkeeper.feeds import DEVICE, PHONE
 from gaitkeeper.functions.instants import DAY_MS
 from gaitkeeper.learning import clusters, distance, faults, step_detector, step_events
-from gaitkeeper.learning.examples import detection_quality, training_grid, usable_examples
+from gaitkeeper.learning.examples import detection_quality, training_readings, usable_examples
 from gaitkeeper.learning.formulas import Model
 from gaitkeeper.operators.joins import repeat_rows
 from tests.support import bag, customer, frame, landing_of
@@ -60,11 +61,54 @@ def test_the_step_detector_separates_held_out_days(spark, tmp_path):
     assert trained.rows.where("label = (distancefromobject < 170)").count() == 600
 
 
-def test_a_detector_with_little_evidence_keeps_to_the_telling_axis(spark, tmp_path):
+def ten_days(spark, reading):
+    """A training table of 600 rows a day, each `reading(n)`: (distance, x, y, z)."""
+    rows = [(day * DAY_MS + n, "A", *reading(n)) for day in range(10) for n in range(600)]
+    return frame(spark, TRAINING, rows)
+
+
+def test_a_detector_with_a_single_training_day_follows_the_telling_axis(spark, tmp_path):
     few = training_table(spark).where(f"sensorreadingtime < {2 * DAY_MS}")
     assert step_detector.train_step_detector(few, f"{tmp_path}/m").quality["auc"] == 1
-    formula = Model.load(f"{tmp_path}/m").getStatement()
-    assert formula.count("tanh") == formula.count("tanh(z)") == 1
+
+
+def test_many_rare_readings_do_not_outvote_two_common_ones(spark, tmp_path):
+    draw = random.Random(0)
+
+    def reading(n):
+        if draw.random() < 0.97:
+            return (90, 0.0, 0.0, -0.6) if n % 2 else (240, 0.0, 0.0, -1.0)
+        sway = draw.randint(1, 40) / 50
+        return (90, sway, 0.0, -0.8) if n % 2 else (240, -sway, 0.0, -0.8)
+
+    trained = step_detector.train_step_detector(ten_days(spark, reading), f"{tmp_path}/m")
+    assert trained.quality["auc"] > 0.99
+
+
+def test_axes_are_combined_where_no_single_one_tells(spark, tmp_path):
+    draw = random.Random(0)
+
+    def reading(n):
+        sway = draw.choice([-0.5, 0.5]) * (n % 2)
+        return 90 if n % 2 else 240, draw.gauss(sway, 0.05), draw.gauss(0, 0.05), -1.0
+
+    trained = step_detector.train_step_detector(ten_days(spark, reading), f"{tmp_path}/m")
+    assert trained.quality["auc"] > 0.99
+
+
+@pytest.mark.parametrize("unit", [1, 9.81])
+def test_a_straight_relation_is_followed_over_its_whole_range(spark, tmp_path, unit):
+    draw = random.Random(0)
+
+    def reading(n):
+        z = draw.uniform(-2.5, 0.5)
+        return round(draw.gauss(200 + 60 * (z + 1), 8)), 0.0, 0.0, z * unit
+
+    trained = distance.train_distance_model(ten_days(spark, reading), f"{tmp_path}/m")
+    rows = trained.rows.toPandas()
+    seen, test = rows[~rows.held_out], rows[rows.held_out]
+    line = np.polyval(np.polyfit(seen.z, seen.distancefromobject, 1), test.z)
+    assert trained.quality["rmse"] <= 1.01 * np.sqrt(np.mean((line - test.distancefromobject) ** 2))
 
 
 def test_the_distance_model_never_sees_held_out_days(spark, tmp_path):
@@ -84,13 +128,11 @@ def test_copies_of_a_training_row_are_no_further_evidence(spark):
     examples = usable_examples(training_table(spark))
     copies = examples.where(f"sensorreadingtime = {DAY_MS}").selectExpr("*", "9999 AS copies")
     plain, copied = (
-        training_grid(rows, rows.distancefromobject, prior=0).selectExpr(
-            "sum(weight)", "sum(weight * target) / sum(weight)"
-        )
+        training_readings(rows, rows.distancefromobject, 0).selectExpr("count(*)", "avg(target)")
         for rows in (examples, examples.union(repeat_rows(copies, "copies")))
     )
-    assert copied.first() == pytest.approx(plain.first(), abs=0.1)
-    assert plain.first()[0] == pytest.approx(481, rel=0.02)
+    assert copied.first() == pytest.approx(plain.first())
+    assert plain.first()[0] == 481
 
 
 def test_one_stray_reading_does_not_decide_its_part_of_the_distance_model(spark, tmp_path):
@@ -152,3 +194,15 @@ def test_planted_faults_rank_first_and_are_named(spark, sensor):
     assert bag(suspects.selectExpr("sender", "fault", "rank <= 3")) == bag(
         (name, name, True) for name in ("noisy", "stuck", "miscalibrated")
     )
+
+
+def test_gross_faults_are_ranked_apart_against_another_fleet(spark):
+    # A wide but uniform fleet makes large swings plausible, and any departure from it glaring.
+    fleet = [(name, 200 * n, 0.0, 0.0, 0.1 + 5 * (n >= 160)) for name in "xyz" for n in range(200)]
+    swings = {"bad": 4, "worse": 9}.items()
+    shaky = [(name, 200 * n, 0.0, 0.0, 0.1 + by * (n % 2)) for name, by in swings for n in range(99)]
+    ranked = faults.rank_faulty(frame(spark, PHONE, shaky), PHONE, frame(spark, PHONE, fleet))
+    assert dict(ranked.where("score > 100").select("sender", "rank").collect()) == {
+        "worse": 1,
+        "bad": 2,
+    }
