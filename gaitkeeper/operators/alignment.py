@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaitkeeper.feeds import CONSENT, DEVICE, PHONE, TRAINING_COLUMNS, Landing, Sensor
 from gaitkeeper.functions.instants import bucket, buckets_within, shifted
 from gaitkeeper.operators.frames import project
-from gaitkeeper.operators.joins import lookup, plan_tiles, repeat_rows, tiled_join
+from gaitkeeper.operators.joins import COPIES, lookup, pair_up, plan_tiles, repeat_rows, tiled_join
 from gaitkeeper.sources.scratch import materialize
 
 NEAREST_TOLERANCE_MS = 100
@@ -36,15 +36,17 @@ def pair_by_instant(
 def training_rows(devices: DataFrame, phones: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Each device reading with every phone reading of its millisecond, whoever took that.
 
-    `also_on` names further columns that must be equal. Only the six training columns are passed
-    on, so the result is pseudonymous: it names devices, not people.
+    `also_on` names further columns that must be equal. A reading with a count of `copies` stands
+    for that many. Only the six training columns are passed on, so the result is pseudonymous: it
+    names devices, not people.
     """
-    pairs = pair_by_instant(
-        project(devices, dict.fromkeys([*DEVICE.columns, *also_on])),
-        project(phones, [PHONE.time, *PHONE.channels, *also_on]),
-        instant_tiles(devices, phones),
-        also_on,
-    )
+
+    def side(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        counts = [COPIES] if COPIES in rows.columns else []
+        return project(rows, dict.fromkeys([*columns, *also_on, *counts]))
+
+    motion = side(phones, [PHONE.time, *PHONE.channels]).withColumnRenamed(PHONE.time, DEVICE.time)
+    pairs = pair_up(side(devices, list(DEVICE.columns)), motion, DEVICE.time, also_on)
     return project(pairs, TRAINING_COLUMNS)
 
 

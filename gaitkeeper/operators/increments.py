@@ -12,14 +12,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gaitkeeper.feeds import DEVICE, PHONE, TRAINING_COLUMNS, Sensor
+from gaitkeeper.feeds import DEVICE, PHONE, Sensor
 from gaitkeeper.functions.instants import DAY_MS, EARLIEST, LATEST, epoch_day
-from gaitkeeper.operators.alignment import instant_tiles, pair_by_instant
-from gaitkeeper.operators.frames import project, union_all
+from gaitkeeper.operators.alignment import training_rows
+from gaitkeeper.operators.frames import union_all
 from gaitkeeper.operators.gates import admit
 from gaitkeeper.operators.sizes import fits_broadcast
 from gaitkeeper.session import side_by_side
 
+MAX_LISTED_SENDERS = 1_000
 MAX_LISTED_DAYS = 10_000
 MAX_RANGES = 32
 
@@ -38,7 +39,8 @@ class Growth(NamedTuple):
 
 def newly_admitted(readings: Growth, customers: Growth, sensor: Sensor, cutoff: bool) -> DataFrame:
     """The new readings that pass the gate, and the earlier ones that new records let through."""
-    sides = [(readings.new, customers.whole), (readings.earlier, customers.new)]
+    waiting = of_senders(readings.earlier, sensor.sender, customers.new.select(sensor.owner))
+    sides = [(readings.new, customers.whole), (waiting, customers.new)]
     spark = readings.new.sparkSession
     return union_all(side_by_side(spark, lambda pair: admit(*pair, sensor, cutoff=cutoff), sides))
 
@@ -47,10 +49,23 @@ def new_training_rows(devices: Growth, phones: Growth) -> DataFrame:
     """The pairs in which the device reading, the phone reading or both are new."""
     old_phones = on_days_of(phones.earlier, PHONE.time, devices.new.select(DEVICE.time))
     old_devices = on_days_of(devices.earlier, DEVICE.time, phones.new.select(PHONE.time))
-    any_phones = old_phones.unionByName(phones.new)
-    tiles = instant_tiles(old_devices.unionByName(devices.new), any_phones)
-    sides = [(devices.new, any_phones), (old_devices, phones.new)]
-    return project(union_all(pair_by_instant(*pair, tiles) for pair in sides), TRAINING_COLUMNS)
+    sides = [(devices.new, old_phones.unionByName(phones.new)), (old_devices, phones.new)]
+    spark = devices.new.sparkSession
+    return union_all(side_by_side(spark, lambda pair: training_rows(*pair), sides))
+
+
+def of_senders(history: DataFrame, sender: str, senders: DataFrame) -> DataFrame:
+    """Narrow a long history to the rows of these senders, if they are few.
+
+    Parquet checks the filter against its statistics and dictionaries. In files sorted by sender,
+    the rows of others are then not read.
+    """
+    if fits_broadcast(history):
+        return history
+    listed = senders.dropna().distinct().take(MAX_LISTED_SENDERS + 1)
+    if len(listed) > MAX_LISTED_SENDERS:
+        return history
+    return history.where(history[sender].isin([row[0] for row in listed]))
 
 
 def on_days_of(history: DataFrame, time: str, instants: DataFrame) -> DataFrame:

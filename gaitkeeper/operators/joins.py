@@ -5,22 +5,25 @@ Each returns what the plain join would. They differ in what they expect of the r
 - `lookup`: a far smaller table with few rows per key, such as each email's consents;
 - `fan_out`: a far smaller table in which a key may have millions of rows, such as a reused serial;
 - `join_unique`: a table of any size with one row per key;
-- `tiled_join`: another large table, many to many.
+- `tiled_join`: another large table, many to many;
+- `pair_up`: the same, where one row may also occur millions of times.
 
-The last two find hot keys in a sample of the left side. The first two need no such extra pass,
-since their left side may be raw JSON that is costly to parse.
+Unless the right side is broadcast, they find the hot keys in a sample, which takes one more pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaitkeeper.functions.quoting import identifier
 from gaitkeeper.operators.sizes import estimated_bytes, fits_broadcast, is_small
+from gaitkeeper.sources.scratch import materialize
 
-# The customers are about 1% of the readings, so their copies add about a seventh to a shuffle.
+COPIES = "copies"
 SALTS = 16
 COPIES_IN_PLACE = 1_024
 COPIES_PER_PIECE = 256
@@ -30,6 +33,7 @@ PROBE_RATE = 0.01
 ROWS_PER_TILE = 100_000
 PAIRS_PER_TILE = 1_000_000
 MAX_TILED_KEYS = 4_096
+_PIECES_PER_PART = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -44,14 +48,15 @@ def lookup(
 
     `when` is a further condition on the two sides, whose other column names must differ.
 
-    A table that is small by Spark's estimate, or else when measured, is broadcast. A larger one is
-    joined under a salt, which cuts every key into `SALTS` parts; adaptive execution splits those
-    that are still skewed.
+    A table that is small by Spark's estimate, or else when measured, is broadcast. With a larger
+    one, a salt cuts each hot key into `SALTS` parts; adaptive execution splits those that are still
+    skewed.
     """
     table = _relevant_part(table, rows, key)
     if is_small(table):
         return _join(rows, F.broadcast(table), [key], how, when)
-    return _join(*_salted(rows, table), [key, "_salt"], how, when).drop("_salt")
+    sides = _salted(rows, table, key, _frequent_keys(rows, key))
+    return _join(*sides, [key, "_salt"], how, when).drop("_salt")
 
 
 def fan_out(rows: DataFrame, table: DataFrame, key: str, when: Column | None = None) -> DataFrame:
@@ -95,9 +100,10 @@ def _copy_in_parts(
     counted = table.groupBy(table.columns).agg(F.count("*").alias("_copies"))
     part = F.pmod(F.xxhash64(*table.columns, "_piece"), "_parts")
     pieces = with_parts(_in_pieces(counted, "_copies")).withColumn("_part", part)
-    visits = with_parts(rows).withColumn("_part", _each_below(F.col("_parts")))
+    hot = [crowd[key] for crowd in crowds.collect()] if pinned else _frequent_keys(rows, key)
+    salted, pieces = _salted(rows, pieces, key, hot)
+    visits = with_parts(salted).withColumn("_part", _each_below(F.col("_parts")))
     on = [key, "_part", "_salt"]
-    visits, pieces = _salted(visits, pieces)
     if pinned:
         # The pieces are small until they are expanded, and would be merged without a fixed count.
         partitions = shuffle_partitions(rows)
@@ -124,11 +130,32 @@ def _join(
     return joined.drop(*aliases.values())
 
 
-def _salted(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows with a `_salt`, and the table once for every salt."""
-    # A row's partition, unlike a random number, is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted, table.withColumn("_salt", _each_below(F.lit(SALTS)))
+def _frequent_keys(rows: DataFrame, key: str) -> list:
+    """A short list that has every key with over half of a task's fair share of the rows."""
+    if fits_broadcast(rows):
+        return []
+    share = 1 / min(2 * shuffle_partitions(rows), MAX_TILED_KEYS)
+    drawn = rows.select(rows[key].alias("key")).sample(PROBE_RATE, seed=0).dropna()
+    return drawn.freqItems(["key"], share).first()[0]
+
+
+def _salted(rows: DataFrame, table: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `_salt`, and the table with each row of a hot key once for every salt.
+
+    The salt is a hash of the row's instants, if it has any. Being a plain function of the row, it
+    lets filters through to the scan, and makes that read hardly a column more.
+    """
+    instants = [rows[identifier(name)] for name, kind in rows.drop(key).dtypes if kind == "bigint"]
+    salt = F.pmod(F.hash(*(instants or _hashable(rows))), SALTS)
+    is_spread = rows[key].isNull() | rows[key].isin(hot)
+    salts = F.when(table[key].isin(hot), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.when(is_spread, salt).otherwise(0))
+    return salted, table.withColumn("_salt", _each_below(salts))
+
+
+def _hashable(rows: DataFrame) -> list[Column]:
+    plain = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return [rows[identifier(name)] for name in plain]
 
 
 def join_unique(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -144,28 +171,32 @@ def join_unique(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def plan_tiles(left_keys: DataFrame, right_keys: DataFrame | None = None) -> DataFrame | None:
+def plan_tiles(
+    left_keys: DataFrame, right_keys: DataFrame | None = None, *, exact: bool = False
+) -> DataFrame | None:
     """Find the join keys that are too much work for one task; None if there are none.
 
-    Each argument holds just the key column of one side. Leave out a right side that has one row
-    per key. The sizes are estimated from a sample, which affects only how work is divided. The
-    result has at most `MAX_TILED_KEYS` rows: the heaviest keys, and into how many parts to cut
-    their left and right rows.
+    Each argument holds the key column of one side, and then its `COPIES` if it has any. Leave out a
+    right side that has one row per key. Unless `exact`, the sizes are estimated from a sample,
+    which affects only how work is divided. The result has at most `MAX_TILED_KEYS` rows: the
+    heaviest keys, and into how many parts to cut their left and right rows.
     """
+    rate = 1.0 if exact else PROBE_RATE
 
-    def probe(keys: DataFrame, is_left: bool) -> DataFrame:
-        drawn = keys.toDF("_key").sample(PROBE_RATE, seed=0)
-        return drawn.withColumn("is_left", F.lit(is_left))
+    def probe(keys: DataFrame, side: str) -> DataFrame:
+        # A row is drawn as often as one of its copies would be, and stands for those left out.
+        copies = F.col(COPIES) if len(keys.columns) > 1 else F.lit(1)
+        drawn = keys.where(F.rand(seed=0) < copies * rate)
+        return drawn.select(keys[0].alias("_key"), F.greatest(copies, F.lit(1 / rate)).alias(side))
 
-    def estimate(side: Column) -> Column:
-        return F.greatest(F.count_if(side) / PROBE_RATE, F.lit(1.0))
+    def estimate(side: str) -> Column:
+        return F.coalesce(F.sum(side), F.lit(1 / rate)).alias(side)
 
-    drawn = probe(left_keys, True)
+    drawn, partners = probe(left_keys, "left"), F.lit(1.0).alias("right")
     if right_keys is not None:
-        drawn = drawn.union(probe(right_keys, False))
-    sizes = drawn.groupBy("_key").agg(
-        estimate(F.col("is_left")).alias("left"), estimate(~F.col("is_left")).alias("right")
-    )
+        drawn = drawn.unionByName(probe(right_keys, "right"), allowMissingColumns=True)
+        partners = estimate("right")
+    sizes = drawn.groupBy("_key").agg(estimate("left"), partners)
     left, right = F.col("left"), F.col("right")
     load = F.greatest(left * right / PAIRS_PER_TILE, (left + right) / ROWS_PER_TILE)
     tiles = F.least(F.ceil(load), F.lit(_most_parts(left_keys)))
@@ -194,7 +225,8 @@ def tiled_join(
     on = [key, *also_on, "_left_part", "_right_part"]
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
+        # A row's partition, unlike a random number, is the same when a lost task is run again.
+        scatter = F.xxhash64(*_hashable(rows), F.spark_partition_id())
         own_parts, other_parts = (F.coalesce(f"_{side}_parts", F.lit(1)) for side in (own, other))
         return (
             rows.join(F.broadcast(tiles), rows[key].eqNullSafe(F.col("_key")), "left")
@@ -209,6 +241,55 @@ def tiled_join(
     return pairs.drop("_left_part", "_right_part")
 
 
+def pair_up(left: DataFrame, right: DataFrame, key: str, also_on: Sequence[str] = ()) -> DataFrame:
+    """An inner join that shares out a hot key's pairs even if its rows are all alike.
+
+    A side may have a column `COPIES`, a positive count of the rows that each stands for. The rows
+    of keys that look hot are counted, so that their copies never cross a shuffle. The counts are
+    then divided among the tiles, and expanded only after the join.
+    """
+    sides = [rows.dropna(subset=[key]) for rows in (left, right)]
+
+    def keys(rows: DataFrame) -> DataFrame:
+        return rows.select([name for name in (key, COPIES) if name in rows.columns])
+
+    def expanded_join(sides: Sequence[DataFrame], tiles: DataFrame | None) -> DataFrame:
+        counts = ("_left_copies", "_right_copies")
+        renamed = (rows.withColumnRenamed(COPIES, name) for rows, name in zip(sides, counts))
+        pairs = tiled_join(*renamed, key, tiles, also_on).drop("_piece")
+        return reduce(_expand, [name for name in counts if name in pairs.columns], pairs)
+
+    suspects = plan_tiles(*map(keys, sides))
+    if suspects is None:
+        return expanded_join(sides, None)
+
+    def split(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(suspects.select(F.col("_key").alias(key))), key, how)
+
+    hot = [materialize(_counted(split(rows, "semi"))) for rows in sides]
+    tiles = plan_tiles(*map(keys, hot), exact=True)
+    if tiles is not None:
+        hot = [_divided(rows, key, tiles, side) for rows, side in zip(hot, ("left", "right"))]
+    calm = expanded_join([split(rows, "anti") for rows in sides], None)
+    return calm.unionByName(expanded_join(hot, tiles))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    copies = F.sum(COPIES) if COPIES in rows.columns else F.count("*")
+    return rows.groupBy([rows[name] for name in rows.columns if name != COPIES]).agg(
+        copies.alias(COPIES)
+    )
+
+
+def _divided(rows: DataFrame, key: str, tiles: DataFrame, side: str) -> DataFrame:
+    """Split each row's copies evenly over enough pieces to reach all parts of its side."""
+    parts = tiles.select(F.col("_key").alias(key), F.col(f"_{side}_parts").alias("_parts"))
+    pieces = F.least(COPIES, F.coalesce(F.col("_parts") * _PIECES_PER_PART, F.lit(1)))
+    numbered = rows.join(F.broadcast(parts), key, "left").withColumn("_piece", _each_below(pieces))
+    share = F.floor((F.col(COPIES) + F.col("_piece")) / pieces)
+    return numbered.withColumn(COPIES, share).drop("_parts")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its `copies` column says, without that column.
 

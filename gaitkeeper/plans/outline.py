@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.feeds import CONSENT, CUSTOMER_CURATED, DEVICE, PHONE, TRAINING_COLUMNS, Landing
+from gaitkeeper.feeds import CONSENT, CUSTOMER_CURATED, DEVICE, PHONE, Landing
 from gaitkeeper.operators import gates
-from gaitkeeper.operators.alignment import instant_tiles, pair_by_instant
+from gaitkeeper.operators.alignment import pair_by_instant, training_rows
 from gaitkeeper.operators.frames import project
 from gaitkeeper.operators.joins import plan_tiles
 from gaitkeeper.plans.jobs import STRICT, Rules
@@ -109,10 +109,7 @@ class Outline:
 
     def training_rows(self) -> DataFrame:
         """The training table itself, as one plan that stores neither sensor's trusted readings."""
-        _, phones, devices = self.landing
-        pairs = pair_by_instant(
-            gates.admit(devices, self.device_owners, DEVICE, cutoff=False),
-            gates.admit(phones, self.trusted_customers, PHONE, cutoff=self.rules.cutoff),
-            instant_tiles(devices, phones),
+        phones = gates.admit(
+            self.landing.phones, self.trusted_customers, PHONE, cutoff=self.rules.cutoff
         )
-        return project(pairs, TRAINING_COLUMNS)
+        return training_rows(self.devices, phones)

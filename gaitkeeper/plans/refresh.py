@@ -67,7 +67,8 @@ def _grow_tables(lakehouse: Lakehouse, delivery: int, lines: Mapping[Feed, DataF
         return Growth(log.before(delivery), log.write(delivery, rows))
 
     def land(feed: Feed) -> Growth:
-        rows = grow(feed.landing, typed_objects(lines[feed], feed.columns))
+        typed = typed_objects(lines[feed], feed.columns)
+        rows = grow(feed.landing, typed.sortWithinPartitions(typed[feed.keys[0]]))
         return grow(CUSTOMER_TRUSTED, consented(rows.new)) if feed is CUSTOMER else rows
 
     trusted, landed_phones, landed_devices = side_by_side(lakehouse.spark, land, FEEDS)

@@ -7,8 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gaitkeeper.feeds import CONSENT, CUSTOMER, DEVICE, PHONE, Landing
 from gaitkeeper.functions import instants
-from gaitkeeper.operators import increments, joins, timelines
+from gaitkeeper.operators import alignment, gates, increments, joins, ranks, timelines
+from gaitkeeper.plans.outline import Outline
+from gaitkeeper.sources.dataset import read_landing
 from tests.support import bag, executed_plan, frame
 
 KINDS = ["inner", "left", "semi", "anti"]
@@ -57,7 +60,7 @@ def test_lookup_broadcasts_only_what_is_estimated_or_measured_to_be_small(spark)
         joined = joins.lookup(rows, table, "key", "left")
         return "_salt" not in joined._jdf.queryExecution().executedPlan().toString()
 
-    feed, large = skewed(spark, 10**9), spark.range(10**7).toDF("key")
+    feed, large = skewed(spark, 10**8), spark.range(10**7).toDF("key")
     assert is_broadcast(feed, spark.range(10).toDF("key"))
     assert is_broadcast(feed, large.where("key % 1000 = 0"))
     assert not is_broadcast(feed, large)
@@ -141,6 +144,56 @@ def test_tiles_share_out_the_pairs_of_one_key(spark, monkeypatch):
     assert largest_share(pairs) < 0.35
 
 
+@pytest.mark.parametrize("how", ["stored", "outlined", "incremental"])
+def test_the_copies_of_one_reading_are_paired_by_many_tasks(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 20_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    # One serial on 10,000 records, and one reading of it at the instant of 100 of their phones.
+    people = session.range(10_000, numPartitions=1).selectExpr("string(id) AS email", "id")
+    records = people.selectExpr("email", "'A' AS serialnumber", f"0L AS {CONSENT}")
+    phones = people.selectExpr("email", "if(id < 100, 7, id)", "double(id)", "0D", "1D")
+    landing = Landing(
+        frame(session, CUSTOMER, []).unionByName(records, allowMissingColumns=True),
+        phones.toDF(*PHONE.columns),
+        frame(session, DEVICE, [(7, "A", 90)]),
+    )
+    copies = people.selectExpr("7L", "'A'", "90").toDF(*DEVICE.columns)
+    if how == "stored":
+        pairs = alignment.training_rows(copies, landing.phones)
+    elif how == "outlined":
+        pairs = Outline(landing).training_rows()
+    else:
+        growths = (increments.Growth(rows.limit(0), rows) for rows in (copies, landing.phones))
+        pairs = increments.new_training_rows(*growths)
+    expected = [(7, "A", 90, float(n), 0.0, 1.0, 10_000) for n in range(100)]
+    assert bag(pairs.groupBy(pairs.columns).count()) == bag(expected)
+    assert largest_share(pairs) < 0.2
+
+
+def test_a_salted_gate_lets_a_time_filter_reach_the_scan(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    customers, phones, _ = read_landing(session, sample_dir)
+    plan = executed_plan(gates.admit(phones, customers, PHONE).where("timestamp > 12345"))
+    assert "_salt" in plan and "GreaterThan(timestamp,12345)" in plan
+
+
+def test_only_the_table_rows_of_hot_keys_are_copied(wide_spark):
+    rows, table = skewed(wide_spark, 30_000), wide_spark.range(30_000).toDF("key")
+    _, copied = joins._salted(rows, table, "key", joins._frequent_keys(rows, "key"))
+    assert copied.where("key = 0").count() == joins.SALTS and copied.count() < 31_000
+
+
+def test_totals_before_equal_one_window_over_everything(wide_spark):
+    rows = wide_spark.range(3_000).selectExpr("id % 2 AS side", "hash(id) AS at", "id % 7 AS n")
+    whole = Window.partitionBy("side").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumn("before", F.zeroifnull(F.sum("n").over(whole)))
+    assert bag(ranks.with_total_before(rows, "at", "n", by=["side"])) == bag(expected)
+
+
 def test_even_keys_need_no_tiles(spark):
     assert joins.plan_tiles(spark.range(500_000), spark.range(500_000)) is None
 
