@@ -1,7 +1,7 @@
 """Connected components and greedy matching over edge tables of any size.
 
-Both shrink the graph in distributed passes, storing each pass in the shared folder. A single task
-is given edges only up to a counted bound, to spare the last passes, which would each remove little.
+Both shrink the graph in distributed passes until nothing is left of it, storing each pass in the
+shared folder.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from gaitkeeper.operators.joins import join_unique
 from gaitkeeper.sources.scratch import materialize, materialize_counted
 
 EDGES_PER_TASK = 100_000
-# Picking the first edges funnels candidates from every partition into one task.
-MAX_EDGES_TO_PICK_FROM = 10_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,25 +67,27 @@ def greedy_matching(
     """The edges accepted by going through them in order and taking each whose ends are both free.
 
     The order is by `weight` descending, then `left`, then `right`; each pair of ends occurs once.
-    An edge that comes first at both of its ends is certain to be accepted, so a pass accepts all
-    such edges together and discards those that they block. Where ties leave only a few such edges,
-    as in a large class that trains in step, the first edges of the order are settled one by one.
+    Two kinds of pass alternate, and after each the edges that are now blocked are discarded. An
+    edge that comes first at both of its ends is certain to be accepted, so one kind takes all such
+    edges. Ties can leave few of those, as in a class that trains in step. So the other kind goes
+    through every connected component in order, as far as a task of about `edges_per_task` reaches.
     """
-    remaining = materialize(edges.select(left, right, weight))
-    rank = F.struct((-F.col(weight)).alias("order"), left, right, weight)
-    accepted, size, stalled = [], remaining.count(), False
-    while size > edges_per_task or not accepted:
-        if stalled and size <= MAX_EDGES_TO_PICK_FROM:
-            settled = _take_in_turn(remaining.orderBy(rank).limit(edges_per_task), rank)
+    columns = [left, right, weight]
+    rank = F.struct((-F.col(weight)).alias("order"), *columns)
+    remaining, size = materialize_counted(edges.select(columns))
+    accepted = []
+    while size:
+        if len(accepted) % 2 == 0:
+            settled = _first_at_both_ends(remaining.select(columns), rank)
         else:
-            settled = _first_at_both_ends(remaining, rank)
-        accepted.append(materialize(settled))
+            if "component" not in remaining.columns:
+                remaining = materialize(_with_components(remaining, left, right))
+            settled = _take_in_turn(remaining, rank, left, right, -(-size // edges_per_task))
+        accepted.append(materialize(settled.select(columns)))
         for end in (left, right):
             remaining = join_unique(remaining, accepted[-1].select(end), end, "anti")
-        remaining = materialize(remaining)
-        before, size = size, remaining.count()
-        stalled = before - size < edges_per_task
-    return union_all([*accepted, _take_in_turn(remaining, rank)])
+        remaining, size = materialize_counted(remaining)
+    return union_all(accepted or [remaining])
 
 
 def _first_at_both_ends(edges: DataFrame, rank: Column) -> DataFrame:
@@ -98,16 +98,27 @@ def _first_at_both_ends(edges: DataFrame, rank: Column) -> DataFrame:
     return firsts.groupBy(edges.columns).count().where(F.col("count") == 2).drop("count")
 
 
-def _take_in_turn(edges: DataFrame, rank: Column) -> DataFrame:
+def _with_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    left_node, right_node = (F.concat_ws(":", F.lit(end), end) for end in (left, right))
+    labels = connected_components(edges.select(left_node, right_node))
+    return join_unique(edges.withColumn("node", left_node), labels, "node").drop("node")
+
+
+def _take_in_turn(edges: DataFrame, rank: Column, left: str, right: str, tasks: int) -> DataFrame:
+    """A task passes over the rest of a component that began in another; a later pass takes that."""
+
     def take_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken_left, taken_right = set(), set()
+        taken = None
         for batch in batches:
             free = []
-            for a, b in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                free.append(a not in taken_left and b not in taken_right)
+            for a, b, opens in zip(*(batch[name].to_pylist() for name in (left, right, "opens"))):
+                taken, ends = set() if opens else taken, {(left, a), (right, b)}
+                free.append(taken is not None and taken.isdisjoint(ends))
                 if free[-1]:
-                    taken_left.add(a)
-                    taken_right.add(b)
+                    taken |= ends
             yield batch.filter(pa.array(free, pa.bool_()))
 
-    return edges.coalesce(1).sortWithinPartitions(rank).mapInArrow(take_free, edges.schema)
+    firsts = materialize(edges.groupBy("component").agg(F.min(rank).alias("first")))
+    marked = join_unique(edges, firsts, "component").withColumn("opens", rank == F.col("first"))
+    ranges = marked.drop("first").repartitionByRange(tasks, "component", rank)
+    return ranges.sortWithinPartitions("component", rank).mapInArrow(take_free, ranges.schema)

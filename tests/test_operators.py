@@ -122,7 +122,7 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert list(groups.values()) == [list(range(61)), list(range(100, 130)), [200, 201, 202]]
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 10_000])
+@pytest.mark.parametrize("edges_per_task", [7, 10_000])
 def test_matching_equals_the_sequential_greedy_one(spark, edges_per_task):
     draw = random.Random(0)
     edges = [
@@ -136,11 +136,13 @@ def test_matching_equals_the_sequential_greedy_one(spark, edges_per_task):
     assert bag(graphs.greedy_matching(rows, "a", "b", "w", edges_per_task)) == bag(expected)
 
 
-def test_matching_a_class_that_trains_in_step_takes_few_passes(spark):
-    edges = frame(spark, "a int, b int, w bigint", product(range(40), range(40), [3]))
-    with mock.patch.object(graphs, "materialize", wraps=graphs.materialize) as stored:
-        matched = graphs.greedy_matching(edges, "a", "b", "w", edges_per_task=500)
-    assert bag(matched) == bag((n, n, 3) for n in range(40)) and stored.call_count < 12
+def test_matching_many_classes_that_train_in_step_takes_few_passes(spark):
+    members = [range(start, start + 20) for start in range(0, 1_000, 20)]
+    edges = [edge for people in members for edge in product(people, people, [3])]
+    rows = frame(spark, "a int, b int, w bigint", edges)
+    with mock.patch.object(graphs, "_take_in_turn", wraps=graphs._take_in_turn) as passes:
+        matched = graphs.greedy_matching(rows, "a", "b", "w", edges_per_task=2_000)
+    assert bag(matched) == bag((n, n, 3) for n in range(1_000)) and passes.call_count <= 3
 
 
 def test_sql_rules_bind_names_without_touching_the_session(spark):
