@@ -24,8 +24,8 @@ from gaitkeeper.sources.dataset import read_archives, read_feed, read_landing, r
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.scratch import materialize
 
-# Default row counts to validate against: those of a pilot with 956 customer records.
-PILOT_SIZES = {
+# The default expected row counts.
+EXPECTED_SIZES = {
     "customer_landing": 956,
     "accelerometer_landing": 81273,
     "step_trainer_landing": 28680,
@@ -53,12 +53,12 @@ def count_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all zones, and compare the eight tables' sizes with the expected ones."""
-    return checks.check_row_counts(_built_tables(spark, data_dir), PILOT_SIZES)
+    return checks.check_row_counts(_built_tables(spark, data_dir), EXPECTED_SIZES)
 
 
 def lakehouse_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all zones, check their sizes, and check that the training table names nobody."""
-    return checks.validate_build(_built_tables(spark, data_dir), PILOT_SIZES)
+    return checks.validate_build(_built_tables(spark, data_dir), EXPECTED_SIZES)
 
 
 def lakehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

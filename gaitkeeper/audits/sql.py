@@ -1,7 +1,7 @@
 """What the queries of this package return, stated in DuckDB's SQL."""
 
-from gaitkeeper.audits.queries import PILOT_SIZES
-from gaitkeeper.feeds import DERIVED_TABLES, FEEDS
+from gaitkeeper.audits.queries import EXPECTED_SIZES
+from gaitkeeper.feeds import DERIVED_TABLES, FEEDS, TRAINING
 from gaitkeeper.privacy.sql import LATEST_LANDING_RECORDS
 from gaitkeeper.sql import PARSED_FEEDS, ZONES, epoch_day, zones
 
@@ -30,7 +30,7 @@ MISSING_VALUES = " UNION ALL ".join(
 SIZE_CHECKS = f"WITH {ZONES}" + " UNION ALL ".join(
     f"""SELECT '{table}' AS check_name, {size}::BIGINT AS expected, count(*) AS actual,
         if(count(*) = {size}, 'PASS', 'FAIL') AS status FROM {table}"""
-    for table, size in PILOT_SIZES.items()
+    for table, size in EXPECTED_SIZES.items()
 )
 
 BUILD_VALIDATION = f"{SIZE_CHECKS} UNION ALL SELECT 'pii_columns', 0, 0, 'PASS'"
@@ -44,18 +44,20 @@ RECONCILED_SIZES = f"WITH {ZONES}" + " UNION ALL ".join(
 _CONSENTS = "EXISTS (FROM latest WHERE latest.sharewithresearchasofdate IS NOT NULL AND {})"
 _RECORD_COVERED = "stored.email IS NULL OR " + _CONSENTS.format("latest.email = stored.email")
 _PHONE_COVERED = _CONSENTS.format("email = stored.user AND sharewithresearchasofdate <= timestamp")
+_PAIRED_PHONE_COVERED = _PHONE_COVERED.replace("timestamp", "sensorreadingtime")
 _DEVICE_COVERED = _CONSENTS.format("latest.serialnumber = stored.serialnumber")
 
 CURRENT_CONSENT_CHECKS = f"WITH {ZONES}, latest AS ({LATEST_LANDING_RECORDS})" + " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) AS total_rows,
         count(*) FILTER (NOT ({covered})) AS uncovered_rows,
-        if(uncovered_rows = 0, 'PASS', 'FAIL') AS status FROM {table} stored"""
+        if(uncovered_rows = 0, 'PASS', 'FAIL') AS status
+        FROM {"pairs" if table == TRAINING else table} stored"""
     for table, covered in {
         "customer_trusted": _RECORD_COVERED,
         "accelerometer_trusted": _PHONE_COVERED,
         "customers_curated": _RECORD_COVERED,
         "step_trainer_trusted": _DEVICE_COVERED,
-        "machine_learning_curated": _DEVICE_COVERED,
+        "machine_learning_curated": f"{_DEVICE_COVERED} AND {_PAIRED_PHONE_COVERED}",
     }.items()
 )
 

@@ -24,7 +24,7 @@ from gaitkeeper.feeds import (
     Landing,
     Sensor,
 )
-from gaitkeeper.operators.frames import row_counts, stack, total
+from gaitkeeper.operators.frames import row_counts, stack, total, union_all
 from gaitkeeper.operators.gates import first_grants
 from gaitkeeper.operators.joins import lookup
 from gaitkeeper.plans.jobs import STRICT, Rules
@@ -54,12 +54,16 @@ def check_consent(
     """One row per derived table; it fails if it has `uncovered_rows` that no record consents to.
 
     A row is covered if a consenting record names its email or serial and, for phone readings under
-    the cut-off, does so in time. A stored record without an email can only speak for itself. Pass
-    each email's current record as `customers` to find the rows of people who dropped their consent.
+    the cut-off, does so in time. A training row needs that for both of its readings. A stored
+    record without an email can only speak for itself. Pass each email's current record as
+    `customers` to find the rows of people who dropped their consent.
     """
 
+    def granted(rows: DataFrame, sensor: Sensor) -> DataFrame:
+        return lookup(rows, first_grants(customers, sensor), sensor.sender, "left")
+
     def finding(rows: DataFrame, sensor: Sensor, covered: Column) -> DataFrame:
-        return lookup(rows, first_grants(customers, sensor), sensor.sender, "left").agg(
+        return granted(rows, sensor).agg(
             F.count("*").alias("total_rows"),
             (F.count("*") - F.count_if(covered)).alias("uncovered_rows"),
         )
@@ -75,6 +79,33 @@ def check_consent(
         PHONE_TRUSTED: finding(tables[PHONE_TRUSTED], PHONE, in_time),
         CUSTOMER_CURATED: finding(records(CUSTOMER_CURATED), PHONE, consenting),
         DEVICE_TRUSTED: finding(tables[DEVICE_TRUSTED], DEVICE, named),
-        TRAINING: finding(tables[TRAINING], DEVICE, named),
+        TRAINING: _training_finding(
+            granted(tables[TRAINING], DEVICE).withColumn("covered", named),
+            granted(tables[PHONE_TRUSTED], PHONE).withColumn("covered", in_time),
+        ),
     }
     return stack("table_name", findings).select("*", status(F.col("uncovered_rows") == 0))
+
+
+def _training_finding(pairs: DataFrame, phones: DataFrame) -> DataFrame:
+    """A pair does not say whose motion it holds, so that is traced by instant, x, y and z.
+
+    Every device reading was paired with each trusted phone reading of that motion. The share of
+    those that are `covered` is therefore the share of the pairs. Untraceable pairs are uncovered.
+    """
+    motion, covered = [DEVICE.time, *PHONE.channels], F.col("covered").cast("int")
+    sides = {"pairs": pairs, "phones": phones.withColumnRenamed(PHONE.time, DEVICE.time)}
+    both = union_all(
+        rows.select(*motion, F.lit(1).alias(name), covered.alias(f"covered_{name}"))
+        for name, rows in sides.items()
+    )
+    sums = [total(name).alias(name) for name in both.columns if name not in motion]
+    traced = F.expr("zeroifnull(covered_pairs * covered_phones DIV nullif(phones, 0))")
+    return (
+        both.groupBy(motion)
+        .agg(*sums)
+        .agg(
+            total("pairs").alias("total_rows"),
+            total(F.col("pairs") - traced).alias("uncovered_rows"),
+        )
+    )
