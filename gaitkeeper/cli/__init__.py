@@ -16,6 +16,7 @@ from gaitkeeper.cli import builds, checks, intake, queries, reports, streams, up
 from gaitkeeper.cli.arguments import assignment
 from gaitkeeper.plans.refresh import DeliveryOutOfOrder
 from gaitkeeper.session import start_session
+from gaitkeeper.sources.files import HiddenData
 from gaitkeeper.sources.intake import LinesUnaccountedFor
 from gaitkeeper.sources.lakehouse import FORMATS, Lakehouse
 from gaitkeeper.sources.scratch import workspace
@@ -29,6 +30,7 @@ _REFUSALS = (
     DeliveryOutOfOrder,
     FileExistsError,
     FileNotFoundError,
+    HiddenData,
     LinesUnaccountedFor,
     SchemaConflict,
     TableNotReady,

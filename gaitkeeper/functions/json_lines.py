@@ -56,13 +56,14 @@ def members_of(text: str) -> str:
 
     It is null unless the text is exactly one object.
     """
-    # Inside an array, the parser reaches the end marker only after exactly one whole value.
+    # Inside an array, the parser reaches the end marker only after exactly one whole value. The
+    # marker is the text's own digest, which the text cannot contain.
     items = (
-        f"""from_json(concat('[', {text}, ',{{"end of line":0}}]'), """
+        f"""from_json(concat('[', {text}, ',{{"', sha2({text}, 256), '":0}}]'), """
         "'array<map<string, string>>', "
         "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
     )
-    alone = "size(items) = 2 AND endswith(get(map_keys(items[1]), 0), 'end of line')"
+    alone = f"size(items) = 2 AND get(map_keys(items[1]), 0) = sha2({text}, 256)"
     return _let("items", items, f"if({alone}, map_entries(items[0]), NULL)")
 
 

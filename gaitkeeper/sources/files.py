@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
+import pyarrow.fs
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 STAGED = "_staged"
 _SPARE = ".next"
+# What writers and file managers leave beside data, and partition folders, which Spark does read.
+_NO_HIDDEN_DATA = re.compile(
+    r"_SUCCESS|_temporary|_(spark_|common_)?metadata|\..*\.crc|\.spark-staging-.*|\.DS_Store|_.*=.*"
+)
+
+
+class HiddenData(RuntimeError):
+    """A folder holds data that a reader would leave out without a word."""
 
 
 @functools.cache
@@ -59,13 +69,44 @@ def children(spark: SparkSession, folder: str) -> Iterator[str]:
             yield listing.next().getPath().getName()
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path, which must be free."""
-    require_unused(spark, target)
-    system, location = _locate(spark, target)
-    system.mkdirs(location.getParent())
-    if not system.rename(_hadoop_class(spark._jvm, "Path")(source), location):
-        raise OSError(f"cannot move {source} to {target}")
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def require_visible(spark: SparkSession, folder: str, pattern: str | None = None) -> None:
+    """Fail if a folder holds data under a name that Spark's readers would silently pass over.
+
+    Such names start with an underscore or a dot. Empty files, checksums and the markers of writers
+    are no data. With a `pattern`, only matching files directly in the folder count.
+    """
+    system, root = _locate(spark, folder)
+    path = _hadoop_class(spark._jvm, "Path")
+    level = re.sub(r"[][{}*?\\]", r"\\\g<0>", root.toString()) if system.exists(root) else folder
+    wanted = _hadoop_class(spark._jvm, "GlobFilter")(pattern or "*")
+
+    def is_hidden_data(entry: Any) -> bool:
+        found = entry.getPath()
+        if _NO_HIDDEN_DATA.fullmatch(found.getName()) or not wanted.accept(found):
+            return False
+        return not (pattern and entry.isDirectory()) and size(spark, found.toString()) > 0
+
+    while system.globStatus(path(f"{level}/*")):
+        for entry in system.globStatus(path(f"{level}/[_.]*")):
+            if is_hidden_data(entry):
+                name = entry.getPath().toString()
+                raise HiddenData(f"Spark would skip {name}; drop its leading underscore or dot")
+        if pattern:
+            return
+        level += "/*"
+
+
+def in_task(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and the path by which Python code in a task reaches a `qualified` folder."""
+    if folder.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -15,8 +15,13 @@ MAX_INFERRED_COLUMNS = 2_000
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Each `line` under the paths with its `file_path`, whatever the depth or extension."""
+    """Each `line` under the paths with its `file_path`, whatever the depth or extension.
+
+    Like all readers of raw folders, it refuses one with a data file that Spark would skip.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    for path in paths:
+        files.require_visible(spark, path)
     lines = spark.read.text(paths, recursiveFileLookup=True)
     return lines.select("_metadata.file_path", F.col("value").alias("line"))
 
@@ -35,6 +40,7 @@ def read_matching(
 
     Both conditions are applied to the file listing, so no other file is opened.
     """
+    files.require_visible(spark, folder, pattern)
     matching = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     # Spark writes a local path with one slash after its scheme in some places, and three in others.
     path = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
@@ -63,14 +69,26 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The objects under the paths, in inferred lower-case columns. Nested values are variants."""
-    lines = read_lines(spark, paths)
-    found = infer_columns(lines).orderBy("column_name").take(MAX_INFERRED_COLUMNS + 1)
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"more than {MAX_INFERRED_COLUMNS} distinct keys; declare a schema")
-    columns = {
+def inferred_types(
+    lines: DataFrame, max_columns: int = MAX_INFERRED_COLUMNS, filled_only: bool = False
+) -> dict[str, str]:
+    """The SQL type of each lower-cased key, or of each that has a value. Nested ones are variants.
+
+    More than `max_columns` keys are refused: a feed that uses its keys as data needs a schema.
+    """
+    columns = infer_columns(lines).where(F.col("filled") >= int(filled_only))
+    found = columns.orderBy("column_name").take(max_columns + 1)
+    if len(found) > max_columns:
+        raise ValueError(f"more than {max_columns} distinct keys; declare a schema")
+    return {
         row.column_name: "variant" if row.data_type in ("array", "struct") else row.data_type
         for row in found
     }
-    return json_lines.typed_objects(lines, columns)
+
+
+def read_inferred(
+    spark: SparkSession, paths: str | Sequence[str], max_columns: int = MAX_INFERRED_COLUMNS
+) -> DataFrame:
+    """The objects under the paths, in the columns of `inferred_types`."""
+    lines = read_lines(spark, paths)
+    return json_lines.typed_objects(lines, inferred_types(lines, max_columns))

@@ -30,6 +30,7 @@ def declare_landing(lakehouse: Lakehouse, feed: Feed, folder: str) -> DataFrame:
     if not files.exists(spark, folder):
         # Spark would serve it as an empty table, and the next build would empty every zone.
         raise FileNotFoundError(f"there is no folder {folder} for the {feed.name} feed")
+    files.require_visible(spark, folder)
     raw = identifier(lakehouse.database, f"{feed.landing}_raw")
     view = identifier(lakehouse.database, feed.landing)
     typed = json_lines.typed_rows_sql(f"SELECT value AS line FROM {raw}", feed.columns)
@@ -56,12 +57,15 @@ def declare_feeds(lakehouse: Lakehouse, folders: Mapping[Feed, str]) -> Landing:
 
 
 def read_declared(lakehouse: Lakehouse, feed: Feed) -> DataFrame:
-    """A feed's landing table, declared again if the catalog does not outlive its session."""
-    if not lakehouse.table(feed.landing).is_ready():
-        folders = files.read_record(lakehouse.spark, f"{lakehouse.root}/{_RECORD}")
-        if folders:
-            return declare_landing(lakehouse, feed, folders[feed.name])
-    return lakehouse.read(feed.landing)
+    """A feed's landing table, declared again: the catalog may be new, and so may some files."""
+    folder = declared_folder(lakehouse, feed)
+    return declare_landing(lakehouse, feed, folder) if folder else lakehouse.read(feed.landing)
+
+
+def declared_folder(lakehouse: Lakehouse, feed: Feed) -> str | None:
+    """The folder of raw files that `declare_feeds` was given for the feed."""
+    folders = files.read_record(lakehouse.spark, f"{lakehouse.root}/{_RECORD}")
+    return folders[feed.name] if folders else None
 
 
 def report_landing(feed: Feed, rows: DataFrame) -> dict[str, int]:

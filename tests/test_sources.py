@@ -6,10 +6,11 @@ from unittest import mock
 import pytest
 
 from gaitkeeper.feeds import CUSTOMER, DEVICE
-from gaitkeeper.sources import intake, json_files, scratch
+from gaitkeeper.sources import files, intake, json_files, scratch
 from gaitkeeper.sources.archive import restore_files
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.landing import declare_landing, report_landing
+from gaitkeeper.streaming.runtime import watch_lines
 from tests.support import Stop, bag, data_files, files_under, frame, write_lines
 
 ARCHIVE = "line_id bigint, delivery int, file_path string, line string"
@@ -35,6 +36,32 @@ def test_a_pattern_reads_only_its_files_directly_in_the_folder(spark, tree):
         assert bag(rows) == bag(zip(expected))
 
 
+@pytest.mark.parametrize("name", ["_late.json", ".c.json", "_retry/b.json", "sub/deep/_d.txt"])
+def test_a_data_file_that_spark_would_skip_is_refused_by_name(spark, lakehouse, tree, name):
+    for harmless in ("_SUCCESS", "sub/_temporary/0/part", "sub/.DS_Store"):
+        write_lines(tree / harmless, ["no data"])
+    (tree / ".keep").touch()
+    assert json_files.read_lines(spark, str(tree)).count() == 6
+
+    write_lines(tree / name, ["{}"])
+    readers = [
+        lambda: json_files.read_lines(spark, str(tree)),
+        lambda: declare_landing(lakehouse, DEVICE, str(tree)),
+        lambda: watch_lines(spark, str(tree)),
+        lambda: json_files.read_matching(spark, str(tree), {"n": "int"}),
+    ]
+    if "/" in name:
+        assert readers.pop()().count() == 1
+    for read in readers:
+        with pytest.raises(files.HiddenData, match=name.removesuffix("/b.json")):
+            read()
+
+
+def test_a_line_cannot_forge_its_own_end(spark, tmp_path):
+    write_lines(tmp_path / "raw/a.json", ['{"n":1},{"end of line":0}] junk', '{"n":2},{"":0}]'])
+    assert json_files.read_tree(spark, f"{tmp_path}/raw", {"n": "int"}).collect() == [(None,)] * 2
+
+
 def test_inference_covers_several_paths_and_offers_the_records(spark, tmp_path):
     write_lines(
         tmp_path / "a/1.json", ['{"Id": 1, "size": 1, "mixed": 1, "ok": true, "void": null}']
