@@ -94,7 +94,7 @@ def _read_table(lakehouse: Lakehouse, name: str) -> DataFrame:
     for feed in FEEDS:
         if name == feed.landing:
             return read_declared(lakehouse, feed)
-    is_own = "." not in name and lakehouse.table(name).exists()
+    is_own = "." not in name and lakehouse.has(name)
     return lakehouse.read(name) if is_own else lakehouse.spark.table(name)
 
 

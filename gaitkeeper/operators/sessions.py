@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import DEVICE, PHONE
-from gaitkeeper.functions.instants import bucket, shifted, window_start
+from gaitkeeper.functions.instants import bucket, window_start
 from gaitkeeper.functions.motion import has_motion, magnitude
+from gaitkeeper.operators.frames import run_sql
 
 SESSION_GAP_MS = 60_000
 WINDOW_MS = 10_000
 
+SESSION_SCHEMA = (
+    "serialnumber string, session_start bigint, session_end bigint, readings bigint, "
+    "min_distance int"
+)
+# Combines summaries in `changes` of the same user and window, made from different readings.
+MERGED_MOTION_WINDOWS = """
+    SELECT changes.user, window_start, sum(readings) AS readings,
+        sum(mean_magnitude * readings) / sum(readings) AS mean_magnitude,
+        max(max_magnitude) AS max_magnitude
+    FROM changes GROUP BY changes.user, window_start
+"""
+
 
 def device_sessions(devices: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Cut each device's readings into sessions wherever it pauses for more than `gap_ms`.
@@ -29,25 +42,24 @@ def device_sessions(devices: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
         F.count("*").alias("readings"),
         F.min("distancefromobject").alias("min_distance"),
     )
-    return merge_sessions(pieces, gap_ms)
+    return run_sql(devices.sparkSession, merged_sessions_sql(gap_ms), {"changes": pieces})
 
 
-def merge_sessions(sessions: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Join a device's sessions that overlap or lie at most `gap_ms` apart."""
-    timeline = Window.partitionBy(DEVICE.sender).orderBy("session_start")
-    reached = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        sessions.withColumn("after_pause", F.col("session_start") > shifted(reached, gap_ms))
-        .withColumn("pauses", F.count_if("after_pause").over(timeline))
-        .groupBy(DEVICE.sender, "pauses")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("readings").alias("readings"),
-            F.min("min_distance").alias("min_distance"),
-        )
-        .drop("pauses")
-    )
+def merged_sessions_sql(gap_ms: int = SESSION_GAP_MS) -> str:
+    """Joins a device's sessions in `changes` that overlap or lie at most `gap_ms` apart."""
+    timeline = "PARTITION BY serialnumber ORDER BY session_start"
+    return f"""
+        SELECT serialnumber, min(session_start) AS session_start, max(session_end) AS session_end,
+            sum(readings) AS readings, min(min_distance) AS min_distance
+        FROM (
+            SELECT *, count_if(session_start > try_add(reached, {gap_ms:d})) OVER ({timeline})
+                AS pauses
+            FROM (
+                SELECT *, max(session_end) OVER (
+                    {timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+                FROM changes))
+        GROUP BY serialnumber, pauses
+    """
 
 
 def by_motion_window(phones: DataFrame, window_ms: int = WINDOW_MS) -> GroupedData:
@@ -63,13 +75,3 @@ def motion_windows(phones: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
         F.avg(magnitude()).alias("mean_magnitude"),
         F.max(magnitude()).alias("max_magnitude"),
     )
-
-
-def merge_motion_windows(windows: DataFrame) -> DataFrame:
-    """Combine summaries of the same user and window that were made from different readings."""
-    readings = F.col("readings")
-    return windows.groupBy(windows[PHONE.sender], "window_start").agg(
-        F.sum(readings).alias("readings"),
-        (F.sum(F.col("mean_magnitude") * readings) / F.sum(readings)).alias("mean_magnitude"),
-        F.max("max_magnitude").alias("max_magnitude"),
-    )

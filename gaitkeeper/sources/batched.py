@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from gaitkeeper.functions.quoting import identifier
+from gaitkeeper.operators.frames import run_sql
+from gaitkeeper.sources import files
 from gaitkeeper.sources.tables import Note, Table
 
 BATCH = "batch"
-PART = "part"
+COMPACT_EVERY = 16
+COMPACT_AT_GROWTH = 2
 
 
 class BatchLog(Table):
@@ -22,7 +26,7 @@ class BatchLog(Table):
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows as this batch and return them as stored."""
-        note = self._prepare(rows.schema)
+        note = self._prepare_to_grow(rows.schema)
         columns = StructType([field for field in note.columns if field.name != BATCH])
         folder = f"{self.data_path}/{BATCH}={batch:d}"
         self._overwriter(rows.to(columns), note).save(folder)
@@ -37,66 +41,54 @@ class BatchLog(Table):
         """The rows of all batches."""
         return self.read().drop(BATCH)
 
+    def compact_before(self, batch: int, condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Now and then, replace the earlier batches by one that holds `condense` of their rows.
+
+        Call it before writing the batch. It acts only once the log has doubled since it last did,
+        so all compactions together cost a small multiple of writing the batches.
+        """
+        if batch == 0 or batch % COMPACT_EVERY:
+            return
+        self.recover()
+        listed = [name.partition("=") for name in files.children(self.spark, self.data_path)]
+        numbers = [int(number) for key, _, number in listed if key == BATCH]
+        if len(numbers) < 2:
+            return
+        first = files.size(self.spark, f"{self.data_path}/{BATCH}={min(numbers)}")
+        if files.size(self.spark, self.data_path) >= COMPACT_AT_GROWTH * first:
+            self.rewrite(condense(self.before(batch)).withColumn(BATCH, F.lit(batch - 1)))
+
     def _note_for(self, schema: StructType) -> Note:
         return super()._note_for(StructType([*schema, StructField(BATCH, LongType())]))
 
 
-class MergedTable(Table):
-    """A table whose rows change from batch to batch; a batch rewrites only the parts it touches.
+class MergedTable:
+    """A table whose rows change from batch to batch, though a batch writes only its own changes.
 
-    `part` maps a row to its partition. It should take few values, such as months or hash buckets.
+    The changes go to a log, and the table is a catalog view that merges them: one SQL `statement`
+    over `changes`, whose result can itself be merged with later changes. The log is compacted now
+    and then, which keeps it within about twice the size of the table.
     """
 
-    def __init__(self, *args, part: Column, **kwargs) -> None:
-        super().__init__(*args, **kwargs, partition_by=[PART])
-        self._part = part.cast("bigint")
+    RECORD = "_view.json"
+
+    def __init__(self, name: str, location: str, log: BatchLog, statement: str) -> None:
+        self.name = name
+        self.location = location
+        self.log = log
+        self._statement = statement
+        columns = ", ".join(map(identifier, log.rows().columns))
+        view = f"WITH changes AS (SELECT {columns} FROM {log.name}) ({statement})"
+        log.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {view}")
 
     def rows(self) -> DataFrame:
         """The current rows."""
-        return self.read().drop(PART)
+        return self._merge(self.log.rows())
 
-    def parts_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that these rows belong in."""
-        return sorted(row[0] for row in rows.select(self._part).distinct().collect())
+    def write(self, batch: int, changes: DataFrame) -> None:
+        """Store a batch's changes. Writing a batch again replaces them."""
+        self.log.compact_before(batch, self._merge)
+        self.log.write(batch, changes)
 
-    def has_merged(self, batch: int) -> bool:
-        """Whether the batch is in the table already, after finishing an interrupted merge."""
-        self.recover()
-        note = self._read_note()
-        return note is not None and note.batch is not None and batch <= note.batch
-
-    def merge(
-        self, batch: int, parts: Sequence[int], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the rows of some partitions by `change` of them, exactly once per batch.
-
-        The result is staged, and recorded together with the batch number, before any partition
-        is touched. A restart therefore finishes the copy and never applies the change twice.
-        """
-        if not parts or self.has_merged(batch):
-            return
-        changed = change(self.read().where(F.col(PART).isin(*parts)).drop(PART))
-        self._stage_and_install(
-            changed.withColumn(PART, self._part),
-            self._prepare(changed.schema),
-            partitions=list(parts),
-            batch=batch,
-        )
-
-    def _install(self, staged: DataFrame, note: Note) -> Note:
-        writer = self._overwriter(self._clustered(staged, note), note).partitionBy(PART)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.data_path)
-        # A dynamic overwrite passes over partitions that have no rows left.
-        for part in set(note.partitions).difference(self.parts_of(staged)):
-            nothing = staged.drop(PART).limit(0)
-            self._overwriter(nothing, note).save(f"{self.data_path}/{PART}={part:d}")
-        added = " ".join(f"PARTITION ({PART} = {part:d})" for part in note.partitions)
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
-        return self._write_note(note, staged=False, partitions=None)
-
-    def _read_during_rewrite(self, note: Note) -> DataFrame:
-        untouched = self.spark.table(self.name).where(~F.col(PART).isin(*note.partitions))
-        return untouched.unionByName(self._read_staged(note))
-
-    def _note_for(self, schema: StructType) -> Note:
-        return super()._note_for(StructType([*schema, StructField(PART, LongType())]))
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        return run_sql(changes.sparkSession, self._statement, {"changes": changes})

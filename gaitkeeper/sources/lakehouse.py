@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaitkeeper.functions.quoting import identifier, literal
@@ -62,7 +62,15 @@ class Lakehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows; fails if it is missing or unfinished."""
-        return self.table(name).read()
+        view = files.read_record(self.spark, self._view_record(name))
+        if view is None:
+            return self.table(name).read()
+        log = BatchLog(*self._address(f"{name}_changes"))
+        return self._merged(name, log, view["statement"]).rows()
+
+    def has(self, name: str) -> bool:
+        """Whether a write of the table was ever begun."""
+        return self.table(name).exists() or files.exists(self.spark, self._view_record(name))
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """A table to write or read, which need not exist yet."""
@@ -74,11 +82,17 @@ class Lakehouse:
         log.create_if_absent(schema)
         return log
 
-    def merged_table(self, name: str, schema: StructType | str, part: Column) -> MergedTable:
-        """A table that batches are merged into, created empty if it is new."""
-        table = MergedTable(*self._address(name), part=part)
-        table.create_if_absent(schema)
-        return table
+    def merged_table(self, name: str, schema: StructType | str, statement: str) -> MergedTable:
+        """A table that merges the batches in `<name>_changes`, created empty if it is new."""
+        log = self.batch_log(f"{name}_changes", schema)
+        files.write_record(self.spark, self._view_record(name), {"statement": statement})
+        return self._merged(name, log, statement)
+
+    def _merged(self, name: str, log: BatchLog, statement: str) -> MergedTable:
+        return MergedTable(identifier(self.database, name), self.location(name), log, statement)
+
+    def _view_record(self, name: str) -> str:
+        return f"{self.location(name)}/{MergedTable.RECORD}"
 
     def _address(self, name: str) -> tuple[SparkSession, str, str, str, str]:
         return self.spark, self.database, name, self.location(name), self.format

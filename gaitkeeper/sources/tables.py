@@ -12,8 +12,7 @@ import dataclasses
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,8 +35,8 @@ class SchemaConflict(ValueError):
 class Note:
     """What is durably known about a table.
 
-    `staged` is set while a rewrite is decided but its rows are not yet in place; `partitions`
-    then lists what it replaces, if not everything. `batch` is the last stream batch merged.
+    `staged` is set while new rows have taken over but are not yet in place, and `redefined` if
+    they need a new catalog entry. `size` is the row count, if a single write made all rows.
     """
 
     schema: dict
@@ -45,8 +44,8 @@ class Note:
     partition_by: list[str]
     finished: bool = True
     staged: bool = False
-    partitions: list[int] | None = None
-    batch: int | None = None
+    redefined: bool = False
+    size: int | None = None
 
     @property
     def columns(self) -> StructType:
@@ -95,28 +94,30 @@ class Table:
         else:
             self._register(note)
         self.spark.catalog.refreshTable(self.name)
-        if note and note.staged:
-            return self._read_during_rewrite(note)
-        return self.spark.table(self.name)
+        return self._read_staged(note) if note and note.staged else self.spark.table(self.name)
+
+    def size(self) -> int:
+        """The number of rows: as counted while they were written, or else by reading them."""
+        note = self._read_note()
+        return self.read().count() if note is None or note.size is None else note.size
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's files and catalog entry, whether or not it exists.
 
-        The table is not ready until the write ends. For rows read from it, use `rewrite`.
+        A new table is not ready until the write ends. One that is ready keeps its rows until all
+        the new ones are staged, so a failed rerun loses nothing.
         """
         previous, catalog = self._read_own_note(), self.spark.catalog
         if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
             raise FileExistsError(f"{self.name} is a view or a managed table made elsewhere")
-        note = self._write_note(self._note_for(rows.schema), finished=False)
-        writer = self._overwriter(self._clustered(rows, note), note).partitionBy(*note.partition_by)
-        try:
-            writer.saveAsTable(self.name, path=self.data_path)
-        except AnalysisException as error:
-            # Spark refuses to overwrite a table with its own rows before it touches anything.
-            if previous and error.getCondition() == "UNSUPPORTED_OVERWRITE.TABLE":
-                self._write_note(previous)
-            raise
-        self._write_note(note, finished=True)
+        note = self._note_for(rows.schema)
+        if previous and previous.finished:
+            self.recover()
+            self._swap(rows, previous, note)
+        else:
+            size = self._fill(rows, self._write_note(note, finished=False))
+            self._point_to(self.data_path, dataclasses.replace(note, redefined=True))
+            self._write_note(note, finished=True, size=size)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table or widening its schema as needed.
@@ -124,7 +125,7 @@ class Table:
         Earlier files stay as they are and read null in new columns; columns that the rows lack
         are null too. New partitions are registered. A change of a column's type is refused.
         """
-        note = self._widen(self._prepare(rows.schema), rows.schema)
+        note = self._widen(self._prepare_to_grow(rows.schema), rows.schema)
         given = {name.lower() for name in rows.columns}
         aligned = [
             rows[identifier(field.name)]
@@ -141,9 +142,7 @@ class Table:
         the old table or the new one. When this returns, no file holds the old rows.
         """
         note = self._prepare(rows.schema)
-        if note.partition_by:
-            raise SchemaConflict(f"{self.name} is partitioned and cannot be swapped in one step")
-        self._stage_and_install(rows, note)
+        self._swap(rows.to(note.columns), note, note)
 
     def create_if_absent(self, schema: StructType | str) -> None:
         """Make the table readable, empty if it is new, and finish any interrupted rewrite."""
@@ -153,7 +152,8 @@ class Table:
         """Finish an interrupted rewrite. Call it before reading rows for another rewrite."""
         note = self._read_note()
         if note and note.staged:
-            self._prepare(note.columns)
+            self._register(note)
+            self._install(self._read_staged(note), note)
 
     def _prepare(self, schema: StructType) -> Note:
         note = self._read_own_note()
@@ -169,25 +169,40 @@ class Table:
         self._register(note)
         return self._install(self._read_staged(note), note) if note.staged else note
 
-    def _stage_and_install(self, rows: DataFrame, note: Note, **progress: object) -> None:
-        with files.staged_copy(rows.to(note.columns), self.location, note.format) as staged:
-            self._install(staged, self._write_note(note, staged=True, **progress))
+    def _prepare_to_grow(self, schema: StructType) -> Note:
+        note = self._prepare(schema)
+        return note if note.size is None else self._write_note(note, size=None)
+
+    def _swap(self, rows: DataFrame, old: Note, new: Note) -> None:
+        is_alike = (old.schema, old.format) == (new.schema, new.format)
+        redefined = not is_alike or bool(old.partition_by or new.partition_by)
+        with files.staged_copy(rows, self.location, new.format) as staged:
+            decided = self._write_note(new, staged=True, redefined=redefined, size=None)
+            self._install(staged, decided)
 
     def _install(self, staged: DataFrame, note: Note) -> Note:
         """Copy staged rows into place while the catalog serves them from where they are."""
-        self._point_to(self._staged_path)
-        self._overwriter(staged, note).save(self.data_path)
-        self._point_to(self.data_path)
-        return self._write_note(note, staged=False)
+        self._point_to(self._staged_path, dataclasses.replace(note, partition_by=[]))
+        size = self._fill(staged, note)
+        self._point_to(self.data_path, note)
+        return self._write_note(note, staged=False, redefined=False, size=size)
+
+    def _fill(self, rows: DataFrame, note: Note) -> int:
+        written = Observation()
+        counted = self._clustered(rows, note).observe(written, F.count("*").alias("rows"))
+        self._overwriter(counted, note).partitionBy(*note.partition_by).save(self.data_path)
+        return written.get["rows"]
 
     def _read_staged(self, note: Note) -> DataFrame:
         return self.spark.read.load(self._staged_path, note.format, note.columns)
 
-    def _read_during_rewrite(self, note: Note) -> DataFrame:
-        return self._read_staged(note)
-
-    def _point_to(self, path: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(path)}")
+    def _point_to(self, path: str, note: Note) -> None:
+        if note.redefined:
+            # The table is external, so its files stay.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self._register(note, path)
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(path)}")
 
     def _widen(self, note: Note, incoming: StructType) -> Note:
         known = {field.name.lower(): field.dataType.simpleString() for field in note.columns}
@@ -207,14 +222,14 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(unlisted).toDDL()})")
         return note
 
-    def _register(self, note: Note) -> None:
+    def _register(self, note: Note, path: str | None = None) -> None:
         if self.spark.catalog.tableExists(self.name):
             return
         options = ", ".join(f"{key} {literal(value)}" for key, value in _WRITE_OPTIONS.items())
         keys = ", ".join(map(identifier, note.partition_by))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({note.columns.toDDL()}) "
-            f"USING {note.format} OPTIONS ({options}) LOCATION {literal(self.data_path)}"
+            f"USING {note.format} OPTIONS ({options}) LOCATION {literal(path or self.data_path)}"
             + (f" PARTITIONED BY ({keys})" if keys else "")
         )
         if keys and files.exists(self.spark, self.data_path):
@@ -239,7 +254,8 @@ class Table:
 
     def _read_note(self) -> Note | None:
         record = files.read_record(self.spark, self._note_path)
-        return Note(**record) if record else None
+        known = {field.name for field in dataclasses.fields(Note)}
+        return Note(**{key: record[key] for key in known & record.keys()}) if record else None
 
     def _read_own_note(self) -> Note | None:
         """The note, after making sure that the location is this table's or unused."""

@@ -19,7 +19,7 @@ from gaitkeeper.feeds import (
     Sensor,
 )
 from gaitkeeper.operators.gates import admit, first_grants
-from gaitkeeper.operators.increments import Growth, new_training_rows
+from gaitkeeper.operators.increments import Growth, new_training_rows, of_senders
 from gaitkeeper.operators.joins import lookup
 from gaitkeeper.session import side_by_side
 from gaitkeeper.sources.lakehouse import Lakehouse
@@ -54,36 +54,56 @@ def gate_devices(
     `step_trainer_held`. A serial's earliest consent can only move back, and
     `step_trainer_consents` logs each such move as the span, `since` up to `until`, that it opens.
     The spans never overlap, so a held reading is released at most once and need not be marked.
+    Both logs are sorted by serial, and shed what is spent when they are compacted.
     """
     trusted = lakehouse.batch_log(DEVICE_TRUSTED, DEVICE.schema)
     held = lakehouse.batch_log(DEVICE_HELD, DEVICE.schema)
     spans = lakehouse.batch_log(DEVICE_CONSENTS, "serialnumber string, since bigint, until bigint")
-    time, since, until = F.col(DEVICE.time), F.col("since"), F.col("until")
+    since, until = F.col("since"), F.col("until")
 
     def handle(batch: DataFrame, number: int) -> None:
+        spans.compact_before(number, lambda log: _by_serial(_whole_spans(log)))
+        held.compact_before(number, lambda log: _by_serial(_gate(log, spans.before(number), "anti")))
         with cached(batch):
-            earlier = spans.before(number)
-            known = earlier.groupBy(DEVICE.sender).agg(F.min(since).alias("until"))
+            earlier = of_senders(spans.before(number), DEVICE.sender, batch.select(DEVICE.sender))
+            known = _whole_spans(earlier).select(DEVICE.sender, since.alias("until"))
             offered = first_grants(rows_of(batch, CUSTOMER), DEVICE)
             compared = offered.join(known, DEVICE.sender, "left")
-            opened = spans.write(number, compared.where(until.isNull() | (since < until)))
+            moved = compared.where(until.isNull() | (since < until))
+            opened = spans.write(number, _by_serial(moved))
 
-            current = earlier.union(opened).groupBy(DEVICE.sender).agg(F.min(since).alias("since"))
+            current = earlier.union(opened)
             arrived = rows_of(batch, DEVICE).dropna(subset=DEVICE.keys)
-            held.write(number, lookup(arrived, current, DEVICE.sender, "anti", when=time >= since))
-
-            admitted = lookup(arrived, current, DEVICE.sender, "semi", when=time >= since)
-            trusted.write(number, admitted.unionByName(_released(held.before(number), opened)))
+            held.write(number, _by_serial(_gate(arrived, current, "anti")))
+            released = _released(held.before(number), opened)
+            trusted.write(number, _gate(arrived, current, "semi").unionByName(released))
 
     return start(interleave({DEVICE: devices, CUSTOMER: customers}), trusted, handle, every)
 
 
+def _whole_spans(spans: DataFrame) -> DataFrame:
+    """Each serial's spans joined into one, which has no end."""
+    endless = F.lit(None).cast("bigint").alias("until")
+    return spans.groupBy(DEVICE.sender).agg(F.min("since").alias("since"), endless)
+
+
+def _gate(readings: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    in_time = F.col(DEVICE.time) >= F.col("since")
+    return lookup(readings, _whole_spans(spans), DEVICE.sender, how, when=in_time)
+
+
+def _by_serial(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(DEVICE.sender)
+
+
 def _released(held: DataFrame, opened: DataFrame) -> DataFrame:
-    """The held readings within the spans. Files that end before any span begins stay unread."""
+    """The held readings within the spans. Those of other serials, or from before, stay unread."""
     time, since, until = F.col(DEVICE.time), F.col("since"), F.col("until")
     earliest = opened.agg(F.min(since)).first()[0]
+    recent = held.where(time >= F.lit(earliest))
+    waiting = of_senders(recent, DEVICE.sender, opened.select(DEVICE.sender))
     in_span = (time >= since) & (until.isNull() | (time < until))
-    return lookup(held.where(time >= F.lit(earliest)), opened, DEVICE.sender, "semi", when=in_span)
+    return lookup(waiting, opened, DEVICE.sender, "semi", when=in_span)
 
 
 def align_feeds(

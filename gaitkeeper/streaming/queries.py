@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaitkeeper.feeds import CUSTOMER, DEVICE, DEVICE_TRUSTED, PHONE, PHONE_TRUSTED, TRAINING, Feed
 from gaitkeeper.learning.step_detector import train_step_detector
 from gaitkeeper.plans.outline import Outline
-from gaitkeeper.sources.batched import BATCH, PART
+from gaitkeeper.sources.batched import BATCH
 from gaitkeeper.sources.dataset import feed_path, read_feed, read_landing, unpack_feed
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.scratch import materialize, scratch_path
@@ -22,7 +22,7 @@ def _watch(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def _final_rows(job: StreamingQuery, lakehouse: Lakehouse, table: str) -> DataFrame:
     job.awaitTermination()
-    return lakehouse.read(table).drop(BATCH, PART)
+    return lakehouse.read(table).drop(BATCH)
 
 
 def stream_ingest_device_files(spark: SparkSession, data_dir: str) -> DataFrame:

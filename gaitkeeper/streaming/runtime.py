@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from gaitkeeper.feeds import Feed
 from gaitkeeper.functions import json_lines
 from gaitkeeper.operators.frames import project, stack
+from gaitkeeper.sources import files
+from gaitkeeper.sources.batched import MergedTable
 from gaitkeeper.sources.tables import Table
 
 FILES_PER_BATCH = 10_000
@@ -23,7 +25,11 @@ def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def watch_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream each `line`, with its `file_path`, of the files that appear in a folder tree."""
+    """Stream each `line`, with its `file_path`, of the files that appear in a folder tree.
+
+    A data file that Spark would skip is refused when the stream starts, but not noticed later.
+    """
+    files.require_visible(spark, folder)
     lines = _reader(spark, files_per_batch).text(folder)
     return lines.select("_metadata.file_path", F.col("value").alias("line"))
 
@@ -56,10 +62,9 @@ def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:
 
 def start(
     stream: DataFrame,
-    output: Table,
+    output: Table | MergedTable,
     handle: Callable[[DataFrame, int], object],
     every: str | None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Start handling micro-batches `every` interval or, if None, until the input is used up.
 
@@ -68,7 +73,6 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(mode)
         .option("checkpointLocation", f"{output.location}/_checkpoint")
         .trigger(**trigger)
         .start()

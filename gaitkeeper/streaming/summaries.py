@@ -1,58 +1,37 @@
-"""Tables that live feeds keep up to date: current consent, motion windows and sessions."""
+"""Tables that live feeds keep up to date: current consent, motion windows and sessions.
+
+A batch is summarised by itself and appended, so it costs the same however long the history is and
+however late its rows are. Summaries of the same key are merged when the table is read.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaitkeeper.feeds import DEVICE, PHONE
-from gaitkeeper.functions.instants import DAY_MS, PLAUSIBLE_TIMES, bucket, shifted
 from gaitkeeper.operators import sessions
 from gaitkeeper.operators.gates import admit_once
-from gaitkeeper.operators.joins import lookup
-from gaitkeeper.privacy.records import consent_state
-from gaitkeeper.sources.batched import PART
+from gaitkeeper.privacy.records import MERGED_CONSENT_STATES, consent_state
 from gaitkeeper.sources.lakehouse import Lakehouse
-from gaitkeeper.sources.scratch import cached
 from gaitkeeper.streaming.runtime import start
 
 CONSENT_STATE = "consent_state"
 MOTION_WINDOWS = "motion_windows"
 DEVICE_SESSIONS = "device_sessions"
 
-EMAIL_BUCKETS = 16
-# Late readings trail by weeks, so shorter partitions would mostly be rewritten together.
-PARTITION_MS = 28 * DAY_MS
-
-
-def _period(instant: Column) -> Column:
-    """The partition of an instant. Wrong clocks share the first and the last, to keep them few."""
-    earliest, latest = map(F.lit, PLAUSIBLE_TIMES)
-    return bucket(F.least(F.greatest(instant, earliest), latest), PARTITION_MS)
-
 
 def track_consent(
     lakehouse: Lakehouse, customers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each email's current consent into `consent_state` as its records arrive.
-
-    The state is one small row per customer, so it is left to Spark's state store.
-    """
-    states = consent_state(customers)
-    part = F.pmod(F.xxhash64("email"), F.lit(EMAIL_BUCKETS))
-    table = lakehouse.merged_table(CONSENT_STATE, states.schema, part)
+    """Upsert each email's current consent into `consent_state` as its records arrive."""
+    schema = consent_state(customers).schema
+    table = lakehouse.merged_table(CONSENT_STATE, schema, MERGED_CONSENT_STATES)
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Spark 4.1 fails to reuse a cached batch that still carries the aggregation's sort order.
-        with cached(batch.repartition("email")) as changed:
-            table.merge(
-                number,
-                table.parts_of(changed),
-                lambda stored: stored.join(changed, "email", "anti").unionByName(changed),
-            )
+        table.write(number, consent_state(batch))
 
-    return start(states, table, handle, every, mode="update")
+    return start(customers, table, handle, every)
 
 
 def track_motion(
@@ -64,15 +43,10 @@ def track_motion(
 ) -> StreamingQuery:
     """Keep `motion_windows` current for consented readings; a late one joins its own window."""
     schema = sessions.motion_windows(phones, window_ms).schema
-    table = lakehouse.merged_table(MOTION_WINDOWS, schema, _period(F.col("window_start")))
+    table = lakehouse.merged_table(MOTION_WINDOWS, schema, sessions.MERGED_MOTION_WINDOWS)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(sessions.motion_windows(admit_once(batch, customers, PHONE), window_ms)) as new:
-            table.merge(
-                number,
-                table.parts_of(new),
-                lambda stored: sessions.merge_motion_windows(stored.unionByName(new)),
-            )
+        table.write(number, sessions.motion_windows(admit_once(batch, customers, PHONE), window_ms))
 
     return start(phones, table, handle, every)
 
@@ -84,36 +58,11 @@ def track_sessions(
     gap_ms: int = sessions.SESSION_GAP_MS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep `device_sessions` current for consented readings; a late one may merge two sessions.
-
-    Sessions are partitioned by their end. A merged session ends where one of its pieces did, so
-    only the partitions of the pieces change.
-    """
-    first, last = F.col("session_start"), F.col("session_end")
-    schema = sessions.device_sessions(devices, gap_ms).schema
-    table = lakehouse.merged_table(DEVICE_SESSIONS, schema, _period(last))
-
-    def merge(new: DataFrame, number: int) -> None:
-        reach = new.groupBy(DEVICE.sender).agg(
-            shifted(F.min(first), -gap_ms).alias("from"), shifted(F.max(last), gap_ms).alias("to")
-        )
-
-        def in_reach(stored: DataFrame, how: str) -> DataFrame:
-            near = (last >= F.col("from")) & (first <= F.col("to"))
-            return lookup(stored, reach, DEVICE.sender, how, when=near)
-
-        def change(stored: DataFrame) -> DataFrame:
-            merged = sessions.merge_sessions(in_reach(stored, "semi").unionByName(new), gap_ms)
-            return in_reach(stored, "anti").unionByName(merged)
-
-        earliest_part = reach.agg(_period(F.min("from"))).first()[0]
-        recent = table.read().where(F.col(PART) >= earliest_part).drop(PART)
-        table.merge(number, table.parts_of(in_reach(recent, "semi").unionByName(new)), change)
+    """Keep `device_sessions` current for consented readings; a late one may merge two sessions."""
+    merged = sessions.merged_sessions_sql(gap_ms)
+    table = lakehouse.merged_table(DEVICE_SESSIONS, sessions.SESSION_SCHEMA, merged)
 
     def handle(batch: DataFrame, number: int) -> None:
-        if not table.has_merged(number):
-            consented = admit_once(batch, customers, DEVICE)
-            with cached(sessions.device_sessions(consented, gap_ms)) as new:
-                merge(new, number)
+        table.write(number, sessions.device_sessions(admit_once(batch, customers, DEVICE), gap_ms))
 
     return start(devices, table, handle, every)

@@ -2,6 +2,7 @@
 
 The odd dataset arrives shuffled, in three files per feed. Each job is stopped after it has handled
 its second batch but before Spark has recorded that, so the restart hands in that batch again.
+Logs are compacted before the third batch.
 """
 
 import random
@@ -19,16 +20,18 @@ from gaitkeeper.learning.formulas import Model
 from gaitkeeper.learning.step_detector import detect_steps, train_step_detector
 from gaitkeeper.operators.alignment import training_rows
 from gaitkeeper.operators.gates import admit_once
+from gaitkeeper.operators.increments import of_senders
 from gaitkeeper.plans import sql as plans_sql
 from gaitkeeper.plans.outline import Outline
-from gaitkeeper.sources.batched import BATCH, PART
+from gaitkeeper.sources import batched
+from gaitkeeper.sources.batched import BATCH
 from gaitkeeper.sources.dataset import read_landing
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.streaming import gates, ingest, sql, summaries
 from gaitkeeper.streaming.runtime import watch_lines, watch_parquet
 from gaitkeeper.streaming.scoring import SCORED_READINGS, score_phones
 from tests.datasets import write_odd_dataset
-from tests.support import Stop, assert_same_table, run_duckdb, write_lines
+from tests.support import Stop, assert_same_table, frame, run_duckdb, write_lines
 
 FILES = 3
 STATEMENTS = {
@@ -125,9 +128,11 @@ def outcomes(shuffling_spark, data_dir, inbox, model_path, stop_after_second_bat
         restarted = start(lakehouse, *inputs)
         restarted.awaitTermination()
         assert [progress.batchId for progress in restarted.recentProgress] == [1, 2]
-        return lakehouse, lakehouse.read(table).drop(BATCH, PART).toArrow()
+        return lakehouse, lakehouse.read(table).drop(BATCH).toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(batched, "COMPACT_EVERY", 2)
+        patch.setattr(batched, "COMPACT_AT_GROWTH", 1)
         yield {name: pool.submit(run, name, *job) for name, job in jobs.items()}
 
 
@@ -152,3 +157,14 @@ def test_malformed_lines_are_set_aside_once(outcomes, data_dir):
     """
     set_aside = lakehouse.read(ingest.malformed_table(DEVICE)).where("file_path LIKE '%/a.txt'")
     assert_same_table(set_aside.select("line").toArrow(), run_duckdb(data_dir, malformed))
+
+
+@pytest.mark.parametrize("rows", [100_000, 1_000_000])
+def test_a_few_senders_cost_the_same_in_a_short_and_a_long_history(shuffling_spark, tmp_path, rows):
+    readings = shuffling_spark.range(rows, numPartitions=1)
+    readings.selectExpr("lpad(id DIV 10, 7) AS sender", "id").write.parquet(f"{tmp_path}/log")
+    named = frame(shuffling_spark, "sender string", [("   1234",), (None,)])
+    found = of_senders(shuffling_spark.read.parquet(f"{tmp_path}/log"), "sender", named)
+    assert len(found.collect()) == 10
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000

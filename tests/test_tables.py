@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gaitkeeper.sources import files
-from gaitkeeper.sources.batched import MergedTable
+from gaitkeeper.sources import batched, files
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.tables import SchemaConflict, Table, TableNotReady
 from tests.support import Stop, bag, data_files, files_under, frame, stopping, write_lines
@@ -68,27 +67,39 @@ def test_replace_does_not_drop_a_managed_table_of_the_same_name(spark, lakehouse
     assert table.read().collect() == [(1,)]
 
 
-def test_replacing_a_table_with_its_own_rows_is_refused_without_harm(spark, lakehouse):
+def test_a_table_can_be_replaced_by_rows_made_from_its_own(spark, lakehouse):
     table = lakehouse.table("t")
     table.replace(numbers(spark, 1))
-    with pytest.raises(Exception, match="overwrite"):
-        table.replace(table.read())
-    assert table.read().collect() == [(1,)]
+    table.replace(table.read().selectExpr("n", "n + 1 AS m"))
+    assert table.read().collect() == [(1, 2)]
 
 
-def test_missing_and_unfinished_tables_cannot_be_read(spark, lakehouse):
+def test_an_unfinished_table_cannot_be_read_and_a_failed_rerun_loses_nothing(spark, lakehouse):
     table = lakehouse.table("t")
+    failing = spark.range(1).select(F.raise_error("disk on fire").cast("int").alias("n"))
     with pytest.raises(TableNotReady, match="does not exist"):
         table.read()
-    table.replace(numbers(spark, 1))
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(spark.range(1).select(F.raise_error("disk on fire").cast("int").alias("n")))
+        table.replace(failing)
     with pytest.raises(TableNotReady, match="not finished"):
         table.read()
+    table.replace(numbers(spark, 1))
+    with pytest.raises(Exception, match="disk on fire"):
+        table.replace(failing)
+    assert table.read().collect() == spark.newSession().table(table.name).collect() == [(1,)]
     table.replace(numbers(spark, 2))
     assert table.read().collect() == [(2,)]
 
 
+def test_a_size_is_known_without_reading_until_rows_are_appended(spark, lakehouse):
+    table = lakehouse.table("t")
+    table.replace(numbers(spark, 1, 2))
+    with stopping(Table, "read"):
+        assert table.size() == 2
+    table.append(numbers(spark, 3))
+    assert table.size() == 3
+
+
 def test_append_keeps_earlier_files_when_the_catalog_entry_is_lost(spark, lakehouse):
     table = lakehouse.table("t")
     table.append(numbers(spark, 1))
@@ -129,7 +140,7 @@ def test_partitions_are_registered_and_pruned(spark, lakehouse):
         ("_write_note", {}, [1, 2]),
         ("_install", {}, [2]),
         ("_point_to", {"after": True}, [2]),
-        ("_point_to", {"when": lambda table, path: path == table.data_path}, [2]),
+        ("_point_to", {"when": lambda table, path, note: path == table.data_path}, [2]),
         ("_install", {"after": True}, [2]),
     ],
 )
@@ -167,27 +178,41 @@ def test_a_plain_table_is_not_taken_for_a_log(spark, lakehouse):
 @pytest.mark.parametrize(
     ("method", "options"),
     [
-        ("_write_note", {}),
+        ("_swap", {}),
         ("_install", {}),
+        ("_fill", {"after": True}),
         ("_write_note", {"when": lambda table, note, **changes: changes.get("staged") is False}),
-        ("_install", {"after": True}),
+        ("write", {"after": True}),
     ],
 )
-def test_a_batch_is_merged_once_wherever_it_stopped(spark, parquet_lakehouse, method, options):
-    table = parquet_lakehouse.merged_table("t", "n bigint", F.floor(F.col("n") / 10))
-    table.merge(0, [0, 5], lambda stored: stored.union(numbers(spark, 9, 50)))
-    untouched = data_files(f"{table.data_path}/part=5")
-
-    def add_one(stored):
-        return stored.withColumn("n", F.col("n") + 1)
-
-    with stopping(MergedTable, method, **options), pytest.raises(Stop):
-        table.merge(1, [0, 1], add_one)
-    assert bag(table.rows()) in (bag([(9,), (50,)]), bag([(10,), (50,)]))
-    forget(table)
-    table.merge(1, [0, 1], add_one)
-    assert bag(table.rows()) == bag([(10,), (50,)])
-    assert data_files(f"{table.data_path}/part=5") == untouched
+def test_a_batch_is_merged_once_wherever_it_stopped(spark, lakehouse, monkeypatch, method, options):
+    monkeypatch.setattr(batched, "COMPACT_EVERY", 3)
+    table = lakehouse.merged_table("t", "n bigint", "SELECT sum(n) AS n FROM changes")
+    for batch in range(3):
+        table.write(batch, numbers(spark, 10**batch))
+    with stopping(batched.BatchLog, method, **options), pytest.raises(Stop):
+        table.write(3, numbers(spark, 1_000))
+    assert table.rows().first().n in (111, 1_111)
+    forget(table.log)
+    table.write(3, numbers(spark, 1_000))
+    assert bag(table.log.read()) == bag([(111, 2), (1_000, 3)])
+    assert spark.newSession().table(table.name).collect() == [(1_111,)]
+
+    spark.sql(f"DROP DATABASE {lakehouse.database} CASCADE")
+    assert Lakehouse(spark, lakehouse.database, lakehouse.root).read("t").collect() == [(1_111,)]
+
+
+def test_small_batches_leave_a_long_history_alone(spark, lakehouse, monkeypatch):
+    monkeypatch.setattr(batched, "COMPACT_EVERY", 2)
+    table = lakehouse.merged_table("t", "n bigint", "SELECT DISTINCT n FROM changes")
+    table.write(0, spark.range(50_000).toDF("n"))
+    for path, content in data_files(table.log.location).items():
+        path.write_bytes(b"opening this would fail".ljust(len(content)))
+    history = data_files(table.log.location)
+    for batch in range(1, 5):
+        table.write(batch, numbers(spark, batch))
+    written = data_files(table.log.location).items() - history.items()
+    assert 0 < sum(len(content) for _, content in written) < 200
 
 
 def test_a_record_survives_a_stop_in_the_middle_of_its_swap(spark, tmp_path):
