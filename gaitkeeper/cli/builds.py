@@ -5,14 +5,27 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from typing import Any
 
-from gaitkeeper.cli.arguments import add_command, add_folders, add_sources, read_feed, read_landing
-from gaitkeeper.feeds import FEEDS
+from pyspark.sql import DataFrame
+
+from gaitkeeper.cli.arguments import (
+    add_command,
+    add_folders,
+    add_output,
+    add_sources,
+    deliver,
+    read_feed,
+    read_landing,
+    read_source,
+)
+from gaitkeeper.feeds import CUSTOMER, CUSTOMER_TRUSTED, FEEDS, Feed, Landing
 from gaitkeeper.plans.build import build, report_sizes
-from gaitkeeper.plans.jobs import DEVICE_GATES, STRICT, Rules, jobs
+from gaitkeeper.plans.jobs import DEVICE_GATES, STRICT, Period, Rules, jobs
 from gaitkeeper.plans.refresh import apply_delivery
+from gaitkeeper.plans.review import read_rules, review_rules
+from gaitkeeper.sources.intake import with_new_keys
 from gaitkeeper.sources.json_files import read_lines
 from gaitkeeper.sources.lakehouse import Lakehouse
-from gaitkeeper.sources.landing import declare_feeds, report_landing
+from gaitkeeper.sources.landing import declare_feeds, declared_folder, report_landing
 
 
 def register(commands: Any) -> None:
@@ -21,12 +34,23 @@ def register(commands: Any) -> None:
 
     job = add_command(commands, "job", _job)
     job.add_argument("name", choices=[job.name for job in jobs()])
+    job.add_argument("--append", action="store_true", help="add to the table, not replace it")
+    job.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN", help="or epoch_day")
+    job.add_argument("--since", type=int, metavar="MS", help="take only readings from then on")
+    job.add_argument("--until", type=int, metavar="MS", help="take only readings from before then")
     _add_build_options(job)
 
     whole = add_command(commands, "build", _build)
     whole.add_argument("--resume", action="store_true", help="go on where the last build stopped")
+    whole.add_argument("--by-day", action="store_true", help="partition the readings by epoch_day")
+    whole.set_defaults(append=False)
     _add_build_options(whole)
 
+    review = add_command(commands, "review-rules", _review_rules)
+    review.add_argument("proposed", metavar="FOLDER", help="a <table>.sql for each rule to change")
+    add_sources(review)
+    add_output(review)
+
     refresh = add_command(commands, "refresh", _refresh)
     refresh.add_argument("delivery", type=int, help="number of the delivery")
     add_folders(refresh)
@@ -46,6 +70,25 @@ def _add_build_options(parser: ArgumentParser) -> None:
         default=STRICT.device_gate,
         help="the customers whose serial numbers admit device readings",
     )
+    parser.add_argument(
+        "--new-keys",
+        action="store_true",
+        help="let the trusted customers keep whatever keys the feed sends beyond the declared ten",
+    )
+
+
+def _rules(args: Namespace) -> Rules:
+    return Rules(args.cutoff, args.device_gate, args.new_keys)
+
+
+def _read_input(lakehouse: Lakehouse, args: Namespace, feed: Feed) -> DataFrame:
+    if feed is not CUSTOMER or not args.new_keys:
+        return read_feed(lakehouse, args, feed)
+    source = args.customer or declared_folder(lakehouse, feed) or f"table:{feed.landing}"
+    if source.startswith(("table:", "parquet:")):
+        return read_source(lakehouse, source)
+    stored = lakehouse.table(CUSTOMER_TRUSTED) if args.append else None
+    return with_new_keys(read_lines(lakehouse.spark, source), feed, stored)
 
 
 def _declare(lakehouse: Lakehouse, args: Namespace) -> None:
@@ -56,19 +99,31 @@ def _declare(lakehouse: Lakehouse, args: Namespace) -> None:
 
 
 def _job(lakehouse: Lakehouse, args: Namespace) -> None:
-    """Run one of the five curation jobs, replacing its output table."""
-    job = next(job for job in jobs(Rules(args.cutoff, args.device_gate)) if job.name == args.name)
+    """Run one of the five curation jobs, replacing its output table or adding to it."""
+    job = next(job for job in jobs(_rules(args)) if job.name == args.name)
     needed = [feed for feed in FEEDS if feed.landing in job.inputs]
-    job.run(lakehouse, {feed.landing: read_feed(lakehouse, args, feed) for feed in needed})
+    job.run(
+        lakehouse,
+        {feed.landing: _read_input(lakehouse, args, feed) for feed in needed},
+        partition_by=args.partition_by,
+        append=args.append,
+        period=Period(args.since, args.until),
+    )
 
 
 def _build(lakehouse: Lakehouse, args: Namespace) -> None:
     """Run the five jobs in order, and report the sizes of all eight tables."""
-    landing = read_landing(lakehouse, args)
-    build(lakehouse, landing, Rules(args.cutoff, args.device_gate), resume=args.resume)
+    landing = Landing(*(_read_input(lakehouse, args, feed) for feed in FEEDS))
+    build(lakehouse, landing, _rules(args), resume=args.resume, by_day=args.by_day)
     report_sizes(lakehouse, landing)
 
 
+def _review_rules(lakehouse: Lakehouse, args: Namespace) -> None:
+    """Build all zones from the SQL rules, and report what proposed rules would add and remove."""
+    rule_sets = read_rules(), read_rules(args.proposed)
+    deliver(lakehouse, args, review_rules(lakehouse, read_landing(lakehouse, args), *rule_sets))
+
+
 def _refresh(lakehouse: Lakehouse, args: Namespace) -> None:
     """Add one delivery of raw files to every zone of an incrementally kept lakehouse."""
     lines = {feed: read_lines(lakehouse.spark, getattr(args, feed.name)) for feed in FEEDS}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from gaitkeeper.feeds import DERIVED_TABLES, TRAINING, Landing
 from gaitkeeper.operators.frames import row_counts
-from gaitkeeper.plans.jobs import STRICT, Rules, jobs
+from gaitkeeper.plans.jobs import DAY, STRICT, Rules, jobs
 from gaitkeeper.sources import files
 from gaitkeeper.sources.lakehouse import Lakehouse
 
@@ -25,18 +25,20 @@ def build(
     *,
     resume: bool = False,
     through: str = TRAINING,
+    by_day: bool = False,
 ) -> dict[str, int]:
     """Run the jobs up to the one that writes `through`; return the run that wrote each table.
 
     Every finished job is recorded in `_build.json` under the lakehouse's root. A new build is run
     1 and replaces every table. With `resume`, the last build goes on as its next run: finished
-    tables are left alone, and whatever the interrupted job had written is replaced.
+    tables are left alone, and whatever the interrupted job had written is replaced. With `by_day`,
+    the sensor and training tables are partitioned by `epoch_day`.
     """
     if through not in DERIVED_TABLES:
         raise ValueError(f"no job writes {through}")
     path = f"{lakehouse.root}/{_RECORD}"
     last = files.read_record(lakehouse.spark, path) if resume else None
-    if last and last["rules"] != asdict(rules):
+    if last and Rules(**last["rules"]) != rules:
         raise ValueError(f"the build to resume was started with other rules: {last['rules']}")
 
     finished = {}
@@ -48,7 +50,8 @@ def build(
     files.write_record(lakehouse.spark, path, record)
 
     for job in jobs(rules)[len(finished) : DERIVED_TABLES.index(through) + 1]:
-        job.run(lakehouse, landing.tables())
+        keys = [DAY] if by_day and job.writes_readings else []
+        job.run(lakehouse, landing.tables(), partition_by=keys)
         finished[job.output] = record["run"]
         files.write_record(lakehouse.spark, path, record)
     return finished
@@ -61,8 +64,12 @@ def last_rules(lakehouse: Lakehouse) -> Rules:
 
 
 def report_sizes(lakehouse: Lakehouse, landing: Landing) -> dict[str, int]:
-    """Log and return the row counts of all eight tables of a finished build."""
-    sizes = dict(row_counts(landing.tables() | derived_tables(lakehouse)).collect())
+    """Log and return the row counts of all eight tables of a finished build.
+
+    The jobs counted their tables as they wrote them, so only the feeds are read.
+    """
+    sizes = dict(row_counts(landing.tables()).collect())
+    sizes |= {name: lakehouse.table(name).size() for name in DERIVED_TABLES}
     logger.info("rows: %s", sizes)
     return sizes
 

@@ -1,13 +1,14 @@
-"""The five curation jobs. Each applies one rule to its inputs and replaces one table."""
+"""The five curation jobs. Each applies one rule to its inputs and writes one table."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaitkeeper.audits.checks import forbid_identifiers
 from gaitkeeper.feeds import (
@@ -21,6 +22,7 @@ from gaitkeeper.feeds import (
     TRAINING,
     Sensor,
 )
+from gaitkeeper.functions.instants import DAY_MS, epoch_day
 from gaitkeeper.operators.alignment import training_rows
 from gaitkeeper.operators.frames import lowercase_names, project
 from gaitkeeper.operators.gates import active_customers, admit, consented
@@ -29,6 +31,7 @@ from gaitkeeper.sources.lakehouse import Lakehouse
 logger = logging.getLogger(__name__)
 
 DEVICE_GATES = (CUSTOMER_CURATED, CUSTOMER_TRUSTED)
+DAY = "epoch_day"
 
 
 @dataclass(frozen=True)
@@ -36,11 +39,13 @@ class Rules:
     """The choices of a build.
 
     With `cutoff`, consent admits only phone readings taken from then on; without it, all of the
-    customer's. `device_gate` is the customer table whose serials admit device readings.
+    customer's. `device_gate` is the customer table whose serials admit device readings. With
+    `new_keys`, the trusted customers keep any columns beyond the declared ten.
     """
 
     cutoff: bool = True
     device_gate: str = CUSTOMER_CURATED
+    new_keys: bool = False
 
     def __post_init__(self) -> None:
         if self.device_gate not in DEVICE_GATES:
@@ -50,6 +55,34 @@ class Rules:
 STRICT = Rules()
 
 
+@dataclass(frozen=True)
+class Period:
+    """The instants from `start` up to `end`, either of which may be open.
+
+    Readings without a time belong to a period without an end, so that successive periods take
+    every reading once.
+    """
+
+    start: int | None = None
+    end: int | None = None
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The period's readings, from their own days' partitions; all rows of a customer table."""
+        time = _time_of(rows)
+        if time is None:
+            return rows
+        widths = {time: 1, DAY: DAY_MS} if DAY in rows.columns else {time: 1}
+        for name, width in widths.items():
+            if self.start is not None:
+                rows = rows.where(rows[name].isNull() | (rows[name] >= self.start // width))
+            if self.end is not None:
+                rows = rows.where(rows[name] <= (self.end - 1) // width)
+        return rows
+
+
+ALWAYS = Period()
+
+
 @dataclass(frozen=True)
 class Job:
     """A `rule` from the tables `inputs` to the table `output`."""
@@ -59,25 +92,51 @@ class Job:
     output: str
     rule: Callable[..., DataFrame]
 
-    def run(self, lakehouse: Lakehouse, given: Mapping[str, DataFrame] | None = None) -> None:
-        """Replace the output table.
+    @property
+    def writes_readings(self) -> bool:
+        """Whether the output's rows have a time, so that it can be stored and appended by that."""
+        return self.output in (PHONE_TRUSTED, DEVICE_TRUSTED, TRAINING)
+
+    def run(
+        self,
+        lakehouse: Lakehouse,
+        given: Mapping[str, DataFrame] | None = None,
+        *,
+        partition_by: Sequence[str] = (),
+        append: bool = False,
+        period: Period = ALWAYS,
+    ) -> None:
+        """Replace the output table, or `append` to it, with the rule's result for one `period`.
 
         Inputs that are not `given` are read from the catalog. If one is missing or unfinished, or
-        the training table would hold an identifier, the job fails before it writes anything.
+        the training table would hold an identifier, the job fails before it writes anything. The
+        partition key `epoch_day` is worked out from the readings' time.
         """
         given = given or {}
-        rows = self.rule(
-            *(
-                lowercase_names(given[name] if name in given else lakehouse.read(name))
-                for name in self.inputs
-            )
-        )
+        inputs = [given[name] if name in given else lakehouse.read(name) for name in self.inputs]
+        rows = self.rule(*(period.select(lowercase_names(table)) for table in inputs))
         if self.output == TRAINING:
             forbid_identifiers(rows)
-        lakehouse.table(self.output).replace(rows)
+        if DAY in partition_by and self.writes_readings:
+            rows = rows.withColumn(DAY, epoch_day(F.col(_time_of(rows))))
+        table = lakehouse.table(self.output, partition_by)
+        if append:
+            table.append(rows)
+        else:
+            table.replace(rows)
         logger.info("%s wrote %s", self.name, self.output)
 
 
+def _time_of(rows: DataFrame) -> str | None:
+    """The time column of sensor readings or training rows."""
+    sensors = [sensor for sensor in (PHONE, DEVICE) if set(sensor.columns) <= set(rows.columns)]
+    return sensors[0].time if sensors else None
+
+
+def _trust(new_keys: bool, customers: DataFrame) -> DataFrame:
+    return consented(customers if new_keys else project(customers, CUSTOMER.columns))
+
+
 def _gate(sensor: Sensor, cutoff: bool, readings: DataFrame, customers: DataFrame) -> DataFrame:
     return admit(project(readings, sensor.columns), customers, sensor, cutoff=cutoff)
 
@@ -85,7 +144,12 @@ def _gate(sensor: Sensor, cutoff: bool, readings: DataFrame, customers: DataFram
 def jobs(rules: Rules = STRICT) -> list[Job]:
     """The jobs in the order in which they must run. The fourth reads a curated table."""
     return [
-        Job("customer_landing_to_trusted", (CUSTOMER.landing,), CUSTOMER_TRUSTED, consented),
+        Job(
+            "customer_landing_to_trusted",
+            (CUSTOMER.landing,),
+            CUSTOMER_TRUSTED,
+            partial(_trust, rules.new_keys),
+        ),
         Job(
             "accelerometer_landing_to_trusted",
             (PHONE.landing, CUSTOMER_TRUSTED),

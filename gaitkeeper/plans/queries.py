@@ -6,24 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import (
+    CONSENT,
+    CUSTOMER,
     CUSTOMER_CURATED,
     CUSTOMER_TRUSTED,
     DERIVED_TABLES,
+    DEVICE,
     DEVICE_TRUSTED,
+    PHONE,
     PHONE_TRUSTED,
     TRAINING,
     TRAINING_COLUMNS,
     TRAINING_SCHEMA,
 )
+from gaitkeeper.operators.frames import stack
 from gaitkeeper.operators.serials import SERIAL_REPAIRS, apply_repairs, repaired_serials
 from gaitkeeper.plans.build import build, report_sizes
-from gaitkeeper.plans.jobs import STRICT, Rules, jobs
+from gaitkeeper.plans.jobs import DAY, STRICT, Period, Rules, jobs
 from gaitkeeper.plans.refresh import apply_delivery
-from gaitkeeper.sources.archive import deliveries
+from gaitkeeper.plans.review import read_rules, review_rules
+from gaitkeeper.sources.archive import deliveries, unpack
 from gaitkeeper.sources.batched import BATCH
-from gaitkeeper.sources.dataset import read_archives, read_landing, unpack_feeds
+from gaitkeeper.sources.dataset import read_archive, read_archives, read_landing, unpack_feeds
+from gaitkeeper.sources.intake import with_new_keys
+from gaitkeeper.sources.json_files import read_lines
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.landing import declare_feeds
+from gaitkeeper.sources.queries import FIRST_LOAD_ENDS
+
+# Of the keys that the shop has added to its records, those that are reported.
+REPORTED_NEW_KEYS = {"newsletter": "boolean", "goals": "array<string>", "trace": "string"}
 
 
 def scratch_build(
@@ -111,3 +123,51 @@ def lakehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
         apply_delivery(lakehouse, delivery, lines)
     training = lakehouse.batch_log(TRAINING, TRAINING_SCHEMA).read()
     return training.select(*TRAINING_COLUMNS, F.col(BATCH).cast("int").alias("added_in"))
+
+
+def lakehouse_append_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day partitions of the sensor and training tables, after two periods were appended."""
+    lakehouse, landing = Lakehouse.scratch(spark), read_landing(spark, data_dir).tables()
+    for job in jobs():
+        if job.writes_readings:
+            for period in (Period(end=FIRST_LOAD_ENDS), Period(start=FIRST_LOAD_ENDS)):
+                job.run(lakehouse, landing, partition_by=[DAY], append=True, period=period)
+        else:
+            job.run(lakehouse, landing)
+
+    def days(table: str, sender: str, time: str) -> DataFrame:
+        rows = lakehouse.read(table)
+        return rows.groupBy(DAY).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(rows[sender]).alias("senders"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+        )
+
+    sensors = {PHONE_TRUSTED: PHONE, DEVICE_TRUSTED: DEVICE, TRAINING: DEVICE}
+    return stack("table_name", {name: days(name, *sensor.keys) for name, sensor in sensors.items()})
+
+
+def customer_trusted_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted customers, appended delivery by delivery with whatever keys each one brings."""
+    lakehouse, archive = Lakehouse.scratch(spark), read_archive(spark, data_dir, CUSTOMER)
+    table, folder = lakehouse.table(CUSTOMER_TRUSTED), unpack(archive)
+    table.create_if_absent(CUSTOMER.schema)
+    for delivery in deliveries([archive]):
+        records = with_new_keys(read_lines(spark, f"{folder}/delivery={delivery}"), CUSTOMER, table)
+        jobs(Rules(new_keys=True))[0].run(lakehouse, {CUSTOMER.landing: records}, append=True)
+
+    rows = table.read()
+    reported = [
+        rows[name] if (name, kind) in rows.dtypes else F.lit(None).cast(kind).alias(name)
+        for name, kind in REPORTED_NEW_KEYS.items()
+    ]
+    return rows.select(*CUSTOMER.columns, *reported)
+
+
+def lakehouse_review_sql_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table would gain and lose if the rules asked for consent to public sharing."""
+    current, other_consent = read_rules(), "sharewithpublicasofdate"
+    public = {name: rule.replace(CONSENT, other_consent) for name, rule in current.items()}
+    lakehouse = Lakehouse.scratch(spark, "parquet")
+    return review_rules(lakehouse, read_landing(spark, data_dir), current, public)

@@ -1,6 +1,7 @@
 """What the queries of this package return, stated in DuckDB's SQL."""
 
-from gaitkeeper.sql import DECLARED_COLUMNS, PARSED_FEEDS, ZONES, zones
+from gaitkeeper.feeds import CONSENT, CUSTOMER, DERIVED_TABLES
+from gaitkeeper.sql import DECLARED_COLUMNS, PARSED_FEEDS, ZONES, epoch_day, parsed, zones
 
 TRUSTED_CUSTOMERS = f"WITH {ZONES} FROM customer_trusted"
 TRUSTED_PHONES = f"WITH {ZONES} FROM accelerometer_trusted"
@@ -36,3 +37,32 @@ TRAINING_ROWS_BY_DELIVERY = f"""
     FROM step_trainer_typed JOIN curated USING (serialnumber)
     JOIN phones ON sensorreadingtime = "timestamp"
 """
+
+STORED_DAYS = f"WITH {ZONES}" + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {epoch_day(time)} AS epoch_day, count(*) AS row_count,
+        count(DISTINCT {sender}) AS senders, min({time}) AS first_time, max({time}) AS last_time
+        FROM {table} GROUP BY ALL"""
+    for table, sender, time in [
+        ("accelerometer_trusted", '"user"', '"timestamp"'),
+        ("step_trainer_trusted", "serialnumber", "sensorreadingtime"),
+        ("machine_learning_curated", "serialnumber", "sensorreadingtime"),
+    ]
+)
+
+TRUSTED_CUSTOMERS_WITH_NEW_KEYS = f"""
+    WITH {parsed(CUSTOMER, newsletter="string", goals="string", trace="string")}
+    SELECT {DECLARED_COLUMNS}
+        REPLACE (newsletter::BOOLEAN AS newsletter, goals::JSON::VARCHAR[] AS goals)
+    FROM customer_typed WHERE sharewithresearchasofdate IS NOT NULL
+"""
+
+# The review's columns but for the text of the rules.
+CHANGES_UNDER_PUBLIC_CONSENT = " UNION ALL ".join(
+    f"""(WITH old AS (WITH {ZONES} FROM {table}),
+        new AS (WITH {ZONES.replace(CONSENT, "sharewithpublicasofdate")} FROM {table})
+        SELECT '{table}' AS table_name,
+            (SELECT count(*) FROM old) AS current_rows, (SELECT count(*) FROM new) AS proposed_rows,
+            (SELECT count(*) FROM (FROM new EXCEPT ALL FROM old)) AS added_rows,
+            (SELECT count(*) FROM (FROM old EXCEPT ALL FROM new)) AS removed_rows)"""
+    for table in DERIVED_TABLES
+)

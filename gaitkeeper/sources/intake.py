@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import Feed
 from gaitkeeper.functions import json_lines
+from gaitkeeper.functions.quoting import identifier
 from gaitkeeper.operators.frames import row_counts, stack
 from gaitkeeper.session import side_by_side
+from gaitkeeper.sources.json_files import inferred_types
 from gaitkeeper.sources.lakehouse import Lakehouse
 from gaitkeeper.sources.scratch import materialize
 from gaitkeeper.sources.tables import Table
@@ -24,6 +27,15 @@ logger = logging.getLogger(__name__)
 ORIGIN = ("line_id", "file_path")
 # Keys that newer devices send beyond the declared ones.
 OPTIONAL_DEVICE_COLUMNS = {"firmware": "string", "signal": "bigint"}
+# The SQL type for the elements of a list, by what Spark calls them in a variant.
+_ELEMENT_TYPES = {
+    "VOID": "string",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "BIGINT": "bigint",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+}
 
 
 class LinesUnaccountedFor(RuntimeError):
@@ -92,3 +104,34 @@ def append_delivery(
     seen = typed.select([F.bool_or(flag).alias(flag) for flag in flags.values()]).first()
     brought = [name for name, flag in flags.items() if seen[flag]]
     table.append(typed.select(F.lit(delivery).alias("delivery"), *feed.columns, *brought))
+
+
+def with_new_keys(lines: DataFrame, feed: Feed, table: Table | None = None) -> DataFrame:
+    """The JSON objects in the feed's declared columns, and one for each other key that has a value.
+
+    New columns are typed from all their values. A list of like scalars is an array, and any other
+    nested value a variant. A key that the `table` has already keeps its type there, and values that
+    do not fit it are null.
+    """
+    stored = dict(table.read().dtypes) if table and table.is_ready() else {}
+    sent = inferred_types(lines, filled_only=True)
+    new = {name: stored.get(name, kind) for name, kind in sent.items() if name not in feed.columns}
+    nested = [name for name, kind in new.items() if kind.startswith(("variant", "array"))]
+    as_parsed = {**feed.columns, **new, **dict.fromkeys(nested, "variant")}
+    rows = json_lines.typed_objects(lines, as_parsed)
+
+    def column(name: str) -> Column:
+        return rows[identifier(name)]
+
+    if unseen := [name for name in nested if name not in stored]:
+        shapes = rows.agg(*(F.schema_of_variant_agg(column(name)) for name in unseen)).first()
+        new |= {name: _nested_type(shape) for name, shape in zip(unseen, shapes)}
+    logger.info("%s brings the undeclared keys %s", feed.name, new)
+    typed = {name: F.try_variant_get(column(name), "$", new[name]) for name in nested}
+    return rows.withColumns(typed)
+
+
+def _nested_type(shape: str) -> str:
+    listed = re.fullmatch(r"ARRAY<([A-Z]+)[(),\d]*>", shape)
+    element = _ELEMENT_TYPES.get(listed[1]) if listed else None
+    return f"array<{element}>" if element else "variant"

@@ -95,7 +95,13 @@ def data_files(location):
 def bag(rows):
     """The rows of a DataFrame, or given tuples, counted. NaN equals NaN."""
     rows = rows.collect() if hasattr(rows, "collect") else rows
-    return Counter(tuple("NaN" if value != value else value for value in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
+def _comparable(value):
+    if isinstance(value, list):
+        return tuple(value)
+    return "NaN" if value != value else value
 
 
 def run_duckdb(data_dir, statement, **stand_ins):

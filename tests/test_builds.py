@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaitkeeper.audits.checks import CheckFailed, check_no_identifiers, validate_build
 from gaitkeeper.audits.stored_zones import check_consent, expected_sizes
 from gaitkeeper.feeds import (
+    CUSTOMER,
     CUSTOMER_CURATED,
     CUSTOMER_TRUSTED,
     DERIVED_TABLES,
@@ -17,13 +18,26 @@ from gaitkeeper.feeds import (
     TRAINING,
     TRAINING_COLUMNS,
 )
+from gaitkeeper.functions.instants import DAY_MS
+from gaitkeeper.operators.alignment import training_rows
 from gaitkeeper.plans.build import build, derived_tables, last_rules, report_sizes
-from gaitkeeper.plans.jobs import STRICT, Rules, jobs
+from gaitkeeper.plans.jobs import DAY, STRICT, Period, Rules, jobs
 from gaitkeeper.plans.refresh import DeliveryOutOfOrder, apply_delivery
+from gaitkeeper.plans.review import read_rules, review_rules
 from gaitkeeper.sources.batched import BATCH, BatchLog
 from gaitkeeper.sources.tables import Table, TableNotReady
 from tests.datasets import CUSTOMERS, DEVICES, PHONES
-from tests.support import Stop, bag, files_under, frame, json_line, landing_of, stopping
+from tests.support import (
+    Stop,
+    bag,
+    customer,
+    data_files,
+    files_under,
+    frame,
+    json_line,
+    landing_of,
+    stopping,
+)
 
 STRICT_SIZES = [5, 4, 2, 5, 8]
 STRICT_PAIRS = [(10, 2), (11, 3), (11, 3), (11, 7), (40, 2), (41, 3), (41, 3), (41, 7)]
@@ -110,20 +124,59 @@ def test_checks_report_every_finding(spark, landing):
     )
 
 
-@pytest.mark.parametrize(("cutoff", "phones"), [(True, 6), (False, 3)])
-def test_rows_that_bypassed_the_gates_fail_the_consent_check(landing, cutoff, phones):
+@pytest.mark.parametrize(("cutoff", "phones", "paired"), [(True, 6, 33), (False, 3, 30)])
+def test_rows_that_bypassed_the_gates_fail_the_consent_check(landing, cutoff, phones, paired):
     records, readings, devices = landing
-    ungated = [records, readings, records.limit(0), devices, devices]
+    ungated = [records, readings, records.limit(0), devices, training_rows(devices, readings)]
     report = check_consent(dict(zip(DERIVED_TABLES, ungated)), landing.customers, Rules(cutoff))
     assert [row[1:] for row in report.collect()] == [
         (7, 2, "FAIL"),
         (10, phones, "FAIL"),
         (0, 0, "PASS"),
         (9, 3, "FAIL"),
-        (9, 3, "FAIL"),
+        (44, paired, "FAIL"),
     ]
 
 
+@pytest.mark.parametrize(("serial", "finding"), [("A", (4, 2)), ("B", (2, 1))])
+def test_a_training_row_needs_the_consent_of_the_phones_owner(spark, lakehouse, serial, finding):
+    # Two people move alike at one instant, on a shared serial or as strangers. One then opts out.
+    records = [customer("leaves", serial, 0), customer("stays", "A", 0)]
+    readings = [(record["email"], 5, 1.0, None, float("nan")) for record in records]
+    build(lakehouse, landing_of(spark, records, readings, [(5, "A", 90)]))
+    report = check_consent(derived_tables(lakehouse), frame(spark, CUSTOMER, records[1:]))
+    assert report.collect()[-1] == (TRAINING, *finding, "FAIL")
+
+
+def test_a_build_by_day_is_read_by_day_and_counted_without_reading(spark, lakehouse):
+    times = [5, DAY_MS, DAY_MS + 1]
+    phones, devices = [("a", time) for time in times], [(time, "A") for time in [*times, None]]
+    feeds = landing_of(spark, [customer("a", "A", 0)], phones, devices)
+    build(lakehouse, feeds)
+    build(lakehouse, feeds, by_day=True)
+    for path in data_files(lakehouse.root):
+        if path.parent.name != "epoch_day=1":
+            path.write_bytes(b"opening this would fail")
+    assert list(report_sizes(lakehouse, feeds).values()) == [1, 3, 4, 1, 3, 1, 4, 3]
+
+    earlier = data_files(lakehouse.location(TRAINING))
+    jobs()[4].run(lakehouse, partition_by=[DAY], append=True, period=Period(DAY_MS, DAY_MS + 1))
+    second_day = lakehouse.read(TRAINING).where("epoch_day = 1").select("sensorreadingtime")
+    assert bag(second_day) == {(DAY_MS,): 2, (DAY_MS + 1,): 1}
+    assert earlier.items() < data_files(lakehouse.location(TRAINING)).items()
+
+
+def test_a_review_refuses_leaky_and_outdated_rules_before_it_stores_anything(lakehouse, landing):
+    rules = read_rules()
+    leaky = rules | {TRAINING: rules[TRAINING].replace("phone.x", "phone.user AS EMail")}
+    with pytest.raises(CheckFailed, match="email"):
+        review_rules(lakehouse, landing, rules, leaky)
+    outdated = rules | {PHONE_TRUSTED: rules[PHONE_TRUSTED].replace("<=", "<")}
+    with pytest.raises(CheckFailed, match=PHONE_TRUSTED):
+        review_rules(lakehouse, landing, outdated, rules)
+    assert not data_files(lakehouse.root)
+
+
 def test_deliveries_backfill_resume_and_never_double(spark, lakehouse):
     def lines(*rows_by_feed):
         return {
