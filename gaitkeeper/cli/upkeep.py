@@ -16,7 +16,7 @@ from gaitkeeper.cli.arguments import (
     read_landing,
     read_source,
 )
-from gaitkeeper.feeds import CUSTOMER, PHONE, REQUESTS, TRAINING
+from gaitkeeper.feeds import CUSTOMER, FEEDS, PHONE, REQUESTS, TRAINING
 from gaitkeeper.learning.clusters import CLUSTER_CENTRES, CLUSTERS, MOTION_CLUSTERS, cluster_motion
 from gaitkeeper.learning.distance import train_distance_model
 from gaitkeeper.learning.step_detector import train_step_detector
@@ -24,8 +24,10 @@ from gaitkeeper.learning.step_events import STEP_EVENTS, train_step_events
 from gaitkeeper.operators import serials
 from gaitkeeper.operators.gates import admit_once
 from gaitkeeper.operators.steps import STEP_DISTANCE
+from gaitkeeper.privacy.lineage import numbered_landing, record_lineage
 from gaitkeeper.privacy.records import CURRENT_CUSTOMERS, upsert_customers
 from gaitkeeper.privacy.requests import erase_customers
+from gaitkeeper.privacy.withdrawals import apply_withdrawals
 from gaitkeeper.sources.lakehouse import Lakehouse
 
 
@@ -34,6 +36,15 @@ def register(commands: Any) -> None:
     add_sources(add_command(commands, "upsert", _upsert), [CUSTOMER])
     add_command(commands, "erase", _erase).add_argument("requests", help=SOURCE_HELP)
 
+    withdraw = add_command(commands, "withdraw", _withdraw)
+    withdraw.add_argument("requests", help=SOURCE_HELP)
+    add_sources(withdraw)
+    add_output(withdraw)
+
+    lineage = add_command(commands, "lineage", _lineage)
+    for feed in FEEDS:
+        lineage.add_argument(feed.name, help="its archived lines, as parquet:PATH or table:NAME")
+
     repair = add_command(commands, "repair-serials", _repair_serials)
     repair.add_argument("--min-shared", type=int, default=serials.MIN_SHARED_INSTANTS, metavar="N")
     add_sources(repair)
@@ -67,6 +78,18 @@ def _erase(lakehouse: Lakehouse, args: Namespace) -> None:
     erase_customers(lakehouse, read_source(lakehouse, args.requests, REQUESTS))
 
 
+def _withdraw(lakehouse: Lakehouse, args: Namespace) -> None:
+    """Take out what was captured after consent was withdrawn, and list the retracted rows."""
+    requests = read_source(lakehouse, args.requests, REQUESTS)
+    deliver(lakehouse, args, apply_withdrawals(lakehouse, read_landing(lakehouse, args), requests))
+
+
+def _lineage(lakehouse: Lakehouse, args: Namespace) -> None:
+    """Store which raw lines each row of the training table rests on."""
+    archives = {feed: read_source(lakehouse, getattr(args, feed.name)) for feed in FEEDS}
+    record_lineage(lakehouse, numbered_landing(archives))
+
+
 def _repair_serials(lakehouse: Lakehouse, args: Namespace) -> None:
     """Store which device each consenting customer really used, and records that say so."""
     landing = read_landing(lakehouse, args)

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import CUSTOMER, CUSTOMER_CURATED
 from gaitkeeper.functions.json_lines import typed_objects
+from gaitkeeper.plans.build import build
 from gaitkeeper.plans.outline import Outline
-from gaitkeeper.privacy import records, requests
+from gaitkeeper.plans.queries import scratch_build
+from gaitkeeper.privacy import lineage, records, requests, withdrawals
 from gaitkeeper.sources.archive import deliveries
-from gaitkeeper.sources.dataset import read_archive, read_feed, read_landing, read_requests
+from gaitkeeper.sources.dataset import (
+    read_archive,
+    read_archives,
+    read_feed,
+    read_landing,
+    read_requests,
+)
 from gaitkeeper.sources.lakehouse import Lakehouse
 
 
@@ -48,3 +56,18 @@ def erase_curated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def privacy_request_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the landing zone holds about the person behind each request."""
     return requests.request_footprint(read_landing(spark, data_dir), read_requests(spark, data_dir))
+
+
+def lakehouse_apply_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all zones, carry the withdrawals through them, and list the training rows retracted."""
+    lakehouse, landing = scratch_build(spark, data_dir), read_landing(spark, data_dir)
+    return withdrawals.apply_withdrawals(lakehouse, landing, read_requests(spark, data_dir))
+
+
+def training_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all zones from the raw lines, and trace each training row to the lines behind it."""
+    lakehouse = Lakehouse.scratch(spark, "parquet")
+    numbered = lineage.numbered_landing(read_archives(spark, data_dir))
+    build(lakehouse, numbered)
+    lineage.record_lineage(lakehouse, numbered)
+    return lakehouse.read(lineage.LINEAGE)

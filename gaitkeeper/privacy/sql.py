@@ -1,7 +1,7 @@
 """What the queries of this package return, stated in DuckDB's SQL."""
 
 from gaitkeeper.feeds import CUSTOMER
-from gaitkeeper.sql import DECLARED_COLUMNS, ZONES, parsed
+from gaitkeeper.sql import DECLARED_COLUMNS, PARSED_FEEDS, ZONES, parsed
 
 _LATEST_PER_EMAIL = f"""
     WHERE email IS NOT NULL
@@ -63,3 +63,47 @@ REQUEST_FOOTPRINTS = """
         ) AS device_readings
     FROM privacy_requests request
 """
+
+RETRACTED_TRAINING_ROWS = f"""
+    WITH {ZONES},
+    withdrawals AS (FROM privacy_requests WHERE kind = 'withdraw'),
+    limited AS (
+        SELECT *, (
+            SELECT min(requestedat) FROM withdrawals
+            WHERE email = record.email AND requestedat >= sharewithresearchasofdate) AS ended
+        FROM customer_trusted record
+        ANTI JOIN (FROM withdrawals WHERE requestedat IS NULL) USING (email)),
+    phones AS (
+        SELECT reading.* FROM accelerometer_landing reading
+        JOIN limited ON email = reading."user" AND sharewithresearchasofdate <= "timestamp"
+        WHERE ended IS NULL OR "timestamp" < ended),
+    curated AS (SELECT DISTINCT * FROM limited WHERE email IN (SELECT "user" FROM phones)),
+    devices AS (
+        SELECT reading.* FROM step_trainer_landing reading JOIN curated USING (serialnumber)
+        WHERE ended IS NULL OR sensorreadingtime < ended),
+    builds AS (
+        SELECT *, true AS is_first FROM machine_learning_curated
+        UNION ALL SELECT devices.*, x, y, z, false
+        FROM devices JOIN phones ON sensorreadingtime = "timestamp")
+    SELECT * EXCLUDE (is_first), count(*) FILTER (is_first) AS copies_before,
+        count(*) FILTER (NOT is_first) AS copies_after
+    FROM builds GROUP BY ALL HAVING copies_after < copies_before
+"""
+
+TRAINING_ROW_LINES = f"""
+    WITH {PARSED_FEEDS},
+    trusted AS (FROM customer_typed WHERE sharewithresearchasofdate IS NOT NULL),
+    phones AS (
+        SELECT email, "timestamp", reading.line_id AS phone_line,
+            trusted.line_id AS phone_consent_line
+        FROM accelerometer_typed reading
+        JOIN trusted ON email = reading."user" AND sharewithresearchasofdate <= "timestamp"),
+    curated AS (
+        SELECT {DECLARED_COLUMNS}, min(line_id) AS device_consent_line
+        FROM trusted WHERE email IN (SELECT email FROM phones) GROUP BY ALL)
+    SELECT line_id AS device_line, phone_line, device_consent_line, phone_consent_line,
+        sensorreadingtime, serialnumber,
+        sharewithresearchasofdate <= sensorreadingtime AS device_covered
+    FROM step_trainer_typed JOIN curated USING (serialnumber)
+    JOIN phones ON sensorreadingtime = "timestamp"
+"""

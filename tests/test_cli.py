@@ -85,6 +85,42 @@ def test_a_command_stores_its_table(run, raw, lakehouse, command, feeds, table,
     assert lakehouse.read(table).count() == rows
 
 
+def test_new_keys_reach_the_trusted_zone_only_on_request(run, lakehouse, tmp_path):
+    # Made-up deliveries. In the second, a known key comes with another type.
+    consent = '"shareWithResearchAsOfDate": 1'
+    deliveries = [
+        f'{{{consent}, "Newsletter": true, "goals": [], "later": null, "app": {{"v": 1}}}}',
+        f'{{{consent}, "newsletter": 7, "GOALS": ["b", "a"], "later": [1, 2.5]}}',
+    ]
+    for number, line in enumerate(deliveries):
+        write_lines(tmp_path / f"{number}/a.json", [line])
+    job = ["job", jobs()[0].name, "--append"]
+    assert run(*job, f"--customer={tmp_path}/0") == 0
+    assert lakehouse.read(CUSTOMER_TRUSTED).columns == list(CUSTOMER.columns)
+
+    earlier = data_files(lakehouse.root)
+    for number in range(2):
+        assert run(*job, "--new-keys", f"--customer={tmp_path}/{number}") == 0
+    added = ["newsletter", "string(goals)", "string(later)", "to_json(app)"]
+    assert bag(lakehouse.read(CUSTOMER_TRUSTED).selectExpr(*added)) == bag(
+        [(None,) * 4, (True, "[]", None, '{"v":1}'), (None, "[b, a]", "[1.0, 2.5]", None)]
+    )
+    assert earlier.items() < data_files(lakehouse.root).items()
+
+
+def test_rules_are_reviewed_and_withdrawals_applied(run, raw, lakehouse, tmp_path):
+    rule = "SELECT * FROM customer_landing WHERE sharewithresearchasofdate >= 2000"
+    write_lines(tmp_path / "proposal/customer_trusted.sql", [rule])
+    assert run("review-rules", f"{tmp_path}/proposal", *raw.values(), "--output=review") == 0
+    report = lakehouse.read("review").where(f"table_name = '{TRAINING}'")
+    assert report.first()[2:] == (8, 1, 0, 7)
+
+    request = (1, "ann@example.com", "withdraw")
+    write_lines(tmp_path / "desk/a.json", [json_line(REQUESTS, request)])
+    assert run("withdraw", f"{tmp_path}/desk", *raw.values()) == 0
+    assert lakehouse.read(TRAINING).count() == 1
+
+
 def test_live_json_feeds_are_aligned(spark, run, raw, lakehouse):
     lakehouse.table(CUSTOMER_TRUSTED).replace(frame(spark, CUSTOMER, CUSTOMERS))
     lakehouse.table(CUSTOMER_CURATED).replace(frame(spark, CUSTOMER, [CUSTOMERS[0], CUSTOMERS[3]]))

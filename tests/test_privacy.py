@@ -2,8 +2,12 @@
 
 import pytest
 
-from gaitkeeper.feeds import CUSTOMER, CUSTOMER_CURATED, CUSTOMER_TRUSTED, REQUESTS
-from gaitkeeper.privacy import records, requests
+from gaitkeeper.audits.checks import CheckFailed
+from gaitkeeper.feeds import CUSTOMER, CUSTOMER_CURATED, CUSTOMER_TRUSTED, REQUESTS, TRAINING
+from gaitkeeper.plans.build import build, derived_tables
+from gaitkeeper.privacy import lineage, records, requests
+from gaitkeeper.privacy.withdrawals import apply_withdrawals
+from gaitkeeper.sources.dataset import read_archives
 from gaitkeeper.sources.tables import Table
 from tests.support import Stop, bag, customer, data_files, files_under, frame, landing_of, stopping
 
@@ -59,3 +63,41 @@ def test_erasure_purges_the_files_and_logs_counts_only(spark, lakehouse):
     everything = files_under(lakehouse.root)
     requests.erase_customers(lakehouse, asked)
     assert files_under(lakehouse.root) == everything
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_withdrawals_accumulate_and_survive_a_stop(spark, parquet_lakehouse, by_day):
+    lakehouse, times = parquet_lakehouse, (10, 20)
+    landing = landing_of(
+        spark,
+        [customer("a", "S", 0), customer("b", "S", 0)],
+        [(user, time, x) for user, x in (("a", 1.0), ("b", 2.0)) for time in times],
+        [(time, "S", 90) for time in (*times, None)],
+    )
+    build(lakehouse, landing, by_day=by_day)
+
+    def withdraw(email, instant):
+        asked = frame(spark, REQUESTS, [(1, email, "withdraw", instant)])
+        retracted = apply_withdrawals(lakehouse, landing, asked)
+        return bag(retracted.select("sensorreadingtime", "x", "copies_before", "copies_after"))
+
+    def fills_devices(table, *others):
+        return "step_trainer" in table.name
+
+    with stopping(Table, "_fill", when=fills_devices), pytest.raises(Stop):
+        withdraw("a", 20)
+    assert withdraw("b", None) == bag(
+        [(10, 1.0, 2, 1), (10, 2.0, 2, 0), (20, 1.0, 2, 0), (20, 2.0, 2, 0)]
+    )
+    stored = [map(str, data_files(lakehouse.location(name))) for name in derived_tables(lakehouse)]
+    assert [spark.read.parquet(*paths).count() for paths in stored] == [2, 1, 1, 1, 1]
+
+    everything = files_under(lakehouse.root)
+    assert not withdraw("a", 20) and files_under(lakehouse.root) == everything
+
+
+def test_a_lineage_that_does_not_account_for_the_training_table_fails(spark, lakehouse, sample_dir):
+    lakehouse.table(TRAINING).replace(spark.range(1))
+    numbered = lineage.numbered_landing(read_archives(spark, sample_dir))
+    with pytest.raises(CheckFailed, match="training rows, not 1"):
+        lineage.record_lineage(lakehouse, numbered)
