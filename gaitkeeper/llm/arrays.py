@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gaitkeeper.llm.tasks import Batches
+from gaitkeeper.tasks import Batches
 
 SLICE_BYTES = 2 << 20
 

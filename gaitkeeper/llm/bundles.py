@@ -17,7 +17,6 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +24,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaitkeeper.llm.seekable import DamagedFile, SeekableReader, SeekableWriter
-from gaitkeeper.llm.tasks import Batches, map_batches
 from gaitkeeper.operators.joins import shuffle_partitions
 from gaitkeeper.sources import files
+from gaitkeeper.tasks import Batches, map_batches
 
 FRAME_BYTES = 256 << 10
 FILE_BYTES = 1 << 30
@@ -58,7 +57,7 @@ def write_bundles(
     arrow_schema = _arrow_schema(schema)
 
     def write(records: Iterator[tuple[Sequence[Any], bytes]]) -> Iterator[tuple]:
-        system, path = _open_folder(data)
+        system, path = files.in_task(data)
         task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         for number, first in zip(count(), records):
             name = f"{task:07d}-{number:05d}-{attempt}{suffix}"
@@ -96,7 +95,7 @@ def read_records(
     arrow_schema = _arrow_schema(schema)
 
     def read(batches: Batches) -> Iterator[tuple]:
-        system, path = _open_folder(data)
+        system, path = files.in_task(data)
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for name, in_file in groupby(rows, itemgetter("file")):
             try:
@@ -122,12 +121,6 @@ def _records(reader: SeekableReader, entries: Iterable[Entry]) -> Iterator[tuple
             yield entry, content[start : start + entry["length"]]
 
 
-def _open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

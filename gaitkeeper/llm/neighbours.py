@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaitkeeper.llm.tasks import ship_package
 from gaitkeeper.llm.vantage_tree import LEAF_SIZE, Search, VantageTree
 from gaitkeeper.operators.joins import shuffle_partitions
 from gaitkeeper.sources.scratch import materialize_counted
+from gaitkeeper.tasks import ship_package
 
 RELAXATION = 3.0
 SHARD_ROWS = 16_384

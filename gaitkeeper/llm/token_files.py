@@ -25,10 +25,10 @@ from gaitkeeper.llm.bundles import (
     write_bundles,
 )
 from gaitkeeper.llm.documents import doc_id, text_bytes
-from gaitkeeper.llm.tasks import Batches
 from gaitkeeper.llm.tokens import ID_TYPE, encoder
 from gaitkeeper.operators.joins import join_unique, shuffle_partitions
 from gaitkeeper.sources import files
+from gaitkeeper.tasks import Batches
 
 
 def write_tokens(

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from gaitkeeper.llm.bundles import FRAME_BYTES, Entry, read_index, read_records, write_bundles
 from gaitkeeper.llm.seekable import DamagedFile
-from gaitkeeper.llm.tasks import Batches
 from gaitkeeper.operators.joins import join_unique
 from gaitkeeper.sources import files
 from gaitkeeper.sources.scratch import materialize
+from gaitkeeper.tasks import Batches
 
 # The profile that WARC 1.1 defines for a revisit whose payload is stored in another record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
