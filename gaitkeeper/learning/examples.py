@@ -44,7 +44,8 @@ def training_readings(examples: DataFrame, target: Column, prior: float) -> Data
     pseudo-count of a phone at rest, with the `prior`, gives an empty table a model.
     """
     by_reading = examples.where(~F.col("held_out")).groupBy(DEVICE.time, *PHONE.channels)
-    seen = by_reading.agg(F.avg(target.cast("double")).alias("target"), F.count("*").alias("copies"))
+    mean = F.avg(target.cast("double")).alias("target")
+    seen = by_reading.agg(mean, F.count("*").alias("copies"))
     validates = F.pmod(epoch_day(F.col(DEVICE.time)), HOLD_OUT_EVERY) == HOLD_OUT_EVERY // 2
     resting = examples.sparkSession.range(1, numPartitions=1).select(
         *map(F.lit, (0.0, 0.0, -1.0, float(prior), 1, False))

@@ -1,7 +1,7 @@
 """The step detector: from one phone reading, how likely is the foot close to the device?
 
 Two models compete. The plain one follows the single axis that ranks the training rows best. The
-full one combines all three, and is taken if it ranks the validation days better by a standard error.
+full one combines all three, and wins if it ranks the validation days better by a standard error.
 """
 
 from __future__ import annotations

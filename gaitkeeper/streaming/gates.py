@@ -62,8 +62,11 @@ def gate_devices(
     since, until = F.col("since"), F.col("until")
 
     def handle(batch: DataFrame, number: int) -> None:
+        def still_held(log: DataFrame) -> DataFrame:
+            return _by_serial(_gate(log, spans.before(number), "anti"))
+
         spans.compact_before(number, lambda log: _by_serial(_whole_spans(log)))
-        held.compact_before(number, lambda log: _by_serial(_gate(log, spans.before(number), "anti")))
+        held.compact_before(number, still_held)
         with cached(batch):
             earlier = of_senders(spans.before(number), DEVICE.sender, batch.select(DEVICE.sender))
             known = _whole_spans(earlier).select(DEVICE.sender, since.alias("until"))

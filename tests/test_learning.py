@@ -200,7 +200,7 @@ def test_gross_faults_are_ranked_apart_against_another_fleet(spark):
     # A wide but uniform fleet makes large swings plausible, and any departure from it glaring.
     fleet = [(name, 200 * n, 0.0, 0.0, 0.1 + 5 * (n >= 160)) for name in "xyz" for n in range(200)]
     swings = {"bad": 4, "worse": 9}.items()
-    shaky = [(name, 200 * n, 0.0, 0.0, 0.1 + by * (n % 2)) for name, by in swings for n in range(99)]
+    shaky = [(name, 200 * n, 0.0, 0.0, 0.1 + n % 2 * by) for name, by in swings for n in range(99)]
     ranked = faults.rank_faulty(frame(spark, PHONE, shaky), PHONE, frame(spark, PHONE, fleet))
     assert dict(ranked.where("score > 100").select("sender", "rank").collect()) == {
         "worse": 1,
