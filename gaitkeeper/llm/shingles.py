@@ -40,7 +40,8 @@ def screened_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame
     texts = docs.select(owner, doc_key().alias("doc"), text_bytes().alias("text"))
     buckets = _BUCKETS_PER_TASK * shuffle_partitions(docs)
     scattered = map_batches(
-        texts.select("owner", "text"),
+        # A fixed order lets a retried task form the same batches, however its rows arrive.
+        texts.sortWithinPartitions("owner", "doc").select("owner", "text"),
         partial(_scatter, words=words, threshold=threshold, buckets=buckets),
         "bucket long, hashes binary, owners binary, is_shared binary",
     )
