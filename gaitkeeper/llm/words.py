@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from gaitkeeper.llm.arrays import as_sets, flat_bytes, offsets_of, ragged, scramble, true_runs
 
-STEM_BYTES = (4, 5)
+STEM_BYTES = range(4, 9)
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -43,7 +43,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 32-bit hashes of each text's terms, and the sets' offsets.
 
-    The terms are the runs of letters and digits, and their first `STEM_BYTES` bytes, which the
+    The terms are the runs of letters and digits, and their first four to eight bytes, which the
     inflections of a word have in common.
     """
     data, offsets = flat_bytes(texts)
@@ -54,8 +54,10 @@ def term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, word_offsets = _runs_within(inside[:-2], offsets)
     heads = _eight_bytes_at(data)[starts]
     stems = [scramble(_first_bytes(heads, np.minimum(ends - starts, n))) for n in STEM_BYTES]
-    terms = np.stack([_hash_slices(data, starts, ends), *stems], axis=1)
-    return as_sets(terms.astype(np.int32).ravel(), word_offsets * terms.shape[1])
+    whole, is_longer = stems[-1].copy(), ends - starts > STEM_BYTES[-1]
+    whole[is_longer] = _hash_slices(data, starts[is_longer], ends[is_longer])
+    terms = np.stack([*stems, whole], axis=1, dtype=np.int32, casting="unsafe")
+    return as_sets(terms.ravel(), word_offsets * terms.shape[1])
 
 
 def _runs_within(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
