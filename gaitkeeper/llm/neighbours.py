@@ -19,6 +19,9 @@ from gaitkeeper.tasks import ship_package
 RELAXATION = 3.0
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 16_384
+MIN_SHARDS = 4
+
+_NEIGHBOUR = "query_id long, vec_id long, score double"
 
 
 def nearest_neighbours(
@@ -47,7 +50,7 @@ def nearest_neighbours(
     ship_package(vectors.sparkSession)
     asked = _usable(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     asked, n_queries = materialize_counted(asked)
-    shards = max(1, -(-vectors.count() // shard_rows))
+    shards = max(MIN_SHARDS, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-n_queries // block_queries))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -65,7 +68,7 @@ def nearest_neighbours(
 
     indexed = tiles(_usable(vectors), _one_of(shards), _each_of(blocks))
     visiting = tiles(asked, _each_of(shards), _one_of(blocks))
-    found = indexed.cogroup(visiting).applyInArrow(search, "query_id long, vec_id long, score double")
+    found = indexed.cogroup(visiting).applyInArrow(search, _NEIGHBOUR)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -45,7 +45,7 @@ def training_sequences(docs: DataFrame) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing every repeated string of 400 bytes takes from each document, and leaves."""
     marked = repeats.repeated_spans(read_table(spark, data_dir, "documents"), min_bytes=400)
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
     return marked.select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
@@ -99,8 +99,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the `training_sequences`."""
     pieces = packing.packed_pieces(training_sequences(read_table(spark, data_dir, "documents")))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ BASE_QUALITY_MEASURES = rf"""
                 IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
         FROM documents),
     windows AS (
-        SELECT doc_id, unnest([{{n: n, content: concat_ws(' ', words[n], words[n + 1], words[n + 2])}}
+        SELECT doc_id, unnest([
+            {{n: n, content: concat_ws(' ', words[n], words[n + 1], words[n + 2])}}
             FOR n IN range(1, len(words) - 1)], recursive := true)
         FROM worded),
     twins AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1),

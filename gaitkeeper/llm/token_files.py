@@ -7,9 +7,9 @@ ids: of 16 bits if the vocabulary allows, else of 32. Beside the bundles' index,
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterator
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,7 +65,7 @@ def write_tokens(
     sizes = read_index(spark, folder).groupBy("file").agg(F.sum("length").alias("size"))
     so_far = F.sum("size").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0))
     sizes.select("file", (so_far - F.col("size")).alias("base")).write.parquet(f"{folder}/files")
-    layout = {"id_type": stored_type, "end_id": end_id, "vocabulary": posixpath.basename(vocabulary)}
+    layout = {"id_type": stored_type, "end_id": end_id, "vocabulary": Path(vocabulary).name}
     files.write_record(spark, f"{folder}/format.json", layout)
 
 

@@ -67,7 +67,7 @@ def test_documents_can_be_put_together_again(spark):
     for piece in packing.packed_pieces(sequences).orderBy("start").collect():
         assert 4 * piece.start == len(rebuilt[piece.doc_id])
         rebuilt[piece.doc_id] += piece.ids
-    assert rebuilt == {doc.doc_id: plain_ids(BYTE_VOCABULARY, doc.text, 0) for doc in docs.collect()}
+    assert rebuilt == {n: plain_ids(BYTE_VOCABULARY, text, 0) for n, text, *_ in docs.collect()}
 
     rows = sequences.collect()
     assert len({row.sequence_id for row in rows}) == len(rows)

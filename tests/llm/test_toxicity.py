@@ -77,5 +77,6 @@ def test_the_query_is_accurate_on_labels_that_it_never_saw(spark, sample_dir, tm
 
     flipped = "if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic) AS toxic"
     known.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    queries.read_table(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = queries.read_table(spark, sample_dir, "documents")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == scored
