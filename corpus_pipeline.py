@@ -6,12 +6,17 @@ Each stage is a function of (spark, docs, sf_dir) that works on all that the one
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitkeeper.llm import jaccard, mixing, packing, quality, repeats
 from gaitkeeper.llm.queries import read_table, training_sequences, trusted_ids
-from gaitkeeper.sources.scratch import distil, materialize
+from gaitkeeper.session import start_session
+from gaitkeeper.sources.files import require_unused
+from gaitkeeper.sources.scratch import distil, materialize, workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return docs
 
     return pack(spark, distil(spark, prepare), sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, write its pieces as Parquet, and remove the working files."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    spark = start_session()
+    require_unused(spark, args.output)
+    with workspace(spark):
+        run(spark, args.dataset).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
