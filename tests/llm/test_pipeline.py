@@ -56,7 +56,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     tokens = Counter()
     for (doc, text), count in mixed.items():
         tokens[doc] += count * len(plain_ids(BYTE_VOCABULARY, text, 0)) // 4
-    for packed in (results[-1], corpus_pipeline.run(spark, str(tmp_path))):
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/packed"])
+    for packed in (results[-1], spark.read.parquet(f"{tmp_path}/packed")):
         assert dict(packed.groupBy("doc_id").sum("length").collect()) == tokens
 
 
