@@ -13,12 +13,13 @@ takes all candidates that are still in different groups, so no link that matters
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaitkeeper.llm.documents import boxed, doc_key, unboxed
-from gaitkeeper.llm.shingles import screened_sets
+from gaitkeeper.llm.shingles import SIGNATURE_WORDS, screened_sets
 from gaitkeeper.operators.graphs import connected_components
 from gaitkeeper.operators.joins import join_unique, plan_tiles, tiled_join
 from gaitkeeper.sources.scratch import distil, materialize, materialize_counted
@@ -72,9 +73,9 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
         sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
         groups = sets.select("digest", F.col("node").alias("group"))
-        for labels in _link(sets, exact):
-            groups = _regroup(groups, labels)
-        members = materialize(join_unique(unproved.drop("shingles"), materialize(groups), "digest"))
+        groups = materialize(reduce(_regroup, _link(sets, exact), groups))
+        members = join_unique(unproved.select("doc", "size", "digest"), groups, "digest")
+        members = materialize(members.drop("digest"))
         first = F.min(F.struct(F.isnull("doc.doc_id"), "doc"))["doc"].alias("first")
         named = join_unique(members, materialize(members.groupBy("group").agg(first)), "group")
         alone = rows.where(F.isnull("digest")).select("doc", "size", F.col("doc").alias("first"))
@@ -85,15 +86,14 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
 
 def _link(sets: DataFrame, threshold: Fraction) -> list[DataFrame]:
     """Relabellings that, applied in turn, give all linked sets the same group."""
-    postings = materialize(adaptive_prefixes(sets, threshold))
-    postings = postings.withColumn("group", F.col("node"))
-    merges = []
-    for meet in (_meet_leaders, _meet_other_groups):
-        pairs, count = materialize_counted(_candidates(meet(postings, threshold), threshold))
-        if count:
-            merges.append(connected_components(_verified(pairs, sets, threshold)))
-            postings = _regroup(postings, merges[-1])
-    return merges
+
+    def merges(met: DataFrame) -> list[DataFrame]:
+        pairs, count = materialize_counted(_candidates(met, threshold))
+        return [connected_components(_verified(pairs, sets, threshold))] if count else []
+
+    postings = materialize(adaptive_prefixes(sets, threshold)).withColumn("group", F.col("node"))
+    first = merges(_meet_leaders(postings))
+    return first + merges(_meet_other_groups(reduce(_regroup, first, postings), sets, threshold))
 
 
 def adaptive_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -125,7 +125,7 @@ def adaptive_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return chosen.select("shingle", "node", "size", "rest", "matches")
 
 
-def _meet_leaders(postings: DataFrame, threshold: Fraction) -> DataFrame:
+def _meet_leaders(postings: DataFrame) -> DataFrame:
     """Each posting beside its list's leader: the set with the fewest shingles before this one.
 
     Among near copies that is the least altered one, which is the likeliest to be like the others.
@@ -137,8 +137,12 @@ def _meet_leaders(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return join_unique(postings, materialize(leaders), "shingle")
 
 
-def _meet_other_groups(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every two postings of a list once, unless both are in the group that has most of it."""
+def _meet_other_groups(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each two postings of a list that could link, unless both are in the group with most of it.
+
+    Sets differ in at least as many shingles as their signatures do in bits. That rules out the
+    many pairs of a family of near copies that fall just short (Sandes et al., "Bitmap filter").
+    """
     shares = postings.groupBy("shingle", "group").agg(
         F.count("*").alias("members"), F.min("size").alias("smallest")
     )
@@ -151,12 +155,17 @@ def _meet_other_groups(postings: DataFrame, threshold: Fraction) -> DataFrame:
     at_best = F.col("rest") + F.col("matches") - 1
     hopeful = mixed.where(_suffices(at_best, F.col("size") + F.col("smallest"), threshold))
     is_outside = (F.col("group") != F.col("majority")).alias("is_outside")
-    hopeful = materialize(hopeful.select(*postings.columns, is_outside))
+    signed = hopeful.join(sets.select("node", "signature"), "node")
+    hopeful = materialize(signed.select(*postings.columns, "signature", is_outside))
 
     outsiders = hopeful.where("is_outside")
     tiles = plan_tiles(outsiders.select("shingle"), hopeful.select("shingle"))
     met = tiled_join(outsiders, _as_other(hopeful), "shingle", tiles)
-    return met.where(~F.col("other_is_outside") | (F.col("node") < F.col("other_node")))
+    is_once = ~F.col("other_is_outside") | (F.col("node") < F.col("other_node"))
+    own, other = F.col("signature"), F.col("other_signature")
+    apart = sum(F.bit_count(own[n].bitwiseXOR(other[n])) for n in range(SIGNATURE_WORDS))
+    sizes = F.col("size") + F.col("other_size")
+    return met.where(is_once & _suffices(F.shiftright(sizes - apart, 1), sizes, threshold))
 
 
 def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.llm.arrays import binary_array, has_twin, offsets_of, scramble, text_slices
+from gaitkeeper.llm.arrays import binary_array, has_twin, offsets_of, ragged, scramble, text_slices
 from gaitkeeper.llm.documents import DOC_KEY_TYPE, doc_id, doc_key, text_bytes, whole_text
 from gaitkeeper.llm.words import shingle_sets
 from gaitkeeper.operators.joins import shuffle_partitions
@@ -27,13 +27,15 @@ from gaitkeeper.tasks import Batches, map_batches
 
 # The slice is this many prefixes long, so it settles a document of which half is its own.
 PREFIXES_PER_SLICE = 2
+SIGNATURE_WORDS = 8
 _BUCKETS_PER_TASK = 4
 _PACKED = {"hashes": np.uint64, "owners": np.int64, "is_shared": np.bool_}
 
 
 def screened_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Each row's `doc` key and set `size`, and unless it is proved alone, `shingles` and `digest`.
+    """Each row's `doc` key and set `size`, and unless it is proved alone, the set itself.
 
+    That is its `shingles`, their `digest`, and a `signature` in which each flips one hashed bit.
     Rows that share an id have their shared shingles added up, which can only keep more of them.
     """
     owner = F.coalesce(doc_id(), F.xxhash64(whole_text())).alias("owner")
@@ -50,7 +52,8 @@ def screened_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame
     return map_batches(
         texts.join(shared, "owner", "left").fillna({"shared": 0}),
         partial(_keep_unproved, words=words, threshold=threshold),
-        f"doc {DOC_KEY_TYPE}, size long, digest binary, shingles array<long>",
+        f"doc {DOC_KEY_TYPE}, size long, digest binary, "
+        "shingles array<long>, signature array<long>",
     )
 
 
@@ -107,6 +110,23 @@ def _keep_unproved(batches: Batches, words: int, threshold: Fraction) -> Batches
             for kept, (start, end) in zip(is_kept, pairwise(offsets))
         ]
         values = hashes[np.repeat(is_kept, sizes)].view(np.int64)
-        shingles = pa.ListArray.from_arrays(offsets_of(sizes * is_kept).astype(np.int32), values)
-        columns = [batch["doc"], sizes, pa.array(digests, pa.binary()), shingles]
-        yield pa.record_batch(columns, ["doc", "size", "digest", "shingles"])
+        yield pa.record_batch(
+            {
+                "doc": batch["doc"],
+                "size": sizes,
+                "digest": pa.array(digests, pa.binary()),
+                "shingles": _lists(values, sizes * is_kept),
+                "signature": _lists(_signatures(values, sizes[is_kept]), SIGNATURE_WORDS * is_kept),
+            }
+        )
+
+
+def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    words = np.zeros(SIGNATURE_WORDS * len(sizes), np.int64)
+    word, bit = np.divmod(shingles % (64 * SIGNATURE_WORDS), 64)
+    np.bitwise_xor.at(words, SIGNATURE_WORDS * ragged(sizes)[0] + word, 1 << bit)
+    return words
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
