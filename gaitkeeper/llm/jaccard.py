@@ -59,22 +59,61 @@ def drop_near_duplicates(
     return unboxed(boxed(docs, doc=doc_key()).dropDuplicates(["doc"]).join(firsts, "doc", "semi"))
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The links of `similarity_groups` as (doc_id, other_id, similarity), each once.
+
+    The least id of equal sets represents them: it has a link of similarity 1 to each other id with
+    that set, and all the links to different sets. Rows with a null id are left out.
+    """
+    exact = _as_fraction(threshold)
+
+    def compute() -> DataFrame:
+        rows, sets = _distinct_sets(docs.where(F.isnotnull("doc_id")), shingle_words, exact)
+        met = _meet_other_groups(_ungrouped_postings(sets, exact), sets, exact)
+        links = _verified(materialize(_candidates(met, exact)), sets, exact)
+        ends = F.least("doc_id", "other_doc_id"), F.greatest("doc_id", "other_doc_id")
+
+        members = rows.select("digest", F.col("doc.doc_id").alias("other_id")).dropna().distinct()
+        copies = join_unique(members, sets.select("digest", "doc_id"), "digest")
+        copies = copies.select("doc_id", "other_id", F.lit(1.0).alias("similarity"))
+        return copies.where("doc_id < other_id").union(links.select(*ends, "similarity"))
+
+    return distil(docs.sparkSession, compute)
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _distinct_sets(docs: DataFrame, words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """All `screened_sets`, and each set that may link once, as a `node` with its least `doc_id`."""
+    if words < 1:
+        raise ValueError("a shingle needs at least one word")
+    rows = materialize(screened_sets(docs, words, threshold))
+    contents = (F.first(name).alias(name) for name in ("size", "shingles", "signature"))
+    by_set = rows.where(F.isnotnull("digest")).groupBy("digest")
+    sets = by_set.agg(F.min("doc.doc_id").alias("doc_id"), *contents)
+    # Once stored, the numbers cannot change with a retried task.
+    return rows, materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _ungrouped_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    return materialize(adaptive_prefixes(sets, threshold)).withColumn("group", F.col("node"))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Each row's `doc` key and set `size`, and the key that comes `first` in its group."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10**6)
+    exact = _as_fraction(threshold)
 
     def compute() -> DataFrame:
-        rows = materialize(screened_sets(docs, shingle_words, exact))
-        unproved = rows.where(F.col("digest").isNotNull())
-        sets = unproved.drop("doc").dropDuplicates(["digest"])
-        # Once stored, the numbers cannot change with a retried task.
-        sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-
+        rows, sets = _distinct_sets(docs, shingle_words, exact)
         groups = sets.select("digest", F.col("node").alias("group"))
         groups = materialize(reduce(_regroup, _link(sets, exact), groups))
-        members = join_unique(unproved.select("doc", "size", "digest"), groups, "digest")
+        members = join_unique(rows.select("doc", "size", "digest").dropna(), groups, "digest")
         members = materialize(members.drop("digest"))
         first = F.min(F.struct(F.isnull("doc.doc_id"), "doc"))["doc"].alias("first")
         named = join_unique(members, materialize(members.groupBy("group").agg(first)), "group")
@@ -89,9 +128,12 @@ def _link(sets: DataFrame, threshold: Fraction) -> list[DataFrame]:
 
     def merges(met: DataFrame) -> list[DataFrame]:
         pairs, count = materialize_counted(_candidates(met, threshold))
-        return [connected_components(_verified(pairs, sets, threshold))] if count else []
+        if not count:
+            return []
+        links = _verified(pairs, sets, threshold)
+        return [connected_components(links.select("group", "other_group"))]
 
-    postings = materialize(adaptive_prefixes(sets, threshold)).withColumn("group", F.col("node"))
+    postings = _ungrouped_postings(sets, threshold)
     first = merges(_meet_leaders(postings))
     return first + merges(_meet_other_groups(reduce(_regroup, first, postings), sets, threshold))
 
@@ -186,17 +228,18 @@ def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The two groups of each pair whose whole sets are similar enough."""
-    whole = sets.select("node", "shingles")
+    """The pairs whose whole sets are similar enough, with their ids and their `similarity`."""
+    whole = sets.select("node", "doc_id", "shingles")
     both = join_unique(join_unique(pairs, whole, "node"), _as_other(whole), "other_node")
     overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("other_shingles")
-    return both.where(_suffices(overlap, sizes, threshold)).select("group", "other_group")
+    linked = both.where(_suffices(overlap, sizes, threshold))
+    return linked.withColumn("similarity", overlap / (sizes - overlap))
 
 
 def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether two sets of these summed sizes are similar enough with this overlap."""
-    return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
+    return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

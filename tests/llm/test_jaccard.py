@@ -12,12 +12,13 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_table, bag, run_duckdb
 
 
+def shingle_set(text, size):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words)))}
+
+
 def true_groups(rows, size, threshold):
-    sets = []
-    for _, text in rows:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - size + 1, bool(words)))
-        sets.append({tuple(words[n : n + size]) for n in starts})
+    sets = [shingle_set(text, size) for _, text in rows]
     groups, least = list(range(len(rows))), Fraction(str(threshold))
     for (m, a), (n, b) in combinations(enumerate(sets), 2):
         if a and groups[m] != groups[n] and len(a & b) >= least * len(a | b):
@@ -47,6 +48,22 @@ def test_groups_equal_those_of_all_pairs(spark, size, threshold):
     assert bag(found) == bag(true_groups(rows, size, threshold))
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    draw = random.Random(0)
+    texts = [prose(draw, words) for words in (20, 60, 200, 2_000)]
+    for _ in range(150):
+        texts.append(altered(draw, draw.choice(texts), draw.randint(0, 4)))
+    first_of, expected = {}, []
+    for n, text in enumerate(texts):
+        if (first := first_of.setdefault(frozenset(shingle_set(text, 5)), n)) != n:
+            expected.append((first, n, 1.0))
+    for a, b in combinations(first_of, 2):
+        if 5 * len(a & b) >= 4 * len(a | b):
+            expected.append((first_of[a], first_of[b], len(a & b) / len(a | b)))
+    docs = documents(spark, [*texts, None, "", (None, texts[0]), (0, texts[0])])
+    assert bag(jaccard.similar_pairs(docs)) == bag(expected)
+
+
 def test_the_threshold_is_inclusive_and_links_chain(shuffling_spark):
     def words(name, count):
         return " ".join(f"{name}{n}" for n in range(count))
@@ -59,7 +76,7 @@ def test_the_threshold_is_inclusive_and_links_chain(shuffling_spark):
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
     draw = random.Random(0)
     original = prose(draw, 200)
-    texts = [original] * 300 + [altered(draw, original, 2) for _ in range(600)]
+    texts = [original] * 300 + [altered(draw, original, 1 + n % 8) for n in range(600)]
     verified, verify = [], jaccard._verified
 
     def counting(pairs, *others):
@@ -68,7 +85,7 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
 
     with mock.patch.object(jaccard, "_verified", counting):
         found = jaccard.similarity_groups(documents(spark, texts))
-    assert bag(found.select("component_id")) == {(0,): 900}
+    assert bag(found) == bag(true_groups(list(enumerate(texts)), 5, 0.8))
     assert sum(verified) < 10 * 600
 
 
