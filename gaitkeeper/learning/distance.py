@@ -11,29 +11,25 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from itertools import pairwise
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import PHONE
-from gaitkeeper.learning.examples import Trained, axis_quantiles, training_readings, usable_examples
-from gaitkeeper.learning.formulas import Model, formula_model, number
+from gaitkeeper.learning.curves import OVERFLOW_GUARD, axis_knots, pieces_passed
+from gaitkeeper.learning.examples import Trained, training_readings, usable_examples
+from gaitkeeper.learning.formulas import Model, formula_model, linear, within
 from gaitkeeper.operators.steps import FAULT_CODES, REST_DISTANCE
 from gaitkeeper.sources.files import require_unused
 
 logger = logging.getLogger(__name__)
 
-KNOT_QUANTILES = np.linspace(0.005, 0.995, 21).tolist()
 # How much a piece is expected to depart from the straight line before any reading is seen.
 TYPICAL_BEND = 20.0
 STANDARD_ERRORS = 2
 _LEAST_PENALTY = 1e-9
-# Sums of squares stay finite for values up to this.
-_OVERFLOW_GUARD = 1e100
 
 
 def train_distance_model(training: DataFrame, model_path: str) -> Trained:
@@ -57,7 +53,7 @@ def _best_model(readings: DataFrame) -> Model:
     # A spike must not make either model predict a distance that no device could report.
     farthest = max(*FAULT_CODES, 2 * readings.agg(F.max("target")).first()[0])
     plane, curves = (
-        _within(formula, 0, farthest)
+        within(formula, 0, farthest)
         for formula in (_plane(readings), _curves(readings.where(~F.col("validates"))))
     )
     gain = f"copies * (pow({plane} - target, 2) - pow({curves} - target, 2)) AS gain"
@@ -67,8 +63,9 @@ def _best_model(readings: DataFrame) -> Model:
 
 
 def _plane(readings: DataFrame) -> str:
-    axes = [_within(axis, -_OVERFLOW_GUARD, _OVERFLOW_GUARD) for axis in PHONE.channels]
-    return _formula(_regress(readings, axes, _LEAST_PENALTY, weightCol="copies"), axes)
+    axes = [within(axis, -OVERFLOW_GUARD, OVERFLOW_GUARD) for axis in PHONE.channels]
+    fitted = _regress(readings, axes, _LEAST_PENALTY, weightCol="copies")
+    return linear(fitted.intercept, fitted.coefficients, axes)
 
 
 def _curves(readings: DataFrame) -> str:
@@ -77,25 +74,19 @@ def _curves(readings: DataFrame) -> str:
     The penalty is in units of distance, so a piece that few readings reach stays nearly straight.
     Beyond the outer knots, where the spikes are, the curves are flat.
     """
-    knots = {
-        axis: np.unique(np.clip(quantiles, -_OVERFLOW_GUARD, _OVERFLOW_GUARD))
-        for axis, quantiles in axis_quantiles(readings, KNOT_QUANTILES).items()
-    }
-    axes = [_within(axis, at[0], at[-1]) for axis, at in knots.items()]
+    knots = axis_knots(readings)
+    axes = [within(axis, at[0], at[-1]) for axis, at in knots.items()]
     straight = _regress(readings, axes, _LEAST_PENALTY)
-    lines, noise = _formula(straight, axes), straight.summary.meanSquaredError
-    pieces = [
-        _within(f"({axis} - {number(low)}) / {number(high - low)}", 0, 1)
-        for axis, at in knots.items()
-        for low, high in pairwise(at)
-    ]
+    lines = linear(straight.intercept, straight.coefficients, axes)
+    noise = straight.summary.meanSquaredError
+    pieces = [piece for axis, at in knots.items() for piece in pieces_passed(axis, at)]
     if not pieces:
         return lines
     # Spark divides the penalty by the standard deviation of the label.
     penalty = noise / straight.summary.numInstances / TYPICAL_BEND**2 * math.sqrt(noise)
     missed = readings.withColumn("target", F.expr(f"target - ({lines})"))
     bends = _regress(missed, pieces, max(penalty, _LEAST_PENALTY), standardization=False)
-    return f"{lines} + {_formula(bends, pieces)}"
+    return f"{lines} + {linear(bends.intercept, bends.coefficients, pieces)}"
 
 
 def _regress(
@@ -104,12 +95,3 @@ def _regress(
     regression = LinearRegression(labelCol="target", solver="normal", regParam=penalty, **options)
     features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
     return regression.fit(readings.withColumn("features", features))
-
-
-def _formula(fitted: LinearRegressionModel, terms: Sequence[str]) -> str:
-    products = [f"{number(weight)} * {term}" for weight, term in zip(fitted.coefficients, terms)]
-    return " + ".join([number(fitted.intercept), *products])
-
-
-def _within(value: str, low: float, high: float) -> str:
-    return f"least(greatest({value}, {number(low)}), {number(high)})"

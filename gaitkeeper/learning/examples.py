@@ -53,12 +53,6 @@ def training_readings(examples: DataFrame, target: Column, prior: float) -> Data
     return materialize(seen.withColumn("validates", validates).drop(DEVICE.time).union(resting))
 
 
-def axis_quantiles(readings: DataFrame, shares: list[float]) -> dict[str, list[float]]:
-    """For each axis, the values below which these shares of the readings lie."""
-    quantiles = (F.percentile_approx(axis, shares).alias(axis) for axis in PHONE.channels)
-    return readings.agg(*quantiles).first().asDict()
-
-
 def roc_aucs(counts: DataFrame, scores: Mapping[str, Column]) -> dict[str, float]:
     """The exact ROC AUC of each score, over rows that stand for so many `steps` and `others`.
 

@@ -7,7 +7,7 @@ as a plain `SQLTransformer`, so any Spark application can load it without this p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
@@ -28,6 +28,17 @@ def number(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def within(value: str, low: float, high: float) -> str:
+    """SQL for the value, or for the bound that it lies beyond."""
+    return f"least(greatest({value}, {number(low)}), {number(high)})"
+
+
+def linear(intercept: float, weights: Iterable[float], terms: Iterable[str]) -> str:
+    """SQL for a weighted sum of terms."""
+    products = [f"{number(weight)} * ({term})" for weight, term in zip(weights, terms)]
+    return " + ".join([number(intercept), *products])
+
+
 def formula_model(column: str, formula: str) -> Model:
     """A model whose `transform` adds the formula's value as a column."""
     return Model(statement=f"SELECT *, {formula} AS {column} FROM __THIS__")
@@ -46,6 +57,5 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], rising: bool =
     # A fit runs its input's plan three times, shuffles included.
     with cached(examples):
         fitted = regression.fit(examples.select(vector.alias("features"), "label", "weight"))
-    terms = [f"{number(weight)} * ({term})" for weight, term in zip(fitted.coefficients, features)]
-    log_odds = " + ".join([number(fitted.intercept), *terms])
+    log_odds = linear(fitted.intercept, fitted.coefficients, features)
     return formula_model("score", f"1 / (1 + exp(-({log_odds})))")

@@ -1,28 +1,31 @@
 """The step detector: from one phone reading, how likely is the foot close to the device?
 
-Two models compete. The plain one follows the single axis that ranks the training rows best. The
-full one combines all three, and wins if it ranks the validation days better by a standard error.
+The plain model follows one axis: straight along the one that ranks the training rows best, or by a
+curve if that ranks left-out readings better than any axis does. The full model combines all three
+axes. It takes over only if it ranks the validation days better by a standard error.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaitkeeper.feeds import PHONE
 from gaitkeeper.functions.motion import has_motion
+from gaitkeeper.learning.curves import StepCurve, step_curves
 from gaitkeeper.learning.examples import (
     STEP_THRESHOLD,
     Trained,
-    axis_quantiles,
     detection_quality,
     roc_aucs,
     training_readings,
     usable_examples,
 )
-from gaitkeeper.learning.formulas import Model, fit_classifier, number
+from gaitkeeper.learning.formulas import Model, fit_classifier, formula_model, number
 from gaitkeeper.operators.steps import FAULT_CODES, STEP_DISTANCE
 from gaitkeeper.sources.files import require_unused
 
@@ -65,12 +68,20 @@ def _best_model(readings: DataFrame) -> Model:
     axis = max(PHONE.channels, key=lambda name: abs(aucs[name] - 0.5))
     sign = 1 if aucs[axis] >= 0.5 else -1
 
+    curves = step_curves(readings)
+    curve = max(curves.values(), key=StepCurve.likelihood)
+    is_bent = all(curve.auc() > other.straight_auc() for other in curves.values())
+
     full = _fit(readings.where(~F.col("validates")), _FEATURES)
-    validation = full.transform(counts.where("validates")).withColumn("axis", sign * F.col(axis))
-    if _clearly_outranks(validation, "score", "axis"):
-        return full
+    bent = curve.formula()
+    models = {"full": full, "bent": formula_model("score", bent)}
+    scores = {"straight": sign * F.col(axis), "bent": F.expr(bent), "full": F.col("score")}
+    validation = full.transform(counts.where("validates"))
+    winner = _winner(validation, scores, holder="bent" if is_bent else "straight")
+    if winner in models:
+        return models[winner]
     # The arctangent keeps spikes in bounds, yet never gives two different values the same score.
-    low, middle, high = axis_quantiles(readings, [0.1, 0.5, 0.9])[axis]
+    low, middle, high = np.quantile(curves[axis].knots, [0.25, 0.5, 0.75], method="lower")
     scaled = f"({axis} - {number(middle)}) / {number(sign * ((high - low) or 1))}"
     return _fit(readings, [f"atan({scaled})"], rising=True)
 
@@ -80,15 +91,18 @@ def _fit(readings: DataFrame, features: list[str], rising: bool = False) -> Mode
     return fit_classifier(readings.selectExpr(*PHONE.channels, outcomes), features, rising)
 
 
-def _clearly_outranks(counts: DataFrame, challenger: str, holder: str) -> bool:
-    """An AUC a varies by at most a (1 - a) over the effective number of the rarer label."""
-    aucs = roc_aucs(counts, {"challenger": F.col(challenger), "holder": F.col(holder)})
+def _winner(counts: DataFrame, scores: Mapping[str, Column], holder: str) -> str:
+    """The score with the best AUC if that leads the holder's by a standard error, else the holder.
+
+    The variance of an AUC a is at most a (1 - a) over the effective number of the rarer label.
+    """
+    aucs = roc_aucs(counts, scores)
     if not aucs:
-        return False
+        return holder
     effective = (F.sum(name) ** 2 / F.sum(F.col(name) ** 2) for name in ("steps", "others"))
-    variance = aucs["holder"] * (1 - aucs["holder"]) / min(counts.agg(*effective).first())
-    lead = aucs["challenger"] - aucs["holder"]
-    return lead > 0 and lead**2 > variance
+    variance = aucs[holder] * (1 - aucs[holder]) / min(counts.agg(*effective).first())
+    best = max(scores, key=aucs.get)
+    return best if (aucs[best] - aucs[holder]) ** 2 > variance else holder
 
 
 def detect_steps(model: Model, phones: DataFrame) -> DataFrame:
