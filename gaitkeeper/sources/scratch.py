@@ -6,7 +6,7 @@ import functools
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -107,9 +107,14 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of a computation, and treat all that led to it as `passing_steps`."""
+    return distil_all(spark, lambda: [compute()])[0]
+
+
+def distil_all(spark: SparkSession, compute: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+    """`distil` a computation that has several results."""
     path = scratch_path(spark, "rows")
     with passing_steps(spark):
-        return _store(compute(), path)
+        return [_store(rows, f"{path}-{number}") for number, rows in enumerate(compute())]
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
