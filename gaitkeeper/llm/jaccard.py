@@ -22,7 +22,7 @@ from gaitkeeper.llm.documents import boxed, doc_key, unboxed
 from gaitkeeper.llm.shingles import SIGNATURE_WORDS, screened_sets
 from gaitkeeper.operators.graphs import connected_components
 from gaitkeeper.operators.joins import join_unique, plan_tiles, tiled_join
-from gaitkeeper.sources.scratch import distil, materialize, materialize_counted
+from gaitkeeper.sources.scratch import distil, distil_all, materialize, materialize_counted
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -89,20 +89,26 @@ def _as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
-def _distinct_sets(docs: DataFrame, words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """All `screened_sets`, and each set that may link once, as a `node` with its least `doc_id`."""
+def _distinct_sets(docs: DataFrame, words: int, threshold: Fraction) -> list[DataFrame]:
+    """Each row's (doc, size, digest); and each set that may link, as a `node` with its least id."""
     if words < 1:
         raise ValueError("a shingle needs at least one word")
-    rows = materialize(screened_sets(docs, words, threshold))
-    contents = (F.first(name).alias(name) for name in ("size", "shingles", "signature"))
-    by_set = rows.where(F.isnotnull("digest")).groupBy("digest")
-    sets = by_set.agg(F.min("doc.doc_id").alias("doc_id"), *contents)
-    # Once stored, the numbers cannot change with a retried task.
-    return rows, materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+
+    def compute() -> list[DataFrame]:
+        rows = materialize(screened_sets(docs, words, threshold))
+        contents = (F.first(name).alias(name) for name in ("size", "shingles", "signature"))
+        by_set = rows.where(F.isnotnull("digest")).groupBy("digest")
+        sets = by_set.agg(F.min("doc.doc_id").alias("doc_id"), *contents)
+        # Once stored, the numbers cannot change with a retried task.
+        numbered = sets.withColumn("node", F.monotonically_increasing_id())
+        return [rows.select("doc", "size", "digest"), numbered]
+
+    return distil_all(docs.sparkSession, compute)
 
 
 def _ungrouped_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    return materialize(adaptive_prefixes(sets, threshold)).withColumn("group", F.col("node"))
+    postings = distil(sets.sparkSession, lambda: adaptive_prefixes(sets, threshold))
+    return postings.withColumn("group", F.col("node"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -113,7 +119,7 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
         rows, sets = _distinct_sets(docs, shingle_words, exact)
         groups = sets.select("digest", F.col("node").alias("group"))
         groups = materialize(reduce(_regroup, _link(sets, exact), groups))
-        members = join_unique(rows.select("doc", "size", "digest").dropna(), groups, "digest")
+        members = join_unique(rows.dropna(), groups, "digest")
         members = materialize(members.drop("digest"))
         first = F.min(F.struct(F.isnull("doc.doc_id"), "doc"))["doc"].alias("first")
         named = join_unique(members, materialize(members.groupBy("group").agg(first)), "group")

@@ -24,7 +24,7 @@ from gaitkeeper.llm.documents import DOC_KEY_TYPE, boxed, doc_key, let, text_byt
 from gaitkeeper.llm.stretches import Windows, cut_stretches, repeated_windows, split_stretch
 from gaitkeeper.operators.frames import union_all
 from gaitkeeper.operators.joins import join_unique
-from gaitkeeper.sources.scratch import distil, materialize
+from gaitkeeper.sources.scratch import distil, distil_all, materialize
 from gaitkeeper.tasks import Batches, map_batches
 
 MIN_BYTES = 400
@@ -99,18 +99,21 @@ def _character_boundary(data: Column, at: Column, step: int) -> Column:
 def _repeats(texts: DataFrame, shape: Windows, bucket_size: int) -> DataFrame:
     """Runs (doc, start, windows) that together hold every window that repeats."""
     is_stretch = F.col("key").isNotNull()
-    outline = materialize(map_batches(texts, partial(_outline, shape=shape), _STRETCH))
-    buckets = _buckets(outline.where(is_stretch), bucket_size)
-    stretches = _with_bodies(join_unique(outline, buckets, "key"), texts, shape)
 
-    found = [outline]
+    def outline() -> list[DataFrame]:
+        cut = materialize(map_batches(texts, partial(_outline, shape=shape), _STRETCH))
+        recurring = _in_buckets(cut.where(is_stretch), bucket_size).groupBy("doc")
+        fields = F.struct("start", "windows", "lead", "key", "parts")
+        return [cut.where(~is_stretch), recurring.agg(F.collect_set(fields).alias("wanted"))]
+
+    periodic, wanted = distil_all(texts.sparkSession, outline)
+    found, stretches = [periodic], _with_bodies(wanted, texts, shape)
     while True:
         found.append(materialize(_sort_buckets(stretches, shape, bucket_size)))
-        if buckets.where(F.col("parts") > 1).isEmpty():
-            break
         witnesses, shape = found[-1].where(is_stretch), shape.narrowed()
-        buckets = _buckets(witnesses, bucket_size)
-        stretches = join_unique(witnesses, buckets, "key")
+        if witnesses.isEmpty():
+            break
+        stretches = _in_buckets(witnesses, bucket_size)
     return union_all(rows.where(~is_stretch).select("doc", "start", "windows") for rows in found)
 
 
@@ -121,16 +124,15 @@ def _outline(batches: Batches, shape: Windows) -> Batches:
             yield from cut.set_column(0, "doc", batch["doc"].take(cut["row"])).to_batches()
 
 
-def _buckets(stretches: DataFrame, bucket_size: int) -> DataFrame:
-    """Each `key` that recurs, and in how many `parts` its stretches are sorted."""
+def _in_buckets(stretches: DataFrame, bucket_size: int) -> DataFrame:
+    """The stretches whose `key` recurs, and in how many `parts` those of that key are sorted."""
     counts = stretches.groupBy("key").count().where(F.col("count") > 1)
-    return materialize(counts.select("key", F.ceil(F.col("count") / bucket_size).alias("parts")))
+    buckets = counts.select("key", F.ceil(F.col("count") / bucket_size).alias("parts"))
+    return join_unique(stretches, materialize(buckets), "key")
 
 
-def _with_bodies(stretches: DataFrame, texts: DataFrame, shape: Windows) -> DataFrame:
+def _with_bodies(wanted: DataFrame, texts: DataFrame, shape: Windows) -> DataFrame:
     """Fetch each stretch's bytes. A text is shuffled once, with the list of what it must give."""
-    fields = F.struct("start", "windows", "lead", "key", "parts")
-    wanted = materialize(stretches.groupBy("doc").agg(F.collect_set(fields).alias("wanted")))
 
     def cut(text: Column) -> Column:
         def with_body(stretch: Column) -> Column:
