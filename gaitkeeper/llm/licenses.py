@@ -117,27 +117,28 @@ def _best_templates(
     """
     listed = pa.table([[pair[n] for pair in templates] for n in range(2)], ["license", "text"])
     known = passages.sparkSession.createDataFrame(listed, "license string, text string")
-    known = known.withColumn("passage", F.unhex(F.md5(F.concat_ws("\n", "license", "text"))))
-    texts, total = materialize_counted(known.unionByName(passages, True).distinct())
+    texts = known.unionByName(passages, allowMissingColumns=True).distinct()
+    texts, total = materialize_counted(texts.withColumn("number", F.monotonically_increasing_id()))
 
-    terms = texts.select("passage", "license", F.explode(_terms(F.col("text"))).alias("term"))
+    terms = texts.select("number", "license", F.explode(_terms(F.col("text"))).alias("term"))
     counts = materialize(terms.groupBy(terms.columns).count())
     rarity = F.log((total + 1) / (F.count("*") + 1)) + 1
     rarities = materialize(counts.groupBy("term").agg(rarity.alias("rarity")))
-    weight = ((1 + F.log("count")) * F.col("rarity")).alias("weight")
-    vectors = join_unique(counts, rarities, "term").select("passage", "license", "term", weight)
-    lengths = materialize(vectors.groupBy("passage").agg(_length().alias("length")))
-
-    # This side is no larger than the templates, which the caller holds in memory.
-    wanted = vectors.where(F.isnotnull("license")).join(lengths, "passage")
-    wanted = wanted.select(
-        F.struct("passage", "license", "length").alias("template"),
-        F.col("weight").alias("template_weight"),
-        "term",
-    )
-    shared = vectors.where(F.isnull("license")).join(F.broadcast(wanted), "term")
-    product = F.sum(F.col("weight") * F.col("template_weight")).alias("product")
-    products = shared.groupBy("passage", "template").agg(product).join(lengths, "passage")
+    frequency = 1 + F.log("count")
+    length = F.sqrt(F.sum((frequency * F.col("rarity")) ** 2)).alias("length")
+    lengths = join_unique(counts, rarities, "term").groupBy("number").agg(length)
+    measured = materialize(texts.drop("text").join(lengths, "number"))
+
+    # What is broadcast is no larger than the templates, which the caller holds in memory.
+    is_template = F.isnotnull("license")
+    template = F.struct("number", "license", "length").alias("template")
+    described = measured.where(is_template).select("number", template)
+    wording = counts.where(is_template).join(F.broadcast(described), "number")
+    pull = (frequency * F.col("rarity") ** 2).alias("pull")
+    wanted = rarities.join(F.broadcast(wording), "term").select("term", "template", pull)
+    shared = counts.where(~is_template).join(F.broadcast(wanted), "term")
+    product = F.sum(frequency * F.col("pull")).alias("product")
+    products = shared.groupBy("number", "template").agg(product).join(measured, "number")
 
     # Rounded, so that the order of summing decides no tie.
     evidence = F.col("product") / F.col("length")
@@ -156,10 +157,6 @@ def _terms(text: Column) -> Column:
     return let(F.regexp_extract_all(spelled_alike, F.lit(_WORD), 0), with_pairs)
 
 
-def _length() -> Column:
-    return F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-
-
 def _match(name: Column, evidence: Column, similarity: Column) -> Column:
     """A struct that sorts better matches higher."""
     grants = ~name.isin(RESERVED, UNRECOGNISED)
