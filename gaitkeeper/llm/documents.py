@@ -27,8 +27,11 @@ def text_bytes() -> Column:
 
 
 def doc_key() -> Column:
-    """A join key that is never null, and tells apart different texts that share an id."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    """A join key that is never null, and tells apart different texts that share an id.
+
+    It has exactly the type of a stored key. A join would otherwise cast it, and shuffle anew.
+    """
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(DOC_KEY_TYPE)
 
 
 def boxed(docs: DataFrame, **columns: Column) -> DataFrame:

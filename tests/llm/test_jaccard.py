@@ -9,7 +9,7 @@ import pytest
 
 from gaitkeeper.llm import jaccard, queries, sql
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_table, bag, run_duckdb
+from tests.support import assert_same_table, bag, executed_plan, run_duckdb
 
 
 def shingle_set(text, size):
@@ -114,6 +114,13 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert bag(kept.select("doc_id", "text")) == bag([rows[1], rows[4], (6, None), (7, None)])
 
 
+def test_dropping_shuffles_the_rows_once(shuffling_spark):
+    docs = documents(shuffling_spark, ["one text", "another text"])
+    plan = executed_plan(jaccard.drop_near_duplicates(docs))
+    # One shuffle is the rows', and the other that of the keys to keep.
+    assert plan.count("ENSURE_REQUIREMENTS") == 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard.similarity_groups(documents(spark, [])).collect() == []
 
