@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gaitkeeper.llm.documents import boxed, doc_key, unboxed
 from gaitkeeper.llm.shingles import SIGNATURE_WORDS, screened_sets
+from gaitkeeper.llm.sieve import sift
 from gaitkeeper.operators.graphs import connected_components
 from gaitkeeper.operators.joins import join_unique, plan_tiles, tiled_join
 from gaitkeeper.sources.scratch import distil, distil_all, materialize, materialize_counted
@@ -54,9 +55,12 @@ def drop_near_duplicates(
 
     Rows that are equal in id and text count as one, even if they have no words.
     """
-    groups = _grouped(docs, shingle_words, threshold)
-    firsts = groups.where(F.col("doc") == F.col("first")).select("doc").distinct()
-    return unboxed(boxed(docs, doc=doc_key()).dropDuplicates(["doc"]).join(firsts, "doc", "semi"))
+    is_later = (F.col("doc") != F.col("first")).alias("is_later")
+    keys = _grouped(docs, shingle_words, threshold).groupBy("doc", is_later).count()
+    surplus = materialize(keys.where(F.col("is_later") | (F.col("count") > 1)))
+    doubtful, sure = sift(boxed(docs, doc=doc_key()), surplus, "doc")
+    kept = doubtful.dropDuplicates(["doc"]).join(surplus.where("is_later"), "doc", "anti")
+    return unboxed(sure.select("row").union(kept.select("row")))
 
 
 def similar_pairs(

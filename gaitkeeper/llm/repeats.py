@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gaitkeeper.llm.arrays import flat_bytes, text_slices
 from gaitkeeper.llm.documents import DOC_KEY_TYPE, boxed, doc_key, let, text_bytes, unboxed
+from gaitkeeper.llm.sieve import sift
 from gaitkeeper.llm.stretches import Windows, cut_stretches, repeated_windows, split_stretch
 from gaitkeeper.operators.frames import union_all
 from gaitkeeper.operators.joins import join_unique
@@ -52,7 +53,9 @@ def repeated_spans(
     shape = Windows.of_length(min_bytes)
     texts = docs.select(doc_key().alias("doc"), text_bytes().alias("text"))
     spans = distil(docs.sparkSession, lambda: _merge(_repeats(texts, shape, bucket_size), shape))
-    marked = boxed(docs, doc=doc_key()).join(spans, "doc", "left")
+    touched, whole = sift(boxed(docs, doc=doc_key()), spans, "doc")
+    marked = touched.join(spans, "doc", "left").select("row", "spans")
+    marked = marked.union(whole.select("row", F.lit(None)))
     return unboxed(marked.withColumn("spans", F.coalesce("spans", F.array())), "spans")
 
 
@@ -132,7 +135,7 @@ def _in_buckets(stretches: DataFrame, bucket_size: int) -> DataFrame:
 
 
 def _with_bodies(wanted: DataFrame, texts: DataFrame, shape: Windows) -> DataFrame:
-    """Fetch each stretch's bytes. A text is shuffled once, with the list of what it must give."""
+    """Fetch each stretch's bytes. A text that must give any is shuffled once, with their list."""
 
     def cut(text: Column) -> Column:
         def with_body(stretch: Column) -> Column:
@@ -141,7 +144,8 @@ def _with_bodies(wanted: DataFrame, texts: DataFrame, shape: Windows) -> DataFra
 
         return F.transform("wanted", with_body)
 
-    return texts.join(wanted, "doc").select("doc", F.inline(let(F.col("text"), cut)))
+    giving, _ = sift(texts, wanted, "doc")
+    return giving.join(wanted, "doc").select("doc", F.inline(let(F.col("text"), cut)))
 
 
 def _sort_buckets(stretches: DataFrame, shape: Windows, bucket_size: int) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gaitkeeper.llm.arrays import binary_array, has_twin, offsets_of, ragged, scramble, text_slices
 from gaitkeeper.llm.documents import DOC_KEY_TYPE, doc_id, doc_key, text_bytes, whole_text
+from gaitkeeper.llm.sieve import flag_listed
 from gaitkeeper.llm.words import shingle_sets
 from gaitkeeper.operators.joins import shuffle_partitions
 from gaitkeeper.sources.scratch import materialize
@@ -29,14 +30,15 @@ from gaitkeeper.tasks import Batches, map_batches
 PREFIXES_PER_SLICE = 2
 SIGNATURE_WORDS = 8
 _BUCKETS_PER_TASK = 4
-_PACKED = {"hashes": np.uint64, "owners": np.int64, "is_shared": np.bool_}
+_PACKED = {"hashes": np.uint64, "owners": np.int64, "is_shared": np.bool_, "quotas": np.int64}
 
 
 def screened_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Each row's `doc` key and set `size`, and unless it is proved alone, the set itself.
 
     That is its `shingles`, their `digest`, and a `signature` in which each flips one hashed bit.
-    Rows that share an id have their shared shingles added up, which can only keep more of them.
+    Rows that share an id have their shared shingles added up, and the texts are picked by a Bloom
+    filter where they lie. Both can only keep more of them.
     """
     owner = F.coalesce(doc_id(), F.xxhash64(whole_text())).alias("owner")
     texts = docs.select(owner, doc_key().alias("doc"), text_bytes().alias("text"))
@@ -45,13 +47,16 @@ def screened_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame
         # A fixed order lets a retried task form the same batches, however its rows arrive.
         texts.sortWithinPartitions("owner", "doc").select("owner", "text"),
         partial(_scatter, words=words, threshold=threshold, buckets=buckets),
-        "bucket long, hashes binary, owners binary, is_shared binary",
+        "bucket long, hashes binary, owners binary, is_shared binary, quotas binary",
     )
-    counts = scattered.groupBy("bucket").applyInArrow(_count_shared, "owner long, shared long")
-    shared = materialize(counts.groupBy("owner").agg(F.sum("shared").alias("shared")))
+    counts = scattered.groupBy("bucket").applyInArrow(
+        _count_shared, "owner long, shared long, quota long"
+    )
+    judged = counts.groupBy("owner").agg((F.sum("shared") >= F.min("quota")).alias("may_link"))
+    unproved = materialize(judged.where("may_link").select("owner"))
     return map_batches(
-        texts.join(shared, "owner", "left").fillna({"shared": 0}),
-        partial(_keep_unproved, words=words, threshold=threshold),
+        flag_listed(texts, unproved, "owner"),
+        partial(_keep_listed, words=words),
         f"doc {DOC_KEY_TYPE}, size long, digest binary, "
         "shingles array<long>, signature array<long>",
     )
@@ -62,18 +67,26 @@ def _in_slice(hashes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return hashes <= np.uint64(int(share * (2**64 - 1)))
 
 
+def _quotas(chosen: np.ndarray, offsets: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many of each set's chosen shingles must be shared for it to be similar to any other."""
+    may_lack = np.diff(offsets) * (1 - threshold).numerator // (1 - threshold).denominator
+    return np.diff(offsets_of(chosen)[offsets]) - may_lack
+
+
 def _scatter(batches: Batches, words: int, threshold: Fraction, buckets: int) -> Batches:
     """A batch's shingles of the slice, packed into one row for each bucket of hashes.
 
     A shingle that recurs in the batch is marked as shared, and only its first holder takes it to
     its own bucket. The others are salted, so that a very common shingle crowds no bucket.
+    One more row holds each owner beside its quota.
     """
     for batch in batches:
-        parts = []
+        parts, quotas = [], []
         for part in text_slices([batch]):
             hashes, offsets = shingle_sets(part["text"], words)
             chosen = _in_slice(hashes, threshold)
             parts.append((hashes[chosen], np.repeat(part["owner"], np.diff(offsets))[chosen]))
+            quotas.append(np.column_stack((part["owner"], _quotas(chosen, offsets, threshold))))
         hashes, owners = map(np.concatenate, zip(*parts))
 
         is_shared = has_twin(hashes)
@@ -85,25 +98,28 @@ def _scatter(batches: Batches, words: int, threshold: Fraction, buckets: int) ->
         order = np.argsort(bucket, kind="stable")
         used, sizes = np.unique(bucket, return_counts=True)
         packed = [binary_array(c[order], offsets_of(sizes)) for c in (hashes, owners, is_shared)]
-        yield pa.record_batch([used.astype(np.int64), *packed], ["bucket", *_PACKED])
+        names, quotas = ["bucket", *_PACKED], np.concatenate(quotas)
+        yield pa.record_batch([used.astype(np.int64), *packed, pa.repeat(b"", len(used))], names)
+        last = [quotas[0, 0] % buckets, b"", b"", b"", quotas.tobytes()]
+        yield pa.record_batch([[value] for value in last], names)
 
 
 def _count_shared(bucket: pa.Table) -> pa.Table:
-    hashes, owners, is_shared = (
+    hashes, owners, is_shared, quotas = (
         np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in _PACKED.items()
     )
     owners, shared = np.unique(owners[is_shared | has_twin(hashes)], return_counts=True)
-    return pa.table({"owner": owners, "shared": shared})
+    counted = pa.table({"owner": owners, "shared": shared})
+    owners, quotas = quotas.reshape(-1, 2).T
+    stated = pa.table({"owner": owners, "shared": np.zeros_like(quotas), "quota": quotas})
+    return pa.concat_tables([counted, stated], promote_options="default")
 
 
-def _keep_unproved(batches: Batches, words: int, threshold: Fraction) -> Batches:
+def _keep_listed(batches: Batches, words: int) -> Batches:
     for batch in text_slices(batches):
         hashes, offsets = shingle_sets(batch["text"], words)
         sizes = np.diff(offsets)
-        counted = np.diff(offsets_of(_in_slice(hashes, threshold))[offsets])
-        most_in_common = sizes - (counted - batch["shared"].to_numpy())
-        is_kept = most_in_common * threshold.denominator >= sizes * threshold.numerator
-        is_kept &= sizes > 0
+        is_kept = batch["is_listed"].to_numpy(zero_copy_only=False) & (sizes > 0)
 
         digests = [
             xxhash.xxh3_128_digest(hashes[start:end]) if kept else None

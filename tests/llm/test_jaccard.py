@@ -115,9 +115,9 @@ def test_one_row_of_each_group_stays_unchanged(spark):
 
 
 def test_dropping_shuffles_the_rows_once(shuffling_spark):
-    docs = documents(shuffling_spark, ["one text", "another text"])
+    docs = documents(shuffling_spark, ["one text", "another text", "one text"])
     plan = executed_plan(jaccard.drop_near_duplicates(docs))
-    # One shuffle is the rows', and the other that of the keys to keep.
+    # One shuffle is the doubtful rows', and the other that of the keys to drop.
     assert plan.count("ENSURE_REQUIREMENTS") == 2
 
 
