@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaitkeeper.llm.documents import doc_id, let, whole_text
-from gaitkeeper.llm.license_texts import RESERVED, TEMPLATES
+from gaitkeeper.llm.license_texts import TEMPLATES
+from gaitkeeper.llm.notices import UNRECOGNISED, Match, Matcher
 from gaitkeeper.operators.joins import join_unique
-from gaitkeeper.sources.scratch import distil, materialize, materialize_counted
+from gaitkeeper.sources.scratch import distil, materialize
+from gaitkeeper.tasks import Batches, map_batches
 
 MIN_SIMILARITY = 0.5
-UNRECOGNISED = "NOASSERTION"
 # Lines that speak of licensing belong to one header if they are at most this far apart.
 HEADER_GAP = 6
 
@@ -29,7 +30,12 @@ _CUE = (
 )
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w.-]*|\.lesser)?(\.(txt|md|rst))?$"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+(?=\p{Lu})"
-_WORD = r"[\p{L}\p{N}]+(?:\.\d+)?"
+_NO_MATCH = Match(False, 0.0, UNRECOGNISED, None)
+_MATCH = pa.struct(zip(Match._fields, (pa.bool_(), pa.float64(), pa.string(), pa.float64())))
+_STATED = (
+    "doc_id long, path string, folder string, is_license_file boolean, "
+    "match struct<grants: boolean, evidence: double, license: string, similarity: double>"
+)
 
 
 def scan_licenses(
@@ -41,8 +47,10 @@ def scan_licenses(
 
     `templates` are (licence, wording) pairs. A header is any run of lines that speak of licensing,
     anywhere in the text; its sentences and a licence file's whole text are tried too. A passage
-    matches its most similar template, from `min_similarity` on. Of a file's matches, a grant beats
-    a mere reservation of rights, then the most template text wins, then the last licence by name.
+    matches its most similar template, from `min_similarity` on. A sentence also matches below that
+    if it has nearly all of a template's terms, as a notice that names many holders does. A grant
+    beats a mere reservation of rights; of a file's matches, the most template text then wins, then
+    the last licence by name. What a file states depends on no other file.
 
     `origin` is `header`, `license file` or `inherited`, and `stated_in` is the path of the file
     that says so; all four columns are null if nothing does. A licence file that matches nothing,
@@ -51,8 +59,7 @@ def scan_licenses(
     """
 
     def compute() -> DataFrame:
-        outline = materialize(_outline(files))
-        stated = materialize(_stated(outline, templates, min_similarity))
+        stated = materialize(_stated(_outline(files), Matcher(templates, min_similarity)))
         return _with_inherited(stated)
 
     return distil(files.sparkSession, compute)
@@ -66,7 +73,6 @@ def _outline(files: DataFrame) -> DataFrame:
     is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
     headers = F.when(text.rlike(_CUE), let(F.split(text, "\n"), _headers)).otherwise(F.array())
     return files.select(
-        F.monotonically_increasing_id().alias("file"),
         doc_id(),
         path.alias("path"),
         folder.alias("folder"),
@@ -81,7 +87,7 @@ def _headers(lines: Column) -> Column:
             return F.coalesce(F.abs(at - F.get(cues, other)) > HEADER_GAP, F.lit(True))
 
         def joined(first: Column, last: Column) -> Column:
-            return F.concat_ws(" ", F.slice(lines, first + 1, last - first + 1))
+            return F.concat_ws("\n", F.slice(lines, first + 1, last - first + 1))
 
         firsts = F.filter(cues, lambda at, n: is_apart(at, n - 1))
         lasts = F.filter(cues, lambda at, n: is_apart(at, n + 1))
@@ -93,75 +99,19 @@ def _headers(lines: Column) -> Column:
     return let(F.array_compact(numbered), around)
 
 
-def _stated(
-    outline: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
-) -> DataFrame:
+def _stated(outline: DataFrame, matcher: Matcher) -> DataFrame:
     """Each file with the best `match` of its own passages, if it has one."""
-    passages = outline.select("file", F.explode("passages").alias("text"))
-    passages = passages.withColumn("passage", F.unhex(F.sha2("text", 256)))
-    matches = materialize(_best_templates(passages.drop("file"), templates, min_similarity))
-    matched = join_unique(passages.drop("text"), matches, "passage")
-    best = matched.groupBy("file").agg(F.max("match").alias("match"))
-    unknown = _match(F.lit(UNRECOGNISED), F.lit(0.0), F.lit(None).cast("double"))
-    match = F.coalesce("match", F.when(F.col("is_license_file"), unknown))
-    return outline.drop("passages").join(best, "file", "left").withColumn("match", match)
-
-
-def _best_templates(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
-) -> DataFrame:
-    """The `match` of each distinct `passage` that is similar enough to a template.
 
-    Inverse document frequencies are taken over the templates and all distinct passages, so a
-    header that a million files have in common counts, and is scored, once.
-    """
-    listed = pa.table([[pair[n] for pair in templates] for n in range(2)], ["license", "text"])
-    known = passages.sparkSession.createDataFrame(listed, "license string, text string")
-    texts = known.unionByName(passages, allowMissingColumns=True).distinct()
-    texts, total = materialize_counted(texts.withColumn("number", F.monotonically_increasing_id()))
-
-    terms = texts.select("number", "license", F.explode(_terms(F.col("text"))).alias("term"))
-    counts = materialize(terms.groupBy(terms.columns).count())
-    rarity = F.log((total + 1) / (F.count("*") + 1)) + 1
-    rarities = materialize(counts.groupBy("term").agg(rarity.alias("rarity")))
-    frequency = 1 + F.log("count")
-    length = F.sqrt(F.sum((frequency * F.col("rarity")) ** 2)).alias("length")
-    lengths = join_unique(counts, rarities, "term").groupBy("number").agg(length)
-    measured = materialize(texts.drop("text").join(lengths, "number"))
-
-    # What is broadcast is no larger than the templates, which the caller holds in memory.
-    is_template = F.isnotnull("license")
-    template = F.struct("number", "license", "length").alias("template")
-    described = measured.where(is_template).select("number", template)
-    wording = counts.where(is_template).join(F.broadcast(described), "number")
-    pull = (frequency * F.col("rarity") ** 2).alias("pull")
-    wanted = rarities.join(F.broadcast(wording), "term").select("term", "template", pull)
-    shared = counts.where(~is_template).join(F.broadcast(wanted), "term")
-    product = F.sum(frequency * F.col("pull")).alias("product")
-    products = shared.groupBy("number", "template").agg(product).join(measured, "number")
-
-    # Rounded, so that the order of summing decides no tie.
-    evidence = F.col("product") / F.col("length")
-    similarity = F.round(evidence / F.col("template.length"), 9)
-    match = _match(F.col("template.license"), F.round(evidence, 6), similarity).alias("match")
-    close = products.where(similarity >= min_similarity).groupBy("passage")
-    return close.agg(F.max(F.struct(similarity, match))["match"].alias("match"))
-
-
-def _terms(text: Column) -> Column:
-    def with_pairs(words: Column) -> Column:
-        later = F.slice(words, 2, F.size(words))
-        return F.concat(words, F.transform(later, lambda word, n: F.concat_ws(" ", words[n], word)))
-
-    spelled_alike = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return let(F.regexp_extract_all(spelled_alike, F.lit(_WORD), 0), with_pairs)
-
-
-def _match(name: Column, evidence: Column, similarity: Column) -> Column:
-    """A struct that sorts better matches higher."""
-    grants = ~name.isin(RESERVED, UNRECOGNISED)
-    fields = {"grants": grants, "evidence": evidence, "license": name, "similarity": similarity}
-    return F.struct(*(value.alias(field) for field, value in fields.items()))
+    def match_files(batches: Batches) -> Batches:
+        for batch in batches:
+            found = map(matcher.best, batch["passages"].to_pylist())
+            matches = [
+                match or (_NO_MATCH if is_license_file else None)
+                for match, is_license_file in zip(found, batch["is_license_file"].to_pylist())
+            ]
+            yield batch.drop_columns("passages").append_column("match", pa.array(matches, _MATCH))
+
+    return map_batches(outline, match_files, _STATED)
 
 
 def _with_inherited(stated: DataFrame) -> DataFrame:

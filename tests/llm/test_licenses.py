@@ -71,6 +71,31 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert (row.license, row.similarity) == ("A", pytest.approx(1 / (1 + 2 * (own / shared) ** 2)))
 
 
+def test_a_notice_is_judged_alike_alone_among_many_holders_and_beside_near_copies(spark):
+    # The holders are made up for the test.
+    notice = "Copyright {} Holder{}, licensed under the MIT License"
+    holders = [(f"held/{n}", notice.format(1990 + n % 35, n)) for n in range(10_000)]
+    line = "Released under the MIT License."
+    pair = [holders[0], ("line", line)]
+    copies = [(f"{n}/LICENSE", f"{FILLER[:600]} copy{n}\n{line}") for n in range(1_000)]
+    plain = [(f"plain/{n}", "pass") for n in range(2_000)]
+
+    verdicts = []
+    for stating, silent in ((pair, []), (pair + holders[1:], []), (pair + copies, plain)):
+        found = scan(spark, stating + silent).where("license = 'MIT' AND stated_in = path")
+        assert found.count() == len(stating)
+        verdicts.append(bag(found.where("path IN ('held/0', 'line')")))
+    assert verdicts[0] == verdicts[1] == verdicts[2]
+
+
+def test_a_long_list_of_holders_hides_no_notice_and_makes_none(spark):
+    # The holders and the Example License are made up for the test.
+    holders = "Copyright 2024 " + ", ".join(f"Holder{n}" for n in range(50))
+    files = [(name, f"{holders}, licensed under the {name} License") for name in ("MIT", "Example")]
+    found = scan(spark, files).select("path", "license")
+    assert dict(found.collect()) == {"MIT": "MIT", "Example": None}
+
+
 def test_one_folder_and_one_header_may_hold_a_third_of_the_files(shuffling_spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 200)
     files = [("LICENSE", WORDINGS["MIT"])]
