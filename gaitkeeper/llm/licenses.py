@@ -1,8 +1,8 @@
 """Finding the licence of every file of a tree, from what it says itself or inherits.
 
-Passages that speak of licensing are compared with templates by the cosine of their sparse TF-IDF
-vectors of words and word pairs. A file that states no licence takes that of the nearest licence
-file in its own folder or one above.
+The passages of each text are compared with templates by the cosine of their sparse TF-IDF vectors
+of words and word pairs. A file that states no licence takes that of the nearest licence file in its
+own folder or one above.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitkeeper.llm.documents import doc_id, let, whole_text
+from gaitkeeper.llm.arrays import text_slices
+from gaitkeeper.llm.documents import doc_id, text_bytes
 from gaitkeeper.llm.license_texts import TEMPLATES
 from gaitkeeper.llm.notices import UNRECOGNISED, Match, Matcher
 from gaitkeeper.operators.joins import join_unique
@@ -21,15 +22,8 @@ from gaitkeeper.sources.scratch import distil, materialize
 from gaitkeeper.tasks import Batches, map_batches
 
 MIN_SIMILARITY = 0.5
-# Lines that speak of licensing belong to one header if they are at most this far apart.
-HEADER_GAP = 6
 
-_CUE = (
-    r"(?i)\b(?:(?:un|sub)?licen[sc]|copyright|rights|permi[st]|warrant|redistribut|unencumbered"
-    r"|public domain|cc[ -]by|cc0)"
-)
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w.-]*|\.lesser)?(\.(txt|md|rst))?$"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+(?=\p{Lu})"
 _NO_MATCH = Match(False, 0.0, UNRECOGNISED, None)
 _MATCH = pa.struct(zip(Match._fields, (pa.bool_(), pa.float64(), pa.string(), pa.float64())))
 _STATED = (
@@ -45,12 +39,14 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row of (doc_id, path, text): its `license`, `similarity`, `origin` and `stated_in`.
 
-    `templates` are (licence, wording) pairs. A header is any run of lines that speak of licensing,
-    anywhere in the text; its sentences and a licence file's whole text are tried too. A passage
+    `templates` are (licence, wording) pairs. Every sentence, line, comment block and paragraph is a
+    passage, and so is a licence file's whole text. So is a header: any run of lines that share
+    three words in a row with a template, up to the end of its paragraph or comment block. A passage
     matches its most similar template, from `min_similarity` on. A sentence also matches below that
     if it has nearly all of a template's terms, as a notice that names many holders does. A grant
     beats a mere reservation of rights; of a file's matches, the most template text then wins, then
-    the last licence by name. What a file states depends on no other file.
+    the last licence by name. A stray word or two of a template, such as "version 2", is no notice.
+    What a file states depends on no other file.
 
     `origin` is `header`, `license file` or `inherited`, and `stated_in` is the path of the file
     that says so; all four columns are null if nothing does. A licence file that matches nothing,
@@ -67,49 +63,30 @@ def scan_licenses(
 
 def _outline(files: DataFrame) -> DataFrame:
     """All that the scan needs of each file, so that the texts are read just once."""
-    path, text = F.col("path").cast("string"), whole_text()
+    path, text = F.col("path").cast("string"), text_bytes()
     steps = F.filter(F.split(path, "/"), lambda step: ~step.isin("", "."))
     folder = F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/")
     is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
-    headers = F.when(text.rlike(_CUE), let(F.split(text, "\n"), _headers)).otherwise(F.array())
     return files.select(
         doc_id(),
         path.alias("path"),
         folder.alias("folder"),
         is_license_file.alias("is_license_file"),
-        F.array_compact(F.array_append(headers, F.when(is_license_file, text))).alias("passages"),
+        text.alias("text"),
     )
 
 
-def _headers(lines: Column) -> Column:
-    def around(cues: Column) -> Column:
-        def is_apart(at: Column, other: Column) -> Column:
-            return F.coalesce(F.abs(at - F.get(cues, other)) > HEADER_GAP, F.lit(True))
-
-        def joined(first: Column, last: Column) -> Column:
-            return F.concat_ws("\n", F.slice(lines, first + 1, last - first + 1))
-
-        firsts = F.filter(cues, lambda at, n: is_apart(at, n - 1))
-        lasts = F.filter(cues, lambda at, n: is_apart(at, n + 1))
-        runs = F.zip_with(firsts, lasts, joined)
-        sentences = F.flatten(F.transform(cues, lambda at: F.split(lines[at], _SENTENCE_BREAK)))
-        return F.array_union(runs, F.filter(sentences, lambda sentence: sentence.rlike(_CUE)))
-
-    numbered = F.transform(lines, lambda line, n: F.when(line.rlike(_CUE), n))
-    return let(F.array_compact(numbered), around)
-
-
 def _stated(outline: DataFrame, matcher: Matcher) -> DataFrame:
     """Each file with the best `match` of its own passages, if it has one."""
 
     def match_files(batches: Batches) -> Batches:
-        for batch in batches:
-            found = map(matcher.best, batch["passages"].to_pylist())
+        for batch in text_slices(batches):
+            texts = (text.decode(errors="replace") for text in batch["text"].to_pylist())
             matches = [
-                match or (_NO_MATCH if is_license_file else None)
-                for match, is_license_file in zip(found, batch["is_license_file"].to_pylist())
+                matcher.best(text, is_license_file) or (_NO_MATCH if is_license_file else None)
+                for text, is_license_file in zip(texts, batch["is_license_file"].to_pylist())
             ]
-            yield batch.drop_columns("passages").append_column("match", pa.array(matches, _MATCH))
+            yield batch.drop_columns("text").append_column("match", pa.array(matches, _MATCH))
 
     return map_batches(outline, match_files, _STATED)
 

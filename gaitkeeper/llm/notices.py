@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import chain, compress, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +19,12 @@ from gaitkeeper.llm.license_texts import RESERVED
 UNRECOGNISED = "NOASSERTION"
 # A sentence with this share of a template's weight quotes it, whatever else it says.
 MIN_COVERAGE = 0.8
+# Lines that quote a template belong to one header if they are at most this far apart.
+HEADER_GAP = 6
 
+_Term = str | tuple[str, str]
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)?")
+_COMMENT_MARK = re.compile(r"\s*(?:[#*;%!]|/[/*]|--|<!--)")
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])(?:\s*\n|\s+(?=[^\sa-z\d]))|\n[^\w\n]*\n")
 
 
@@ -49,13 +53,81 @@ class Matcher:
         self._holders = np.count_nonzero(self._frequencies, axis=1)
         self._weights = np.square(self._frequencies * self._rarity(self._holders)[:, None])
         self._totals = self._weights.sum(axis=0)
-
-    def best(self, passages: Iterable[str]) -> Match | None:
-        """Of the passages' matches, a grant if there is one, and that with most template text."""
-        ranked = list(filter(None, map(self._ranked_match, set(passages))))
-        return max(ranked)[-1] if ranked else None
-
-    def _ranked_match(self, passage: str) -> tuple[bool, float, Match] | None:
+        # A cosine is at most the root of the share of the template's weight that the passage has.
+        self._needed = self._totals * (max(min_similarity, 0) ** 2 - 1e-6)
+        granting = (wording for name, wording in distinct if name != RESERVED)
+        self._quotes = set(chain.from_iterable(map(_triples, granting)))
+
+        is_word = np.array([isinstance(term, str) for term in self._rows], bool)
+        self._has_word = (self._frequencies > 0) & is_word[:, None]
+        commonest = is_word & (self._holders == self._holders.max(initial=0))
+        self._cues = set(compress(self._rows, commonest))
+        for _, wording in distinct:
+            spelled = _WORD.findall(wording)
+            acronyms = filter(_is_acronym, spelled)
+            self._cues.update(word.lower() for word in acronyms if not word.isalpha())
+            paired = (pair for pair in pairwise(spelled) if all(map(_is_acronym, pair)))
+            self._cues.update((first.lower(), second.lower()) for first, second in paired)
+
+    def best(self, text: str, is_license_file: bool = False) -> Match | None:
+        """Of the text's matches, a grant if there is one, and that with most template text."""
+        ranked = [self._ranked_match(text, is_license_file=True)] if is_license_file else []
+        if self._may_match(text):
+            passages = filter(self._may_match, set(self._passages(text.split("\n"))))
+            ranked += map(self._ranked_match, passages)
+        return max(filter(None, ranked))[-1] if any(ranked) else None
+
+    def _may_match(self, text: str) -> bool:
+        """False only if the text has too little of each template for any part of it to match."""
+        known = self._rows.keys() & _terms(_words(text))
+        enough = self._weights[[self._rows[term] for term in known]].sum(axis=0) >= self._needed
+        return bool(enough.any() and (enough & self._is_telling(known)).any())
+
+    def _is_telling(self, known: Collection[_Term]) -> np.ndarray:
+        """For each template, whether the text has more of it than a stray "mit" or "version 2".
+
+        That takes three of its words, half of its weight, or a cue: the templates' commonest word,
+        an acronym of theirs with a digit, as "GPLv3", or two acronyms in a row, as "CC BY".
+        """
+        rows = [self._rows[term] for term in known]
+        has_cue = not self._cues.isdisjoint(known)
+        has_half = 2 * self._weights[rows].sum(axis=0) >= self._totals - 1e-6
+        return (self._has_word[rows].sum(axis=0) >= 3) | has_half | has_cue
+
+    def _passages(self, lines: list[str]) -> Iterator[str]:
+        """Every header, and every paragraph, comment block, line and sentence that may match."""
+        yield from self._headers(lines)
+        for _, group in groupby(lines, _has_words):
+            paragraph = list(group)
+            if self._may_match(whole := "\n".join(paragraph)):
+                blocks = ("\n".join(block) for _, block in groupby(paragraph, _is_comment))
+                for passage in {whole, *blocks, *paragraph}:
+                    yield passage
+                    yield from _SENTENCE_BREAK.split(passage)
+
+    def _headers(self, lines: list[str]) -> Iterator[str]:
+        """Each run of lines that quote a template, as it is and up to the end of its block."""
+        runs: list[list[int]] = []
+        for at, line in enumerate(lines):
+            if self._quotes.isdisjoint(_triples(line)):
+                continue
+            if runs and at - runs[-1][1] <= HEADER_GAP:
+                runs[-1][1] = at
+            else:
+                runs.append([at, at])
+        ends: list[int] = []
+        for _, block in groupby(lines, lambda line: (_has_words(line), _is_comment(line))):
+            size = len(list(block))
+            ends += [len(ends) + size] * size
+        for first, last in runs:
+            yield "\n".join(lines[first : last + 1])
+        # Only the first run that ends in a block is extended, which keeps the work linear.
+        for end, first in {ends[last]: first for first, last in reversed(runs)}.items():
+            yield "\n".join(lines[first:end])
+
+    def _ranked_match(
+        self, passage: str, is_license_file: bool = False
+    ) -> tuple[bool, float, Match] | None:
         counts = Counter(_terms(_words(passage)))
         known = [term for term in counts if term in self._rows]
         rows = [self._rows[term] for term in known]
@@ -75,6 +147,8 @@ class Matcher:
         accepted = similarities >= self._min_similarity
         if not _SENTENCE_BREAK.search(passage.strip()):
             accepted |= np.round(found / totals, 9) >= max(MIN_COVERAGE, self._min_similarity)
+        if not is_license_file:
+            accepted &= self._is_telling(known)[columns]
         options = []
         for at in np.flatnonzero(accepted):
             name, similarity = self._names[columns[at]], float(similarities[at])
@@ -92,9 +166,26 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower().replace("licenc", "licens"))
 
 
-def _terms(words: list[str]) -> Iterator[str | tuple[str, str]]:
+def _terms(words: list[str]) -> Iterator[_Term]:
     return chain(words, pairwise(words))
 
 
+def _triples(text: str) -> Iterator[tuple[str, str, str]]:
+    words = _words(text)
+    return zip(words, words[1:], words[2:])
+
+
+def _is_acronym(word: str) -> bool:
+    return sum(map(str.isupper, word)) > 1
+
+
+def _has_words(line: str) -> bool:
+    return bool(_WORD.search(line))
+
+
+def _is_comment(line: str) -> bool:
+    return bool(_COMMENT_MARK.match(line))
+
+
 def _frequencies(counts: Iterable[int]) -> np.ndarray:
     return 1 + np.log(np.fromiter(counts, float))

@@ -43,6 +43,33 @@ def test_headers_and_notices_are_told_apart(spark):
     }
 
 
+def test_a_notice_needs_no_keyword_and_may_be_wrapped(spark):
+    wrapped = "# Licensed under the GNU General Public License,\n# version {}.\nimport os\n"
+    stated = {
+        "Released under the GPLv3.": "GPL-3.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        wrapped.format(2): "GPL-2.0",
+        wrapped.format(3): "GPL-3.0",
+        "The general public saw version 3 of the play.": None,
+        "GPLv3": "GPL-3.0",
+        "cc-by": "CC-BY-4.0",
+        "Apache License": "Apache-2.0",
+        "Mit.": None,
+        "__version__ = '2.0'": None,
+    }
+    stated |= {f"{FILLER[:900]}.\n{text}\n{FILLER[:900]}": name for text, name in stated.items()}
+    found = scan(spark, [(f"{n:02}", text) for n, text in enumerate(stated)]).orderBy("path")
+    assert [row.license for row in found.collect()] == list(stated.values())
+
+
+def test_notices_are_found_in_the_words_of_the_given_templates(spark):
+    # The licence is made up for the test.
+    clauses = [f"Klausel{n} gilt{n} für{n} alle{n} Kopien{n}." for n in range(6)]
+    text = "\n\n".join([FILLER[:900], *clauses, FILLER[:900]])
+    (row,) = scan(spark, [("f", text)], templates=[("Frei", " ".join(clauses))]).collect()
+    assert (row.license, row.similarity) == ("Frei", 1)
+
+
 def test_a_file_inherits_from_its_nearest_ancestor(either_spark):
     tree = [
         ("LICENSE", WORDINGS["MIT"], "MIT", "license file", "LICENSE"),
