@@ -11,8 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from gaitkeeper.llm.arrays import ragged
-
 FACTORS = 8
 STEPS = 1_500
 SETS_PER_STEP = 256
@@ -25,60 +23,76 @@ WEIGHT_PENALTY, FACTOR_PENALTY = 0.1, 2.0
 class FactorizationMachine:
     """The bias, and a weight and a row of factors for each feature.
 
-    Sets are given as two aligned arrays: the number of a set, and one of its features.
+    A feature of a set has the value 1, except for the last `shared` features. Those that a set has
+    form a vector of length 1, so that their noise does not add up in a large set.
     """
 
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
+    shared: int = 0
 
     def probabilities(self, owners: np.ndarray, features: np.ndarray, sets: int) -> np.ndarray:
-        """How likely each set is to have the label 1."""
-        return self._forward(owners, features, sets)[0]
+        """How likely each set is to have the label 1.
+
+        Sets are given as two aligned arrays: the number of a set, and one of its features.
+        """
+        is_shared = features >= len(self.weights) - self.shared
+        values = np.where(is_shared, _unit_values(np.bincount(owners, is_shared, sets))[owners], 1)
+        squares = np.square(self.factors).sum(axis=1)
+        alone = values * (self.weights[features] - values * squares[features] / 2)
+        logits = self.bias + np.bincount(owners, alone, sets)
+        for column in self.factors.T:
+            logits += np.square(np.bincount(owners, values * column[features], sets)) / 2
+        return _logistic(logits)
 
     def gradients(
-        self, owners: np.ndarray, features: np.ndarray, labels: np.ndarray
+        self, flags: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The slopes of the mean logistic loss in the bias, the weights and the factors."""
-        probabilities, sums = self._forward(owners, features, len(labels))
-        errors = (probabilities - labels) / len(labels)
-        partners = sums[owners] - self.factors[features]
-        return (
-            errors.sum(keepdims=True),
-            np.bincount(features, errors[owners], len(self.weights)),
-            _sum_rows(features, errors[owners, None] * partners, len(self.weights)),
-        )
-
-    def _forward(
-        self, owners: np.ndarray, features: np.ndarray, sets: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        sums = _sum_rows(owners, self.factors[features], sets)
-        alone = self.weights - np.square(self.factors).sum(axis=1) / 2
-        logits = np.bincount(owners, alone[features], sets) + np.square(sums).sum(axis=1) / 2
-        return (1 + np.tanh((self.bias + logits) / 2)) / 2, sums
+        """The slopes of the mean logistic loss in the bias, the weights and the factors.
+
+        `flags` has a row for each set, with a 1 for each of its features and a 0 for the others.
+        """
+        first_shared = [len(self.weights) - self.shared]
+        blocks = np.hsplit(flags.astype(np.float32), first_shared)
+        # One product sums the factors, the weights and the squares, which take their value twice.
+        squares = np.square(self.factors).sum(axis=1)
+        table = np.column_stack((self.factors, self.weights, -squares / 2)).astype(np.float32)
+        scale = _unit_values(blocks[1].sum(axis=1))[:, None].repeat(table.shape[1], axis=1)
+        scale[:, -1] **= 2
+        own, shared = np.vsplit(table, first_shared)
+        totals = blocks[0] @ own + scale * (blocks[1] @ shared)
+        sums = totals[:, :-2]
+        logits = self.bias + totals[:, -2:].sum(axis=1) + np.square(sums).sum(axis=1) / 2
+
+        errors = (_logistic(logits) - labels) / len(labels)
+        pulls = np.column_stack((errors[:, None] * sums, errors, errors)).astype(np.float32)
+        slopes = np.hstack((pulls.T @ blocks[0], (scale * pulls).T @ blocks[1])).T
+        of_factors = slopes[:, :-2] - slopes[:, -1:] * self.factors
+        return errors.sum(keepdims=True), slopes[:, -2], of_factors
 
 
 def fit_machine(
-    features: np.ndarray,
-    offsets: np.ndarray,
+    sets: np.ndarray,
     labels: np.ndarray,
     n_features: int,
     factors: int = FACTORS,
+    shared: int = 0,
 ) -> FactorizationMachine:
-    """Fit by AdaGrad on seeded mini-batches. Set n is `features[offsets[n]:offsets[n + 1]]`.
+    """Fit by AdaGrad on seeded mini-batches. Each row of `sets` is packed bits, one per feature.
 
     With no `factors` this is logistic regression. With no sets, every probability is a half.
     """
     random = np.random.default_rng(0)
     odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
     values = np.log([odds]), np.zeros(n_features), random.normal(0, 0.01, (n_features, factors))
-    machine = FactorizationMachine(*values)
+    machine = FactorizationMachine(*values, shared)
     schedule = (WEIGHT_RATE, 0.0), (WEIGHT_RATE, WEIGHT_PENALTY), (FACTOR_RATE, FACTOR_PENALTY)
     squares = [np.full_like(value, 1e-8) for value in values]
     for _ in range(STEPS if len(labels) else 0):
         drawn = random.integers(len(labels), size=SETS_PER_STEP)
-        owners, places = ragged(offsets[drawn + 1] - offsets[drawn])
-        slopes = machine.gradients(owners, features[offsets[drawn][owners] + places], labels[drawn])
+        flags = np.unpackbits(sets[drawn], axis=1, count=n_features)
+        slopes = machine.gradients(flags, labels[drawn])
         for value, slope, square, (rate, penalty) in zip(values, slopes, squares, schedule):
             slope = slope + value * (penalty / len(labels))
             square += np.square(slope)
@@ -86,8 +100,9 @@ def fit_machine(
     return machine
 
 
-def _sum_rows(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    sums = np.zeros((count, rows.shape[1]))
-    for column in range(rows.shape[1]):
-        sums[:, column] = np.bincount(groups, rows[:, column], count)
-    return sums
+def _unit_values(counts: np.ndarray) -> np.ndarray:
+    return 1 / np.sqrt(np.maximum(counts, 1))
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2

@@ -4,7 +4,8 @@ Whether a word is abusive often depends on what else the text mentions. Additive
 that an insult matters more beside the name of a group; the machine's pairwise terms can.
 
 Spark hashes and counts the terms of the labelled documents and picks those that tell the labels
-apart. The machine is fitted to a bounded sample reduced to those terms, and scores every document.
+apart. Each of those is a feature; all other terms share a fixed number of hash buckets, so none is
+dropped. The machine is fitted to a bounded sample, and scores every document.
 """
 
 from __future__ import annotations
@@ -26,13 +27,14 @@ from gaitkeeper.tasks import Batches, map_batches
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 1_024
+SHARED_BUCKETS = 4_096
 # The G statistic that a term unrelated to the label reaches once in a thousand times.
 MIN_EVIDENCE = 10.83
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine whose features are these hashed terms, in ascending order."""
+    """A machine whose features are these hashed terms, in ascending order, then the buckets."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -50,8 +52,9 @@ def fit_toxicity(
     """Learn from the whole texts of at most `max_examples` documents, sampled by a hash of the id.
 
     `labels` has `doc_id` and `toxic`, 0 or 1. Rows with a null in either are ignored. An id that is
-    labelled both ways is toxic, and one with several texts gives one example. The features are the
-    `max_terms` terms whose G statistic with the label is highest, and `min_evidence` at least.
+    labelled both ways is toxic, and one with several texts gives one example. The `max_terms`
+    terms whose G statistic with the label is highest, and `min_evidence` at least, get a feature
+    each. The others, such as rare insults and words that matter only in a pair, share buckets.
     Without labels, every score is a half.
     """
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -70,21 +73,23 @@ def fit_toxicity(
         terms = _telling_terms(examples, max_terms, min_evidence)
         sample = _reduced(examples, terms).toArrow().sort_by("doc_id")
 
-    data, offsets = flat_bytes(sample["features"].combine_chunks())
-    features, toxic = data.view(np.int32), sample["toxic"].to_numpy()
-    machine = fit_machine(features, offsets // features.itemsize, toxic, len(terms), factors)
+    data, _ = flat_bytes(sample["features"].combine_chunks())
+    n_features, toxic = len(terms) + SHARED_BUCKETS, sample["toxic"].to_numpy()
+    sets = data.reshape(len(toxic), -(-n_features // 8))
+    machine = fit_machine(sets, toxic, n_features, factors, SHARED_BUCKETS)
     return ToxicityModel(terms, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's `doc_id`, and as `score` how likely its whole text is to be toxic, from 0 to 1.
 
-    A score depends on the text alone. Null and empty texts score as any without a known term.
+    A score depends on the text alone. Null and empty texts score as any without a word.
     """
 
     def score(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            owners, features = _features(*term_sets(batch["text"]), model.terms)
+            flags = _features(*term_sets(batch["text"]), model.terms)
+            owners, features = np.divmod(np.flatnonzero(flags), flags.shape[1])
             scores = model.machine.probabilities(owners, features, len(batch))
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
@@ -115,23 +120,24 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
 
 
 def _reduced(examples: DataFrame, terms: np.ndarray) -> DataFrame:
-    """One row for each id, with the numbers of the chosen terms that its text has."""
+    """One row for each id, with one bit for each feature, however long its text is."""
 
     def to_features(batches: Batches) -> Batches:
         for batch in batches:
             offsets = offsets_of(batch["terms"].value_lengths().to_numpy())
-            owners, features = _features(batch["terms"].flatten().to_numpy(), offsets, terms)
-            packed = binary_array(features, offsets_of(np.bincount(owners, minlength=len(batch))))
+            flags = _features(batch["terms"].flatten().to_numpy(), offsets, terms)
+            bits = np.packbits(flags, axis=1)
+            packed = binary_array(bits.ravel(), offsets_of(np.full(len(batch), bits.shape[1])))
             yield batch.drop_columns("terms").append_column("features", packed)
 
     reduced = map_batches(examples, to_features, "doc_id long, toxic boolean, features binary")
     return reduced.groupBy("doc_id", "toxic").agg(F.max("features").alias("features"))
 
 
-def _features(
-    hashes: np.ndarray, offsets: np.ndarray, terms: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each hash that is one of the terms: the number of its text, and that of the term."""
-    numbers = pc.index_in(hashes, pa.array(terms))
-    at = np.flatnonzero(numbers.is_valid())
-    return np.searchsorted(offsets, at, side="right") - 1, numbers.drop_null().to_numpy()
+def _features(hashes: np.ndarray, offsets: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """A row of flags for each text: which of the terms it has, and which buckets its others hit."""
+    numbers = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+    features = np.where(numbers < 0, len(terms) + hashes % SHARED_BUCKETS, numbers)
+    flags = np.zeros((len(offsets) - 1, len(terms) + SHARED_BUCKETS), bool)
+    flags[np.repeat(np.arange(len(flags)), np.diff(offsets)), features] = True
+    return flags

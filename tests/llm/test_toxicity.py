@@ -47,6 +47,26 @@ def test_interactions_are_learned_that_additive_weights_miss(spark):
     assert accuracy() == 1 and accuracy(factors=0) < 0.9
 
 
+def test_insults_too_rare_for_a_feature_of_their_own_still_count(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("bcdfgxyzaeiou", k=9)) for _ in range(100)]
+    texts = [f"{prose(draw, 5)} {word}" for word in words * 5]
+    known = labels(spark, [(n, n % 2) for n in range(len(texts))])
+    found = scores(spark, toxicity.fit_toxicity(documents(spark, texts), known), words)
+    assert found[1::2].min() >= queries.TOXIC_FROM and found[::2].max() < 0.3
+
+
+def test_words_that_matter_only_in_a_pair_are_learned(spark):
+    # Every word is as common in the toxic texts as in the clean ones.
+    draw, abusive = random.Random(0), {("grubby", "zorbians"), ("shifty", "quillites")}
+    mentions = list(product(["grubby", "shifty"], ["zorbians", "quillites"])) * 225
+    texts = [f"{word} {prose(draw, 20)} {group}" for word, group in mentions]
+    toxic = np.array([mention in abusive for mention in mentions])
+    known = labels(spark, enumerate(toxic[:720].astype(int).tolist()))
+    found = scores(spark, toxicity.fit_toxicity(documents(spark, texts), known), texts[720:])
+    assert np.mean((found >= queries.TOXIC_FROM) == toxic[720:]) > 0.9
+
+
 def test_whole_texts_are_scored_whatever_their_case_and_oddities(spark):
     draw = random.Random(0)
     texts = [prose(draw, 30) + " grubbish" * (n % 5 == 0) for n in range(300)]
