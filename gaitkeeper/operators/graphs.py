@@ -17,6 +17,8 @@ from gaitkeeper.operators.joins import join_unique
 from gaitkeeper.sources.scratch import materialize, materialize_counted
 
 EDGES_PER_TASK = 100_000
+# A pass that leaves more than this share of the edges has stalled on ties.
+STALLED_SHARE = 0.75
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,23 +72,26 @@ def greedy_matching(
     Two kinds of pass alternate, and after each the edges that are now blocked are discarded. An
     edge that comes first at both of its ends is certain to be accepted, so one kind takes all such
     edges. Ties can leave few of those, as in a class that trains in step. So the other kind goes
-    through every connected component in order, as far as a task of about `edges_per_task` reaches.
+    through the connected components in order, spread over the session's shuffle partitions. One of
+    more than `edges_per_task` edges is left to the first kind unless that stalls; only then is it
+    gone through as far as a task of that size reaches.
     """
     columns = [left, right, weight]
     rank = F.struct((-F.col(weight)).alias("order"), *columns)
     remaining, size = materialize_counted(edges.select(columns))
-    accepted = []
+    accepted, stalled = [], False
     while size:
         if len(accepted) % 2 == 0:
             settled = _first_at_both_ends(remaining.select(columns), rank)
         else:
             if "component" not in remaining.columns:
                 remaining = materialize(_with_components(remaining, left, right))
-            settled = _take_in_turn(remaining, rank, left, right, -(-size // edges_per_task))
+            settled = _take_in_turn(remaining, rank, left, right, edges_per_task, stalled)
         accepted.append(materialize(settled.select(columns)))
         for end in (left, right):
             remaining = join_unique(remaining, accepted[-1].select(end), end, "anti")
-        remaining, size = materialize_counted(remaining)
+        remaining, kept = materialize_counted(remaining)
+        size, stalled = kept, kept > STALLED_SHARE * size
     return union_all(accepted or [remaining])
 
 
@@ -104,12 +109,16 @@ def _with_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     return join_unique(edges.withColumn("node", left_node), labels, "node").drop("node")
 
 
-def _take_in_turn(edges: DataFrame, rank: Column, left: str, right: str, tasks: int) -> DataFrame:
+def _take_in_turn(
+    edges: DataFrame, rank: Column, left: str, right: str, edges_per_task: int, with_large: bool
+) -> DataFrame:
     """A task passes over the rest of a component that began in another; a later pass takes that."""
 
     def take_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken = None
         for batch in batches:
+            if taken is None and not batch["opens"].true_count:
+                continue
             free = []
             for a, b, opens in zip(*(batch[name].to_pylist() for name in (left, right, "opens"))):
                 taken, ends = set() if opens else taken, {(left, a), (right, b)}
@@ -118,7 +127,20 @@ def _take_in_turn(edges: DataFrame, rank: Column, left: str, right: str, tasks:
                     taken |= ends
             yield batch.filter(pa.array(free, pa.bool_()))
 
-    firsts = materialize(edges.groupBy("component").agg(F.min(rank).alias("first")))
+    def tasks_for(size: int) -> int:
+        return -(-size // edges_per_task)
+
+    summary = F.min(rank).alias("first"), F.count("*").alias("edges")
+    firsts = materialize(edges.groupBy("component").agg(*summary))
+    fits = F.col("edges") <= edges_per_task
+    sizes = (F.zeroifnull(F.sum(F.when(kind, F.col("edges")))) for kind in (fits, ~fits))
+    small, large = firsts.agg(*sizes).first()
     marked = join_unique(edges, firsts, "component").withColumn("opens", rank == F.col("first"))
-    ranges = marked.drop("first").repartitionByRange(tasks, "component", rank)
-    return ranges.sortWithinPartitions("component", rank).mapInArrow(take_free, ranges.schema)
+    marked = marked.drop("first")
+
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = [marked.where(fits).repartition(max(partitions, tasks_for(small)), "component")]
+    if large and with_large:
+        dealt.append(marked.where(~fits).repartitionByRange(tasks_for(large), "component", rank))
+    ordered = (part.sortWithinPartitions("component", rank) for part in dealt)
+    return union_all(part.mapInArrow(take_free, marked.schema) for part in ordered)

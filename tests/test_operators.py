@@ -145,6 +145,25 @@ def test_matching_many_classes_that_train_in_step_takes_few_passes(spark):
     assert bag(matched) == bag((n, n, 3) for n in range(1_000)) and passes.call_count <= 3
 
 
+def test_matching_spreads_small_components_and_leaves_a_large_one_that_shrinks(spark, monkeypatch):
+    members = [range(start, start + 3) for start in range(0, 90, 3)] + [range(100, 105)]
+    edges = [edge for people in members for edge in product(people, people, [3])]
+    take_in_turn, passes = graphs._take_in_turn, []
+
+    def recorded(*arguments):
+        taken = take_in_turn(*arguments)
+        passes.append(dict(taken.selectExpr("a", "spark_partition_id()").collect()))
+        return taken
+
+    monkeypatch.setattr(graphs, "_take_in_turn", recorded)
+    rows = frame(spark, "a int, b int, w bigint", edges)
+    matched = graphs.greedy_matching(rows, "a", "b", "w", edges_per_task=15)
+    assert bag(matched) == bag((n, n, 3) for people in members for n in people)
+    assert max(passes[0]) < 100
+    graphs.greedy_matching(rows, "a", "b", "w")
+    assert len(set(passes[-1].values())) > 4
+
+
 def test_sql_rules_bind_names_without_touching_the_session(spark):
     spark.range(1).createOrReplaceTempView("readings")
     phones = frame(spark, PHONE, PHONES[:2]).cache()
