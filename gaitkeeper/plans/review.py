@@ -2,11 +2,15 @@
 
 A rule set is a folder with one statement, `<table>.sql`, for each derived table. A statement names
 the landing tables and the earlier tables of its own set. The current set is in `rules/`.
+
+Tables of readings are shuffled by instant once and kept that way. The training joins and the
+comparisons of whole rows then find all that they must bring together in one bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from importlib import resources
 from pathlib import Path
 
@@ -14,14 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaitkeeper.audits.checks import CheckFailed, forbid_identifiers
-from gaitkeeper.feeds import DERIVED_TABLES, TRAINING, Landing
-from gaitkeeper.operators.frames import lowercase_names, project, run_sql, stack, total
+from gaitkeeper.feeds import DERIVED_TABLES, DEVICE, PHONE, TRAINING, Landing
+from gaitkeeper.operators.frames import lowercase_names, project, run_sql, stack, total, totals_by
+from gaitkeeper.operators.joins import PAIRS_PER_TILE, PROBE_RATE, shuffle_partitions
+from gaitkeeper.operators.sizes import estimated_bytes
 from gaitkeeper.plans.jobs import jobs
 from gaitkeeper.sources.lakehouse import Lakehouse
-from gaitkeeper.sources.scratch import materialize
+from gaitkeeper.sources.scratch import materialize, materialize_bucketed
 
 RuleSet = Mapping[str, str]
 
+# Of the landing files. A task holds one bucket's distinct rows while it compares them.
+BYTES_PER_BUCKET = 32 * 2**20
+
 
 def read_rules(folder: str | None = None) -> dict[str, str]:
     """The current statements, with any that a local folder has in their place."""
@@ -46,14 +55,16 @@ def review_rules(
     """
     for rules in (current, proposed):
         forbid_identifiers(_apply(rules, landing, keep=lambda rows: rows)[TRAINING])
-    tables = _apply(current, landing, keep=materialize)
-    _verify_against_jobs(tables)
+    buckets = instant_buckets(landing)
+    keep = partial(_keep, buckets=buckets)
+    tables = _apply(current, landing, keep)
+    _verify_against_jobs(tables, buckets)
     for name in DERIVED_TABLES:
         lakehouse.table(name).replace(tables[name])
 
-    changed = _apply(proposed, landing, keep=materialize)
+    changed = _apply(proposed, landing, keep)
     reports = {
-        name: compare_tables(lakehouse.read(name), changed[name]).select(
+        name: compare_tables(tables[name], changed[name]).select(
             F.lit(current[name]).alias("rule_sql"), "*"
         )
         for name in DERIVED_TABLES
@@ -64,17 +75,21 @@ def review_rules(
 def compare_tables(current: DataFrame, proposed: DataFrame) -> DataFrame:
     """One row: both sizes, and the copies of whole rows that the second gains and loses.
 
-    Tables with different columns have no row in common.
+    Tables with different columns have no row in common. Those that lie in the same buckets of
+    instants are compared in place.
     """
     is_alike = sorted(current.dtypes) == sorted(proposed.dtypes)
+    times = _times(current) if is_alike else []
 
     def marked(rows: DataFrame, is_current: bool) -> DataFrame:
         content = F.struct("*") if is_alike else F.lit(is_current)
+        # A union keeps its sides' buckets only if their key has the same, unqualified name.
+        instant = (F.col(times[0]) if times else F.lit(0)).alias("instant")
         ordered = project(rows, sorted(rows.columns))
-        return ordered.select(content.alias("row"), F.lit(is_current).alias("is_current"))
+        return ordered.select(instant, content.alias("row"), F.lit(is_current).alias("is_current"))
 
     side, before, after = F.col("is_current"), F.col("before"), F.col("after")
-    both = marked(current, True).union(marked(proposed, False)).groupBy("row")
+    both = marked(current, True).union(marked(proposed, False)).groupBy("instant", "row")
     return both.agg(F.count_if(side).alias("before"), F.count_if(~side).alias("after")).agg(
         total(before).alias("current_rows"),
         total(after).alias("proposed_rows"),
@@ -83,6 +98,37 @@ def compare_tables(current: DataFrame, proposed: DataFrame) -> DataFrame:
     )
 
 
+def instant_buckets(landing: Landing) -> int | None:
+    """Into how many buckets to deal the readings by instant; None if one instant would fill one.
+
+    Adaptive execution can split a hot key of a shuffle, but not a bucket. The loads are estimated
+    from a sample, which affects only how work is divided.
+    """
+    sensors, spark = landing.sensors(), landing.phones.sparkSession
+    by_size = sum(map(estimated_bytes, sensors.values())) // BYTES_PER_BUCKET
+    wanted = max(by_size, spark.sparkContext.defaultParallelism)
+    buckets = min(wanted, shuffle_partitions(landing.phones))
+    drawn = (
+        rows.select(rows[sensor.time].alias("instant"))
+        .sample(PROBE_RATE, seed=0)
+        .withColumn(sensor.name, F.lit(1 / PROBE_RATE))
+        for sensor, rows in sensors.items()
+    )
+    phones, devices = F.col(PHONE.name), F.col(DEVICE.name)
+    load = phones + devices + F.when(F.col("instant").isNotNull(), phones * devices).otherwise(0)
+    is_hot = F.max(load) > F.greatest(F.sum(load) / buckets, F.lit(PAIRS_PER_TILE))
+    return None if totals_by("instant", drawn).agg(is_hot).first()[0] else buckets
+
+
+def _times(rows: DataFrame) -> list[str]:
+    return [sensor.time for sensor in (DEVICE, PHONE) if (sensor.time, "bigint") in rows.dtypes]
+
+
+def _keep(rows: DataFrame, buckets: int | None) -> DataFrame:
+    times = _times(rows)
+    return materialize_bucketed(rows, times[0], buckets) if times and buckets else materialize(rows)
+
+
 def _apply(
     rules: RuleSet, landing: Landing, keep: Callable[[DataFrame], DataFrame]
 ) -> dict[str, DataFrame]:
@@ -92,9 +138,13 @@ def _apply(
     return tables
 
 
-def _verify_against_jobs(tables: Mapping[str, DataFrame]) -> None:
+def _verify_against_jobs(tables: Mapping[str, DataFrame], buckets: int | None) -> None:
+    def deal(rows: DataFrame) -> DataFrame:
+        times = _times(rows)
+        return rows.repartition(buckets, times[0]) if times and buckets else rows
+
     comparisons = {
-        job.output: compare_tables(job.rule(*map(tables.get, job.inputs)), tables[job.output])
+        job.output: compare_tables(deal(job.rule(*map(tables.get, job.inputs))), tables[job.output])
         for job in jobs()
     }
     differing = stack("table_name", comparisons).where("added_rows + removed_rows > 0").collect()

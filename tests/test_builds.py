@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaitkeeper.audits.checks import CheckFailed, check_no_identifiers, validate_build
 from gaitkeeper.audits.stored_zones import check_consent, expected_sizes
 from gaitkeeper.feeds import (
+    CONSENT,
     CUSTOMER,
     CUSTOMER_CURATED,
     CUSTOMER_TRUSTED,
@@ -23,7 +24,7 @@ from gaitkeeper.operators.alignment import training_rows
 from gaitkeeper.plans.build import build, derived_tables, last_rules, report_sizes
 from gaitkeeper.plans.jobs import DAY, STRICT, Period, Rules, jobs
 from gaitkeeper.plans.refresh import DeliveryOutOfOrder, apply_delivery
-from gaitkeeper.plans.review import read_rules, review_rules
+from gaitkeeper.plans.review import instant_buckets, read_rules, review_rules
 from gaitkeeper.sources.batched import BATCH, BatchLog
 from gaitkeeper.sources.tables import Table, TableNotReady
 from tests.datasets import CUSTOMERS, DEVICES, PHONES
@@ -32,6 +33,7 @@ from tests.support import (
     bag,
     customer,
     data_files,
+    executed_plan,
     files_under,
     frame,
     json_line,
@@ -177,6 +179,46 @@ def test_a_review_refuses_leaky_and_outdated_rules_before_it_stores_anything(lak
     assert not data_files(lakehouse.root)
 
 
+def test_a_review_compares_whole_readings_without_shuffling_them_again(spark, parquet_lakehouse):
+    # The people and their readings are made up for the test.
+    public, nan = "sharewithpublicasofdate", float("nan")
+    customers = [
+        customer("both", "s1", 0, **{public: 2}),
+        customer("research", "s2", 0),
+        *[customer("public", "s3", **{public: 0})] * 2,
+    ]
+    phones = [
+        ("both", 1, 1.0, 1.0, 1.0),
+        *[("both", 2, nan, None, -0.0)] * 2,
+        ("research", 3, None, 1.0, 1.0),
+        ("public", 3, 1.0, None, 1.0),
+    ]
+    devices = [(2, "s1", 5), (3, "s1", 6), (None, "s1", None), (4, "s2", 7), (None, "s3", 8)]
+    rules = read_rules()
+    proposed = {name: rule.replace(CONSENT, public) for name, rule in rules.items()}
+    databases = spark.catalog.listDatabases()
+    feeds = landing_of(spark, customers, phones, devices)
+    report = review_rules(parquet_lakehouse, feeds, rules, proposed).drop("rule_sql")
+    readings = report.where(F.col("table_name").isin(PHONE_TRUSTED, DEVICE_TRUSTED, TRAINING))
+    assert bag(readings) == bag(
+        [(PHONE_TRUSTED, 4, 4, 2, 2), (DEVICE_TRUSTED, 4, 4, 1, 1), (TRAINING, 3, 4, 2, 1)]
+    )
+    assert sizes(parquet_lakehouse) == [2, 4, 2, 4, 3]
+    assert spark.catalog.listDatabases() == databases
+    assert "Exchange hashpartitioning" not in executed_plan(readings)
+
+
+@pytest.mark.parametrize(
+    ("instant", "is_even"), [("id", True), ("0L", False), ("CAST(NULL AS BIGINT)", False)]
+)
+def test_a_review_uses_no_buckets_if_one_instant_would_fill_one(spark, landing, instant, is_even):
+    times = spark.range(2_000_000).selectExpr(f"if(id % 4 = 0, id, {instant})")
+    feeds = landing._replace(
+        phones=times.toDF("timestamp"), devices=times.toDF("sensorreadingtime")
+    )
+    assert (instant_buckets(feeds) is not None) == is_even
+
+
 def test_deliveries_backfill_resume_and_never_double(spark, lakehouse):
     def lines(*rows_by_feed):
         return {
